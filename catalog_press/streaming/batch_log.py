@@ -1,0 +1,25 @@
+"""Rows that are kept per micro-batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from catalog_press.sources.folders import Folder
+from catalog_press.sources.schemas import BIGINT
+
+
+class BatchLog:
+    """Parquet rows in one folder per batch. A replayed batch replaces its own folder, so nothing is doubled."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: list[str]):
+        self._root = Folder(spark, location)
+        self._schema = schema
+        self._partition_by = partition_by
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        writer = rows.select(*self._schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self._partition_by).parquet(f"{self._root.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their ``batch_id``."""
+        reader = self._root.spark.read.schema(StructType([*self._schema, StructField("batch_id", BIGINT)]))
+        return reader.parquet(self._root.path) if self._root.names() else reader.parquet()
