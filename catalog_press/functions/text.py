@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # What a null is published as.
 NULL_TEXT = "NULL"
 
-_TERM = "[a-z0-9]+|[一-鿿]"
+# The common Chinese characters, as a regular expression.
+HAN = r"[\u4e00-\u9fff]"
 
 
 def or_null_text(value: Column | str) -> Column:
@@ -39,4 +40,13 @@ def is_description(comment: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The text's terms in order: lower-cased runs of ASCII letters and digits, and single Han characters."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
+    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(f"[a-z0-9]+|{HAN}"), 0)
+
+
+def words(text: Column | str) -> Column:
+    """Word-like units for learning: lower-cased runs of ASCII letters, and every two adjacent Han characters."""
+    folded = ascii_lower(F.coalesce(text, F.lit("")))
+    return F.concat(
+        F.regexp_extract_all(folded, F.lit("[a-z]{2,}"), 0),
+        F.regexp_extract_all(folded, F.lit(f"(?=({HAN}{{2}}))"), 1),
+    )

@@ -4,7 +4,7 @@ from catalog_press.functions.plain_sql import ON_REPORT_DAY, POOLED, ascii_lower
 
 
 def _terms(text: str) -> str:
-    return f"[lower(found) FOR found IN regexp_extract_all({text}, '[A-Za-z0-9]+|[一-鿿]')]"
+    return rf"[lower(found) FOR found IN regexp_extract_all({text}, '[A-Za-z0-9]+|[\x{{4e00}}-\x{{9fff}}]')]"
 
 
 _RESOURCES = f"""

@@ -8,7 +8,7 @@ NO_DAYS = ["2023-02-30", "2024-1-1", "2024-01-02\n", "", "latest"]
 # Deliberately awkward text: separators, escapes, controls, both forms of an accent and letters that fold oddly.
 ODD_TEXT = [
     None, "", " ", "NULL", "null", "a#b", "a\tb", " \t\r\n", 'say "hi"', "back\\slash", "\x00\x1f\x7f", "[x]",
-    '},{"col_index":"', "café", "café", "Kelvin", "İd", "～", "😀", "手机号", " ",
+    '},{"col_index":"', "caf\u00e9", "cafe\u0301", "\u212aelvin", "\u0130d", "\uff5e", "😀", "手机号", "\u00a0",
 ]
 NAMES = [
     "id", "ID", " id ", "dt", "amount", "Phone2", "headphone", "member_phone", "route", "parcel_id", "member_id",
