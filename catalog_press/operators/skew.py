@@ -79,23 +79,29 @@ class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to larger ones."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._stored = store(rows, size=F.zeroifnull(F.sum(_row_bytes(rows))))
         self.keys = list(keys)
-        self._stored = store(rows, size=F.sum(_row_bytes(rows)))
         self.rows = self._stored.rows
         self.count = self._stored.count
-        self._fits_broadcast = (self._stored.measures["size"] or 0) <= settings.broadcast_bytes(rows.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows``, on the left, to the lookup; ``on`` names their key fields if those differ.
 
-        A small lookup is broadcast, so that ``rows`` don't move. Otherwise both sides are shuffled
-        and hot keys are salted.
+        A small lookup is broadcast, so that ``rows`` don't move. Otherwise both sides are shuffled and
+        hot keys are salted. If at least the hashes of the keys can be broadcast, rows that the join
+        would drop are dropped before the shuffle.
         """
         keys = list(on or self.keys)
         lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, keys)))
-        if self._fits_broadcast:
+        limit = settings.broadcast_bytes(rows.sparkSession)
+        if self._stored.measures["size"] <= limit:
             return rows.join(F.broadcast(lookup), keys, how)
-        return HotKeys.find(rows, keys).join(rows, lookup.hint("merge"), how)
+
+        hot_keys = HotKeys.find(rows, keys)
+        if how in ("inner", "left_semi") and self.count * _BYTES_PER_VALUE <= limit:
+            hashes = F.broadcast(lookup.select(_key_hash(keys)))
+            rows = rows.select("*", _key_hash(keys)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+        return hot_keys.join(rows, lookup.hint("merge"), how)
 
     def release(self) -> None:
         self._stored.release()

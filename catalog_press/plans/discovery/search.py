@@ -38,12 +38,13 @@ def resource_terms(snapshots: Snapshots) -> DataFrame:
 def inverted_index(snapshots: Snapshots) -> DataFrame:
     """Per term and resource, its occurrences in the name and comment, and how many resources have the term."""
     occurrences = resource_terms(snapshots).selectExpr(
-        *_RESOURCE, "size(name_terms) AS name_length", "concat(name_terms, comment_terms) AS terms"
+        *_RESOURCE, "size(name_terms) AS name_length", "posexplode(concat(name_terms, comment_terms)) AS (place, term)"
     )
     postings = store(
-        occurrences.select(*_RESOURCE, "name_length", F.posexplode("terms").alias("place", "term"))
-        .groupBy(*_RESOURCE, "term")
-        .agg(F.expr("count_if(place < name_length) AS name_hits"), F.expr("count_if(place >= name_length) AS comment_hits"))
+        occurrences.groupBy(*_RESOURCE, "term").agg(
+            F.expr("count_if(place < name_length) AS name_hits"),
+            F.expr("count_if(place >= name_length) AS comment_hits"),
+        )
     ).rows
     return lookup_join(postings, postings.groupBy("term").agg(F.count("*").alias("resource_count")), ["term"])
 

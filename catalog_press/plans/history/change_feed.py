@@ -15,10 +15,11 @@ from catalog_press.operators.attributes import normalize_text, table_attributes,
 from catalog_press.operators.calendar import Calendar
 from catalog_press.operators.documents import DOCUMENTS, column_rows, database_rows, published_fields, table_rows
 from catalog_press.operators.nesting import LISTS, attach_columns, column_descriptors
-from catalog_press.operators.skew import Lookup
+from catalog_press.operators.skew import lookup_join
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.schemas import COLUMN, DATABASE, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, union_all
+from catalog_press.sources.workspace import store
 
 CHANGE_FEED_SCHEMA = schema_of(p_day=TEXT, resource_type=TEXT, gdid=TEXT, change_type=TEXT, json_detail=TEXT)
 
@@ -33,25 +34,27 @@ def resource_changes(snapshots: Snapshots, calendar: Calendar) -> DataFrame:
     texts = snapshots.map(_published_text)
     resource = ["resource_type", "gdid"]
     change_type = F.when(~F.bool_or("before"), "added").when(~F.bool_or("after"), "removed").otherwise("changed")
-    changes = Lookup(
+    changes = store(
         calendar.differences(_fingerprints(texts, snapshots.columns), resource)
         .groupBy(*resource, calendar.day("day_no").alias("p_day"))
-        .agg(change_type.alias("change_type")),
-        [*resource, "p_day"],
-    )
+        .agg(change_type.alias("change_type"))
+    ).rows
 
-    def changed(kind: Kind) -> DataFrame:
-        rows = changes.join(texts[kind].withColumn("resource_type", F.lit(kind.resource_type)))
-        greatest = F.max_by(F.struct(*texts[kind].columns, "change_type"), render_json(DOCUMENTS[kind]))
+    def greatest_changed_rows(kind: Kind) -> DataFrame:
+        of_kind = changes.where(F.col("resource_type") == kind.resource_type).drop("resource_type")
+        rows = lookup_join(texts[kind], of_kind, ["gdid", "p_day"])
+        greatest = F.max_by(F.struct(*rows.columns), render_json(DOCUMENTS[kind]))
         return rows.groupBy("gdid", "p_day").agg(greatest.alias("row")).select("row.*")
 
-    nested = normalize_text(snapshots.columns, ["table_gdid"]).withColumn("resource_type", F.lit(TABLE.resource_type))
-    nested = changes.join(nested, "left_semi", on=["resource_type", "table_gdid", "p_day"])
+    tables = store(greatest_changed_rows(TABLE)).rows
+    # A hash is enough to pick their columns: a list that was gathered needlessly finds no table.
+    columns = normalize_text(snapshots.columns, ["table_gdid"]).withColumn("parent", F.xxhash64("table_gdid", "p_day"))
+    nested = lookup_join(columns, tables.select(F.xxhash64("gdid", "p_day").alias("parent")), ["parent"], "left_semi")
     parts = [
-        database_rows(changed(DATABASE), keep=["change_type"]),
-        table_rows(changed(TABLE), nested, keep=["change_type"]),
-        column_rows(changed(COLUMN), keep=["change_type"]),
-        changes.rows.where("change_type = 'removed'").withColumn("json_detail", F.lit(None)),
+        database_rows(greatest_changed_rows(DATABASE), keep=["change_type"]),
+        table_rows(tables, nested, keep=["change_type"]),
+        column_rows(greatest_changed_rows(COLUMN), keep=["change_type"]),
+        changes.where("change_type = 'removed'").withColumn("json_detail", F.lit(None)),
     ]
     return union_all(part.select(*CHANGE_FEED_SCHEMA.names) for part in parts)
 

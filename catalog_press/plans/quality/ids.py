@@ -70,10 +70,11 @@ def _describe_conflicts(snapshots: Snapshots, conflicting: Lookup) -> DataFrame:
         matched = conflicting.join(rows.withColumn("resource_type", F.lit(kind.resource_type)))
         return matched.select("p_day", "gdid", "row_count", cells.alias("cells"))
 
+    # With a plain inline, Spark would build every input row's cells below the join just to see that there are any.
     fields = (
         snapshots.pooled(as_cells)
         .distinct()
-        .select(*resource, F.inline("cells"))
+        .select(*resource, F.inline_outer("cells"))
         .groupBy(*resource, "field")
         .agg(F.count("*").alias("variant_count"), F.expr("min(struct(value)) != max(struct(value)) AS differs"))
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_press.operators.skew import lookup_join
 from catalog_press.sources.snapshots import Source, open_snapshots
+from catalog_press.sources.workspace import store
 
 COPIED_FIELDS = ["db_engine", "db_name", "table_name"]
 
@@ -27,13 +29,16 @@ def find_parent_conflicts(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Per day and listed table, each value of ``COPIED_FIELDS`` that columns have but no table row has."""
     table_day = ["p_day", "table_gdid"]
     field = [*table_day, "field_name"]
-    listed = tables.withColumnRenamed("gdid", "table_gdid").where("table_gdid IS NOT NULL")
+    listed = tables.withColumnRenamed("gdid", "table_gdid").select(*table_day, *COPIED_FIELDS)
+    # Nearly all columns agree with a table row in every field; only the others are taken apart by field.
+    claim = F.struct(*table_day, *COPIED_FIELDS).alias("claim")
+    claims = columns.groupBy(claim).agg(F.count("*").alias("column_rows"))
+    unconfirmed = claims.join(listed.select(claim).distinct(), "claim", "left_anti")
+    suspects = store(unconfirmed.select("claim.*", "column_rows")).rows
+    listed = lookup_join(listed, suspects.select(*table_day).distinct(), table_day, "left_semi")
+
     table_values = listed.unpivot(table_day, COPIED_FIELDS, "field_name", "value")
-    column_values = (
-        columns.groupBy(*table_day, *COPIED_FIELDS)
-        .agg(F.count("*").alias("column_rows"))
-        .unpivot([*table_day, "column_rows"], COPIED_FIELDS, "field_name", "value")
-    )
+    column_values = suspects.unpivot([*table_day, "column_rows"], COPIED_FIELDS, "field_name", "value")
     conflicts = (
         column_values.unionByName(table_values, allowMissingColumns=True)
         .groupBy(*field, F.col("value").alias("column_value"))

@@ -92,7 +92,6 @@ class UpsertTable:
         return self._table.progress
 
     def upsert(self, rows: DataFrame, progress: object = None) -> None:
-        """Merge in rows, of which there must be at most one per key."""
         if len(self._table.parts()) < self._max_parts:
             self._table.append(rows, progress)
         else:
@@ -100,9 +99,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """One row per key."""
-        rows = self._table.read()
-        return self._combine(rows) if len(self._table.parts()) > 1 else rows
+        return self._combine(self._table.read())
 
     def read_uncombined(self) -> DataFrame:
-        """Up to ``max_parts`` rows per key, for readers that aggregate them anyway."""
+        """The rows as they are stored, for readers that aggregate them anyway."""
         return self._table.read()

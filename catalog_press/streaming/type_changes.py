@@ -35,8 +35,7 @@ class TypeChangeStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sightings.progress != batch_id:
-            seen = batch.groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))
-            self._sightings.upsert(seen, progress=batch_id)
+            self._sightings.upsert(batch.selectExpr("gdid", "column_type", "array(p_day) AS days"), progress=batch_id)
 
         # Columns are picked by a hash of their id. A collision only has some alerts derived needlessly.
         id_hash = F.xxhash64("gdid").alias("id_hash")
@@ -55,7 +54,8 @@ class TypeChangeStream(StreamJob):
 
 
 def _unite_days(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("gdid", "column_type").agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+    days = sightings.withColumn("p_day", F.explode("days"))
+    return days.groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))
 
 
 def _derive_alerts(sightings: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from catalog_press import DayTable
+from catalog_press.sources.schemas import RESOURCE_SCHEMA
 from tests.messy_catalog import messy_rows
 from tests.support import AS_IF_HUGE, sample_folder, session_settings, write_catalog
 
@@ -15,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -42,8 +47,12 @@ def catalogs(tmp_path_factory) -> dict[str, Path]:
     }
 
 
-@pytest.fixture(params=["sample", "messy", "messy_as_if_huge", "empty"])
-def any_catalog(request, spark, catalogs):
-    """Each of the folders of snapshots that every job must get right."""
-    with session_settings(spark, AS_IF_HUGE if request.param.endswith("as_if_huge") else {}):
-        yield catalogs[request.param]
+@pytest.fixture
+def new_table(spark, tmp_path):
+    """Make day tables with unique names in the test's own folder."""
+
+    def make(schema: StructType = RESOURCE_SCHEMA) -> DayTable:
+        name = f"table_{uuid.uuid4().hex}"
+        return DayTable(spark, name, tmp_path / name, schema)
+
+    return make

@@ -1,9 +1,11 @@
 """Build small catalogs and compare results."""
 
+import io
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -68,11 +70,39 @@ def run_sql(sql: str, folder: Path) -> pa.Table:
         return pa.table(db.sql(sql))
 
 
+def file_stamps(folder: str) -> dict[str, int]:
+    """When each file under a local folder was last written."""
+    root = Path(folder.removeprefix("file:"))
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows in a fixed order."""
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def groups_of(labels: Iterable[tuple]) -> set[frozenset]:
+    """The sets of members that share a label, from pairs of member and label."""
+    members = defaultdict(set)
+    for member, label in labels:
+        members[label].add(member)
+    return set(map(frozenset, members.values()))
+
+
+def components_of(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    component = {node: frozenset([node]) for node in nodes}
+    for one, other in edges:
+        united = component[one] | component[other]
+        component.update(dict.fromkeys(united, united))
+    return set(component.values())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     """The same columns, types and rows, counting repeats but not order. Doubles may differ by rounding."""
     expected = run_sql(sql, folder)
