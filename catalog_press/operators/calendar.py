@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.operators.skew import lookup_join
-from catalog_press.sources.snapshots import count_days, union_all
+from catalog_press.sources.frames import small_table, union_all
+from catalog_press.sources.schemas import INT, TEXT
+from catalog_press.sources.snapshots import count_days
 from catalog_press.sources.workspace import store
 
 _STEPS_PER_SPAN = 62
@@ -33,10 +34,8 @@ class Calendar:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``day_no``, dropping rows of days outside the calendar."""
-        numbers = pa.table(
-            {"p_day": pa.array(self.days, pa.string()), "day_no": pa.array(range(len(self.days)), pa.int32())}
-        )
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbers)), "p_day")
+        numbers = small_table(rows.sparkSession, enumerate(self.days), day_no=INT, p_day=TEXT)
+        return rows.join(F.broadcast(numbers), "p_day")
 
     def day(self, day_no: Column | str) -> Column:
         """The day with a number, or null beyond either end."""

@@ -20,8 +20,9 @@ from catalog_press.operators.attributes import (
     table_space_used,
 )
 from catalog_press.operators.nesting import attach_columns, column_descriptors, column_lists_json, default_empty_lists
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, TABLE, Kind
-from catalog_press.sources.snapshots import Snapshots, union_all
+from catalog_press.sources.snapshots import Snapshots
 
 
 def _document(kind: Kind, type_name: str, place: dict[str, Shape], details: dict[str, Shape]) -> Shape:

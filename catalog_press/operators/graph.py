@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.operators.skew import HotKeys, Lookup
-from catalog_press.sources.snapshots import union_all
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.workspace import store
 
 _STEPS_PER_WRITE = 5

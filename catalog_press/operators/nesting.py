@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.functions.json_text import escape_json
+from catalog_press.functions.text import NULL_TEXT
 from catalog_press.operators.attributes import column_ordinal, normalize_text
 from catalog_press.operators.ordered import collect_in_order
 from catalog_press.operators.skew import HotKeys
@@ -68,8 +69,8 @@ def default_empty_lists(tables: DataFrame) -> DataFrame:
 
 
 def _sortable(descriptors: DataFrame) -> DataFrame:
-    # NaN sorts after every number, whereas null would sort first.
-    position = "coalesce(try_cast(descriptor.col_index AS DOUBLE), double('NaN')) AS position"
+    # NaN sorts after every number, whereas null would sort first. A cast that fails is slow, hence the nullif.
+    position = f"coalesce(try_cast(nullif(descriptor.col_index, '{NULL_TEXT}') AS DOUBLE), double('NaN')) AS position"
     return descriptors.selectExpr(*_TABLE_DAY, position, "descriptor", "is_partition")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.operators.skew import HotKeys
+from catalog_press.sources.workspace import store
 
 Render = Callable[[Column], Column]
 
@@ -27,8 +28,10 @@ def collect_in_order(
         return _render_groups(rows, keys, fields, outputs)
 
     ordinary, hot = hot_keys.split(rows)
-    ranges = hot.repartitionByRange(hot_keys.task_count, *keys, *fields).withColumn("_piece", F.spark_partition_id())
-    pieces = _render_groups(ranges, [*keys, "_piece"], fields, outputs)
+    # Written once, as finding the ranges reads them twice. The number lets a range end amid exact copies.
+    numbered = store(hot.withColumn("_row_no", F.monotonically_increasing_id())).rows
+    ranges = numbered.repartitionByRange(hot_keys.task_count, *keys, *fields, "_row_no")
+    pieces = _render_groups(ranges.withColumn("_piece", F.spark_partition_id()), [*keys, "_piece"], fields, outputs)
     spliced = _sorted_groups(pieces, keys, ["_piece", *outputs]).select(
         *keys, *(splice(F.col(f"_entries.{name}")).alias(name) for name in outputs)
     )

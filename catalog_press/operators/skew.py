@@ -6,12 +6,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from catalog_press import settings
+from catalog_press.sources.frames import small_table
+from catalog_press.sources.schemas import BIGINT, INT
 from catalog_press.sources.workspace import store
 
 # Only this many of the heaviest keys are singled out, which bounds what is collected and broadcast.
@@ -64,14 +65,8 @@ class HotKeys:
         return salted.drop("_tasks").join(repeated.drop("_tasks"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_tasks(self, rows: DataFrame) -> DataFrame:
-        hot = pa.table(
-            {
-                "_key_hash": pa.array(self.tasks_by_hash.keys(), pa.int64()),
-                "_tasks": pa.array(self.tasks_by_hash.values(), pa.int32()),
-            }
-        )
-        hashed = rows.select("*", _key_hash(self.keys))
-        joined = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(hot)), "_key_hash", "left")
+        hot = small_table(rows.sparkSession, self.tasks_by_hash.items(), _key_hash=BIGINT, _tasks=INT)
+        joined = rows.select("*", _key_hash(self.keys)).join(F.broadcast(hot), "_key_hash", "left")
         return joined.drop("_key_hash").fillna({"_tasks": 1})
 
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalog_press.functions.fingerprints import sort_hint
 from catalog_press.functions.text import terms
 from catalog_press.operators.skew import lookup_join
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
+from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, stamp_day
 from catalog_press.sources.workspace import store
@@ -27,33 +28,37 @@ _RESOURCE = ["resource_type", "gdid"]
 
 
 def resource_terms(snapshots: Snapshots) -> DataFrame:
-    """``name_terms`` and ``comment_terms`` per resource, from the greatest name and comment of its rows."""
+    """Per resource, the ``terms`` of the greatest name and comment of its rows, and the ``name_terms`` alone."""
     texts = snapshots.pooled(
         lambda kind, rows: rows.selectExpr("gdid", f"{kind.name_field} AS name", f"{kind.comment_field} AS comment")
     )
-    resources = texts.where("gdid IS NOT NULL").groupBy("gdid", "resource_type")
-    return resources.agg(terms(F.max("name")).alias("name_terms"), terms(F.max("comment")).alias("comment_terms"))
+    resources = texts.where("gdid IS NOT NULL").groupBy(sort_hint("gdid"), *_RESOURCE)
+    tokenized = resources.agg(terms(F.max("name")).alias("name_terms"), terms(F.max("comment")).alias("comment_terms"))
+    return tokenized.select(*_RESOURCE, "name_terms", F.concat("name_terms", "comment_terms").alias("terms"))
 
 
 def inverted_index(snapshots: Snapshots) -> DataFrame:
     """Per term and resource, its occurrences in the name and comment, and how many resources have the term."""
-    occurrences = resource_terms(snapshots).selectExpr(
-        *_RESOURCE, "size(name_terms) AS name_length", "posexplode(concat(name_terms, comment_terms)) AS (place, term)"
+    resources = store(resource_terms(snapshots).withColumn("terms", F.sort_array("terms"))).rows
+    spread = resources.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+
+    # Equal terms stand together, so they are counted within the row and the postings need no aggregation.
+    run_edges = "filter(sequence(0, size(terms)), i -> get(terms, i) IS DISTINCT FROM get(terms, i - 1))"
+    postings = (
+        resources.withColumn("edges", F.expr(run_edges))
+        .select("*", F.posexplode(F.expr("slice(edges, 2, size(edges))")).alias("run_no", "run_end"))
+        .withColumn("term", F.expr("terms[run_end - 1]"))
+        .withColumn("name_hits", _occurrences("name_terms").cast("bigint"))
+        .selectExpr("term", *_RESOURCE, "name_hits", "run_end - edges[run_no] - name_hits AS comment_hits")
     )
-    postings = store(
-        occurrences.groupBy(*_RESOURCE, "term").agg(
-            F.expr("count_if(place < name_length) AS name_hits"),
-            F.expr("count_if(place >= name_length) AS comment_hits"),
-        )
-    ).rows
-    return lookup_join(postings, postings.groupBy("term").agg(F.count("*").alias("resource_count")), ["term"])
+    return lookup_join(postings, spread.withColumnRenamed("count", "resource_count"), ["term"])
 
 
 def best_matches(snapshots: Snapshots, searches: Sequence[str], top: int) -> DataFrame:
     """The ``top`` resources for each search by BM25 over name and comment. Ties go by type and id."""
-    resources = resource_terms(snapshots).withColumn("terms", F.concat("name_terms", "comment_terms"))
-    texts = pa.table({"search_text": pa.array(dict.fromkeys(searches).keys(), pa.string())})
-    asked = resources.sparkSession.createDataFrame(texts).withColumn("term", F.explode(F.array_distinct(terms("search_text"))))
+    resources = resource_terms(snapshots)
+    texts = small_table(resources.sparkSession, [(text,) for text in set(searches)], search_text=TEXT)
+    asked = texts.withColumn("term", F.explode(F.array_distinct(terms("search_text"))))
     asked_terms = sorted({row.term for row in asked.collect()})
 
     hits = F.sort_array(F.filter("terms", lambda term: term.isin(asked_terms)))
@@ -62,9 +67,9 @@ def best_matches(snapshots: Snapshots, searches: Sequence[str], top: int) -> Dat
     corpus = store(measured.withColumn("gdid", F.expr("if(size(hits) > 0, gdid, NULL)")), mean_length=F.avg("length"))
     postings = corpus.rows.withColumn("term", F.explode(F.array_distinct("hits")))
 
-    containing = F.count("*")
-    rarities = postings.groupBy("term").agg(F.log1p((corpus.count - containing + 0.5) / (containing + 0.5)).alias("idf"))
-    frequency = F.expr("size(hits) - size(array_remove(hits, term))")
+    idf = F.log1p((corpus.count - F.count("*") + 0.5) / (F.count("*") + 0.5))
+    rarities = postings.groupBy("term").agg(idf.alias("idf"))
+    frequency = _occurrences("hits")
     relative_length = F.col("length") / F.lit(corpus.measures["mean_length"])
     weight = F.col("idf") * (_K1 + 1) * frequency / (frequency + _K1 * (1 - _B + _B * relative_length))
     # The broadcast has one row per term of the searches, whatever the size of the catalog.
@@ -79,7 +84,9 @@ def best_matches(snapshots: Snapshots, searches: Sequence[str], top: int) -> Dat
     return ranked.where(F.col("hit_no") <= top)
 
 
-def search_index(spark: SparkSession, source: Source, day: str = REPORT_DAY, target: DayTable | None = None) -> DataFrame:
+def search_index(
+    spark: SparkSession, source: Source, day: str = REPORT_DAY, target: DayTable | None = None
+) -> DataFrame:
     """Write the day's inverted index, replacing an earlier one of that day."""
     target = target or DayTable.trial(spark, "search_index", SEARCH_INDEX_SCHEMA)
     target.publish(stamp_day(inverted_index(open_snapshots(spark, source).on(day)), day), day)
@@ -87,7 +94,15 @@ def search_index(spark: SparkSession, source: Source, day: str = REPORT_DAY, tar
 
 
 def keyword_search(
-    spark: SparkSession, source: Source, day: str = REPORT_DAY, searches: Sequence[str] = DEFAULT_SEARCHES, top: int = 20
+    spark: SparkSession,
+    source: Source,
+    day: str = REPORT_DAY,
+    searches: Sequence[str] = DEFAULT_SEARCHES,
+    top: int = 20,
 ) -> DataFrame:
     """The most relevant databases, tables and columns for each of a batch of searches."""
     return best_matches(open_snapshots(spark, source).on(day), searches, top)
+
+
+def _occurrences(array: str) -> Column:
+    return F.expr(f"size({array}) - size(array_remove({array}, term))")

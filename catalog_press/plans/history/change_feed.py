@@ -17,8 +17,9 @@ from catalog_press.operators.documents import DOCUMENTS, column_rows, database_r
 from catalog_press.operators.nesting import LISTS, attach_columns, column_descriptors
 from catalog_press.operators.skew import lookup_join
 from catalog_press.sinks.day_table import DayTable
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, TABLE, TEXT, Kind, schema_of
-from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, union_all
+from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
 from catalog_press.sources.workspace import store
 
 CHANGE_FEED_SCHEMA = schema_of(p_day=TEXT, resource_type=TEXT, gdid=TEXT, change_type=TEXT, json_detail=TEXT)

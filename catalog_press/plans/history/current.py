@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from catalog_press.functions.fingerprints import sort_hint
 from catalog_press.functions.text import NULL_TEXT
 from catalog_press.operators.documents import catalog_rows
 from catalog_press.sinks.versioned_table import VersionedTable
@@ -38,7 +39,7 @@ def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
         current.read()
         .drop("is_present")
         .unionByName(arrivals)
-        .groupBy("gdid", "resource_type")
+        .groupBy(sort_hint("gdid"), "gdid", "resource_type")
         .agg(F.min("first_day").alias("first_day"), latest.alias("latest"))
         .select("resource_type", "gdid", "first_day", "latest.*")
     )

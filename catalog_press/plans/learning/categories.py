@@ -17,7 +17,8 @@ from catalog_press.operators.parallel import side_by_side
 from catalog_press.plans.learning.vocabulary import bag_counter, choose_vocabulary, table_words, with_bags
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sources.folders import Folder
-from catalog_press.sources.snapshots import Source, open_snapshots, union_all
+from catalog_press.sources.frames import union_all
+from catalog_press.sources.snapshots import Source, open_snapshots
 from catalog_press.sources.workspace import store, work_folder
 
 log = logging.getLogger(__name__)

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.functions.text import words
+from catalog_press.sources.frames import small_table
+from catalog_press.sources.schemas import TEXT
 from catalog_press.sources.workspace import store
 
 # Models hold a weight per word, so this bounds them. It also bounds a table's bag, however wide the table.
@@ -34,7 +35,7 @@ def choose_vocabulary(weighted_words: DataFrame) -> dict[str, int]:
 
 def with_bags(tables: DataFrame, weighted_words: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Add ``bag`` to rows with a distinct ``gdid``: the table's known words, each as often as its weight."""
-    known = tables.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary, pa.string())}))
+    known = small_table(tables.sparkSession, [(word,) for word in vocabulary], word=TEXT)
     bag = F.flatten(F.collect_list(F.array_repeat("word", "weight"))).alias("bag")
     bags = weighted_words.join(F.broadcast(known), "word").groupBy("gdid").agg(bag)
     return tables.join(bags, "gdid", "left").withColumn("bag", F.coalesce("bag", F.array()))

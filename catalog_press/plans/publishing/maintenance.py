@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.functions.days import resolve_day, shift_day
 from catalog_press.sinks.day_table import DayTable
+from catalog_press.sources.frames import small_table
+from catalog_press.sources.schemas import BIGINT, TEXT
 from catalog_press.sources.snapshots import count_days
 
 
@@ -44,10 +45,8 @@ def expire_days(table: DayTable, keep_days: int, discard: Callable[[str], None],
             discard(table.folder_of(old))
 
     after = count_days(table.read())
-    report = {
-        "p_day": pa.array(registered, pa.string()),
-        "outcome": pa.array(["dropped" if each < oldest_kept else "kept" for each in registered], pa.string()),
-        "rows_before": pa.array([before.get(each, 0) for each in registered], pa.int64()),
-        "rows_after": pa.array([after.get(each, 0) for each in registered], pa.int64()),
-    }
-    return table.spark.createDataFrame(pa.table(report))
+    report = [
+        (each, "dropped" if each < oldest_kept else "kept", before.get(each, 0), after.get(each, 0))
+        for each in registered
+    ]
+    return small_table(table.spark, report, p_day=TEXT, outcome=TEXT, rows_before=BIGINT, rows_after=BIGINT)

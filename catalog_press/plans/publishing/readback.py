@@ -74,14 +74,15 @@ def _list_texts(tables: DataFrame) -> DataFrame:
 def _cut_into_blocks(lists: DataFrame, block_entries: int) -> DataFrame:
     """Cut each list's text into JSON arrays of ``block_entries`` entries, without parsing it.
 
-    Quotes within values are escaped, so ``,{"col_index":`` occurs only between two entries. The pattern
+    Quotes within values are escaped, so ``{"col_index":`` occurs only where an entry begins. The pattern
     consumes any text to its end, which leaves it to the parser to reject what is damaged.
     """
-    block = rf'(?s)(?:.+?(?=,\{{"col_index":|\z)){{1,{block_entries}}}+'
+    up_to_next_entry = r'.[^{]*(?:\{(?!"col_index":)[^{]*)*+'
+    block = rf"(?s)(?:\A\[)?(?:{up_to_next_entry}){{1,{block_entries}}}+"
     cut = lists.withColumn("blocks", F.regexp_extract_all(_required(F.col("text"), "lacks a list"), F.lit(block), 0))
     counted = cut.withColumn("last_no", F.size("blocks") - 1)
     blocks = counted.select("gdid", "list_name", "last_no", F.posexplode_outer("blocks").alias("block_no", "text"))
-    bracketed = "concat(if(block_no = 0, text, concat('[', substr(text, 2))), if(block_no = last_no, '', ']'))"
+    bracketed = "concat(if(block_no = 0, '', '['), if(block_no = last_no, text, left(text, length(text) - 1) || ']'))"
     return blocks.repartition("gdid", "block_no").withColumn("text", F.expr(bracketed)).drop("last_no")
 
 

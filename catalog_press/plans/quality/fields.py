@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_press.functions.text import NULL_TEXT
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, TABLE, TEXT, Kind
-from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, union_all
+from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
 
 # The fields that a publisher which packs values into delimited strings joins with "#".
 _HASH_SIGN_JOINED = {

@@ -32,6 +32,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_size(self, name: str) -> int | None:
+        """The length of a file, or None if the name is no plain file."""
+        path = self._to_path(self._path, name)
+        return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_press.functions.days import check_day, is_day, resolve_day
+from catalog_press.sources.frames import union_all
+from catalog_press.sources.parquet import read_finely_split
 from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, TABLE, TEXT, Kind
 
 # More different values than this cannot be snapshot days; the bound makes a list of days safe to collect.
@@ -31,7 +33,8 @@ class Snapshots:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Snapshots:
         """Read ``meta_db.parquet``, ``meta_table.parquet`` and ``meta_column.parquet`` from a folder."""
-        return cls(lambda kind: _with_text_day(kind, spark.read.parquet(f"{folder}/{kind.source_table}.parquet")))
+        paths = {kind: f"{folder}/{kind.source_table}.parquet" for kind in KINDS}
+        return cls(lambda kind: _with_text_day(kind, read_finely_split(spark, paths[kind])))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, databases: str, tables: str, columns: str) -> Snapshots:
@@ -102,11 +105,6 @@ def count_days(rows: DataFrame) -> dict[str, int]:
     return dict(counts)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _with_text_day(kind: Kind, rows: DataFrame) -> DataFrame:
     if "p_day" not in rows.columns:
         raise ValueError(f"{kind.source_table} lacks required fields: p_day")

@@ -6,7 +6,6 @@ lineage, survives the loss of any executor and tells its exact size.
 
 import re
 import tempfile
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 
 from catalog_press.sources.folders import Folder, NewFolder
 
+# Scans are split by bytes, so without this a few tasks would have to read back rows that compress well.
+_ROWS_PER_FILE = 500_000
+
 
 def work_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new, uniquely named folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -41,7 +43,8 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     folder = work_folder(spark, "rows")
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    rows.observe(observation, F.expr("count(*) AS count"), *named).write.mode("append").parquet(folder.path)
+    observed = rows.observe(observation, F.expr("count(*) AS count"), *named)
+    observed.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
     measured = dict(observation.get)
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("count"), measured, folder)
 

@@ -10,8 +10,9 @@ from catalog_press.functions.days import day_date
 from catalog_press.functions.text import or_null_text
 from catalog_press.operators.documents import column_rows, database_rows, table_rows
 from catalog_press.sources.folders import Folder
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind, schema_of
-from catalog_press.sources.snapshots import Snapshots, union_all
+from catalog_press.sources.snapshots import Snapshots
 from catalog_press.streaming.batch_log import BatchLog
 from catalog_press.streaming.job import StreamJob
 

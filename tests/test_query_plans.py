@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_press import Snapshots, catalog_rows
 from catalog_press.plans.capacity.sizes import largest_tables
@@ -42,6 +43,19 @@ def test_the_day_is_pushed_into_unpartitioned_files(spark, catalogs):
     assert f"EqualTo(p_day,{DAY})" in physical_plan(column_documents(spark, catalogs["sample"]))
 
 
+def test_a_day_of_an_unpartitioned_table_is_read_by_several_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 4000 * cores, numPartitions=1).selectExpr(f"if(id < 4000, '{DAY}', 'later') AS p_day", "md5(string(id)) AS gdid")
+    rows.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/meta_column.parquet")
+
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        before = spark.conf.getAll
+        day = Snapshots.from_folder(spark, tmp_path).on(DAY).columns
+        assert day.sparkSession is spark and spark.conf.getAll == before
+        assert day.count() == 4000
+        assert day.select(F.spark_partition_id()).distinct().count() >= 6
+
+
 @pytest.mark.parametrize("job", [largest_tables, keyword_search])
 def test_rankings_are_trimmed_before_their_shuffle(spark, partitioned, job):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(job(spark, partitioned)))

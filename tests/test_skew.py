@@ -55,7 +55,9 @@ def test_groups_are_collected_whole_and_in_order(rows, monkeypatch, max_hot_keys
     assert tuples(collected) == tuples(rows.groupBy("key").agg(F.sort_array(F.collect_list("id"))))
 
 
-def test_a_hot_group_is_rendered_in_small_pieces(rows):
-    piece_sizes = collect_in_order(rows, ["key"], {"sizes": lambda entries: F.array(F.size(entries))}, splice=F.flatten)
-    sizes = dict(piece_sizes.collect())["hot"]
+@pytest.mark.parametrize("entry", ["id", "'always the same'"])
+def test_a_hot_group_is_rendered_in_small_pieces(rows, entry):
+    piece_size = {"sizes": lambda entries: F.array(F.size(entries))}
+    collected = collect_in_order(rows.selectExpr("key", f"{entry} AS entry"), ["key"], piece_size, splice=F.flatten)
+    sizes = dict(collected.collect())["hot"]
     assert sum(sizes) == 1000 and max(sizes) <= 200
