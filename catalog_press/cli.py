@@ -157,9 +157,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable[[SparkSession, Namespace], DataFrame], *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(
-            name, parents=options, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
-        )
+        command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command
 
@@ -189,6 +187,7 @@ def _parser() -> ArgumentParser:
 
     report = add("report", _report, source, day, output)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.formatter_class = RawDescriptionHelpFormatter
     report.epilog = "reports:\n" + "\n".join(f"  {name:28}{job.__doc__}" for name, job in REPORTS.items())
 
     stream = add("stream", _stream, output)
@@ -197,5 +196,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--location", required=True, help="folder for the job's checkpoint and output")
     stream.add_argument("--table", default="streamed_resources", help="name of the table that 'catalog' publishes")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up and stop)")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes' (default: catch up, then stop)")
     return parser

@@ -72,7 +72,8 @@ class Calendar:
         whether the row was there ``before`` and ``after``. Keys must not be null.
         """
         masks = store(self.masks(rows)).rows
-        changed = masks.where(f"{self._flips} != 0").groupBy(*keys, "span").agg(F.expr(f"bit_or({self._flips}) AS changes"))
+        flipping = masks.withColumn("flips", F.expr(self._flips)).where("flips != 0")
+        changed = flipping.groupBy(*keys, "span").agg(F.bit_or("flips").alias("changes"))
         steps = self._per_bit(lookup_join(masks, changed, [*keys, "span"]), "changes & (seen | shiftleft(seen, 1))")
         sides = F.expr("getbit(seen, bit - 1) = 1 AS before"), F.expr("getbit(seen, bit) = 1 AS after")
         return steps.select(*_without_day(rows), "day_no", *sides)

@@ -89,15 +89,13 @@ class SimilarSets:
         elements = store(elements).rows
         frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency")).where("frequency > 1")
         levels = f"sequence({_level(_share_of('size', self._threshold))}, {_level('size')})"
+        if_shared = F.when(F.isnotnull("frequency"), F.struct("frequency", "element"))
         return (
             lookup_join(elements, frequencies, ["element"], "left")
             .withColumn("level", F.explode(F.expr(levels)))
             .withColumn("slice", F.expr("pmod(xxhash64(element), shiftleft(1L, level))"))
             .groupBy("set_no", "level", "slice", "size")
-            .agg(
-                F.count("*").alias("length"),
-                F.expr("sort_array(collect_list(if(frequency > 1, struct(frequency, element), NULL))).element AS elements"),
-            )
+            .agg(F.count("*").alias("length"), F.sort_array(F.collect_list(if_shared))["element"].alias("elements"))
             .where("size(elements) > 0")
         )
 

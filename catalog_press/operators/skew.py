@@ -52,7 +52,9 @@ class HotKeys:
         marked = self._with_tasks(rows)
         return marked.where("_tasks = 1").drop("_tasks"), marked.where("_tasks > 1").drop("_tasks")
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", salt: str = "spark_partition_id()") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", salt: str = "spark_partition_id()"
+    ) -> DataFrame:
         """An inner, left, semi or anti join that spreads each hot key of ``rows`` over several tasks.
 
         The default salt is the number of the partition that a row comes from. It separates even exact

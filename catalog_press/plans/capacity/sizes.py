@@ -45,9 +45,8 @@ def rank_tables_by_size(tables: DataFrame, top: int) -> DataFrame:
     # Spark applies the filter on the rank before the shuffle too, so a task sends ``top`` rows per database.
     size_rank = F.row_number().over(Window.partitionBy("database").orderBy(F.desc("size_bytes"), "gdid"))
     largest = sizes.withColumn("size_rank", size_rank).where(F.col("size_rank") <= top)
-    return largest.join(totals, "database").select(
-        "db_engine", "db_name", "size_rank", "gdid", "size_bytes", F.try_divide("size_bytes", "database_bytes").alias("db_share")
-    )
+    db_share = F.try_divide("size_bytes", "database_bytes").alias("db_share")
+    return largest.join(totals, "database").select("db_engine", "db_name", "size_rank", "gdid", "size_bytes", db_share)
 
 
 def estimate_size_percentiles(tables: DataFrame) -> DataFrame:
@@ -57,7 +56,9 @@ def estimate_size_percentiles(tables: DataFrame) -> DataFrame:
         .groupBy("p_day", "db_engine")
         .agg(F.count("*").alias("table_count"), F.kll_sketch_agg_bigint("size_bytes", _KLL_SIZE).alias("sketch"))
     )
-    estimates = {f"p{rank}_bytes": F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)) for rank in PERCENTILES}
+    estimates = {
+        f"p{rank}_bytes": F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)) for rank in PERCENTILES
+    }
     return sketches.withColumns(estimates).drop("sketch")
 
 

@@ -19,8 +19,8 @@ def find_idle_tables(tables: DataFrame, day: str, max_idle_days: int) -> DataFra
         .groupBy("gdid")
         .agg(F.max(touched).alias("last_touched"), F.max(known_size()).alias("size_bytes"))
     )
-    idle_days = F.datediff(F.lit(day).cast("date"), "last_touched")
-    return latest.where(idle_days > max_idle_days).select("gdid", "last_touched", idle_days.alias("idle_days"), "size_bytes")
+    idle_days = F.datediff(F.lit(day).cast("date"), "last_touched").alias("idle_days")
+    return latest.select("gdid", "last_touched", idle_days, "size_bytes").where(F.col("idle_days") > max_idle_days)
 
 
 def charge_owners(snapshots: Snapshots) -> DataFrame:
@@ -36,9 +36,9 @@ def charge_owners(snapshots: Snapshots) -> DataFrame:
         .groupBy("gdid")
         .agg(owner.alias("own"), F.min("database_owner").alias("inherited"), F.max(known_size()).alias("size_bytes"))
     )
-    widths = snapshots.columns.groupBy(F.col("table_gdid").alias("gdid")).agg(F.count_distinct("column_name").alias("width"))
+    widths = snapshots.columns.groupBy("table_gdid").agg(F.count_distinct("column_name").alias("width"))
     return (
-        tables.join(widths, "gdid", "left")
+        tables.join(widths, tables["gdid"] == widths["table_gdid"], "left")
         .groupBy(F.coalesce("own", "inherited").alias("owner_name"))
         .agg(
             F.count("*").alias("table_count"),

@@ -13,7 +13,7 @@ from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, stamp_day
-from catalog_press.sources.workspace import store
+from catalog_press.sources.workspace import releasing_intermediates, store
 
 SEARCH_INDEX_SCHEMA = schema_of(
     term=TEXT, resource_type=TEXT, gdid=TEXT, name_hits=BIGINT, comment_hits=BIGINT, resource_count=BIGINT, p_day=TEXT
@@ -84,6 +84,7 @@ def best_matches(snapshots: Snapshots, searches: Sequence[str], top: int) -> Dat
     return ranked.where(F.col("hit_no") <= top)
 
 
+@releasing_intermediates()
 def search_index(
     spark: SparkSession, source: Source, day: str = REPORT_DAY, target: DayTable | None = None
 ) -> DataFrame:

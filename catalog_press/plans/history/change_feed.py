@@ -20,7 +20,7 @@ from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
-from catalog_press.sources.workspace import store
+from catalog_press.sources.workspace import releasing_intermediates, store
 
 CHANGE_FEED_SCHEMA = schema_of(p_day=TEXT, resource_type=TEXT, gdid=TEXT, change_type=TEXT, json_detail=TEXT)
 
@@ -60,6 +60,7 @@ def resource_changes(snapshots: Snapshots, calendar: Calendar) -> DataFrame:
     return union_all(part.select(*CHANGE_FEED_SCHEMA.names) for part in parts)
 
 
+@releasing_intermediates()
 def publish_changes(
     snapshots: Snapshots, feed: DayTable, first_day: str = EARLIEST_DAY, last_day: str = LATEST_DAY
 ) -> DataFrame:

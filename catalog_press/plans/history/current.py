@@ -10,7 +10,7 @@ from catalog_press.operators.documents import catalog_rows
 from catalog_press.sinks.versioned_table import VersionedTable
 from catalog_press.sources.schemas import TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, filter_day, open_snapshots
-from catalog_press.sources.workspace import work_folder
+from catalog_press.sources.workspace import releasing_intermediates, work_folder
 
 CURRENT_CATALOG_SCHEMA = schema_of(
     resource_type=TEXT,
@@ -49,7 +49,8 @@ def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
 def merge_new_days(current: VersionedTable, snapshots: Snapshots) -> DataFrame:
     """Merge, one at a time, the valid days that the table hasn't seen yet, and return the table."""
     for day in sorted(set(snapshots.rows_per_day()) - set(current.progress or [])):
-        merge_day(current, catalog_rows(snapshots.on(day)), day)
+        with releasing_intermediates():
+            merge_day(current, catalog_rows(snapshots.on(day)), day)
     return current.read()
 
 

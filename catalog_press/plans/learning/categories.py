@@ -59,19 +59,18 @@ def learn_categories(tables: DataFrame, columns: DataFrame) -> LearnedCategories
     weighted_words = table_words(tables, columns)
     vocabulary = list(choose_vocabulary(weighted_words))
     counter = bag_counter(vocabulary)
-    stored = store(counter.transform(with_bags(labels, weighted_words, vocabulary)).drop("bag"), labelled=F.count("label"))
+    vectors = counter.transform(with_bags(labels, weighted_words, vocabulary)).drop("bag")
+    stored = store(vectors, labelled=F.count("label"))
     labelled_count = stored.measures["labelled"]
     if labelled_count < MIN_LABELLED:
         return LearnedCategories(labels.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"))
 
+    # The unlabelled tables form a last fold, so that its model is the one trained on all labels.
     examples = _with_folds(stored.rows)
-    folds = [*range(FOLDS), None]
-    in_fold = F.col("fold").eqNullSafe
-    classifiers = side_by_side(tables.sparkSession, lambda fold: _fit(examples.where(~in_fold(fold))), folds, len(folds))
-    predictions = store(
-        union_all(_predict(classifier, examples.where(in_fold(fold))) for fold, classifier in zip(folds, classifiers)),
-        hits=F.expr("count_if(predicted = label)"),
-    )
+    folds = [F.col("fold").eqNullSafe(fold) for fold in (*range(FOLDS), None)]
+    classifiers = side_by_side(tables.sparkSession, _fit, [examples.where(~fold) for fold in folds], len(folds))
+    held_out = (_predict(classifier, examples.where(fold)) for classifier, fold in zip(classifiers, folds))
+    predictions = store(union_all(held_out), hits=F.expr("count_if(predicted = label)"))
     commonest = max(_label_counts(examples).values())
     evaluation = Evaluation(labelled_count, predictions.measures["hits"] / labelled_count, commonest / labelled_count)
     return LearnedCategories(predictions.rows, PipelineModel([counter, *classifiers[-1].stages]), evaluation)

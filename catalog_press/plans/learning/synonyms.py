@@ -26,9 +26,10 @@ _WORD_SEPARATOR = "_"
 _MIN_LEADER_SHARE = 0.4
 # A description is a stray one for a name unless it has this share of the name's described tables.
 _MIN_DESCRIPTION_SHARE = 0.15
+# In how many candidates two words must replace each other.
 _MIN_WORD_CANDIDATES = 2
-_MIN_TABLES_WITHOUT_LIKENESS = 5
-_MIN_JOINT_SHARE_WITHOUT_LIKENESS = 0.9
+# Where nothing but a description links two names: the tables of the rarer one, and both names' share of it.
+_MIN_TABLES, _MIN_JOINT_SHARE = 5, 0.9
 
 
 def learn_synonyms(columns: DataFrame) -> DataFrame:
@@ -36,26 +37,21 @@ def learn_synonyms(columns: DataFrame) -> DataFrame:
 
     The support counts the candidates that taught the word, or else the tables that share the description.
     """
-    named = columns.select("table_gdid", ascii_lower(F.btrim("column_name", F.lit(" \t\r\n"))).alias("name"), "column_comment")
-    description = F.when(is_description("column_comment"), F.array_join(terms("column_comment"), " ")).otherwise("")
-    uses = store(
-        named.where("name != '' AND table_gdid IS NOT NULL")
-        .groupBy("name", description.alias("description"))
-        .agg(F.count_distinct("table_gdid").alias("tables"))
-    ).rows
+    uses = store(_uses(columns)).rows
     candidates = store(_candidates(uses.where("description != ''"))).rows
+    respellings = store(_respellings(uses, candidates)).rows
 
     is_translation = F.col("name").rlike(HAN) != F.col("synonym").rlike(HAN)
-    is_exclusive = (F.col("tables") >= _MIN_TABLES_WITHOUT_LIKENESS) & (F.col("joint_share") >= _MIN_JOINT_SHARE_WITHOUT_LIKENESS)
+    is_exclusive = (F.col("support") >= _MIN_TABLES) & (F.col("joint_share") >= _MIN_JOINT_SHARE)
     evidence = F.when(is_translation, "translation").when(is_exclusive, "description")
-    described = candidates.select("name", "synonym", evidence.alias("evidence"), F.col("tables").alias("support")).dropna()
+    described = candidates.select("name", "synonym", evidence.alias("evidence"), "support").dropna()
 
     # A single description can happen to be led by the rarer spelling; the word decides the direction then.
-    respellings = store(_respellings(uses, candidates)).rows
     reversed_pairs = respellings.selectExpr("synonym AS name", "name AS synonym")
     proposals = respellings.unionByName(described.join(reversed_pairs, ["name", "synonym"], "left_anti"))
     best = F.expr("max(struct(evidence = 'word' AS by_word, support, synonym, evidence)) AS best")
-    return proposals.groupBy("name").agg(best).selectExpr("name AS column_name", "best.synonym", "best.evidence", "best.support")
+    chosen = proposals.groupBy("name").agg(best)
+    return chosen.selectExpr("name AS column_name", "best.synonym", "best.evidence", "best.support")
 
 
 def column_synonyms(spark: SparkSession, source: Source, day: str = REPORT_DAY) -> DataFrame:
@@ -63,6 +59,17 @@ def column_synonyms(spark: SparkSession, source: Source, day: str = REPORT_DAY)
     return learn_synonyms(open_snapshots(spark, source).on(day).columns)
 
 
+def _uses(columns: DataFrame) -> DataFrame:
+    """How many ``tables`` give each ``name`` each ``description``, which is empty for undescribed columns."""
+    name = ascii_lower(F.btrim("column_name", F.lit(" \t\r\n")))
+    description = F.when(is_description("column_comment"), F.array_join(terms("column_comment"), " ")).otherwise("")
+    return (
+        columns.where(F.isnotnull("table_gdid") & (name != ""))
+        .groupBy(name.alias("name"), description.alias("description"))
+        .agg(F.count_distinct("table_gdid").alias("tables"))
+    )
+
+
 def _candidates(uses: DataFrame) -> DataFrame:
     leaders = (
         uses.groupBy("description")
@@ -73,9 +80,9 @@ def _candidates(uses: DataFrame) -> DataFrame:
     followers = lookup_join(uses, leaders, ["description"]).where("name != leader.name")
     return (
         followers.groupBy("name", F.col("leader.name").alias("synonym"))
-        .agg(F.sum("tables").alias("tables"), F.expr("sum(tables + leader.tables) / sum(all_tables) AS joint_share"))
+        .agg(F.sum("tables").alias("support"), F.expr("sum(tables + leader.tables) / sum(all_tables) AS joint_share"))
         .join(described_tables, "name")
-        .where(f"tables >= {_MIN_DESCRIPTION_SHARE} * described_tables")
+        .where(f"support >= {_MIN_DESCRIPTION_SHARE} * described_tables")
     )
 
 
@@ -84,7 +91,8 @@ def _respellings(uses: DataFrame, candidates: DataFrame) -> DataFrame:
     names = uses.select("name").distinct()
     places = store(names.select("name", F.posexplode(_words_of("name")).alias("place", "word"))).rows
     replacements = _word_replacements(candidates, Lookup(places.groupBy("word").count(), ["word"]))
-    respelled = F.transform(_words_of("name"), lambda word, at: F.when(at == F.col("place"), F.col("usual")).otherwise(word))
+    place, usual = F.col("place"), F.col("usual")
+    respelled = F.transform(_words_of("name"), lambda word, at: F.when(at == place, usual).otherwise(word))
     proposals = lookup_join(places, replacements, ["word"]).select(
         "name", F.array_join(respelled, _WORD_SEPARATOR).alias("synonym"), F.lit("word").alias("evidence"), "support"
     )
@@ -99,7 +107,8 @@ def _word_replacements(candidates: DataFrame, word_counts: Lookup) -> DataFrame:
     )
     swaps = differing.where("size(pairs) = 1").select(F.inline("pairs"))
     for side in ("one", "other"):
-        swaps = word_counts.join(swaps, on=[side]).withColumn(side, F.expr(f"struct(count, {side} AS word)")).drop("count")
+        counted = word_counts.join(swaps, on=[side])
+        swaps = counted.withColumn(side, F.expr(f"struct(count, {side} AS word)")).drop("count")
     return (
         swaps.groupBy(F.expr("least(one, other).word AS word"), F.expr("greatest(one, other).word AS usual"))
         .count()

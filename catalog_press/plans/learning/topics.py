@@ -41,7 +41,8 @@ def discover_topics(tables: DataFrame, columns: DataFrame, topic_count: int) ->
     if not bags.measures["telling"]:
         return wordless
 
-    by_rarity = ElementwiseProduct(scalingVec=Vectors.dense(list(rarities.values())), inputCol="counts", outputCol="features")
+    idf = Vectors.dense(list(rarities.values()))
+    by_rarity = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")
     vectors = by_rarity.transform(bag_counter(vocabulary).transform(bags.rows.where("size(bag) > 0")))
     model = KMeans(k=topic_count, distanceMeasure="cosine", seed=0).fit(vectors)
 

@@ -10,6 +10,7 @@ from catalog_press.operators.documents import catalog_rows, check_snapshots
 from catalog_press.operators.parallel import side_by_side
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
+from catalog_press.sources.workspace import releasing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def publish_days(
     def is_finished(day: str) -> bool:
         return target.is_complete(day) and target.read_folder(day).count() == input_rows[day]
 
+    @releasing_intermediates()
     def finish(day: str) -> None:
         if not redo and is_finished(day):
             log.info("%s: %s is finished already", target.name, day)

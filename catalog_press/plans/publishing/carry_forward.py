@@ -8,9 +8,9 @@ from catalog_press.operators.documents import catalog_rows
 from catalog_press.operators.skew import Lookup
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
-from catalog_press.sources.schemas import DATABASE, RESOURCE_SCHEMA, TEXT, Kind, schema_of
+from catalog_press.sources.schemas import RESOURCE_SCHEMA, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, count_days, filter_day, open_snapshots, stamp_day
-from catalog_press.sources.workspace import store
+from catalog_press.sources.workspace import releasing_intermediates, store
 
 CARRIED_RESOURCE_SCHEMA = schema_of(**dict.fromkeys(RESOURCE_SCHEMA.names, TEXT), source_day=TEXT)
 
@@ -23,17 +23,19 @@ def carry_forward(snapshots: Snapshots, day: str) -> Snapshots:
     Tables and columns are judged separately, and a partial delivery is not topped up. All rows get
     ``day`` as their ``p_day`` and keep the day they were collected on as ``source_day``.
     """
-    listed = filter_day(snapshots.databases, day).select(*_DATABASE_KEY).distinct()
+    databases = filter_day(snapshots.databases, day)
+    listed = databases.select(*_DATABASE_KEY).distinct()
 
-    def completed(kind: Kind, rows: DataFrame) -> DataFrame:
-        delivered = filter_day(rows, day)
-        if kind is not DATABASE:
-            delivered = delivered.unionByName(_last_deliveries_of_silent(rows, listed, day))
-        return stamp_day(delivered.withColumn("source_day", F.col("p_day")), day)
+    def stamped(rows: DataFrame) -> DataFrame:
+        return stamp_day(rows.withColumn("source_day", F.col("p_day")), day)
 
-    return snapshots.map(completed)
+    def completed(rows: DataFrame) -> DataFrame:
+        return stamped(filter_day(rows, day).unionByName(_last_deliveries_of_silent(rows, listed, day)))
 
+    return Snapshots.of(stamped(databases), completed(snapshots.tables), completed(snapshots.columns))
 
+
+@releasing_intermediates()
 def publish_completed_day(snapshots: Snapshots, target: DayTable, day: str | None = None) -> DataFrame:
     """Publish the day with carried rows. They are told apart only if the target has ``source_day``."""
     day = resolve_day(target.spark, day)

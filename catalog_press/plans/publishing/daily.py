@@ -8,8 +8,10 @@ from catalog_press.operators.nesting import collect_columns, column_descriptors
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
+from catalog_press.sources.workspace import releasing_intermediates
 
 
+@releasing_intermediates()
 def publish_day(snapshots: Snapshots, target: DayTable, day: str | None = None) -> DataFrame:
     """Publish one day, today by default, and return it as readers of the table now see it.
 

@@ -11,6 +11,7 @@ from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.schemas import KINDS, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
+from catalog_press.sources.workspace import releasing_intermediates
 
 _RAW_FIELDS = list(dict.fromkeys(name for kind in KINDS for name in kind.fields))
 
@@ -34,6 +35,7 @@ def screen(snapshots: Snapshots) -> Snapshots:
     return Snapshots.of(checked.databases, checked.tables, columns.withColumn("reason", reason).drop("is_orphan"))
 
 
+@releasing_intermediates()
 def publish_screened_day(
     snapshots: Snapshots, target: DayTable, quarantine: DayTable, day: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,8 @@ def audit_column_counts(tables: DataFrame, columns: DataFrame) -> DataFrame:
     The verdict is ``no_columns``, ``undeclared``, ``mismatch`` if the declared count differs from the
     number of distinct names, or ``extra_rows`` if there are more column rows than names.
     """
-    declared = tables.where("gdid IS NOT NULL").groupBy("p_day", "gdid").agg(F.max("table_cols").alias("declared_count"))
+    identified = tables.where("gdid IS NOT NULL")
+    declared = identified.groupBy("p_day", "gdid").agg(F.max("table_cols").alias("declared_count"))
     delivered = columns.groupBy("p_day", F.col("table_gdid").alias("gdid")).agg(
         F.count_distinct("column_name").alias("actual_count"), F.count("*").alias("column_rows")
     )

@@ -4,9 +4,11 @@ from catalog_press.functions.plain_sql import ORDINAL, POOLED, successive_days
 from catalog_press.sources.schemas import KINDS, Kind
 
 COLUMN_COUNT_AUDIT_SQL = """
-WITH declared AS (SELECT p_day, gdid, max(table_cols) AS declared_count FROM meta_table WHERE gdid IS NOT NULL GROUP BY ALL),
+WITH declared AS (
+    SELECT p_day, gdid, max(table_cols) AS declared_count FROM meta_table WHERE gdid IS NOT NULL GROUP BY ALL),
 compared AS (
-    SELECT t.p_day, t.gdid, declared_count, count(DISTINCT column_name) AS actual_count, count(table_gdid) AS column_rows
+    SELECT t.p_day, t.gdid, declared_count,
+           count(DISTINCT column_name) AS actual_count, count(table_gdid) AS column_rows
     FROM declared t LEFT JOIN meta_column c ON c.table_gdid = t.gdid AND c.p_day = t.p_day GROUP BY ALL)
 SELECT *, CASE WHEN column_rows = 0 THEN 'no_columns' WHEN declared_count IS NULL THEN 'undeclared'
                WHEN declared_count <> actual_count THEN 'mismatch'
@@ -28,7 +30,8 @@ WITH counts AS (
     SELECT 'meta_table' AS source_table, p_day, db_engine, db_name, count(*) AS n FROM meta_table GROUP BY ALL
     UNION ALL SELECT 'meta_column', p_day, db_engine, db_name, count(*) FROM meta_column GROUP BY ALL),
 compared AS (
-    SELECT e.source_table, day_after AS p_day, e.db_engine, e.db_name, e.n AS previous_count, coalesce(l.n, 0) AS row_count
+    SELECT e.source_table, day_after AS p_day, e.db_engine, e.db_name,
+           e.n AS previous_count, coalesce(l.n, 0) AS row_count
     FROM counts e JOIN {successive_days("counts")} USING (p_day)
     LEFT JOIN counts l ON l.p_day = day_after AND l.source_table = e.source_table
           AND l.db_engine IS NOT DISTINCT FROM e.db_engine AND l.db_name IS NOT DISTINCT FROM e.db_name

@@ -45,7 +45,9 @@ def gather_families(columns: DataFrame, min_similarity: Fraction = MIN_SIMILARIT
     A family is named after its least table. Narrow and unlinked tables are families of one.
     """
     members = store(_name_sets(columns, min_similarity).families().withColumnRenamed("set_id", "table_gdid")).rows
-    families = members.groupBy("family").agg(F.min("table_gdid").alias("family_gdid"), F.count("*").alias("family_size"))
+    families = members.groupBy("family").agg(
+        F.min("table_gdid").alias("family_gdid"), F.count("*").alias("family_size")
+    )
     related = lookup_join(members, families.where("family_size > 1"), ["family"])
     tables = columns.select("table_gdid").dropna().distinct()
     return tables.join(related, "table_gdid", "left").selectExpr(

@@ -30,7 +30,8 @@ SELECT table_gdid, min(relative) AS family_gdid, count(*) AS family_size FROM re
 MIRROR_SCHEMA_CHECK_SQL = f"""
 SELECT p_day, db_name, table_name, folded AS column_name, min(db_engine) AS only_in, min(column_type) AS column_type
 FROM (SELECT *, {ascii_lower("column_name")} AS folded FROM meta_column
-      WHERE db_engine IN ('mysql', 'hive') AND db_name IS NOT NULL AND table_name IS NOT NULL AND column_name IS NOT NULL
+      WHERE db_engine IN ('mysql', 'hive')
+        AND db_name IS NOT NULL AND table_name IS NOT NULL AND column_name IS NOT NULL
       QUALIFY count(DISTINCT db_engine) OVER (PARTITION BY p_day, db_name, table_name) = 2)
 GROUP BY p_day, db_name, table_name, folded
 HAVING count(DISTINCT db_engine) = 1 AND (only_in = 'mysql' OR count(*) FILTER (is_partition_column = 1) = 0)"""
@@ -40,7 +41,8 @@ listed AS (SELECT * FROM meta_table WHERE {ON_REPORT_DAY} AND gdid IS NOT NULL),
 pointers AS (
     SELECT DISTINCT c.table_gdid AS from_gdid, c.column_name, t.gdid AS to_gdid
     FROM meta_column c JOIN listed t USING (p_day, db_engine, db_name)
-    WHERE c.column_name = t.table_name || '_id' AND c.table_gdid <> t.gdid AND c.table_gdid IN (SELECT gdid FROM listed)),
+    WHERE c.column_name = t.table_name || '_id' AND c.table_gdid <> t.gdid
+      AND c.table_gdid IN (SELECT gdid FROM listed)),
 links AS (SELECT DISTINCT from_gdid, to_gdid FROM pointers)"""
 
 INFERRED_REFERENCES_SQL = f"""

@@ -16,7 +16,7 @@ def reference_edges(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Distinct ``src``, ``column_name`` and ``dst`` between different listed tables in one day's rows."""
     name = ["db_engine", "db_name", "column_name"]
     listed = tables.where("gdid IS NOT NULL")
-    targets = listed.selectExpr("db_engine", "db_name", f"concat(table_name, '{_SUFFIX}') AS column_name", "gdid AS dst")
+    targets = listed.withColumn("column_name", F.concat("table_name", F.lit(_SUFFIX))).selectExpr("gdid AS dst", *name)
     pointers = columns.where(F.col("column_name").endswith(_SUFFIX)).selectExpr("table_gdid AS src", *name)
 
     hot_sources, hot_names = HotKeys.find(pointers, ["src"]), HotKeys.find(pointers, name)

@@ -25,6 +25,7 @@ class VersionedTable:
         self.schema = schema
         self._root = Folder(spark, location)
         self._versions = self._root / "_versions"
+        self._known = {"number": 0, "parts": [], "progress": None}
         self._own_parts: list[NewFolder] = []
 
     @property
@@ -52,7 +53,7 @@ class VersionedTable:
         part = NewFolder(self._root, "part")
         rows.select(*self.schema.names).to(self.schema).write.mode("append").parquet(part.path)
         version = {"number": previous["number"] + 1, "parts": [*kept_parts, part.name], "progress": progress}
-        self._versions.write_text(f"{version['number']:012d}.json", json.dumps(version))
+        self._versions.write_text(f"{version['number']}.json", json.dumps(version))
 
         # Readers may still be on the previous version. Older parts go, but only if this run wrote them.
         for superseded in [own for own in self._own_parts if own.name not in previous["parts"]]:
@@ -61,10 +62,15 @@ class VersionedTable:
         self._own_parts.append(part)
 
     def _current(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "parts": [], "progress": None}
-        return json.loads(self._versions.read_text(names[-1]))
+        """The newest version. The folder is listed only until one is known; after that it is enough to look ahead."""
+        number = self._known["number"] or max(
+            (int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")), default=0
+        )
+        while self._versions.has(f"{number + 1}.json"):
+            number += 1
+        if number != self._known["number"]:
+            self._known = json.loads(self._versions.read_text(f"{number}.json"))
+        return self._known
 
 
 class UpsertTable:

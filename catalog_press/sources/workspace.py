@@ -6,6 +6,9 @@ lineage, survives the loss of any executor and tells its exact size.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from catalog_press.sources.folders import Folder, NewFolder
 # Scans are split by bytes, so without this a few tasks would have to read back rows that compress well.
 _ROWS_PER_FILE = 500_000
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def work_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new, uniquely named folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -41,6 +46,9 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     """Compute the rows once and read them back. ``measures`` are aggregates that cost no second pass."""
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.release)
+
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     observed = rows.observe(observation, F.expr("count(*) AS count"), *named)
@@ -49,6 +57,14 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("count"), measured, folder)
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Release at the end whatever ``store`` wrote within. For steps that have written their output by then."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

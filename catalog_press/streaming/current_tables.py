@@ -41,7 +41,8 @@ class CurrentTableStream(StreamJob):
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
         day = F.col("p_day")
         states = deliveries.tables.withColumns({"first_day": day, "last_day": day, "space_used": reported_size()})
-        return states.where("gdid IS NOT NULL").select("gdid", "first_day", *_STATE).writeStream.foreachBatch(self.apply)
+        identified = states.where("gdid IS NOT NULL").select("gdid", "first_day", *_STATE)
+        return identified.writeStream.foreachBatch(self.apply)
 
 
 def _latest(states: DataFrame) -> DataFrame:

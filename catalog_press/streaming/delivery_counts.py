@@ -11,15 +11,12 @@ from catalog_press.operators.skew import Lookup
 from catalog_press.sinks.versioned_table import UpsertTable
 from catalog_press.sources.schemas import BIGINT, COLUMN, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots
-from catalog_press.streaming.batch_log import BatchLog
+from catalog_press.sources.workspace import releasing_intermediates
 from catalog_press.streaming.job import StreamJob
+from catalog_press.streaming.journal import Journal
 
 _DELIVERY = dict.fromkeys(("p_day", "db_engine", "db_name"), TEXT)
 _COUNTS = dict.fromkeys(("row_count", "distinct_rows", "table_count"), BIGINT)
-_RECEIPT_SCHEMA = schema_of(**_DELIVERY, delivery=BIGINT, table_gdid=TEXT, row_high=BIGINT, row_low=BIGINT, shelf=BIGINT)
-
-# Receipts are partitioned by a hash of their day, since the day itself may be any text.
-_SHELVES = 1024
 
 
 class DeliveryCountStream(StreamJob):
@@ -31,42 +28,41 @@ class DeliveryCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         super().__init__(spark, location)
-        self._receipts = BatchLog(spark, f"{location}/receipts", _RECEIPT_SCHEMA, ["shelf"])
+        self._receipts = Journal(spark, f"{location}/receipts")
         self._counts = UpsertTable(spark, f"{location}/counts", schema_of(**_DELIVERY, **_COUNTS), _add_up)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.progress == batch_id:
             return
-        self._receipts.write(batch, batch_id)
-        receipts = self._receipts.read()
-        arrived = receipts.where(F.col("batch_id") == batch_id)
-        touched = Lookup(arrived.groupBy("delivery", "shelf", *_DELIVERY).agg(F.count("*").alias("row_count")), ["delivery"])
-        shelves = [shelf for (shelf,) in touched.rows.select("shelf").distinct().collect()]
-        relevant = touched.join(receipts.where(F.col("shelf").isin(shelves)), "left_semi")
-
-        def first_seen_now(rows: DataFrame, identity: list[str], name: str) -> DataFrame:
-            firsts = rows.groupBy(*identity, "delivery").agg(F.min("batch_id").alias("first_batch"))
-            return firsts.where(F.col("first_batch") == batch_id).groupBy("delivery").agg(F.count("*").alias(name))
-
-        new_rows = first_seen_now(relevant, ["row_high", "row_low"], "distinct_rows")
-        new_tables = first_seen_now(relevant.where("table_gdid IS NOT NULL"), ["table_gdid"], "table_count")
+        receipts = self._receipts.record(batch, batch_id).withColumn("is_new", F.col("batch_id") == batch_id)
+        arrived = receipts.where("is_new").groupBy("delivery", *_DELIVERY).agg(F.count("*").alias("row_count"))
+        touched = Lookup(arrived, ["delivery"])
+        relevant = touched.join(receipts, "left_semi")
+
+        new_rows = _count_newcomers(relevant, ["row_high", "row_low"], "distinct_rows")
+        new_tables = _count_newcomers(relevant.where("table_gdid IS NOT NULL"), ["table_gdid"], "table_count")
         increments = touched.rows.join(new_rows, "delivery", "left").join(new_tables, "delivery", "left")
         self._counts.upsert(increments.select(*_DELIVERY, *_COUNTS).fillna(0), progress=batch_id)
-        touched.release()
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
-        receipts = deliveries.columns.withColumns(
-            {
-                "delivery": row_hash(*_DELIVERY),
-                "row_high": row_hash(*COLUMN.fields, seed=1),
-                "row_low": row_hash(*COLUMN.fields, seed=2),
-                "shelf": F.pmod(F.xxhash64("p_day"), _SHELVES),
-            }
+        receipts = deliveries.columns.select(
+            *_DELIVERY,
+            "table_gdid",
+            row_hash(*_DELIVERY).alias("delivery"),
+            row_hash(*COLUMN.fields, seed=1).alias("row_high"),
+            row_hash(*COLUMN.fields, seed=2).alias("row_low"),
         )
-        return receipts.select(*_RECEIPT_SCHEMA.names).writeStream.foreachBatch(self.apply)
+        return receipts.writeStream.foreachBatch(self.apply)
+
+
+def _count_newcomers(receipts: DataFrame, identity: list[str], count_name: str) -> DataFrame:
+    """Per delivery, how many distinct identities have no receipt from an earlier batch."""
+    identities = receipts.groupBy(*identity, "delivery").agg(F.bool_and("is_new").alias("is_new"))
+    return identities.groupBy("delivery").agg(F.count_if("is_new").alias(count_name))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -1,0 +1,33 @@
+"""A record of the rows that a stream has received."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from catalog_press.sources.snapshots import MAX_DAYS
+
+
+class Journal:
+    """Parquet rows in a folder per day and batch. A replayed batch replaces its own folders, so nothing doubles.
+
+    A day's folder is named by a hash, since ``p_day`` may be any text.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+        self._spark = spark
+        self._location = location
+        self._partition_by = ["day_hash", "batch_id", *partition_by]
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch. Returns, with their ``batch_id``, at least all rows so far of the days that it touches.
+
+        The folders of other days are not even listed, so a batch costs the same however old the journal is.
+        """
+        rows = batch.withColumns({"day_hash": F.pmod(F.xxhash64("p_day"), MAX_DAYS), "batch_id": F.lit(batch_id)})
+        touched = Observation()
+        writer = rows.observe(touched, F.collect_set("day_hash").alias("days")).write.partitionBy(*self._partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._location)
+
+        folders = [f"{self._location}/day_hash={day_hash}" for day_hash in touched.get["days"]]
+        return self._spark.read.schema(rows.schema).option("basePath", self._location).parquet(*folders)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from catalog_press.functions.days import day_date
 from catalog_press.functions.text import or_null_text
 from catalog_press.operators.documents import column_rows, database_rows, table_rows
+from catalog_press.operators.skew import lookup_join
 from catalog_press.sources.folders import Folder
-from catalog_press.sources.frames import union_all
-from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind, schema_of
+from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind
 from catalog_press.sources.snapshots import Snapshots
-from catalog_press.streaming.batch_log import BatchLog
+from catalog_press.sources.workspace import releasing_intermediates
 from catalog_press.streaming.job import StreamJob
+from catalog_press.streaming.journal import Journal
 
 _ANY_ROW = {field.name: field.dataType for kind in KINDS for field in kind.schema}
 
@@ -47,39 +48,39 @@ class CatalogStream(StreamJob):
         super().__init__(spark, location)
         self.table = table
         self._table_segments = table_segments
-        journal_schema = schema_of(**_ANY_ROW, resource_type=TEXT, segment=TEXT)
-        self._journal = BatchLog(spark, f"{location}/journal", journal_schema, ["p_day", "resource_type"])
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({RESOURCE_SCHEMA.toDDL()}, segment STRING) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (p_day, segment) LOCATION :location",
-            {"table": table, "location": Folder(spark, f"{location}/resources").path},
-        )
+        self._journal = Journal(spark, f"{location}/journal", partition_by=["resource_type"])
+        if not spark.catalog.tableExists(table):
+            spark.sql(
+                f"CREATE TABLE IDENTIFIER(:table) ({RESOURCE_SCHEMA.toDDL()}, segment STRING) USING parquet "
+                "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (p_day, segment) LOCATION :location",
+                {"table": table, "location": Folder(spark, f"{location}/resources").path},
+            )
+            if Folder(spark, location).has("resources"):
+                spark.catalog.recoverPartitions(table)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table).select(*RESOURCE_SCHEMA.names)
 
+    @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._journal.write(batch, batch_id)
-        journal = self._journal.read()
+        journal = self._journal.record(batch, batch_id)
         arrived = journal.where(F.col("batch_id") == batch_id)
-        touched = arrived.where("segment IS NOT NULL").select("p_day", "segment").distinct().collect()
-        outdated = journal.where(
-            F.col("p_day").isin(sorted({day for day, _ in touched}))
-            & F.concat("p_day", "segment").isin([day + segment for day, segment in touched])
-        )
         appended = database_rows(_of_kind(arrived, DATABASE)).unionByName(column_rows(_of_kind(arrived, COLUMN)))
+
+        day_segment = ["p_day", "segment"]
+        outdated = lookup_join(journal, arrived.select(*day_segment).distinct(), day_segment, "left_semi")
         rebuilt = table_rows(_of_kind(outdated, TABLE), _of_kind(outdated, COLUMN), keep=["segment"])
+
         segments = appended.withColumn("segment", F.lit(f"batch-{batch_id}")).unionByName(rebuilt)
         segments.write.insertInto(self.table, overwrite=True)
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
-        rows = union_all(self._as_journal_rows(kind, deliveries[kind]) for kind in KINDS)
-        return rows.where(F.isnotnull(day_date())).writeStream.foreachBatch(self.apply)
+        rows = deliveries.pooled(self._as_journal_rows).where(F.isnotnull(day_date()))
+        return rows.writeStream.foreachBatch(self.apply)
 
     def _as_journal_rows(self, kind: Kind, rows: DataFrame) -> DataFrame:
-        absent = {name: F.lit(None).cast(data_type) for name, data_type in _ANY_ROW.items() if name not in kind.schema.names}
-        labels = {"resource_type": F.lit(kind.resource_type), "segment": self._table_segment(kind)}
-        return rows.select(*kind.schema.names).withColumns(absent | labels)
+        absent = {name: F.lit(None).cast(_ANY_ROW[name]) for name in _ANY_ROW if name not in kind.schema.names}
+        return rows.select(*kind.schema.names).withColumns(absent | {"segment": self._table_segment(kind)})
 
     def _table_segment(self, kind: Kind) -> Column:
         """The segment of the table document that a row contributes to."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from catalog_press.operators.skew import Lookup
+from catalog_press.operators.skew import Lookup, lookup_join
 from catalog_press.sinks.versioned_table import UpsertTable, VersionedTable
 from catalog_press.sources.schemas import TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots
+from catalog_press.sources.workspace import releasing_intermediates
 from catalog_press.streaming.job import StreamJob
 
 _SIGHTING_SCHEMA = schema_of(gdid=TEXT, column_type=TEXT, days=ArrayType(TEXT))
@@ -33,6 +34,7 @@ class TypeChangeStream(StreamJob):
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sightings.progress != batch_id:
             self._sightings.upsert(batch.selectExpr("gdid", "column_type", "array(p_day) AS days"), progress=batch_id)
@@ -40,26 +42,27 @@ class TypeChangeStream(StreamJob):
         # Columns are picked by a hash of their id. A collision only has some alerts derived needlessly.
         id_hash = F.xxhash64("gdid").alias("id_hash")
         sightings = self._sightings.read_uncombined().select("*", id_hash)
-        touched = Lookup(batch.select(id_hash).distinct(), ["id_hash"])
+        touched = lookup_join(sightings, batch.select(id_hash).distinct(), ["id_hash"], "left_semi")
         varies = F.expr("min(xxhash64(column_type)) != max(xxhash64(column_type)) AS varies")
-        retyped = Lookup(touched.join(sightings, "left_semi").groupBy("id_hash").agg(varies).where("varies"), ["id_hash"])
+        retyped = Lookup(touched.groupBy("id_hash").agg(varies).where("varies"), ["id_hash"])
         if retyped.count:
             standing = retyped.join(self._alerts.read().select("*", id_hash), "left_anti").drop("id_hash")
             self._alerts.replace(standing.unionByName(_derive_alerts(retyped.join(sightings, "left_semi"))))
-        touched.release()
-        retyped.release()
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
         return deliveries.columns.select("gdid", "column_type", "p_day").dropna().writeStream.foreachBatch(self.apply)
 
 
+def _per_day(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("p_day", F.explode("days"))
+
+
 def _unite_days(sightings: DataFrame) -> DataFrame:
-    days = sightings.withColumn("p_day", F.explode("days"))
-    return days.groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))
+    return _per_day(sightings).groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))
 
 
 def _derive_alerts(sightings: DataFrame) -> DataFrame:
-    daily = sightings.withColumn("p_day", F.explode("days")).groupBy("gdid", "p_day").agg(F.min("column_type").alias("new_type"))
+    daily = _per_day(sightings).groupBy("gdid", "p_day").agg(F.min("column_type").alias("new_type"))
     by_day = Window.partitionBy("gdid").orderBy("p_day")
-    compared = daily.withColumns({"previous_day": F.lag("p_day").over(by_day), "old_type": F.lag("new_type").over(by_day)})
-    return compared.where("old_type != new_type")
+    before = {"previous_day": F.lag("p_day").over(by_day), "old_type": F.lag("new_type").over(by_day)}
+    return daily.withColumns(before).where("old_type != new_type")

@@ -44,7 +44,7 @@ def messy_rows(seed: int) -> tuple[list[dict], list[dict], list[dict]]:
                 table_rows.append(_table_row(table) | {"p_day": day})
             if table["place"] != silent or day == DAYS[2]:
                 column_rows += [row | {"p_day": day} for row in _column_rows(table)]
-    return tuple(_spoil(rng, rows, rate) for rows, rate in ((database_rows, 0.3), (table_rows, 0.3), (column_rows, 0.06)))
+    return _spoil(rng, database_rows, 0.3), _spoil(rng, table_rows, 0.3), _spoil(rng, column_rows, 0.06)
 
 
 def _new_table(rng: random.Random, gdid: str, place: dict, design: list[str]) -> dict:
@@ -88,7 +88,7 @@ def _table_row(table: dict) -> dict:
 
 
 def _column_rows(table: dict) -> list[dict]:
-    copied = table["place"] | {"table_gdid": table["gdid"], "table_name": table["table_name"], "category": table["category"]}
+    copied = table["place"] | {"table_gdid": table["gdid"]} | {name: table[name] for name in ("table_name", "category")}
     return [
         copied
         | {"gdid": f"{table['gdid']}.{name}", "gdid_md5": f"h{table['gdid']}.{name}"}

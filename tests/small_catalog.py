@@ -10,10 +10,11 @@ DATABASES = [
     ]
 ]
 
+CREATED = "2023-05-01 08:00:00"
 TABLES = [
     dict(zip(TABLE.fields, values))
     for values in [
-        ("t1", "m-t1", "orders", "core", "hive", "sales", 2048, 7, "online", "订单", "ann", "2023-05-01 08:00:00", None, 5),
+        ("t1", "m-t1", "orders", "core", "hive", "sales", 2048, 7, "online", "订单", "ann", CREATED, None, 5),
         ("t2", "m-t2", "users", None, "mysql", "crm", 7, 512, "offline", "", "bo", None, None, 0),
     ]
 ]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from catalog_press import Snapshots, catalog_rows
+from catalog_press import catalog_rows
 from catalog_press.functions.json_text import Field, render_json
 from catalog_press.operators.attributes import normalize_text
 from catalog_press.operators.documents import table_rows
@@ -72,18 +72,20 @@ def test_a_table_without_id_gets_the_columns_without_parent(spark):
 
 @pytest.mark.parametrize("engine", ["Hive", "mysql ", "hbase", None])
 def test_other_engines_have_no_size_and_no_position(spark, engine):
-    snapshots = catalog(spark, [], [TABLES[0] | {"db_engine": engine}], [COLUMNS[0] | {"db_engine": engine}, COLUMNS[1]])
+    other = {"db_engine": engine}
+    snapshots = catalog(spark, [], [TABLES[0] | other], [COLUMNS[0] | other, COLUMNS[1]])
     table = data_by_id(catalog_rows(snapshots))["t1"]
     assert table["space_used"] == "NULL"
     assert listed(table, key="col_index") == ["2", "NULL"]
 
 
-@pytest.mark.parametrize(("flag", "counts"), [("1", True), ("'1'", True), ("2", False), ("true", False), ("1.0", False)])
-def test_only_the_text_1_marks_a_partition_column(spark, flag, counts):
+@pytest.mark.parametrize(("flag", "partitions"), [("1", ["dt"]), ("'1'", ["dt"]), ("2", []), ("true", []), ("1.0", [])])
+def test_only_the_text_1_marks_a_partition_column(spark, flag, partitions):
     snapshots = catalog(spark, [], TABLES, COLUMNS[:1])
-    table = data_by_id(table_rows(snapshots.tables, snapshots.columns.withColumn("is_partition_column", F.expr(flag))))["t1"]
+    columns = snapshots.columns.withColumn("is_partition_column", F.expr(flag))
+    table = data_by_id(table_rows(snapshots.tables, columns))["t1"]
     assert listed(table) == ["dt"]
-    assert listed(table, "partitions") == (["dt"] if counts else [])
+    assert listed(table, "partitions") == partitions
 
 
 def test_repeated_rows_stay(spark, either_route):
@@ -107,7 +109,7 @@ def test_a_wide_table_is_listed_in_order_however_its_rows_are_spread(spark, eith
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(), min_size=40, max_size=40))
 def test_any_text_is_escaped_as_little_as_json_allows(spark, texts):
-    texts = [*texts, *map(chr, range(0xA1)), "a#b\tc", "[]", " \U0001f600"]
+    texts = [*texts, *map(chr, range(0xA1)), "a#b\tc", "[]", "\u2028\U0001f600"]
     tables = [{"gdid": f"t{n}", "table_comment": text} for n, text in enumerate(texts)]
     columns = [{"gdid": f"c{n}", "table_gdid": f"t{n}", "column_comment": text} for n, text in enumerate(texts)]
 
@@ -157,7 +159,7 @@ def test_extra_fields_are_ignored(spark):
 def test_a_position_field_is_required_only_if_its_engine_has_columns(spark):
     def without_mysql_position(columns):
         snapshots = catalog(spark, DATABASES, TABLES, columns)
-        return catalog_rows(Snapshots.of(snapshots.databases, snapshots.tables, snapshots.columns.drop("ordinal_position")))
+        return catalog_rows(snapshots.map(lambda _, rows: rows.drop("ordinal_position")))
 
     assert listed(data_by_id(without_mysql_position(COLUMNS[:2]))["t1"], key="col_index") == ["2", "10"]
     with pytest.raises(ValueError, match="ordinal_position"):

@@ -43,7 +43,7 @@ def test_distinct_counts_are_close(spark, columns, tmp_path):
     assert sorted(((row.p_day, row.db_engine) for row in rows), key=repr) == sorted({key[:2] for key in seen}, key=repr)
     for row in rows:
         for counted in ("columns", "names"):
-            so_far = [values for key, values in seen.items() if key[0] <= row.p_day and key[1:] == (row.db_engine, counted)]
+            so_far = [seen[key] for key in seen if key[0] <= row.p_day and key[1:] == (row.db_engine, counted)]
             assert row[f"day_{counted}"] == pytest.approx(len(seen[row.p_day, row.db_engine, counted]), rel=0.03)
             assert row[f"ever_{counted}"] == pytest.approx(len(set().union(*so_far)), rel=0.03)
 
@@ -52,7 +52,8 @@ def test_distinct_counts_ignore_repeats_and_order_and_need_no_old_days(spark, co
     at_once = estimates(spark, tmp_path / "at_once", columns.coalesce(1))
     repeated = columns.union(columns).repartition(5)
     is_last = F.col("p_day") == "2025-01-03"
-    deliveries = repeated.where(~is_last), repeated.where(is_last & F.col("gdid").endswith("0")), repeated.where(is_last)
+    last_day = repeated.where(is_last)
+    deliveries = repeated.where(~is_last), last_day.where(F.col("gdid").endswith("0")), last_day
     assert tuples(estimates(spark, tmp_path / "by_day", *deliveries)) == tuples(at_once)
 
 
@@ -70,7 +71,11 @@ def test_common_names_are_all_found_and_barely_overcounted(columns):
 
 def test_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, catalogs):
     many = spark.range(150_000).selectExpr(
-        "'2025-01-01' AS p_day", "'hive' AS db_engine", "string(id % 120000) AS gdid", "xxhash64(id) AS total_size", "0L AS data_length"
+        "'2025-01-01' AS p_day",
+        "'hive' AS db_engine",
+        "string(id % 120000) AS gdid",
+        "xxhash64(id) AS total_size",
+        "0L AS data_length",
     )
     tables = Snapshots.from_folder(spark, catalogs["messy"]).tables.select(*many.columns).union(many)
     greatest = defaultdict(dict)
@@ -85,5 +90,6 @@ def test_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, catalogs):
         sizes = sorted(greatest[row.p_day, row.db_engine].values())
         assert row.table_count == len(sizes)
         for rank in PERCENTILES:
-            lowest, highest = math.floor((rank / 100 - 0.002) * len(sizes)), math.ceil((rank / 100 + 0.002) * len(sizes))
+            lowest = math.floor((rank / 100 - 0.002) * len(sizes))
+            highest = math.ceil((rank / 100 + 0.002) * len(sizes))
             assert row[f"p{rank}_bytes"] in sizes[max(lowest, 1) - 1 : highest]

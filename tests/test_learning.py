@@ -24,8 +24,8 @@ def planted_catalog(spark):
     tables, columns = [{"gdid": "wordless"}], []
     for subject, subject_words in SUBJECTS.items():
         for number in range(20):
-            gdid = f"{subject}:{number}"
-            tables.append({"gdid": gdid, "table_name": rng.choice(subject_words), "category": subject if number else ""})
+            gdid, category = f"{subject}:{number}", subject if number else ""
+            tables.append({"gdid": gdid, "table_name": rng.choice(subject_words), "category": category})
             columns += [{"table_gdid": gdid, "column_name": f"{word}_id"} for word in rng.sample(subject_words, 5)]
     return catalog(spark, [], tables * 2, columns)
 
@@ -88,7 +88,8 @@ def test_topics_of_sample_tables_follow_their_categories(spark):
     categories = defaultdict(Counter)
     for row in labelled.collect():
         categories[row.topic][row.category] += 1
-    assert sum(max(counts.values()) for counts in categories.values()) > 0.65 * sum(map(Counter.total, categories.values()))
+    in_majority = sum(max(counts.values()) for counts in categories.values())
+    assert in_majority > 0.65 * sum(map(Counter.total, categories.values()))
 
 
 def test_synonyms_need_more_than_a_shared_description(spark, either_route):

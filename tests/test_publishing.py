@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,7 +83,7 @@ def test_a_day_that_is_no_date_is_rejected(snapshots, new_table, day):
     assert table.root.names() == []
 
 
-@pytest.mark.parametrize("publish", [lambda *args: publish_day(*args, DAY), lambda *args: publish_days(*args, redo=True)])
+@pytest.mark.parametrize("publish", [partial(publish_day, day=DAY), partial(publish_days, redo=True)])
 def test_a_missing_field_is_reported_before_anything_is_written(snapshots, new_table, publish):
     table = new_table()
     publish_day(snapshots, table, DAY)
@@ -205,7 +206,9 @@ def test_only_a_listed_database_without_any_row_is_carried_forward(spark, new_ta
     sales_table, unlisted_table = TABLES
     tables = [sales_table, sales_table | {"gdid": "t3", "p_day": DAY_BEFORE}, unlisted_table | {"p_day": DAY_BEFORE}]
     columns = [COLUMNS[0] | {"p_day": DAYS[0]}, COLUMNS[1] | {"p_day": DAYS[1]}, COLUMNS[0] | {"p_day": "2024-01-03"}]
-    published = publish_completed_day(catalog(spark, DATABASES, tables, columns), new_table(CARRIED_RESOURCE_SCHEMA), DAY)
+    table = new_table(CARRIED_RESOURCE_SCHEMA)
+    published = publish_completed_day(catalog(spark, DATABASES, tables, columns), table, DAY)
 
-    assert tuples(published.select("gdid", "p_day", "source_day")) == [("c1", DAY, DAYS[1]), ("d1", DAY, DAY), ("t1", DAY, DAY)]
+    assert table.registered_days() == [DAY]
+    assert tuples(published.select("gdid", "source_day")) == [("c1", DAYS[1]), ("d1", DAY), ("t1", DAY)]
     assert "bigint" in published.where("gdid = 't1'").first().json_detail

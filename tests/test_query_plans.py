@@ -20,7 +20,7 @@ def partitioned(spark, catalogs, tmp_path_factory):
     sample = Snapshots.from_folder(spark, catalogs["sample"])
     for kind in KINDS:
         sample[kind].write.partitionBy("p_day").parquet(f"{folder}/{kind.source_table}.parquet")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
         yield Snapshots.from_folder(spark, folder)
 
 
@@ -45,7 +45,8 @@ def test_the_day_is_pushed_into_unpartitioned_files(spark, catalogs):
 
 def test_a_day_of_an_unpartitioned_table_is_read_by_several_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(0, 4000 * cores, numPartitions=1).selectExpr(f"if(id < 4000, '{DAY}', 'later') AS p_day", "md5(string(id)) AS gdid")
+    numbers = spark.range(0, 4000 * cores, numPartitions=1)
+    rows = numbers.selectExpr(f"if(id < 4000, '{DAY}', 'later') AS p_day", "md5(string(id)) AS gdid")
     rows.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/meta_column.parquet")
 
     with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):

@@ -7,6 +7,8 @@ from catalog_press import Snapshots, catalog_rows
 from catalog_press.operators.documents import table_rows
 from catalog_press.plans.publishing.daily import table_column_lists
 from catalog_press.plans.publishing.readback import parse_documents, unnest_column_lists
+from catalog_press.sources.frames import small_table
+from catalog_press.sources.schemas import TEXT
 from tests.small_catalog import COLUMNS, DATABASES, TABLES
 from tests.support import DAY, catalog, tuples
 
@@ -23,7 +25,9 @@ def test_documents_become_typed_rows(spark):
 
 def test_odd_text_survives_the_way_there_and_back(spark, catalogs):
     snapshots = Snapshots.from_folder(spark, catalogs["messy"])
-    delivered = snapshots.pooled(lambda kind, rows: rows.select("gdid", kind.name_field, kind.comment_field).toDF(*"abc"))
+    delivered = snapshots.pooled(
+        lambda kind, rows: rows.selectExpr("gdid", f"{kind.name_field} AS name", f"{kind.comment_field} AS comment")
+    )
     parsed = parse_documents(catalog_rows(snapshots)).select("resource_type", "gdid", "name", "description")
     assert tuples(parsed) == tuples(delivered.replace("NULL", None))
 
@@ -54,9 +58,7 @@ def test_a_list_beyond_the_parsers_default_limit_is_read_whole(spark):
 
 
 def resource(spark, document):
-    return spark.range(1).select(
-        F.lit("t1").alias("gdid"), F.lit("table").alias("resource_type"), F.lit(document).cast("string").alias("json_detail")
-    )
+    return small_table(spark, [("t1", "table", document)], gdid=TEXT, resource_type=TEXT, json_detail=TEXT)
 
 
 # These documents are deliberately corrupted for the test.

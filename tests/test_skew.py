@@ -27,7 +27,8 @@ def rows(spark):
 
 @pytest.fixture
 def values(rows):
-    return rows.where("key NOT LIKE '1%' OR key IS NULL").select("key").distinct().withColumn("value", F.repeat("key", 40))
+    some_keys = rows.where("key NOT LIKE '1%' OR key IS NULL").select("key").distinct()
+    return some_keys.withColumn("value", F.repeat("key", 40))
 
 
 def test_a_hot_key_is_joined_by_several_tasks(rows, values):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from catalog_press.sinks.versioned_table import UpsertTable, VersionedTable
 from catalog_press.sources.folders import Folder
 from catalog_press.sources.schemas import BIGINT, schema_of
-from catalog_press.sources.workspace import store, work_folder
+from catalog_press.sources.workspace import releasing_intermediates, store, work_folder
 from tests.support import tuples
 
 SCHEMA = schema_of(id=BIGINT, total=BIGINT)
@@ -29,6 +29,14 @@ def test_intermediate_rows_lie_in_the_checkpoint_folder_until_released(spark):
     assert stored.folder.name not in Folder(spark, shared).names()
 
 
+def test_a_step_releases_only_its_own_intermediates(spark):
+    kept = store(spark.range(1))
+    with releasing_intermediates():
+        released = store(spark.range(1))
+    later = store(spark.range(1))
+    assert kept.folder.names() and later.folder.names() and not released.folder.names()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

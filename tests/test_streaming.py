@@ -90,6 +90,14 @@ def test_a_late_column_refreshes_its_table_and_leaves_other_days_alone(spark, tm
     assert len(segments) == 2 and all(segment.startswith(f"p_day={DAY}/") for segment in segments)
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_found_again(spark, tmp_path):
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(DATABASES, TABLES, COLUMNS)
+    published = tuples(site.run())
+    spark.sql(f"DROP TABLE {site.options['table']}")
+    assert tuples(site.job().read()) == published
+
+
 def test_a_late_row_moves_or_withdraws_an_alert(spark, tmp_path):
     site = Site(spark, tmp_path, TypeChangeStream)
 
