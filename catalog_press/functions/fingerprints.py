@@ -13,14 +13,6 @@ def row_hash(*fields: str, seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {', '.join(f'isnull(`{name}`), `{name}`' for name in fields)})")
 
 
-def sort_hint(key: str) -> Column:
-    """A redundant first grouping key for aggregates that Spark computes by sorting, such as ``max`` of text.
-
-    The sort decides by a key's first eight bytes where it can, and most ids begin alike.
-    """
-    return F.xxhash64(key).alias("sort_hint")
-
-
 def set_fingerprint(*fields: str) -> Column:
     """Aggregate: 128 bits that identify a group's set of rows. The rows must be distinct already."""
     return F.struct(

@@ -50,7 +50,7 @@ def find_parent_conflicts(tables: DataFrame, columns: DataFrame) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in COPIED_FIELDS))
         .unpivot(table_day, COPIED_FIELDS, "field_name", "table_value")
     )
-    return conflicts.join(least_values, field).select(*field, "column_value", "table_value", "column_rows")
+    return lookup_join(conflicts, least_values, field).select(*field, "column_value", "table_value", "column_rows")
 
 
 def orphan_columns(spark: SparkSession, source: Source) -> DataFrame:

@@ -42,6 +42,7 @@ class DayTable:
     def create(self) -> None:
         """Create the table unless it exists. The other methods do so when they need it."""
         if not self._exists:
+            self.root.make()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
                 "USING parquet PARTITIONED BY (p_day) LOCATION :location",
@@ -86,7 +87,10 @@ class DayTable:
         return new_days
 
     def unregister_days(self, days: Iterable[str]) -> None:
-        """Take days out of the table. The files of an external table stay where they are."""
+        """Take days out of the table, leaving their files where they are."""
+        self.create()
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is a managed table, so unregistering a day would delete its files")
         for day in days:
             self._sql("ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION (p_day = :day)", day=check_day(day))
 

@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at a path relative to this folder."""
         return self._files.exists(self._to_path(self._path, name))
@@ -62,7 +66,7 @@ class NewFolder(Folder):
     def __init__(self, parent: Folder, label: str):
         self.name = f"{label}_{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self._files.mkdirs(self._path)
+        self.make()
 
     def release(self) -> None:
         """Remove the folder now."""

@@ -50,13 +50,14 @@ class CatalogStream(StreamJob):
         self._table_segments = table_segments
         self._journal = Journal(spark, f"{location}/journal", partition_by=["resource_type"])
         if not spark.catalog.tableExists(table):
+            root = Folder(spark, f"{location}/resources")
+            root.make()
             spark.sql(
                 f"CREATE TABLE IDENTIFIER(:table) ({RESOURCE_SCHEMA.toDDL()}, segment STRING) USING parquet "
                 "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (p_day, segment) LOCATION :location",
-                {"table": table, "location": Folder(spark, f"{location}/resources").path},
+                {"table": table, "location": root.path},
             )
-            if Folder(spark, location).has("resources"):
-                spark.catalog.recoverPartitions(table)
+            spark.catalog.recoverPartitions(table)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table).select(*RESOURCE_SCHEMA.names)

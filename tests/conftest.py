@@ -10,6 +10,14 @@ from catalog_press.sources.schemas import RESOURCE_SCHEMA
 from tests.messy_catalog import messy_rows
 from tests.support import AS_IF_HUGE, sample_folder, session_settings, write_catalog
 
+# On tiny inputs most time goes into building plans and compiling their code.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +27,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

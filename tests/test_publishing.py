@@ -184,6 +184,13 @@ def test_retention_keeps_at_least_a_day(new_table):
         expire_days(new_table(), 0, print, DAY)
 
 
+def test_retention_refuses_a_table_whose_catalog_would_delete_files(spark, tmp_path):
+    spark.sql("CREATE TABLE managed_days USING parquet PARTITIONED BY (p_day) AS SELECT 1 AS n, '2020-01-01' AS p_day")
+    with pytest.raises(ValueError, match="managed table"):
+        expire_days(DayTable(spark, "managed_days", tmp_path, spark.table("managed_days").schema), 1, print, DAY)
+    assert spark.table("managed_days").count() == 1
+
+
 def test_quarantine_keeps_raw_fields_and_is_replaced_by_a_rerun(spark, new_table):
     target, quarantine = new_table(), new_table(QUARANTINE_SCHEMA)
     tables = [TABLES[0], TABLES[1] | {"gdid": "t9", "table_name": "NULL"}]
