@@ -1,6 +1,6 @@
 """Find all sets whose Jaccard similarity reaches a threshold, exactly and without comparing all pairs.
 
-Three ideas keep the work in proportion to the input and the result:
+Four ideas keep the work in proportion to the input and the result:
 
 * Equal sets are represented by one of them, however many copies there are.
 * A large set is cut, by a hash of its elements, into slices of a few dozen. If two sets reach the
@@ -8,6 +8,8 @@ Three ideas keep the work in proportion to the input and the result:
 * With elements ordered from rare to common, the first three that two similar slices share lie within
   a short prefix of each. Only slices with such a triple in common are compared (prefix filtering as
   generalised by Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+* Each slice carries a 64-bit mask of its elements. Two slices differ in at least as many elements as
+  their masks differ in bits, which rules out most candidates inside the join, before any is shuffled.
 """
 
 import math
@@ -33,6 +35,9 @@ class SimilarSets:
         if not 0 < threshold <= 1:
             raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}")
         self._threshold = threshold
+        # The share of their two sizes together that similar sets have in common.
+        self._least_overlap = threshold / (1 + threshold)
+        # Where rows are paired with each other, a task's work is the square of its rows.
         self._rows_per_task = math.isqrt(settings.hot_key_rows(elements.sparkSession))
 
         elements = store(elements.select("set_id", "element").distinct()).rows
@@ -41,14 +46,16 @@ class SimilarSets:
         contents = sets.groupBy("content").agg(F.min("number").alias("set_no"))
         self._members = store(lookup_join(sets, contents, ["content"]).drop("content")).rows
 
+        frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency")).where("frequency > 1")
+        counted = lookup_join(elements, frequencies, ["element"], "left")
         representatives = self._members.where("number = set_no").select("set_id", "set_no", "size")
-        represented = HotKeys.find(elements, ["set_id"]).join(elements, representatives).drop("set_id")
+        represented = HotKeys.find(elements, ["set_id"]).join(counted, representatives)
         self._slices = store(self._cut_into_slices(represented)).rows
 
     def pairs(self) -> DataFrame:
         """Every similar pair once, as ``left_id`` below ``right_id``, with ``shared`` elements and ``similarity``."""
         signatures = self._signatures()
-        links = self._verified(self._bucket_mates(signatures))
+        links = self._verified(self._bucket_mates(signatures, signatures))
         copied = self._members.where("number != set_no").selectExpr(
             "set_no AS src", "set_no AS dst", "size AS shared", "1D AS similarity"
         )
@@ -74,28 +81,29 @@ class SimilarSets:
         if hot_buckets.task_count:
             quiet, crowded = hot_buckets.split(signatures)
             crowded = store(crowded).rows
-            links = store(self._verified(self._bucket_mates(quiet).unionByName(_with_pivots(crowded)))).rows
+            links = store(self._verified(self._bucket_mates(quiet, quiet).unionByName(_with_pivots(crowded)))).rows
             links = links.unionByName(self._verified(self._across_families(crowded, links)))
         else:
-            links = self._verified(self._bucket_mates(signatures))
+            links = self._verified(self._bucket_mates(signatures, signatures))
         return _with_family(self._members, links).select("set_id", "family")
 
     def _cut_into_slices(self, elements: DataFrame) -> DataFrame:
-        """Per slice, its ``length`` and those of its elements that other sets have too, the rarest first.
+        """Per slice, its ``length`` and the ``elements`` that other sets have too, rarest first and as a ``mask``.
 
         At level n a set has 2**n slices. Two sets are compared at the level of the smaller one, so a set
         is cut for its own level and for those of the smaller sets that it could resemble.
         """
-        elements = store(elements).rows
-        frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency")).where("frequency > 1")
         levels = f"sequence({_level(_share_of('size', self._threshold))}, {_level('size')})"
         if_shared = F.when(F.isnotnull("frequency"), F.struct("frequency", "element"))
         return (
-            lookup_join(elements, frequencies, ["element"], "left")
-            .withColumn("level", F.explode(F.expr(levels)))
+            elements.withColumn("level", F.explode(F.expr(levels)))
             .withColumn("slice", F.expr("pmod(xxhash64(element), shiftleft(1L, level))"))
             .groupBy("set_no", "level", "slice", "size")
-            .agg(F.count("*").alias("length"), F.sort_array(F.collect_list(if_shared))["element"].alias("elements"))
+            .agg(
+                F.count("*").alias("length"),
+                F.sort_array(F.collect_list(if_shared))["element"].alias("elements"),
+                F.expr("bit_xor(shiftleft(1L, pmod(hash(element), 64))) FILTER (WHERE frequency > 1) AS mask"),
+            )
             .where("size(elements) > 0")
         )
 
@@ -109,43 +117,47 @@ class SimilarSets:
         def prefix_length(least_share: Fraction) -> str:
             return f"int(size(elements) - {_share_of('length', least_share)} + 3)"
 
-        longer, shorter = prefix_length(self._threshold), prefix_length(2 * self._threshold / (1 + self._threshold))
+        longer, shorter = prefix_length(self._threshold), prefix_length(2 * self._least_overlap)
         # Two fillers that all slices share complete the triples of those with fewer than three elements.
         hashes = "concat(transform(slice(elements, 1, reach), element -> xxhash64(element)), array(0L, 1L))"
         return (
             self._slices.withColumns({"reach": F.expr(longer), "shorter_reach": F.expr(shorter)})
             .where("reach >= 3")
-            .withColumn("hashes", F.expr(hashes))
+            .withColumns({"hashes": F.expr(hashes), "unshared": F.expr("length - size(elements)")})
             .withColumn("third", F.expr("explode(sequence(2, reach - 1))"))
             .withColumn("second", F.expr("explode(sequence(1, third - 1))"))
             .withColumn("first", F.expr("explode(sequence(0, second - 1))"))
             .selectExpr(
                 "xxhash64(level, hashes[first], hashes[second], hashes[third]) AS bucket",
                 "third < shorter_reach AS as_shorter",
-                "struct(set_no, size, level, length) AS owner",
+                "struct(set_no, size, level, length, unshared, mask) AS owner",
             )
         )
 
-    def _bucket_mates(self, signatures: DataFrame) -> DataFrame:
-        mates = self._join_on_bucket(signatures.where("as_shorter"), signatures)
-        return mates.where("one.length <= other.length")
+    def _bucket_mates(self, shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        """Each slice of ``shorter`` as ``one``, with every ``other`` of ``longer`` in its bucket that is no shorter."""
+        ones = shorter.where("as_shorter").selectExpr("bucket", "owner AS one")
+        others = longer.selectExpr("bucket", "owner AS other").hint("merge")
+        mates = HotKeys.find(ones, ["bucket"], self._rows_per_task).join(ones, others, salt="xxhash64(one.set_no)")
+        return mates.where("one.length <= other.length").select("one", "other")
 
     def _across_families(self, signatures: DataFrame, links: DataFrame) -> DataFrame:
+        """The bucket mates of which at least one is outside the bucket's largest family."""
         placed = store(_with_family(signatures.withColumn("set_no", F.col("owner.set_no")), links)).rows
         family_sizes = placed.groupBy("bucket", "family").count()
         largest = family_sizes.groupBy("bucket").agg(F.max_by("family", "count").alias("family"))
-        return self._join_on_bucket(placed, lookup_join(placed, largest, ["bucket", "family"], "left_anti"))
-
-    def _join_on_bucket(self, ones: DataFrame, others: DataFrame) -> DataFrame:
-        hot_buckets = HotKeys.find(ones, ["bucket"], self._rows_per_task)
-        ones, others = ones.selectExpr("bucket", "owner AS one"), others.selectExpr("bucket", "owner AS other")
-        return hot_buckets.join(ones, others.hint("merge"), salt="xxhash64(one.set_no)").select("one", "other")
+        largest = Lookup(largest, ["bucket", "family"])
+        inside, outside = largest.join(placed, "left_semi"), largest.join(placed, "left_anti")
+        return self._bucket_mates(outside, placed).unionByName(self._bucket_mates(inside, outside))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates, slices ``one`` and ``other``, whose whole sets are similar, as edges between sets."""
         smaller, larger = "least(one.size, other.size)", "greatest(one.size, other.size)"
+        lengths = "(one.length + other.length)"
+        known_differences = "(bit_count(one.mask ^ other.mask) + one.unshared + other.unshared)"
         plausible = candidates.where(
-            f"one.set_no != other.set_no AND one.level = {_level(smaller)}"
+            f"{lengths} - {known_differences} >= 2 * {_share_of(lengths, self._least_overlap)}"
+            f" AND one.set_no != other.set_no AND one.level = {_level(smaller)}"
             f" AND {smaller} >= {_share_of(larger, self._threshold)}"
         ).selectExpr(
             "least(one.set_no, other.set_no) AS src",
