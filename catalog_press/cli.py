@@ -20,6 +20,7 @@ from catalog_press.plans.publishing.daily import publish_day
 from catalog_press.plans.publishing.maintenance import expire_days, register_complete_days
 from catalog_press.plans.publishing.quarantine import QUARANTINE_SCHEMA, publish_screened_day
 from catalog_press.plans.publishing.readback import parse_documents, unnest_column_lists
+from catalog_press.plans.publishing.reconcile import reconcile_day
 from catalog_press.plans.reports import REPORTS
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.snapshots import Snapshots, filter_day
@@ -85,6 +86,11 @@ def _read_back(spark: SparkSession, args: Namespace) -> DataFrame:
     return _READERS[args.what](filter_day(spark.table(args.table), args.day))
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List how a published day, whoever wrote it, differs from its snapshots."""
+    return reconcile_day(_snapshots(spark, args), spark.table(args.table), args.day)
+
+
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the change feed for a range of days."""
     feed = DayTable(spark, args.table, args.location, CHANGE_FEED_SCHEMA)
@@ -140,12 +146,13 @@ def _snapshots(spark: SparkSession, args: Namespace) -> Snapshots:
 
 
 def _parser() -> ArgumentParser:
-    source, target, day, days, model, output = (ArgumentParser(add_help=False) for _ in range(6))
+    source, target, published, day, days, model, output = (ArgumentParser(add_help=False) for _ in range(7))
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", metavar="FOLDER", help="folder with meta_db.parquet and its two siblings")
     either.add_argument("--source-tables", nargs=3, metavar=("DATABASES", "TABLES", "COLUMNS"), help="catalog tables")
     target.add_argument("--table", required=True, help="name of the target table; created if it doesn't exist")
     target.add_argument("--location", required=True, help="folder that holds the target table's day folders")
+    published.add_argument("--table", required=True, help="name of the resource table")
     day.add_argument("--day", type=check_day, help="yyyy-MM-dd (default: today in the session's time zone)")
     days.add_argument("--first-day", type=check_day, default=EARLIEST_DAY)
     days.add_argument("--last-day", type=check_day, default=LATEST_DAY)
@@ -168,9 +175,8 @@ def _parser() -> ArgumentParser:
     add("repair", _repair, target, output)
     add("expire", _expire, target, day).add_argument("--keep-days", type=int, required=True)
 
-    read_back = add("read-back", _read_back, day, output)
-    read_back.add_argument("what", choices=_READERS)
-    read_back.add_argument("--table", required=True, help="name of the resource table")
+    add("read-back", _read_back, published, day, output).add_argument("what", choices=_READERS)
+    add("reconcile", _reconcile, source, published, day, output)
 
     add("feed", _feed, source, target, days)
     add("index", _index, source, target, day)

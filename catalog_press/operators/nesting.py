@@ -59,7 +59,7 @@ def column_lists_json(descriptors: DataFrame, escaped: bool = False) -> DataFram
 
 def attach_columns(tables: DataFrame, lists: DataFrame) -> DataFrame:
     """Give every table row the lists of its id and day, or nulls. No table row is lost or multiplied."""
-    # Spark would judge the lists by the size of their compressed source, which can be a hundredth of theirs.
+    # Never broadcast: Spark would go by the size of their compressed source, which can be a hundredth of theirs.
     lists = lists.withColumnRenamed("table_gdid", "gdid").hint("merge")
     return HotKeys.find(tables, ["gdid", "p_day"]).join(tables, lists, "left")
 

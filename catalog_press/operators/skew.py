@@ -100,9 +100,6 @@ class Lookup:
             rows = rows.select("*", _key_hash(keys)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
         return hot_keys.join(rows, lookup.hint("merge"), how)
 
-    def release(self) -> None:
-        self._stored.release()
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed rows to a ``Lookup`` that is needed only once."""

@@ -20,7 +20,7 @@ _DATABASE_KEY = ["db_engine", "db_name"]
 def carry_forward(snapshots: Snapshots, day: str) -> Snapshots:
     """The day's rows, plus the last earlier delivery of each listed database that delivered nothing.
 
-    Tables and columns are judged separately, and a partial delivery is not topped up. All rows get
+    Tables and columns are carried separately, and a partial delivery is not topped up. All rows get
     ``day`` as their ``p_day`` and keep the day they were collected on as ``source_day``.
     """
     databases = filter_day(snapshots.databases, day)

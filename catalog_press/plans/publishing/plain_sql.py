@@ -1,5 +1,6 @@
 """What the publishing jobs return, in DuckDB's SQL over ``meta_db``, ``meta_table`` and ``meta_column``."""
 
+from catalog_press.functions.days import shift_day
 from catalog_press.functions.plain_sql import ON_REPORT_DAY, ON_VALID_DAY, ORDINAL, POOLED, REPORTED_SIZE
 from catalog_press.settings import REPORT_DAY
 
@@ -129,6 +130,22 @@ tbls AS ({_with_carried("meta_table")}),
 cols AS ({_with_carried("meta_column")})
 {catalog_rows_sql("dbs", "tbls", "cols", keep=", source_day")}"""
 
+DOCUMENT_DIFFERENCES_SQL = f"""
+WITH published AS ({catalog_of_days_sql(f"p_day IN ('{shift_day(REPORT_DAY, -1)}', '{REPORT_DAY}')")}),
+keyed AS (
+    SELECT p_day, resource_type, gdid, field, json_extract_string(json_detail, '$.data.' || field) AS value
+    FROM (SELECT *, unnest(json_keys(json_detail, '$.data')) AS field FROM published)),
+cells AS (
+    SELECT * FROM keyed WHERE field NOT IN ('columns', 'partitions')
+    UNION ALL SELECT p_day, resource_type, gdid, field, unnest(json_extract(value, '$[*]'))::VARCHAR
+    FROM keyed WHERE field IN ('columns', 'partitions')
+    UNION ALL SELECT p_day, resource_type, gdid, unnest(['gdid_md5', 'resource_name', 'category']),
+                     unnest([gdid_md5, resource_name, category])
+    FROM published)
+SELECT resource_type, gdid, field, value,
+       count(*) FILTER (NOT {ON_REPORT_DAY}) AS old_count, count(*) FILTER ({ON_REPORT_DAY}) AS new_count
+FROM cells GROUP BY resource_type, gdid, field, value HAVING old_count <> new_count"""
+
 SCAN_DATABASES_SQL = f"SELECT * FROM {_DATABASES}"
 SCAN_TABLES_SQL = f"SELECT * FROM {_TABLES}"
 SCAN_COLUMNS_SQL = f"SELECT * FROM {_COLUMNS}"

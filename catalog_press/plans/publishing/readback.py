@@ -8,15 +8,16 @@ from catalog_press.functions.text import NULL_TEXT
 from catalog_press.operators.nesting import LISTS
 
 # The parser's default limit on a string is 20 million characters, which a wide table's list exceeds.
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", **ANY_LENGTH}
 
 _DOCUMENT_SCHEMA = """data STRUCT<
     gdid: STRING, name: STRING, tags: ARRAY<STRING>, store_engine: STRING, database: STRING, table: STRING,
     online_status: STRING, description: STRING, owner_name: STRING,
     space_used: STRING, table_count: STRING, column_count: STRING>"""
 _LISTS_SCHEMA = "data STRUCT<columns: STRING, partitions: STRING>"
-_ENTRY_FIELDS = ("col_index", "name", "data_type", "description")
-_ENTRIES_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in _ENTRY_FIELDS)}>>"
+ENTRY_FIELDS = ("col_index", "name", "data_type", "description")
+_ENTRIES_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in ENTRY_FIELDS)}>>"
 _TYPICAL_ENTRY_BYTES = 100
 
 # Each flat column: where it stands in the document's data, and its type.
@@ -62,7 +63,7 @@ def unnest_column_lists(resources: DataFrame) -> DataFrame:
         F.col("gdid").alias("table_gdid"),
         "list_name",
         F.expr(f"block_no * {block_entries} + place + 1 AS entry_no"),
-        *(_required(F.col(f"entry.{name}"), f"lists a column without {name}").alias(name) for name in _ENTRY_FIELDS),
+        *(_required(F.col(f"entry.{name}"), f"lists a column without {name}").alias(name) for name in ENTRY_FIELDS),
     )
 
 

@@ -51,6 +51,20 @@ SELECT *, (SELECT count(*) FROM links l WHERE l.to_gdid = p.to_gdid) AS referrer
        EXISTS (SELECT 1 FROM links l WHERE l.from_gdid = p.to_gdid AND l.to_gdid = p.from_gdid) AS is_mutual
 FROM pointers p"""
 
+KEY_TYPE_MISMATCHES_SQL = f"""
+WITH {_GRAPH},
+typed AS (
+    SELECT table_gdid, column_name, data_type, regexp_extract({ascii_lower("data_type")}, '[a-z]+') AS base,
+           CASE WHEN regexp_full_match(base, '(tiny|small|medium|big)?int') THEN 'integer'
+                WHEN base IN ('char', 'varchar', 'string') THEN 'text' ELSE base END AS family
+    FROM (SELECT table_gdid, column_name, min(column_type) AS data_type
+          FROM meta_column WHERE {ON_REPORT_DAY} GROUP BY ALL))
+SELECT p.*, a.data_type AS column_type, b.data_type AS id_type
+FROM pointers p
+JOIN typed a ON a.table_gdid = from_gdid AND a.column_name = p.column_name
+JOIN typed b ON b.table_gdid = to_gdid AND b.column_name = 'id'
+WHERE a.family <> b.family"""
+
 _RANK_ITERATIONS = ", ".join(
     f"""scores_{step + 1} AS MATERIALIZED (
         SELECT gdid, n, fan_out, 0.15 / n + 0.85 * (

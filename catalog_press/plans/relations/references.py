@@ -1,8 +1,9 @@
 """The graph of likely joins: a column named ``<table>_id`` points to that table of its own database."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_press.functions.text import ascii_lower
 from catalog_press.operators.graph import nearest_targets, page_rank
 from catalog_press.operators.skew import HotKeys
 from catalog_press.settings import REPORT_DAY
@@ -11,6 +12,12 @@ from catalog_press.sources.workspace import store
 
 _SUFFIX = "_id"
 
+# The Hive and MySQL types that join without conversion, by the letters that their name begins with.
+_KEY_TYPE_FAMILIES = {
+    "integer": ("tinyint", "smallint", "mediumint", "int", "integer", "bigint"),
+    "text": ("char", "varchar", "string", "text"),
+}
+
 
 def reference_edges(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Distinct ``src``, ``column_name`` and ``dst`` between different listed tables in one day's rows."""
@@ -50,6 +57,24 @@ def trace_offline_dependents(tables: DataFrame, columns: DataFrame) -> DataFrame
     return nearest.where("hops > 0").selectExpr("node AS gdid", "target AS offline_gdid", "hops")
 
 
+def find_key_type_mismatches(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """References whose column is of another family of types than the target table's ``id`` column.
+
+    Such a join converts every value, which defeats indexes and can make long numbers match wrongly. A
+    column with several types has the least; one without a type is left out.
+    """
+    keys = columns.where((F.col("column_name") == "id") | F.col("column_name").endswith(_SUFFIX))
+    types = keys.groupBy("table_gdid", "column_name").agg(F.min("column_type").alias("type"))
+    pointers = types.selectExpr("table_gdid AS src", "column_name", "type AS column_type")
+    ids = types.where("column_name = 'id'").selectExpr("table_gdid AS dst", "type AS id_type")
+
+    edges = reference_edges(tables, columns)
+    typed = HotKeys.find(edges, ["dst"]).join(edges.join(pointers, ["src", "column_name"]), ids)
+    return typed.where(_type_family("column_type") != _type_family("id_type")).selectExpr(
+        "src AS from_gdid", "column_name", "dst AS to_gdid", "column_type", "id_type"
+    )
+
+
 def inferred_references(spark: SparkSession, source: Source, day: str = REPORT_DAY) -> DataFrame:
     """Likely joins between the tables of a database."""
     snapshots = open_snapshots(spark, source).on(day)
@@ -68,5 +93,16 @@ def offline_impact(spark: SparkSession, source: Source, day: str = REPORT_DAY) -
     return trace_offline_dependents(snapshots.tables, snapshots.columns)
 
 
+def key_type_mismatches(spark: SparkSession, source: Source, day: str = REPORT_DAY) -> DataFrame:
+    """Likely joins that compare unlike types, such as text with a number."""
+    snapshots = open_snapshots(spark, source).on(day)
+    return find_key_type_mismatches(snapshots.tables, snapshots.columns)
+
+
+def _type_family(data_type: str) -> Column:
+    base = F.regexp_extract(ascii_lower(data_type), "[a-z]+", 0)
+    return F.coalesce(*(F.when(base.isin(*names), family) for family, names in _KEY_TYPE_FAMILIES.items()), base)
+
+
 def _referrer_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("dst").agg(F.count_distinct("src").alias("referrer_count"))

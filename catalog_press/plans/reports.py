@@ -4,7 +4,7 @@ from catalog_press.plans.capacity import growth, layouts, sizes, stewardship
 from catalog_press.plans.discovery import dictionary, documentation, facets, sensitive
 from catalog_press.plans.history import drift, periods, renames
 from catalog_press.plans.learning import synonyms, topics
-from catalog_press.plans.publishing import daily, steps
+from catalog_press.plans.publishing import daily, reconcile, steps
 from catalog_press.plans.quality import counts, engines, fields, ids, parents
 from catalog_press.plans.relations import likeness, mirrors, references
 
@@ -16,6 +16,7 @@ REPORTS = {
         daily.table_documents,
         daily.column_documents,
         daily.table_column_lists,
+        reconcile.document_differences,
         periods.snapshot_gaps,
         drift.schema_drift,
         drift.renamed_columns,
@@ -53,6 +54,7 @@ REPORTS = {
         references.inferred_references,
         references.table_reference_rank,
         references.offline_impact,
+        references.key_type_mismatches,
         topics.table_topics,
         synonyms.column_synonyms,
     )

@@ -10,7 +10,7 @@ from catalog_press.plans.discovery import dictionary, documentation, facets, sea
 from catalog_press.plans.discovery import plain_sql as discovery_sql
 from catalog_press.plans.history import change_feed, current, drift, periods, renames
 from catalog_press.plans.history import plain_sql as history_sql
-from catalog_press.plans.publishing import backfill, carry_forward, daily, quarantine, steps
+from catalog_press.plans.publishing import backfill, carry_forward, daily, quarantine, reconcile, steps
 from catalog_press.plans.publishing import plain_sql as publishing_sql
 from catalog_press.plans.quality import counts, engines, fields, ids, parents
 from catalog_press.plans.quality import plain_sql as quality_sql
@@ -27,6 +27,7 @@ EXPECTED = {
     backfill.backfill_catalog: publishing_sql.CATALOG_OF_ALL_DAYS_SQL,
     quarantine.publish_with_quarantine: publishing_sql.PUBLISH_WITH_QUARANTINE_SQL,
     carry_forward.publish_with_carry_forward: publishing_sql.PUBLISH_WITH_CARRY_FORWARD_SQL,
+    reconcile.document_differences: publishing_sql.DOCUMENT_DIFFERENCES_SQL,
     steps.scan_databases: publishing_sql.SCAN_DATABASES_SQL,
     steps.scan_tables: publishing_sql.SCAN_TABLES_SQL,
     steps.scan_columns: publishing_sql.SCAN_COLUMNS_SQL,
@@ -87,6 +88,7 @@ EXPECTED = {
     references.inferred_references: relations_sql.INFERRED_REFERENCES_SQL,
     references.table_reference_rank: relations_sql.TABLE_REFERENCE_RANK_SQL,
     references.offline_impact: relations_sql.OFFLINE_IMPACT_SQL,
+    references.key_type_mismatches: relations_sql.KEY_TYPE_MISMATCHES_SQL,
 }
 
 

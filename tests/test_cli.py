@@ -40,6 +40,8 @@ def test_the_life_of_a_resource_table(spark, source, table, target, tmp_path, ca
     main(["repair", *target])
     assert "registered" in capsys.readouterr().out
 
+    main(["reconcile", *source, "--table", table, "--day", DAY, "--output", str(tmp_path / "differences")])
+    assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
     main(["read-back", "column_lists", "--table", table, "--day", EARLIER, "--output", str(tmp_path / "lists")])
     assert spark.read.parquet(str(tmp_path / "lists")).count() == 3
 

@@ -1,5 +1,8 @@
 """Published documents must give back exactly what went into them."""
 
+import json
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from catalog_press import Snapshots, catalog_rows
 from catalog_press.operators.documents import table_rows
 from catalog_press.plans.publishing.daily import table_column_lists
 from catalog_press.plans.publishing.readback import parse_documents, unnest_column_lists
+from catalog_press.plans.publishing.reconcile import reconcile_day
 from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import TEXT
 from tests.small_catalog import COLUMNS, DATABASES, TABLES
@@ -57,6 +61,38 @@ def test_a_list_beyond_the_parsers_default_limit_is_read_whole(spark):
     assert tuples(entries) == [("columns", 1, width), ("partitions", 1, width)]
 
 
+def as_another_writer_has_it(row):
+    """The same content with keys and list entries reversed, spaces between them and all non-ASCII text escaped."""
+    data = dict(reversed(json.loads(row.json_detail)["data"].items()))
+    if "columns" in data:
+        data["columns"] = json.dumps(json.loads(data["columns"])[::-1])
+    return row.asDict() | {"json_detail": json.dumps({"data": data})}
+
+
+def test_reconciling_ignores_form_and_finds_every_change_of_content(spark, either_route):
+    snapshots = catalog(spark, DATABASES, TABLES, COLUMNS)
+    rows = {row.gdid: as_another_writer_has_it(row) for row in catalog_rows(snapshots).collect()}
+
+    def differences():
+        published = spark.createDataFrame(pa.Table.from_pylist(list(rows.values())))
+        return tuples(reconcile_day(snapshots, published, DAY).drop("resource_type"))
+
+    assert differences() == []
+
+    # These rows are deliberately corrupted for the test.
+    rows["c1"]["category"] = "shifted"
+    rows["t1"]["json_detail"] = rows["t1"]["json_detail"].replace("bigint", "int")
+    rows["t2"]["json_detail"] = "lost"
+    found = differences()
+    assert ("t2", "json_detail", "lost", 1, 0) in found
+    assert [row for row in found if row[0] != "t2"] == [
+        ("c1", "category", "core", 0, 1),
+        ("c1", "category", "shifted", 1, 0),
+        ("t1", "columns", '{"col_index":"2","name":"id","data_type":"bigint","description":"key"}', 0, 1),
+        ("t1", "columns", '{"col_index":"2","name":"id","data_type":"int","description":"key"}', 1, 0),
+    ]
+
+
 def resource(spark, document):
     return small_table(spark, [("t1", "table", document)], gdid=TEXT, resource_type=TEXT, json_detail=TEXT)
 
