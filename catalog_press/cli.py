@@ -22,6 +22,7 @@ from catalog_press.plans.publishing.quarantine import QUARANTINE_SCHEMA, publish
 from catalog_press.plans.publishing.readback import parse_documents, unnest_column_lists
 from catalog_press.plans.publishing.reconcile import reconcile_day
 from catalog_press.plans.reports import REPORTS
+from catalog_press.settings import QUICK_PLANNING
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.snapshots import Snapshots, filter_day
 from catalog_press.streaming.current_tables import CurrentTableStream
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("catalog_press").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"catalog-press {args.command}")
+    builder = SparkSession.builder.appName(f"catalog-press {args.command}").config(map=QUICK_PLANNING)
     spark = (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
     if "day" in args:
         args.day = resolve_day(spark, args.day)

@@ -8,6 +8,14 @@ REPORT_DAY = "2024-01-02"
 HOT_KEY_ROWS = "spark.catalogPress.hotKeyRows"
 BROADCAST_BYTES = "spark.catalogPress.broadcastBytes"
 
+# For a session that runs only these jobs: skip PySpark's call-site tracking and the class loader per
+# session, both of which slow down every plan, and keep the compiled code of loops and micro-batches.
+QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of a single key one task may get before the key is spread over several."""

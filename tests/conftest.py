@@ -6,18 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from catalog_press import DayTable
+from catalog_press.settings import QUICK_PLANNING
 from catalog_press.sources.schemas import RESOURCE_SCHEMA
 from tests.messy_catalog import messy_rows
 from tests.support import AS_IF_HUGE, sample_folder, session_settings, write_catalog
 
-# On tiny inputs most time goes into building plans and compiling their code.
-QUICK_PLANNING = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config(map=QUICK_PLANNING)
         .getOrCreate()
     )
