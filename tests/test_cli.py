@@ -6,9 +6,10 @@ import pytest
 
 from catalog_press.cli import main
 from catalog_press.plans.reports import REPORTS
+from catalog_press.sources.schemas import KINDS
 from catalog_press.sources.snapshots import count_days
 from tests.small_catalog import on_days
-from tests.support import DAY, write_catalog
+from tests.support import DAY, arrow_rows, sample_folder, tuples, write_catalog
 
 EARLIER = "2023-12-01"
 
@@ -76,6 +77,30 @@ def test_a_stored_job_can_be_run_again(source, tmp_path, capsys):
         assert capsys.readouterr().out.count(EARLIER) == 2
 
 
+def test_a_feed_for_one_day(spark, table, target, tmp_path):
+    databases, tables, columns = on_days(EARLIER, DAY)
+    source = write_catalog(tmp_path / "source", databases[:1], tables, columns)
+    main(["feed", "--source", str(source), *target, "--first-day", DAY])
+    assert tuples(spark.table(table).select("p_day", "gdid", "change_type")) == [(DAY, "d1", "removed")]
+
+
+def test_a_trained_model_scores_another_day(spark, tmp_path):
+    source, model = ["--source", str(sample_folder("sf0.001"))], ["--model", str(tmp_path / "model")]
+    main(["train", *source, *model, "--day", DAY])
+    main(["score", *source, *model, "--day", "2024-01-03", "--output", str(tmp_path / "scores")])
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert scores.count() == scores.dropna(subset=["predicted", "confidence"]).count() > 0
+
+
+def test_a_stream_catches_up_and_a_second_run_adds_nothing(spark, table, tmp_path):
+    for kind, rows in zip(KINDS, on_days(EARLIER, DAY)):
+        spark.createDataFrame(arrow_rows(kind, rows)).write.parquet(f"{tmp_path}/landing/{kind.source_table}")
+    folders = ["--landing", str(tmp_path / "landing"), "--location", str(tmp_path / "job")]
+    for _ in range(2):
+        main(["stream", "catalog", *folders, "--table", table])
+        assert count_days(spark.table(table)) == {EARLIER: 6, DAY: 6}
+
+
 def test_a_bad_day_is_a_usage_error(source, target):
     with pytest.raises(SystemExit, match="2"):
         main(["publish", *source, *target, "--day", "tomorrow"])

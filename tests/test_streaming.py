@@ -39,7 +39,8 @@ class Site:
         for kind, rows in zip(KINDS, (databases, tables, columns)):
             landing = self.folder / "landing" / kind.source_table
             landing.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_rows(kind, rows), landing / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(arrow_rows(kind, rows), landing / "_incomplete")
+            (landing / "_incomplete").rename(landing / f"{uuid.uuid4().hex}.parquet")
 
     def job(self):
         return self.job_class(self.spark, self.folder / "job", **self.options)
@@ -98,6 +99,22 @@ def test_a_table_that_the_catalog_has_forgotten_is_found_again(spark, tmp_path):
     assert tuples(site.job().read()) == published
 
 
+@pytest.mark.parametrize("job_class", [CurrentTableStream, TypeChangeStream])
+def test_a_running_job_outlasts_the_folding_of_its_parts(spark, tmp_path, job_class):
+    rows, batches = messy_rows(seed=5), 18
+    site = Site(spark, tmp_path, job_class)
+    site.deliver()
+    job = site.job()
+    query = job.start(watch_landing(spark, tmp_path / "landing", files_per_batch=1), every="100 milliseconds")
+    try:
+        for share in range(batches):
+            site.deliver(*(of_kind[share::batches] for of_kind in rows))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), EXPECTED[job_class], write_catalog(tmp_path / "whole", *rows))
+
+
 def test_a_late_row_moves_or_withdraws_an_alert(spark, tmp_path):
     site = Site(spark, tmp_path, TypeChangeStream)
 
