@@ -65,8 +65,8 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
     with duckdb.connect() as db:
-        for kind in KINDS:
-            db.sql(f"CREATE VIEW {kind.source_table} AS FROM '{folder}/{kind.source_table}.parquet'")
+        for table in folder.glob("*.parquet"):
+            db.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(db.sql(sql))
 
 
