@@ -15,3 +15,8 @@ def unwrap(rows: DataFrame, *outputs: str) -> DataFrame:
     names = rows.schema["carried"].dataType.fieldNames()
     restored = [pending.pop(name.lower(), F.col("carried")[name].alias(name)) for name in names]
     return rows.select(*restored, *pending.values())
+
+
+def valid_text() -> Column:
+    """The working form of ``text`` for Arrow's string functions: never null, and with broken UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

@@ -68,7 +68,7 @@ def near_duplicate_components(
         links = to_pivots.union(_verify_blocks(placed, least, every_link=False).select("src", "dst"))
         return _name_components(profiles, store(links).rows)
 
-    return store_result(docs.sparkSession, compute)
+    return store_result(docs.sparkSession, compute).rows
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -1,18 +1,28 @@
 """The operators with their production settings, each as a job on a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_press.llm.decontamination import find_contamination
+from catalog_press.llm.language_id import fit_language_model
+from catalog_press.llm.lattice import Vocabulary
+from catalog_press.llm.licenses import scan_licenses, standard_templates
 from catalog_press.llm.near_duplicates import near_duplicate_components
 from catalog_press.llm.packing import pack_best_fit
-from catalog_press.llm.runtime import vocabulary_file
+from catalog_press.llm.runtime import store_result, vocabulary_file
 from catalog_press.llm.substrings import remove_repeated_passages
 from catalog_press.llm.tables import read_table
 from catalog_press.llm.tokens import token_pieces
+from catalog_press.llm.top_k import quantize, top_k_inner_products
+from catalog_press.llm.toxicity import ToxicityModel, fit_toxicity
+from catalog_press.llm.warc import read_records, resolve_revisits, write_warc
+from catalog_press.sources.workspace import store, work_folder
 
+TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
+LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 
 # Any white space between words other than a single blank.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
@@ -25,12 +35,71 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic. A quarter of the documents is held out of the training."""
+    docs = read_table(spark, folder, "documents")
+    return (
+        toxicity_model(docs, read_table(spark, folder, "labels"))
+        .score(docs)
+        .select(
+            "doc_id",
+            _is_toxicity_test_row().alias("held_out"),
+            F.col("toxicity").alias("score"),
+            (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        )
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model from the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(~_is_toxicity_test_row()))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses whose standard wording each document carries."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"), standard_templates(spark))
+    return scanned.select("doc_id", "licenses", "license_matches")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product, in 1,024ths."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize("embedding", 1024).alias("vector"))
+    return top_k_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under links of at least 85% Jaccard similarity of four-word shingles."""
     components = near_duplicate_components(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to trial archives, and describe each page by what is read back from them."""
+    archives = work_folder(spark, "warc")
+
+    def round_trip() -> DataFrame:
+        records = read_records(write_warc(read_table(spark, folder, "pages"), archives.path))
+        measured = store(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload", "url"))
+        resolved = resolve_revisits(measured.rows, "payload_bytes", "payload_digest")
+        return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+    try:
+        return store_result(spark, round_trip).rows
+    finally:
+        archives.release()
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and which."""
+    judged = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return judged.select(
+        "doc_id",
+        "contaminated",
+        F.zeroifnull(F.array_max("benchmark_matches.similarity")).alias("similarity"),
+        "benchmark_matches",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return packing_plan(read_table(spark, folder, "documents"))
@@ -40,3 +109,19 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece, with a checksum instead of its ids."""
     pieces = token_pieces(docs, vocabulary_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A fifth of the documents is held out of the training."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    vocabulary = Vocabulary.from_sentencepiece(vocabulary_file(LANGUAGE_VOCABULARY))
+    identified = fit_language_model(docs.where(~held_out), vocabulary).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def _is_toxicity_test_row() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_press.sources.workspace import releasing_intermediates, store, work_folder
+from catalog_press.sources.workspace import Stored, releasing_intermediates, store, work_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,7 +38,7 @@ def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
     """Run a computation of many steps and keep only its result on disk.
 
     The shuffle files of each step go when the step has written its table, and those tables go at the end.
@@ -47,6 +47,6 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with releasing_intermediates():
-            return outside.run(store, compute()).rows
+            return outside.run(store, compute())
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from catalog_press.llm.arrays import binary_runs, distinct_words, offsets_of, ranges, slices_by_size
+from catalog_press.llm.carried import valid_text
 from catalog_press.llm.runtime import ship_library
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -44,8 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, capacity: i
                 ids, lengths = encoder.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, capacity)
 
-    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).toDF("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:

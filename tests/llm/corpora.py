@@ -1,7 +1,7 @@
 """Small corpora of made-up words for the tests."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tests.support import AS_IF_HUGE
 # With these settings a tiny corpus is split into many shards and blocks, and its joins are salted.
 AS_IF_HUGE_CORPUS = AS_IF_HUGE | {SHARD_BYTES: "3000", BLOCK_SHINGLES: "1000"}
 
+SYLLABLES = ("ka", "lo", "mi", "ser", "tun", "vo")
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ünï cödé \U0001f600 文字\x1f", "\x00 \x0b\x0c-"]
 
 
@@ -34,8 +35,7 @@ def with_columns_named(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in (*names, "odd.`name")))
 
 
-def words(rng: random.Random, count: int, syllables: Iterable[str] = ("ka", "lo", "mi", "ser", "tun", "vo")) -> list[str]:
-    syllables = list(syllables)
+def words(rng: random.Random, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
     return ["".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(count)]
 
 

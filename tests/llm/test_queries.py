@@ -1,15 +1,77 @@
+import struct
+import zlib
+
 import pytest
+from tokenizers import Tokenizer
 
 from catalog_press.llm import plain_sql, queries
-from tests.support import assert_matches_sql, sample_folder
+from catalog_press.llm.runtime import vocabulary_file
+from catalog_press.llm.tables import read_table
+from tests.support import assert_matches_sql, sample_folder, tuples
 
 EXPECTED = {
     queries.repeated_passages: plain_sql.REPEATED_PASSAGES_SQL,
+    queries.nearest_embeddings: plain_sql.NEAREST_EMBEDDINGS_SQL,
     queries.near_duplicates: plain_sql.NEAR_DUPLICATES_SQL,
+    queries.archived_pages: plain_sql.ARCHIVED_PAGES_SQL,
 }
 
 
+@pytest.fixture
+def folder() -> str:
+    return str(sample_folder("sf0.01"))
+
+
+@pytest.fixture
+def texts(spark, folder) -> dict[int, str]:
+    return dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(query(spark, str(folder)), EXPECTED[query], folder)
+def test_query_matches_its_sql(spark, folder, query):
+    assert_matches_sql(query(spark, folder), EXPECTED[query], sample_folder("sf0.01"))
+
+
+def test_held_out_toxic_documents_are_told_from_clean_ones(spark):
+    folder = str(sample_folder("sf0.1"))
+    scores = queries.toxicity_scores(spark, folder).where("held_out")
+    scores = scores.join(read_table(spark, folder, "labels"), "doc_id")
+    caught, flagged, toxic = scores.selectExpr("sum(toxic * predicted)", "sum(predicted)", "sum(toxic)").first()
+    assert caught / flagged > 0.85 and caught / toxic > 0.85
+
+
+def test_held_out_documents_get_their_language(spark, folder):
+    found = queries.document_languages(spark, folder).where("held_out")
+    found = found.join(read_table(spark, folder, "documents"), "doc_id")
+    assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
+
+
+def test_contaminated_documents_are_those_of_a_plain_search(spark, folder, texts):
+    items = [row.text for row in read_table(spark, folder, "benchmark").collect()]
+    verdicts = dict(queries.benchmark_contamination(spark, folder).select("doc_id", "contaminated").collect())
+    assert verdicts == {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
+
+
+def test_licenses_are_those_of_a_plain_search(spark, folder, texts):
+    notices = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+        "GPL-3.0": "licensed under the GNU General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "under the MIT License",
+    }
+    found = dict(queries.document_licenses(spark, folder).select("doc_id", "licenses").collect())
+    assert found == {doc_id: [name for name in notices if notices[name] in text] for doc_id, text in texts.items()}
+
+
+def test_the_packing_plan_has_the_checksum_of_every_piece(spark, folder, texts):
+    tokenizer, expected = Tokenizer.from_file(str(vocabulary_file(queries.TOKENIZER))), []
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), 4096):
+            piece = ids[start : start + 4096]
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            expected.append((doc_id, start // 4096, start, len(piece), checksum))
+    plan = queries.packed_sequences(spark, folder)
+    assert tuples(plan.select("doc_id", "piece", "start", "length", "ids_crc32")) == sorted(expected, key=repr)
+    assert plan.selectExpr("count(DISTINCT sequence_id) - ceil(sum(length) / 4096)").first()[0] <= 1
