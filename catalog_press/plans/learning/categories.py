@@ -1,23 +1,24 @@
-"""Learn subject categories from the tables that have one, with naive Bayes over their words."""
+"""Learn subject categories from the tables that have one, with naive Bayes over their words.
+
+The model is a table with a row for each word and category that were seen together, and scoring is a join with
+it, so neither the words nor the categories are limited in number. A category's word frequencies are smoothed
+with those of the whole catalog. A word that it has never had then counts the same as for any other such
+category, and needs no row.
+"""
 
 import json
 import logging
 from dataclasses import asdict, dataclass
 from itertools import count
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_press.functions.text import non_empty
-from catalog_press.operators.parallel import side_by_side
-from catalog_press.plans.learning.vocabulary import bag_counter, choose_vocabulary, table_words, with_bags
+from catalog_press.operators.skew import lookup_join
+from catalog_press.plans.learning.vocabulary import table_words
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sources.folders import Folder
-from catalog_press.sources.frames import union_all
 from catalog_press.sources.snapshots import Source, open_snapshots
 from catalog_press.sources.workspace import store, work_folder
 
@@ -25,9 +26,15 @@ log = logging.getLogger(__name__)
 
 FOLDS = 5
 MIN_LABELLED = 10
-# The model holds a weight per word and category. Hand-typed categories rarer than these are never predicted.
-MAX_CATEGORIES = 100
-_SMOOTHING = 0.1
+
+# Unlabelled tables form a last fold, so that the model without it is the one trained on all labels.
+_UNLABELLED = FOLDS
+# How much a category's own word frequencies count against those of the catalog.
+_OWN_SHARE = 1.0
+# Added to each category's number of words, so that one of a few tables isn't sure of every word it has.
+_DOUBT = 500
+# No text has this word. Every table is given it, which makes the commonest label a candidate for all.
+_ANY_TABLE = ""
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,7 @@ class LearnedCategories:
     """The outcome of learning. With too few labelled tables there is no model, and predictions are null."""
 
     predictions: DataFrame
-    model: PipelineModel | None = None
+    model: DataFrame | None = None
     evaluation: Evaluation | None = None
 
 
@@ -55,31 +62,24 @@ def learn_categories(tables: DataFrame, columns: DataFrame) -> LearnedCategories
     so a confident prediction that differs from the label is a reason to question that label. The model
     trained on all of them predicts the rest. Naive Bayes is overconfident: use the confidence for ranking.
     """
-    labels = _labels(tables)
-    weighted_words = table_words(tables, columns)
-    vocabulary = list(choose_vocabulary(weighted_words))
-    counter = bag_counter(vocabulary)
-    vectors = counter.transform(with_bags(labels, weighted_words, vocabulary)).drop("bag")
-    stored = store(vectors, labelled=F.count("label"))
-    labelled_count = stored.measures["labelled"]
+    labels = store(_labels(tables), labelled=F.count("label"))
+    labelled_count = labels.measures["labelled"]
     if labelled_count < MIN_LABELLED:
-        return LearnedCategories(labels.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"))
-
-    # The unlabelled tables form a last fold, so that its model is the one trained on all labels.
-    examples = _with_folds(stored.rows)
-    folds = [F.col("fold").eqNullSafe(fold) for fold in (*range(FOLDS), None)]
-    classifiers = side_by_side(tables.sparkSession, _fit, [examples.where(~fold) for fold in folds], len(folds))
-    held_out = (_predict(classifier, examples.where(fold)) for classifier, fold in zip(classifiers, folds))
-    predictions = store(union_all(held_out), hits=F.expr("count_if(predicted = label)"))
-    commonest = max(_label_counts(examples).values())
+        return LearnedCategories(labels.rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"))
+
+    examples = _with_folds(labels.rows)
+    uses = store(_word_uses(examples, tables, columns)).rows
+    models = store(_fit(uses.where("label IS NOT NULL"))).rows
+    predictions = store(_predict(models, uses), hits=F.expr("count_if(predicted = label)"))
+    commonest = examples.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0]
     evaluation = Evaluation(labelled_count, predictions.measures["hits"] / labelled_count, commonest / labelled_count)
-    return LearnedCategories(predictions.rows, PipelineModel([counter, *classifiers[-1].stages]), evaluation)
+    return LearnedCategories(predictions.rows, models.where(F.col("fold") == _UNLABELLED), evaluation)
 
 
 def score_tables(model_location: str, tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Predict the categories of another day's tables with the model that ``predict_table_category`` saved."""
-    model = PipelineModel.load(f"{model_location}/model")
-    return _predict(model, with_bags(_labels(tables), table_words(tables, columns), model.stages[0].vocabulary))
+    model = tables.sparkSession.read.parquet(f"{model_location}/model")
+    return _predict(model, _word_uses(_labels(tables).withColumn("fold", F.lit(_UNLABELLED)), tables, columns))
 
 
 def predict_table_category(
@@ -88,9 +88,9 @@ def predict_table_category(
     """Predict every table's category, and save the model and its evaluation in a new folder."""
     snapshots = open_snapshots(spark, source).on(day)
     learned = learn_categories(snapshots.tables, snapshots.columns)
-    if learned.model:
+    if learned.evaluation:
         folder = Folder(spark, model_location) if model_location else work_folder(spark, "category_model")
-        learned.model.save(f"{folder.path}/model")
+        learned.model.write.parquet(f"{folder.path}/model")
         folder.write_text("evaluation.json", json.dumps(asdict(learned.evaluation)))
         log.info("Saved the category model in %s: %s", folder.path, learned.evaluation)
     return learned.predictions
@@ -101,26 +101,41 @@ def _labels(tables: DataFrame) -> DataFrame:
 
 
 def _with_folds(examples: DataFrame) -> DataFrame:
-    """Add ``fold``, null for unlabelled tables. A draw that would leave nothing to train on is repeated."""
+    """Add ``fold``. A draw that would leave nothing to train on is repeated."""
     for draw in count():
-        folded = examples.withColumn("fold", F.expr(f"if(label IS NULL, NULL, pmod(xxhash64({draw}, gdid), {FOLDS}))"))
-        if folded.selectExpr("min(fold) < max(fold)").first()[0]:
-            return folded
-
-
-def _label_counts(examples: DataFrame) -> dict[str, int]:
-    counts = examples.where("label IS NOT NULL").groupBy("label").count()
-    return dict(counts.orderBy(F.desc("count"), "label").take(MAX_CATEGORIES))
-
-
-def _fit(examples: DataFrame) -> PipelineModel:
-    categories = list(_label_counts(examples))
-    indexer = StringIndexerModel.from_labels(categories, "label", "category_no", handleInvalid="skip")
-    bayes = NaiveBayes(featuresCol="counts", labelCol="category_no", smoothing=_SMOOTHING)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)
-    return PipelineModel([bayes.fit(indexer.transform(examples)), namer])
-
-
-def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(examples).select("gdid", "label", "predicted", confidence.alias("confidence"))
+        fold = F.expr(f"if(label IS NULL, {_UNLABELLED}, int(pmod(xxhash64({draw}, gdid), {FOLDS})))")
+        if examples.where("label IS NOT NULL").agg(F.min(fold) < F.max(fold)).first()[0]:
+            return examples.withColumn("fold", fold)
+
+
+def _word_uses(examples: DataFrame, tables: DataFrame, columns: DataFrame) -> DataFrame:
+    uses = lookup_join(table_words(tables, columns), examples, ["gdid"])
+    return uses.unionByName(examples.withColumns({"word": F.lit(_ANY_TABLE), "weight": F.lit(1)}))
+
+
+def _fit(uses: DataFrame) -> DataFrame:
+    """For each ``fold``, from the other folds: the ``gain`` that a ``word`` brings a ``category``, and its prior."""
+    others = F.array(*(F.sum(F.when(F.col("fold") != fold, F.col("weight"))) for fold in range(FOLDS + 1)))
+    counts = uses.groupBy("word", F.col("label").alias("category")).agg(others.alias("uses"))
+    counts = store(counts.select("word", "category", F.posexplode("uses").alias("fold", "uses")).dropna()).rows
+
+    tables = F.when(F.col("word") == _ANY_TABLE, F.col("uses"))
+    categories = counts.groupBy("fold", "category").agg(F.sum("uses").alias("size"), F.max(tables).alias("tables"))
+    spread = counts.groupBy("fold", "word").agg(F.sum("uses").alias("all_uses"))
+    folds = counts.groupBy("fold").agg(F.sum("uses").alias("total"), F.max(F.struct(tables, "category")).alias("usual"))
+    rows = lookup_join(lookup_join(counts, categories, ["fold", "category"]), spread, ["fold", "word"])
+    rows = rows.join(F.broadcast(folds), "fold").where(tables.isNull() | F.expr("category = usual.category"))
+
+    lift = F.col("uses") / (F.col("size") + _DOUBT) / (F.col("all_uses") / F.col("total"))
+    gain = F.when(tables.isNull(), F.log1p(_OWN_SHARE * lift)).otherwise(0)
+    return rows.select("fold", "word", "category", gain.alias("gain"), F.log("tables").alias("log_prior"))
+
+
+def _predict(models: DataFrame, uses: DataFrame) -> DataFrame:
+    """The likeliest category, and its probability among those that share a word with the table."""
+    evidence = lookup_join(uses, models, ["fold", "word"]).groupBy("gdid", "label", "category")
+    scores = evidence.agg(F.expr("round(sum(weight * gain) + max(log_prior), 9) AS score"))
+    odds = scores.withColumn("odds", F.expr("exp(score - max(score) OVER (PARTITION BY gdid))"))
+    return odds.groupBy("gdid", "label").agg(
+        F.expr("min_by(category, struct(-score, category)) AS predicted"), F.expr("1 / sum(odds) AS confidence")
+    )

@@ -1,15 +1,13 @@
 """Discover subject areas without labels, by clustering tables that use the same words."""
 
-import math
-
-import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalog_press.plans.learning.vocabulary import bag_counter, choose_vocabulary, table_words, with_bags
+from catalog_press.operators.skew import lookup_join
+from catalog_press.plans.learning.vocabulary import table_words
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sources.snapshots import Source, open_snapshots
 from catalog_press.sources.workspace import store
@@ -18,46 +16,28 @@ TERMS_PER_TOPIC = 10
 
 # Words in more tables than this, such as "id" and "created", say nothing about a subject.
 _MAX_TABLE_SHARE = 0.5
+# All words are hashed into this many features, which bounds the cluster centres and a wide table's vector.
+_FEATURES = 2**15
 
 
 def discover_topics(tables: DataFrame, columns: DataFrame, topic_count: int) -> DataFrame:
     """Each table in one day's rows with its ``topic``, the topic's number of tables and its typical terms.
 
     The method is k-means on TF-IDF vectors by cosine distance, so a wide table weighs no more than a
-    narrow one. Topics are numbered from 1 by size. A table without any telling word has a null topic.
+    narrow one. Topics are numbered from 1 by size. A table has a null topic only if each of its words
+    is either its alone or common to most tables.
     """
     ids = store(tables.select("gdid").dropna().distinct())
-    weighted_words = table_words(tables, columns)
-    rarities = {
-        word: math.log(ids.count / spread)
-        for word, spread in choose_vocabulary(weighted_words).items()
-        if spread <= _MAX_TABLE_SHARE * ids.count
-    }
-    vocabulary = list(rarities)
-    bags = store(with_bags(ids.rows, weighted_words, vocabulary), telling=F.expr("count_if(size(bag) > 0)"))
-    wordless = bags.rows.where("size(bag) = 0").selectExpr(
-        "gdid", "int(NULL) AS topic", "bigint(NULL) AS topic_tables", "string(NULL) AS topic_terms"
-    )
-    if not bags.measures["telling"]:
-        return wordless
-
-    idf = Vectors.dense(list(rarities.values()))
-    by_rarity = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")
-    vectors = by_rarity.transform(bag_counter(vocabulary).transform(bags.rows.where("size(bag) > 0")))
-    model = KMeans(k=topic_count, distanceMeasure="cosine", seed=0).fit(vectors)
-
-    sizes, centres = model.summary.clusterSizes, model.clusterCenters()
-    by_size = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-    descriptions = (
-        F.struct(
-            F.lit(by_size.index(cluster) + 1).alias("topic"),
-            F.lit(sizes[cluster]).cast("bigint").alias("topic_tables"),
-            F.lit(_typical_terms(centre, vocabulary)).alias("topic_terms"),
-        )
-        for cluster, centre in enumerate(centres)
-    )
-    placed = model.transform(vectors).withColumn("description", F.get(F.array(*descriptions), "prediction"))
-    return placed.select("gdid", "description.*").unionByName(wordless)
+    words = lookup_join(table_words(tables, columns), ids.rows, ["gdid"], "left_semi")
+    spread = words.groupBy("word").count().where(F.col("count").between(2, _MAX_TABLE_SHARE * ids.count))
+    rarities = spread.select("word", F.log(ids.count / F.col("count")).alias("rarity"))
+    telling = store(lookup_join(words, rarities, ["word"]))
+    if not telling.count:
+        return ids.rows.selectExpr("*", "int(NULL) topic", "bigint(NULL) topic_tables", "string(NULL) topic_terms")
+
+    members = store(_cluster(ids.rows, telling.rows, topic_count)).rows
+    described = members.join(F.broadcast(_describe(members, telling.rows)), "cluster")
+    return ids.rows.join(described, "gdid", "left").select("gdid", "topic", "topic_tables", "topic_terms")
 
 
 def table_topics(spark: SparkSession, source: Source, day: str = REPORT_DAY, topic_count: int = 20) -> DataFrame:
@@ -66,6 +46,28 @@ def table_topics(spark: SparkSession, source: Source, day: str = REPORT_DAY, top
     return discover_topics(snapshots.tables, snapshots.columns, topic_count)
 
 
-def _typical_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]
-    return ", ".join(vocabulary[index] for index in heaviest if centre[index] > 0)
+def _cluster(ids: DataFrame, words: DataFrame, topic_count: int) -> DataFrame:
+    """The ``cluster`` of each table that has a word."""
+    features = words.groupBy("gdid", F.pmod(F.xxhash64("word"), F.lit(_FEATURES)).alias("feature"))
+    bag = F.flatten(F.collect_list(F.array_repeat("feature", "weight"))).alias("bag")
+    bags = ids.join(features.agg(F.max("weight").alias("weight")).groupBy("gdid").agg(bag), "gdid", "left")
+    bags = store(bags.withColumn("bag", F.coalesce("bag", F.array()))).rows
+
+    counting = HashingTF(numFeatures=_FEATURES, inputCol="bag", outputCol="counts")
+    weighting = Pipeline(stages=[counting, IDF(inputCol="counts", outputCol="features")]).fit(bags)
+    vectors = weighting.transform(bags.where("size(bag) > 0"))
+    model = KMeans(k=topic_count, distanceMeasure="cosine", predictionCol="cluster", seed=0).fit(vectors)
+    return model.transform(vectors).select("gdid", "cluster")
+
+
+def _describe(members: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per cluster."""
+    weights = lookup_join(words, members, ["gdid"]).groupBy("cluster", "word")
+    weights = weights.agg((F.sum("weight") * F.max("rarity")).alias("weight"))
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "word"))
+    typical = weights.withColumn("place", place).where(F.col("place") <= TERMS_PER_TOPIC)
+    terms = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("topic_tables"))
+    numbered = sizes.withColumn("topic", F.row_number().over(Window.orderBy(F.desc("topic_tables"), "cluster")))
+    return numbered.join(typical.groupBy("cluster").agg(terms.alias("topic_terms")), "cluster")

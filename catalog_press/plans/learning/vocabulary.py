@@ -1,19 +1,11 @@
 """Describe each table by the words in its own and its columns' names and comments."""
 
-from collections.abc import Iterable
-
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.functions.text import words
-from catalog_press.sources.frames import small_table
-from catalog_press.sources.schemas import TEXT
 from catalog_press.sources.workspace import store
 
-# Models hold a weight per word, so this bounds them. It also bounds a table's bag, however wide the table.
-VOCABULARY_SIZE = 20_000
-
 # A table's own name and comment say more about its subject than those of any one column.
 _OWN_WORD_WEIGHT = 3
 
@@ -25,23 +17,3 @@ def table_words(tables: DataFrame, columns: DataFrame) -> DataFrame:
     occurrences = own.union(nested).where("gdid IS NOT NULL").withColumn("word", F.explode(words("text")))
     weight = F.expr(f"{_OWN_WORD_WEIGHT} * int(bool_or(is_own)) + int(bool_or(NOT is_own)) AS weight")
     return store(occurrences.groupBy("gdid", "word").agg(weight)).rows
-
-
-def choose_vocabulary(weighted_words: DataFrame) -> dict[str, int]:
-    """The most widespread words with the number of tables that have them, which is at least 2."""
-    spread = weighted_words.groupBy("word").count().where("count >= 2")
-    return dict(spread.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
-
-
-def with_bags(tables: DataFrame, weighted_words: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
-    """Add ``bag`` to rows with a distinct ``gdid``: the table's known words, each as often as its weight."""
-    known = small_table(tables.sparkSession, [(word,) for word in vocabulary], word=TEXT)
-    bag = F.flatten(F.collect_list(F.array_repeat("word", "weight"))).alias("bag")
-    bags = weighted_words.join(F.broadcast(known), "word").groupBy("gdid").agg(bag)
-    return tables.join(bags, "gdid", "left").withColumn("bag", F.coalesce("bag", F.array()))
-
-
-def bag_counter(vocabulary: Iterable[str]) -> CountVectorizerModel:
-    """A pipeline stage that turns ``bag`` into the vector ``counts``."""
-    # Spark refuses an empty vocabulary, and the empty string is never a word.
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol="bag", outputCol="counts")

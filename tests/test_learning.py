@@ -30,6 +30,10 @@ def planted_catalog(spark):
     return catalog(spark, [], tables * 2, columns)
 
 
+def as_word(number: str) -> str:
+    return f"'w' || translate(string({number}), '0123456789', 'abcdefghij')"
+
+
 def test_categories_of_sample_tables_are_learned_and_the_model_scores_a_later_day(spark, tmp_path):
     snapshots = Snapshots.from_folder(spark, sample_folder("sf0.1"))
     rows = predict_table_category(spark, snapshots, model_location=str(tmp_path)).collect()
@@ -65,6 +69,18 @@ def test_no_table_is_predicted_by_a_model_that_saw_it(spark):
     assert learned.predictions.dropna().count() == 12
 
 
+def test_every_one_of_many_labels_is_learned(spark):
+    tables = spark.range(130 * 12).selectExpr(
+        "string(id) AS gdid", "string(id % 130) AS category", f"{as_word('id % 130')} table_name", "'' table_comment"
+    )
+    assert learn_categories(tables, catalog(spark).columns).evaluation.held_out_accuracy == 1
+
+
+def test_every_table_that_shares_one_of_many_words_has_a_topic(spark):
+    tables = spark.range(50_000).selectExpr("string(id) gdid", f"{as_word('id DIV 2')} table_name", "'' table_comment")
+    assert discover_topics(tables, catalog(spark).columns, topic_count=3).dropna().count() == 50_000
+
+
 def test_too_few_labels_give_no_predictions(spark):
     snapshots = catalog(spark, tables=[{"gdid": "a", "category": "risk"}, {"gdid": "b"}, {"category": "risk"}])
     assert tuples(predict_table_category(spark, snapshots)) == [("a", "risk", None, None), ("b", None, None, None)]
