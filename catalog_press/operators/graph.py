@@ -4,7 +4,7 @@ Every loop writes its state to the shared work folder, so plans stay short and a
 no more than the current pass.
 """
 
-from itertools import batched, count
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,18 +81,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of the distinct target nodes: the nearest ``target`` and its ``hops``.
 
-    Ties go to the least target, and a target is 0 hops from itself. The search is breadth-first.
+    Ties go to the least target, and a target is 0 hops from itself. The search is breadth-first, and
+    each pass writes only the nodes that it reaches anew.
     """
     hot_destinations = HotKeys.find(edges, ["dst"])
-    reached = store(targets.selectExpr("node", "0 AS hops", "node AS target"))
-    for hops in count():
-        frontier = reached.rows.where(F.col("hops") == hops).withColumnRenamed("node", "dst")
-        one_further = hot_destinations.join(edges, frontier).selectExpr("src AS node", "hops + 1 AS hops", "target")
-        nearest = reached.rows.unionByName(one_further).groupBy("node").agg(F.expr("min(struct(hops, target)) AS best"))
-        previous, reached = reached, store(nearest.select("node", "best.*"))
-        previous.release()
-        if reached.count == previous.count:
-            return reached.rows
+    frontiers = [store(targets.selectExpr("node", "0 AS hops", "node AS target"))]
+    while True:
+        frontier = frontiers[-1].rows
+        reached = edges.sparkSession.read.schema(frontier.schema).parquet(*(each.folder.path for each in frontiers))
+        if not frontiers[-1].count:
+            return reached
+        one_further = hot_destinations.join(edges, frontier.withColumnRenamed("node", "dst"))
+        nearest = one_further.groupBy(F.col("src").alias("node")).agg(F.min("target").alias("target"))
+        unreached = nearest.join(reached.select("node"), "node", "left_anti")
+        frontiers.append(store(unreached.select("node", F.lit(len(frontiers)).alias("hops"), "target")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

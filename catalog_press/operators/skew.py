@@ -13,7 +13,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from catalog_press import settings
 from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, INT
-from catalog_press.sources.workspace import store
+from catalog_press.sources.workspace import Stored, store
 
 # Only this many of the heaviest keys are singled out, which bounds what is collected and broadcast.
 # Every further key holds under a ten-thousandth of the rows and takes the ordinary route.
@@ -52,17 +52,17 @@ class HotKeys:
         marked = self._with_tasks(rows)
         return marked.where("_tasks = 1").drop("_tasks"), marked.where("_tasks > 1").drop("_tasks")
 
-    def join(
-        self, rows: DataFrame, other: DataFrame, how: str = "inner", salt: str = "spark_partition_id()"
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", salt: str | None = None) -> DataFrame:
         """An inner, left, semi or anti join that spreads each hot key of ``rows`` over several tasks.
 
-        The default salt is the number of the partition that a row comes from. It separates even exact
-        copies of a row, and a task that is run again sends its rows to the same place.
+        The default salt is a hash of the row's plain fields and of the partition that it comes from, which
+        separates even exact copies. A task that is run again sends its rows to the same place.
         """
         if not self.tasks_by_hash:
             return rows.join(other, list(self.keys), how)
-        salted = self._with_tasks(rows).withColumn("_salt", F.expr(f"int(pmod({salt}, _tasks))"))
+        plain = (_quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+        salt = salt or f"xxhash64({', '.join([*plain, 'spark_partition_id()'])})"
+        salted = self._with_tasks(rows).withColumn("_salt", F.expr(f"if(_tasks = 1, 0, int(pmod({salt}, _tasks)))"))
         repeated = self._with_tasks(other).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))"))
         return salted.drop("_tasks").join(repeated.drop("_tasks"), [*self.keys, "_salt"], how).drop("_salt")
 
@@ -75,12 +75,22 @@ class HotKeys:
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to larger ones."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._stored = store(rows, size=F.zeroifnull(F.sum(_row_bytes(rows))))
+    def __init__(self, rows: DataFrame | Stored, keys: Sequence[str]):
+        self._stored = rows if isinstance(rows, Stored) else store(rows, size=F.zeroifnull(F.sum(_row_bytes(rows))))
         self.keys = list(keys)
         self.rows = self._stored.rows
         self.count = self._stored.count
 
+    @classmethod
+    def several(cls, rows: DataFrame, keys: Sequence[str], *conditions: Column) -> list[Lookup]:
+        """A lookup of the rows that meet each condition, all written and measured in one pass."""
+        sizes = (F.zeroifnull(F.sum(F.when(condition, _row_bytes(rows)))) for condition in conditions)
+        stored = store(rows, sizes=F.array(*sizes), counts=F.array(*map(F.count_if, conditions)))
+        return [
+            cls(Stored(stored.rows.where(condition), count, {"size": size}, stored.folder), keys)
+            for condition, count, size in zip(conditions, stored.measures["counts"], stored.measures["sizes"])
+        ]
+
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows``, on the left, to the lookup; ``on`` names their key fields if those differ.
 
@@ -110,11 +120,15 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("_key_hash")
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     sizes = [f"{_BYTES_PER_VALUE * len(rows.schema)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+            sizes.append(f"coalesce(octet_length({_quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+            sizes.append(f"coalesce(octet_length(to_json({_quoted(field.name)})), 0)")
     return F.expr(" + ".join(sizes))

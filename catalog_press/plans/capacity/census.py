@@ -7,7 +7,7 @@ from pyspark.sql.types import BinaryType
 from catalog_press.sinks.versioned_table import VersionedTable
 from catalog_press.sources.schemas import TEXT, schema_of
 from catalog_press.sources.snapshots import Source, count_days, open_snapshots
-from catalog_press.sources.workspace import work_folder
+from catalog_press.sources.workspace import releasing_intermediates, store, work_folder
 
 # What is counted, and the field whose distinct values it is.
 _COUNTED = {"columns": "gdid", "names": "column_name"}
@@ -18,18 +18,14 @@ _HLL_LOG_SIZE = 15
 SKETCH_SCHEMA = schema_of(p_day=TEXT, db_engine=TEXT, **dict.fromkeys(_COUNTED, BinaryType()))
 
 
+@releasing_intermediates()
 def update_sketches(sketches: VersionedTable, columns: DataFrame) -> None:
-    """Sketch the days that are new or whose number of rows has changed. The others keep their sketch.
-
-    It is enough to pass the newest day: days that the input no longer has stay in the table.
-    """
-    sketched_rows = sketches.progress or {}
-    due = {day: count for day, count in count_days(columns).items() if sketched_rows.get(day) != count}
-    if due:
-        is_due = F.col("p_day").isin(list(due))
-        summaries = (_sketch(field).alias(name) for name, field in _COUNTED.items())
-        fresh = columns.where(is_due).groupBy("p_day", "db_engine").agg(*summaries)
-        sketches.replace(sketches.read().where(~is_due).unionByName(fresh), progress=sketched_rows | due)
+    """Sketch, in one pass, the days that the rows are from. Other days keep their sketch."""
+    summaries = (_sketch(field).alias(name) for name, field in _COUNTED.items())
+    fresh = store(columns.groupBy("p_day", "db_engine").agg(*summaries)).rows
+    if days := list(count_days(fresh)):
+        standing = sketches.read().where(~F.col("p_day").isin(days))
+        sketches.replace(standing.unionByName(fresh), progress=sorted({*days, *(sketches.progress or [])}))
 
 
 def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -43,10 +39,19 @@ def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_columns(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """About how many columns and column names each engine holds per day, and has ever held."""
+def approx_distinct_columns(
+    spark: SparkSession,
+    source: Source,
+    location: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """About how many columns and column names each engine holds per day, and has ever held.
+
+    Only days without a sketch are read. To take in late rows, name a range of days to sketch again.
+    """
     sketches = VersionedTable(spark, location or work_folder(spark, "column_sketches").path, SKETCH_SCHEMA)
-    update_sketches(sketches, open_snapshots(spark, source).columns)
+    update_sketches(sketches, open_snapshots(spark, source).due(sketches.progress or [], first_day, last_day).columns)
     return estimate_from_sketches(sketches.read())
 
 

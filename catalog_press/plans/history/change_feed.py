@@ -7,7 +7,7 @@ lists. Documents are rendered only for the resources that turn out to have chang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_press.functions.days import EARLIEST_DAY, LATEST_DAY, check_day
+from catalog_press.functions.days import EARLIEST_DAY, LATEST_DAY
 from catalog_press.functions.fingerprints import bag_fingerprint
 from catalog_press.functions.json_text import render_json
 from catalog_press.functions.text import NULL_TEXT
@@ -15,7 +15,7 @@ from catalog_press.operators.attributes import normalize_text, table_attributes,
 from catalog_press.operators.calendar import Calendar
 from catalog_press.operators.documents import DOCUMENTS, column_rows, database_rows, published_fields, table_rows
 from catalog_press.operators.nesting import LISTS, attach_columns, column_descriptors
-from catalog_press.operators.skew import lookup_join
+from catalog_press.operators.skew import Lookup
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import COLUMN, DATABASE, TABLE, TEXT, Kind, schema_of
@@ -35,41 +35,50 @@ def resource_changes(snapshots: Snapshots, calendar: Calendar) -> DataFrame:
     texts = snapshots.map(_published_text)
     resource = ["resource_type", "gdid"]
     change_type = F.when(~F.bool_or("before"), "added").when(~F.bool_or("after"), "removed").otherwise("changed")
-    changes = store(
+    changes = Lookup(
         calendar.differences(_fingerprints(texts, snapshots.columns), resource)
         .groupBy(*resource, calendar.day("day_no").alias("p_day"))
-        .agg(change_type.alias("change_type"))
-    ).rows
-
-    def greatest_changed_rows(kind: Kind) -> DataFrame:
-        of_kind = changes.where(F.col("resource_type") == kind.resource_type).drop("resource_type")
-        rows = lookup_join(texts[kind], of_kind, ["gdid", "p_day"])
-        greatest = F.max_by(F.struct(*rows.columns), render_json(DOCUMENTS[kind]))
-        return rows.groupBy("gdid", "p_day").agg(greatest.alias("row")).select("row.*")
-
-    tables = store(greatest_changed_rows(TABLE)).rows
-    # A hash is enough to pick their columns: a list that was gathered needlessly finds no table.
-    columns = normalize_text(snapshots.columns, ["table_gdid"]).withColumn("parent", F.xxhash64("table_gdid", "p_day"))
-    nested = lookup_join(columns, tables.select(F.xxhash64("gdid", "p_day").alias("parent")), ["parent"], "left_semi")
+        .agg(change_type.alias("change_type")),
+        [*resource, "p_day"],
+    )
+
+    def with_change(rows: DataFrame, kind: Kind, how: str = "inner", gdid: str = "gdid") -> DataFrame:
+        typed = rows.withColumn("resource_type", F.lit(kind.resource_type))
+        return changes.join(typed, how, on=["resource_type", gdid, "p_day"]).drop("resource_type")
+
+    # One more pass over the columns fetches both those that changed and those of the tables that did.
+    columns = with_change(normalize_text(snapshots.columns, ["gdid", "table_gdid"]), TABLE, "left", "table_gdid")
+    columns = with_change(columns.withColumnRenamed("change_type", "table_change"), COLUMN, "left")
+    columns = store(columns.where("coalesce(change_type, table_change) IS NOT NULL")).rows
+
+    # A table's rows all have the same lists, so the greatest is chosen before these are attached.
+    tables = with_change(texts[TABLE], TABLE)
+    greatest = F.max_by(F.struct(*tables.columns), render_json(DOCUMENTS[TABLE]))
+    tables = store(tables.groupBy("gdid", "p_day").agg(greatest.alias("row")).select("row.*")).rows
     parts = [
-        database_rows(greatest_changed_rows(DATABASE), keep=["change_type"]),
-        table_rows(tables, nested, keep=["change_type"]),
-        column_rows(greatest_changed_rows(COLUMN), keep=["change_type"]),
-        changes.where("change_type = 'removed'").withColumn("json_detail", F.lit(None)),
+        database_rows(with_change(texts[DATABASE], DATABASE), keep=["change_type"]),
+        table_rows(tables, columns.where("table_change IS NOT NULL"), keep=["change_type"]),
+        column_rows(columns.where("change_type IS NOT NULL"), keep=["change_type"]),
+        changes.rows.where("change_type = 'removed'").withColumn("json_detail", F.lit(None)),
     ]
-    return union_all(part.select(*CHANGE_FEED_SCHEMA.names) for part in parts)
+    databases, tables, columns, removed = (part.select(*CHANGE_FEED_SCHEMA.names) for part in parts)
+    repeated = databases.union(columns).groupBy("p_day", *resource, "change_type")
+    return union_all([tables, repeated.agg(F.max("json_detail").alias("json_detail")), removed])
 
 
 @releasing_intermediates()
 def publish_changes(
     snapshots: Snapshots, feed: DayTable, first_day: str = EARLIEST_DAY, last_day: str = LATEST_DAY
 ) -> DataFrame:
-    """Replace the feed of each snapshot day in a range, reading only those days and the one before them."""
-    first_day, last_day = check_day(first_day), check_day(last_day)
-    days = list(snapshots.rows_per_day())
-    day_before = [day for day in days if day < first_day][-1:]
-    wanted = [day for day in days if first_day <= day <= last_day]
-    feed.publish_together(resource_changes(snapshots, Calendar(day_before + wanted)), wanted)
+    """Replace the feed of each day in a range, reading only those snapshot days and the one before them.
+
+    A day of the range whose snapshots have been withdrawn is emptied.
+    """
+    wanted = list(snapshots.between(first_day, last_day).rows_per_day())
+    day_before = snapshots.day_before(first_day)
+    changes = resource_changes(snapshots, Calendar([day_before, *wanted] if day_before else wanted))
+    published = (day for day in feed.written_days() if max(first_day, feed.kept_from()) <= day <= last_day)
+    feed.publish_together(changes, sorted({*wanted, *published}))
     return feed.read(wanted)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql.types import BooleanType
 
 from catalog_press.functions.text import NULL_TEXT
 from catalog_press.operators.documents import catalog_rows
+from catalog_press.operators.skew import Lookup
 from catalog_press.sinks.versioned_table import VersionedTable
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.schemas import TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, filter_day, open_snapshots
-from catalog_press.sources.workspace import releasing_intermediates, work_folder
+from catalog_press.sources.workspace import releasing_intermediates, store, work_folder
 
 CURRENT_CATALOG_SCHEMA = schema_of(
     resource_type=TEXT,
@@ -23,37 +25,75 @@ CURRENT_CATALOG_SCHEMA = schema_of(
     is_present=BooleanType(),
 )
 
+_RESOURCE = ["gdid", "resource_type"]
+# In the order in which two rows of one day are compared.
+_CONTENT = ["json_detail", "gdid_md5", "resource_name", "category"]
+
 
 def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
     """Insert a day's new resources, update the known ones and mark those that the latest day lacks.
 
     A resource keeps the row of its latest day and, among several, the greatest document and hash. As
     that is a plain maximum, days can be merged twice or in any order. Rows without an id are skipped.
+
+    Winners are chosen by ids and days alone, and documents are compared only where those tie. Usually few of
+    the present rows outlast a new day and few of the vanished ones return, so stored documents are sorted out
+    against two short lists and need not be shuffled.
     """
     merged_days = sorted({day, *(current.progress or [])})
-    arrivals = filter_day(resources, day).where(F.col("gdid") != NULL_TEXT)
-    arrivals = arrivals.withColumnRenamed("p_day", "last_day").withColumn("first_day", F.col("last_day"))
-    latest = F.max(F.struct("last_day", "json_detail", "gdid_md5", "resource_name", "category"))
-    merged = (
-        current.read()
-        .drop("is_present")
-        .unionByName(arrivals)
-        .groupBy("gdid", "resource_type")
-        .agg(F.min("first_day").alias("first_day"), latest.alias("latest"))
-        .select("resource_type", "gdid", "first_day", "latest.*")
+    stored, arrivals = current.read(), store(filter_day(resources, day).where(F.col("gdid") != NULL_TEXT)).rows
+    taken, outlasting, returning = Lookup.several(
+        _outcomes(stored, arrivals),
+        _RESOURCE,
+        F.expr("arrived > 0") & (F.col("latest") == day),
+        F.expr("was_present AND stored_day = latest"),
+        F.expr("NOT was_present AND arrived > 0"),
     )
+    vanished = returning.join(stored.where("NOT is_present"), "left").where("coalesce(last_day = latest, true)")
+    unchanged = {"earliest": F.coalesce("earliest", "first_day"), "latest": F.col("last_day")}
+    winners = union_all(
+        rows.selectExpr(*_RESOURCE, *_CONTENT, "earliest AS first_day", "latest AS last_day", "is_tied")
+        for rows in (taken.join(arrivals), outlasting.join(stored.where("is_present")), vanished.withColumns(unchanged))
+    )
+    tied = winners.where("is_tied").groupBy(*_RESOURCE, "first_day", "last_day")
+    decided = tied.agg(F.max(F.struct(*_CONTENT)).alias("row")).select(*_RESOURCE, "row.*", "first_day", "last_day")
+    merged = winners.where("is_tied IS NOT TRUE").drop("is_tied").unionByName(decided)
     current.replace(merged.withColumn("is_present", F.col("last_day") == merged_days[-1]), progress=merged_days)
 
 
-def merge_new_days(current: VersionedTable, snapshots: Snapshots) -> DataFrame:
-    """Merge, one at a time, the valid days that the table hasn't seen yet, and return the table."""
-    for day in sorted(set(snapshots.rows_per_day()) - set(current.progress or [])):
+def merge_new_days(
+    current: VersionedTable, snapshots: Snapshots, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Merge, one at a time, the valid days that the table hasn't seen yet, and return the table.
+
+    With either end of a range, that range is merged instead, seen or not, which takes in late rows.
+    """
+    for day in snapshots.due(current.progress or [], first_day, last_day).rows_per_day():
         with releasing_intermediates():
             merge_day(current, catalog_rows(snapshots.on(day)), day)
     return current.read()
 
 
-def current_catalog_upsert(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Bring the table of current and vanished resources up to date with all snapshot days."""
+def current_catalog_upsert(
+    spark: SparkSession,
+    source: Source,
+    location: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Bring the table of current and vanished resources up to date with the new days, or with a range of days."""
     current = VersionedTable(spark, location or work_folder(spark, "current_catalog").path, CURRENT_CATALOG_SCHEMA)
-    return merge_new_days(current, open_snapshots(spark, source))
+    return merge_new_days(current, open_snapshots(spark, source), first_day, last_day)
+
+
+def _outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per resource, its ``earliest`` and ``latest`` day, and whether several rows have the latest."""
+    known = stored.selectExpr(*_RESOURCE, "first_day", "last_day", "last_day AS stored_day", "is_present")
+    days = known.union(arrivals.selectExpr(*_RESOURCE, "p_day", "p_day", "NULL", "NULL")).groupBy(*_RESOURCE)
+    return days.agg(
+        F.min("first_day").alias("earliest"),
+        F.max("last_day").alias("latest"),
+        F.max("stored_day").alias("stored_day"),
+        F.max("is_present").alias("was_present"),
+        F.count_if(F.isnull("stored_day")).alias("arrived"),
+    ).withColumn("is_tied", F.expr("arrived + int(stored_day <=> latest) > 1"))

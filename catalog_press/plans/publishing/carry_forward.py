@@ -2,44 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from catalog_press.functions.days import resolve_day
 from catalog_press.operators.documents import catalog_rows
 from catalog_press.operators.skew import Lookup
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
-from catalog_press.sources.schemas import RESOURCE_SCHEMA, TEXT, schema_of
+from catalog_press.sinks.versioned_table import VersionedTable
+from catalog_press.sources.schemas import COLUMN, RESOURCE_SCHEMA, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, count_days, filter_day, open_snapshots, stamp_day
 from catalog_press.sources.workspace import releasing_intermediates, store
 
 CARRIED_RESOURCE_SCHEMA = schema_of(**dict.fromkeys(RESOURCE_SCHEMA.names, TEXT), source_day=TEXT)
 
 _DATABASE_KEY = ["db_engine", "db_name"]
+_LEDGER_SCHEMA = schema_of(resource_type=TEXT, db_engine=TEXT, db_name=TEXT, days=ArrayType(TEXT))
 
 
-def carry_forward(snapshots: Snapshots, day: str) -> Snapshots:
+def carry_forward(snapshots: Snapshots, day: str, ledger: VersionedTable) -> Snapshots:
     """The day's rows, plus the last earlier delivery of each listed database that delivered nothing.
 
     Tables and columns are carried separately, and a partial delivery is not topped up. All rows get
     ``day`` as their ``p_day`` and keep the day they were collected on as ``source_day``.
+
+    The ``ledger`` remembers on which days each database delivered, so that a run reads only its own day and
+    those that it carries from. It learns of a delivery that came late when that day is run again.
     """
     databases = filter_day(snapshots.databases, day)
-    listed = databases.select(*_DATABASE_KEY).distinct()
+    latest = F.array_max(F.filter("days", lambda delivered: delivered <= day))
+    silent = _note_deliveries(ledger, snapshots, day).withColumn("p_day", latest).where(F.col("p_day") < day)
+    overdue = silent.join(databases.select(*_DATABASE_KEY).distinct(), _DATABASE_KEY, "left_semi")
 
     def stamped(rows: DataFrame) -> DataFrame:
         return stamp_day(rows.withColumn("source_day", F.col("p_day")), day)
 
-    def completed(rows: DataFrame) -> DataFrame:
-        return stamped(filter_day(rows, day).unionByName(_last_deliveries_of_silent(rows, listed, day)))
+    def completed(kind: Kind) -> DataFrame:
+        carried = _last_deliveries(snapshots[kind], overdue.where(F.col("resource_type") == kind.resource_type))
+        return stamped(filter_day(snapshots[kind], day).unionByName(carried))
 
-    return Snapshots.of(stamped(databases), completed(snapshots.tables), completed(snapshots.columns))
+    return Snapshots.of(stamped(databases), completed(TABLE), completed(COLUMN))
 
 
 @releasing_intermediates()
 def publish_completed_day(snapshots: Snapshots, target: DayTable, day: str | None = None) -> DataFrame:
     """Publish the day with carried rows. They are told apart only if the target has ``source_day``."""
     day = resolve_day(target.spark, day)
-    target.publish(catalog_rows(carry_forward(snapshots, day), keep=["source_day"]), day)
+    target.check_writable()
+    ledger = VersionedTable(target.spark, f"{target.root.path}/_deliveries", _LEDGER_SCHEMA)
+    target.publish(catalog_rows(carry_forward(snapshots, day, ledger), keep=["source_day"]), day)
     return target.read([day])
 
 
@@ -51,10 +62,18 @@ def publish_with_carry_forward(
     return publish_completed_day(open_snapshots(spark, source), target, day)
 
 
-def _last_deliveries_of_silent(rows: DataFrame, listed: DataFrame, day: str) -> DataFrame:
-    deliveries = rows.where(F.col("p_day") <= day).select(*_DATABASE_KEY, "p_day").distinct()
-    latest = deliveries.groupBy(*_DATABASE_KEY).agg(F.max("p_day").alias("p_day"))
-    overdue = latest.where(F.col("p_day") < day).join(listed, _DATABASE_KEY, "left_semi")
-    wanted = Lookup(overdue, [*_DATABASE_KEY, "p_day"])
+def _note_deliveries(ledger: VersionedTable, snapshots: Snapshots, day: str) -> DataFrame:
+    """Bring the ledger up to the day, reading only that day and any earlier ones that it has never seen."""
+    noted = [each for each in ledger.progress or [] if each != day]
+    delivered = snapshots.due(noted).pooled(lambda _, rows: rows.select(*_DATABASE_KEY, "p_day"), [TABLE, COLUMN])
+    fresh = store(delivered.where(F.col("p_day") <= day).distinct()).rows
+    standing = ledger.read().withColumn("days", F.array_remove("days", day))
+    entries = standing.union(fresh.withColumn("p_day", F.array("p_day"))).groupBy("resource_type", *_DATABASE_KEY)
+    ledger.replace(entries.agg(F.flatten(F.collect_list("days")).alias("days")), sorted({*noted, *count_days(fresh)}))
+    return ledger.read()
+
+
+def _last_deliveries(rows: DataFrame, overdue: DataFrame) -> DataFrame:
+    wanted = Lookup(overdue.select(*_DATABASE_KEY, "p_day"), [*_DATABASE_KEY, "p_day"])
     on_those_days = rows.where(F.col("p_day").isin(list(count_days(wanted.rows))))
     return store(wanted.join(on_those_days, "left_semi")).rows

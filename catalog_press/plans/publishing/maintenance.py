@@ -1,5 +1,6 @@
 """Keep the list of a day table's partitions in step with its folders and its retention period."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,17 @@ from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, TEXT
 from catalog_press.sources.snapshots import count_days
 
+log = logging.getLogger(__name__)
+
 
 def register_complete_days(table: DayTable) -> DataFrame:
     """Register the days whose run stopped after writing its files, and report on the repaired table.
 
-    Half-written folders, existing registrations and all data files are left alone. The report counts
-    rows through the table, per day and resource type; ``outcome`` is ``registered`` or ``kept``.
+    Half-written folders, expired days, existing registrations and all data files are left alone. The report
+    counts rows through the table, per day and resource type; ``outcome`` is ``registered`` or ``kept``.
     """
-    added = table.register_days(filter(table.is_complete, table.written_days()))
+    kept_from = table.kept_from()
+    added = table.register_days(day for day in table.written_days() if day >= kept_from and table.is_complete(day))
     outcome = F.when(F.col("p_day").isin(added), "registered").otherwise("kept")
     counts = table.read().groupBy("p_day", "resource_type").agg(F.count("*").alias("row_count"))
     return counts.select("p_day", "resource_type", outcome.alias("outcome"), "row_count")
@@ -28,21 +32,28 @@ def expire_days(table: DayTable, keep_days: int, discard: Callable[[str], None],
     """Keep the ``keep_days`` days that end with the run day, and any later ones; expire the rest.
 
     Expired days are unregistered first, so that no reader meets missing files. Then ``discard`` is called
-    with the path of each expired folder that still exists, also those left by a run that stopped.
-    Whether that deletes, archives or only lists the folder is up to the owner of the data.
+    with the path of each expired folder that still exists, also those left by a run that stopped, unless
+    some partition is still registered in it. Whether that deletes, archives or only lists the folder is up
+    to the owner of the data. The table remembers the cut-off, so that a repair doesn't bring the days back.
 
     Returns each day that was registered, as ``dropped`` or ``kept``, with its rows before and after.
     """
     if keep_days < 1:
         raise ValueError(f"At least one day must be kept, not {keep_days}")
     oldest_kept = shift_day(resolve_day(table.spark, day), 1 - keep_days)
+    table.check_external()
     registered = table.registered_days()
     before = count_days(table.read())
 
+    table.keep_from(oldest_kept)
     table.unregister_days(old for old in registered if old < oldest_kept)
-    for old in table.written_days():
-        if old < oldest_kept:
-            discard(table.folder_of(old))
+    expired = [table.folder_of(old) for old in table.written_days() if old < oldest_kept]
+    in_use = table.registered_folders() if expired else []
+    for folder in expired:
+        if any(f"{used}/".startswith(f"{folder}/") for used in in_use):
+            log.warning("%s has expired, but a partition of %s is still registered in it", folder, table.name)
+        else:
+            discard(folder)
 
     after = count_days(table.read())
     report = [

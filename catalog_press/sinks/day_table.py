@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalog_press.functions.days import check_day, is_day
+from catalog_press.functions.days import EARLIEST_DAY, check_day, is_day
 from catalog_press.sources.folders import Folder
 from catalog_press.sources.schemas import RESOURCE_SCHEMA
 from catalog_press.sources.workspace import work_folder
 
 _PREFIX = "p_day="
+_COMPLETE = "_SUCCESS"
+_RETENTION = "_kept_from"
 
 
 class DayTable:
@@ -31,7 +34,7 @@ class DayTable:
         self.name = name
         self.schema = schema
         self.root = Folder(spark, location)
-        self._exists = False
+        self._levels: list[str] | None = None
 
     @classmethod
     def trial(cls, spark: SparkSession, label: str, schema: StructType = RESOURCE_SCHEMA) -> DayTable:
@@ -40,15 +43,31 @@ class DayTable:
         return cls(spark, folder.name, folder.path, schema)
 
     def create(self) -> None:
-        """Create the table unless it exists. The other methods do so when they need it."""
-        if not self._exists:
+        """Create the table unless it exists, and refuse one that is not partitioned by day at this location.
+
+        The other methods do so when they need it.
+        """
+        if self._levels:
+            return
+        if self.spark.catalog.tableExists(self.name):
+            self._levels = self._existing_levels()
+        else:
             self.root.make()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
                 "USING parquet PARTITIONED BY (p_day) LOCATION :location",
                 {"name": self.name, "location": self.root.path},
             )
-            self._exists = True
+            self._levels = ["p_day"]
+
+    def check_writable(self) -> None:
+        """Fail unless a day of the table is one folder of files with this schema."""
+        self.create()
+        if self._levels != ["p_day"]:
+            raise ValueError(f"{self.name} is partitioned by {', '.join(self._levels)}, not by p_day alone")
+        found = {field.name: field.dataType for field in self.spark.table(self.name).schema}
+        if found != {field.name: field.dataType for field in self.schema}:
+            raise ValueError(f"{self.name} has other columns than {self.schema.toDDL()}")
 
     def folder_of(self, day: str) -> str:
         return f"{self.root.path}/{_PREFIX}{check_day(day)}"
@@ -60,17 +79,22 @@ class DayTable:
 
     def publish_together(self, rows: DataFrame, days: Sequence[str]) -> None:
         """Replace several days with their rows in one pass. ``p_day`` is then only in the folder names."""
+        self.check_writable()
         filled = Observation()
         observed = rows.select(*self.schema.names).observe(filled, F.collect_set("p_day").alias("days"))
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("p_day").parquet(self.root.path)
-        for day in set(days) - set(filled.get["days"]):
-            self.overwrite_day(rows.limit(0), day)
+        for day in days:
+            if day in filled.get["days"]:
+                Folder(self.spark, self.folder_of(day)).write_text(_COMPLETE, "")
+            else:
+                self.overwrite_day(self.spark.createDataFrame([], self.schema).limit(0), day)
         self.register_days(days)
 
     def overwrite_day(self, rows: DataFrame, day: str) -> None:
         """Replace the day's folder. ``p_day`` is kept in the files too, for readers that go by path."""
         folder = self.folder_of(day)
+        self.check_writable()
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
@@ -88,23 +112,48 @@ class DayTable:
 
     def unregister_days(self, days: Iterable[str]) -> None:
         """Take days out of the table, leaving their files where they are."""
-        self.create()
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+        self.check_external()
+        days = set(days)
+        for partition in self._partitions():
+            if partition["p_day"] in days:
+                self._on_partition("ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS", partition)
+
+    def check_external(self) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
             raise ValueError(f"{self.name} is a managed table, so unregistering a day would delete its files")
-        for day in days:
-            self._sql("ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION (p_day = :day)", day=check_day(day))
+
+    def point_day(self, day: str, folder: str) -> None:
+        """Have readers find a registered day in another folder."""
+        self._sql("ALTER TABLE IDENTIFIER(:name) PARTITION (p_day = :day) SET LOCATION :folder", day=day, folder=folder)
+        self.spark.catalog.refreshTable(self.name)
 
     def registered_days(self) -> list[str]:
         """The days that readers of the table see."""
-        return _days_in(row[0] for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect())
+        return sorted(filter(is_day, {partition["p_day"] for partition in self._partitions()}))
+
+    def registered_folders(self, day: str | None = None) -> list[str]:
+        """Where the partitions of a day, or all partitions, lie. Anyone may have pointed them anywhere."""
+        partitions = (partition for partition in self._partitions() if day in (None, partition["p_day"]))
+        return [self._location(self._on_partition("DESCRIBE EXTENDED IDENTIFIER(:name)", each)) for each in partitions]
+
+    def kept_from(self) -> str:
+        """The day before which all days have expired, even if their folders are still there."""
+        return max(filter(is_day, (self.root / _RETENTION).names()), default=EARLIEST_DAY)
+
+    def keep_from(self, day: str) -> None:
+        """Record that all earlier days have expired. The mark only moves forward."""
+        if check_day(day) > self.kept_from():
+            (self.root / _RETENTION).write_text(day, "")
 
     def written_days(self) -> list[str]:
         """The days that have a folder, whether complete or not."""
-        return _days_in(self.root.names())
+        values = (name.removeprefix(_PREFIX) for name in self.root.names() if name.startswith(_PREFIX))
+        return sorted(filter(is_day, values))
 
     def is_complete(self, day: str) -> bool:
         """Whether the last write of the day's folder ran to its end."""
-        return self.root.has(f"{_PREFIX}{check_day(day)}/_SUCCESS")
+        return self.root.has(f"{_PREFIX}{check_day(day)}/{_COMPLETE}")
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows as readers of the table see them, by default of all days."""
@@ -120,7 +169,24 @@ class DayTable:
         self.create()
         return self.spark.sql(statement, {"name": self.name, **values})
 
-
-def _days_in(partition_names: Iterable[str]) -> list[str]:
-    values = (name.removeprefix(_PREFIX) for name in partition_names if name.startswith(_PREFIX))
-    return sorted(filter(is_day, values))
+    def _on_partition(self, statement: str, partition: dict[str, str]) -> DataFrame:
+        values = {f"value_{number}": value for number, value in enumerate(partition.values())}
+        spec = ", ".join(f"`{level}` = :{marker}" for level, marker in zip(partition, values))
+        return self._sql(f"{statement} PARTITION ({spec})", **values)
+
+    def _partitions(self) -> list[dict[str, str]]:
+        paths = (row[0].split("/") for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect())
+        return [dict(map(unquote, level.split("=", 1)) for level in path) for path in paths]
+
+    def _existing_levels(self) -> list[str]:
+        levels = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        if levels[:1] != ["p_day"]:
+            raise ValueError(f"{self.name} is not partitioned by p_day first")
+        location = self._location(self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name}))
+        if location != self.root.path:
+            raise ValueError(f"{self.name} lies in {location}, not in {self.root.path}")
+        return levels
+
+    def _location(self, description: DataFrame) -> str:
+        shown = next(value for label, value, _ in description.collect() if label == "Location")
+        return Folder(self.spark, shown).path

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,56 +11,21 @@ from pyspark.sql.types import StructType
 from catalog_press.sources.folders import Folder, NewFolder
 
 
-class VersionedTable:
-    """A table whose current rows are the folders named by the newest file in ``<location>/_versions``.
+class VersionLog:
+    """Numbered files in ``<location>/_versions``, of which the newest names the ``parts`` that are current.
 
-    A step writes a new folder first and its version file last, so a stop at any point leaves the
-    previous version readable. The version file also holds the step's ``progress``, any JSON value by
-    which the job knows where to resume. There must be only one writer at a time.
+    A step writes a new part first and its version file last, so a stop at any point leaves the previous
+    version readable. The file also holds the step's ``progress``, any JSON value by which the job knows
+    where to resume. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str | os.PathLike, schema: StructType):
-        self.spark = spark
-        self.schema = schema
-        self._root = Folder(spark, location)
-        self._versions = self._root / "_versions"
+    def __init__(self, spark: SparkSession, location: str | os.PathLike):
+        self.root = Folder(spark, location)
+        self._versions = self.root / "_versions"
         self._known = {"number": 0, "parts": [], "progress": None}
         self._own_parts: list[NewFolder] = []
 
-    @property
-    def progress(self) -> object:
-        """What the last completed step recorded, or None before the first."""
-        return self._current()["progress"]
-
-    def parts(self) -> list[str]:
-        """The names of the folders that make up the current version."""
-        return self._current()["parts"]
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._root.path}/{name}" for name in self.parts()))
-
-    def replace(self, rows: DataFrame, progress: object = None) -> None:
-        """Make the rows the table's whole content. They may be derived from its current content."""
-        self._commit(rows, [], progress)
-
-    def append(self, rows: DataFrame, progress: object = None) -> None:
-        """Add rows without rewriting the others."""
-        self._commit(rows, self.parts(), progress)
-
-    def _commit(self, rows: DataFrame, kept_parts: list[str], progress: object) -> None:
-        previous = self._current()
-        part = NewFolder(self._root, "part")
-        rows.select(*self.schema.names).to(self.schema).write.mode("append").parquet(part.path)
-        version = {"number": previous["number"] + 1, "parts": [*kept_parts, part.name], "progress": progress}
-        self._versions.write_text(f"{version['number']}.json", json.dumps(version))
-
-        # Readers may still be on the previous version. Older parts go, but only if this run wrote them.
-        for superseded in [own for own in self._own_parts if own.name not in previous["parts"]]:
-            superseded.release()
-            self._own_parts.remove(superseded)
-        self._own_parts.append(part)
-
-    def _current(self) -> dict:
+    def current(self) -> dict:
         """The newest version. The folder is listed only until one is known; after that it is enough to look ahead."""
         number = self._known["number"] or max(
             (int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")), default=0
@@ -72,41 +36,40 @@ class VersionedTable:
             self._known = json.loads(self._versions.read_text(f"{number}.json"))
         return self._known
 
+    def commit(self, part: NewFolder, **version: object) -> None:
+        previous = self.current()
+        version["number"] = previous["number"] + 1
+        self._versions.write_text(f"{version['number']}.json", json.dumps(version))
 
-class UpsertTable:
-    """A keyed table for frequent small updates, where rewriting all rows each time would cost too much.
+        # Readers may still be on the previous version. Older parts go, but only if this run wrote them.
+        for superseded in [own for own in self._own_parts if own.name not in previous["parts"]]:
+            superseded.release()
+            self._own_parts.remove(superseded)
+        self._own_parts.append(part)
 
-    ``combine`` reduces rows to one per key, and must give the same result however they were grouped
-    before. An upsert normally just adds its rows as a part; parts are combined when the table is read,
-    and for good whenever there would be more than ``max_parts``.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str | os.PathLike,
-        schema: StructType,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
-    ):
-        self._table = VersionedTable(spark, location, schema)
-        self._combine = combine
-        self._max_parts = max_parts
+class VersionedTable:
+    """A table that each step replaces whole."""
+
+    def __init__(self, spark: SparkSession, location: str | os.PathLike, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._log = VersionLog(spark, location)
 
     @property
     def progress(self) -> object:
-        return self._table.progress
+        """What the last completed step recorded, or None before the first."""
+        return self._log.current()["progress"]
 
-    def upsert(self, rows: DataFrame, progress: object = None) -> None:
-        if len(self._table.parts()) < self._max_parts:
-            self._table.append(rows, progress)
-        else:
-            self._table.replace(self._combine(self._table.read().unionByName(rows)), progress)
+    def parts(self) -> list[str]:
+        """The names of the folders that make up the current version."""
+        return list(self._log.current()["parts"])
 
     def read(self) -> DataFrame:
-        """One row per key."""
-        return self._combine(self._table.read())
+        return self.spark.read.schema(self.schema).parquet(*(f"{self._log.root.path}/{name}" for name in self.parts()))
 
-    def read_uncombined(self) -> DataFrame:
-        """The rows as they are stored, for readers that aggregate them anyway."""
-        return self._table.read()
+    def replace(self, rows: DataFrame, progress: object = None) -> None:
+        """Make the rows the table's whole content. They may be derived from its current content."""
+        part = NewFolder(self._log.root, "part")
+        rows.select(*self.schema.names).to(self.schema).write.mode("append").parquet(part.path)
+        self._log.commit(part, parts=[part.name], progress=progress)

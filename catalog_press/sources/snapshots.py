@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_press.functions.days import check_day, is_day, resolve_day
+from catalog_press.functions.days import EARLIEST_DAY, LATEST_DAY, check_day, is_day, resolve_day, shift_day
 from catalog_press.sources.frames import union_all
 from catalog_press.sources.parquet import read_finely_split
-from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, TABLE, TEXT, Kind
+from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind
 
 # More different values than this cannot be snapshot days; the bound makes a list of days safe to collect.
 MAX_DAYS = 100_000
 
+_LOOK_BACK_DAYS = (1, 7, 60)
+
 
 class Snapshots:
     """The three snapshot tables. Each is opened when it is first used, so a job reads only what it needs."""
@@ -66,6 +68,28 @@ class Snapshots:
         check_day(day)
         return self.map(lambda _, rows: filter_day(rows, day))
 
+    def between(self, first_day: str, last_day: str) -> Snapshots:
+        """The snapshots of a range of days, both ends included."""
+        in_range = F.col("p_day").between(check_day(first_day), check_day(last_day))
+        return self.map(lambda _, rows: rows.where(in_range))
+
+    def due(self, done: Sequence[str], first_day: str | None = None, last_day: str | None = None) -> Snapshots:
+        """What an incremental job has to read: the days that are not ``done``, or a range if either end is given."""
+        if first_day or last_day:
+            return self.between(first_day or EARLIEST_DAY, last_day or LATEST_DAY)
+        return self.map(lambda _, rows: rows.where(~F.col("p_day").isin(*done)))
+
+    def day_before(self, day: str) -> str | None:
+        """The latest earlier day with any row. The search widens step by step, so it usually reads just that day."""
+        for reach in (*_LOOK_BACK_DAYS, None):
+            if day == EARLIEST_DAY:
+                return None
+            start = shift_day(day, -reach) if reach and day > shift_day(EARLIEST_DAY, reach) else EARLIEST_DAY
+            if found := self.between(start, shift_day(day, -1)).rows_per_day():
+                return max(found)
+            day = start
+        return None
+
     def pooled(self, shape: Callable[[Kind, DataFrame], DataFrame], kinds: Iterable[Kind] = KINDS) -> DataFrame:
         """Bring each table into a common shape and stack them, with ``resource_type`` in front."""
         return union_all(
@@ -87,6 +111,11 @@ def open_snapshots(spark: SparkSession, source: Source) -> Snapshots:
     return source if isinstance(source, Snapshots) else Snapshots.from_folder(spark, source)
 
 
+def read_published(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
+    """The resource table that another writer left beside the snapshots, as ``published_resource.parquet``."""
+    return spark.read.schema(RESOURCE_SCHEMA).parquet(f"{folder}/published_resource.parquet")
+
+
 def filter_day(rows: DataFrame, day: str) -> DataFrame:
     """Keep one day. The predicate is a literal, so it prunes partitions and row groups."""
     return rows.where(f"p_day = '{check_day(day)}'")

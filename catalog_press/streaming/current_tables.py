@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalog_press.functions.engines import reported_size
-from catalog_press.sinks.versioned_table import UpsertTable
+from catalog_press.sinks.upsert_table import UpsertTable
 from catalog_press.sources.schemas import BIGINT, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots
 from catalog_press.streaming.job import StreamJob
@@ -29,14 +29,14 @@ class CurrentTableStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         super().__init__(spark, location)
-        self._tables = UpsertTable(spark, f"{location}/tables", schema_of(gdid=TEXT, first_day=TEXT, **_STATE), _latest)
+        schema = schema_of(gdid=TEXT, first_day=TEXT, **_STATE)
+        self._tables = UpsertTable(spark, f"{location}/tables", schema, ["gdid"], _latest)
 
     def read(self) -> DataFrame:
         return self._tables.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._tables.progress != batch_id:
-            self._tables.upsert(_latest(batch), progress=batch_id)
+        self._tables.upsert(_latest(batch), progress=batch_id)
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
         day = F.col("p_day")

@@ -2,67 +2,64 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalog_press.functions.fingerprints import row_hash
 from catalog_press.operators.skew import Lookup
-from catalog_press.sinks.versioned_table import UpsertTable
+from catalog_press.sinks.upsert_table import UpsertTable
 from catalog_press.sources.schemas import BIGINT, COLUMN, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots
-from catalog_press.sources.workspace import releasing_intermediates
+from catalog_press.sources.workspace import releasing_intermediates, store
 from catalog_press.streaming.job import StreamJob
-from catalog_press.streaming.journal import Journal
 
 _DELIVERY = dict.fromkeys(("p_day", "db_engine", "db_name"), TEXT)
-_COUNTS = dict.fromkeys(("row_count", "distinct_rows", "table_count"), BIGINT)
+_DISTINCT = {"distinct_rows": COLUMN.fields, "table_count": ["table_gdid"]}
+_COUNTS = dict.fromkeys(("row_count", *_DISTINCT), BIGINT)
+_RECEIPT = {"p_day": TEXT, "delivery": BIGINT, "counted": TEXT, "high": BIGINT, "low": BIGINT}
 
 
 class DeliveryCountStream(StreamJob):
     """Count each database's column rows, distinct rows and distinct tables per day.
 
-    Each row leaves a receipt with a 128-bit hash of its fields, by which a repeat is recognised however
-    much later it comes. A batch consults only the receipts of the days and databases that it has rows for.
+    Each distinct row and table leaves a receipt with a 128-bit hash, by which a repeat is recognised however
+    much later it comes. Receipts lie in buckets by day and database, and a batch reads only its own, once.
     """
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         super().__init__(spark, location)
-        self._receipts = Journal(spark, f"{location}/receipts")
-        self._counts = UpsertTable(spark, f"{location}/counts", schema_of(**_DELIVERY, **_COUNTS), _add_up)
+        receipts, counts = schema_of(**_RECEIPT, batch_id=BIGINT), schema_of(**_DELIVERY, **_COUNTS)
+        self._receipts = UpsertTable(spark, f"{location}/receipts", receipts, ["delivery"], _earliest, by_day=True)
+        self._counts = UpsertTable(spark, f"{location}/counts", counts, list(_DELIVERY), _add_up)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.progress == batch_id:
-            return
-        receipts = self._receipts.record(batch, batch_id).withColumn("is_new", F.col("batch_id") == batch_id)
-        arrived = receipts.where("is_new").groupBy("delivery", *_DELIVERY).agg(F.count("*").alias("row_count"))
-        touched = Lookup(arrived, ["delivery"])
-        relevant = touched.join(receipts, "left_semi")
-
-        new_rows = _count_newcomers(relevant, ["row_high", "row_low"], "distinct_rows")
-        new_tables = _count_newcomers(relevant.where("table_gdid IS NOT NULL"), ["table_gdid"], "table_count")
-        increments = touched.rows.join(new_rows, "delivery", "left").join(new_tables, "delivery", "left")
-        self._counts.upsert(increments.select(*_DELIVERY, *_COUNTS).fillna(0), progress=batch_id)
+        issued = batch.select("p_day", "delivery", F.inline("receipts")).dropna(subset=["counted"]).distinct()
+        touched = self._receipts.upsert(issued.withColumn("batch_id", F.lit(batch_id)), progress=batch_id)
+
+        arrived = Lookup(batch.groupBy("delivery", *_DELIVERY).agg(F.count("*").alias("row_count")), ["delivery"])
+        relevant = arrived.join(self._receipts.read_uncombined(touched.buckets), "left_semi")
+        newcomers = _earliest(relevant).where(F.col("batch_id") == batch_id).groupBy("delivery")
+        news = newcomers.agg(*(F.count_if(F.col("counted") == name).alias(name) for name in _DISTINCT))
+        self._counts.upsert(store(arrived.rows.join(news, "delivery", "left").fillna(0)).rows, progress=batch_id)
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
-        receipts = deliveries.columns.select(
-            *_DELIVERY,
-            "table_gdid",
-            row_hash(*_DELIVERY).alias("delivery"),
-            row_hash(*COLUMN.fields, seed=1).alias("row_high"),
-            row_hash(*COLUMN.fields, seed=2).alias("row_low"),
-        )
-        return receipts.writeStream.foreachBatch(self.apply)
-
-
-def _count_newcomers(receipts: DataFrame, identity: list[str], count_name: str) -> DataFrame:
-    """Per delivery, how many distinct identities have no receipt from an earlier batch."""
-    identities = receipts.groupBy(*identity, "delivery").agg(F.bool_and("is_new").alias("is_new"))
-    return identities.groupBy("delivery").agg(F.count_if("is_new").alias(count_name))
+        receipts = F.array(_receipt("distinct_rows"), F.when(F.isnotnull("table_gdid"), _receipt("table_count")))
+        rows = deliveries.columns.select(*_DELIVERY, row_hash(*_DELIVERY).alias("delivery"), receipts.alias("receipts"))
+        return rows.writeStream.foreachBatch(self.apply)
+
+
+def _receipt(counted: str) -> Column:
+    high, low = (row_hash(*_DISTINCT[counted], seed=seed) for seed in (1, 2))
+    return F.struct(F.lit(counted).alias("counted"), high.alias("high"), low.alias("low"))
+
+
+def _earliest(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy(*_RECEIPT).agg(F.min("batch_id").alias("batch_id"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """Publish resource rows while the snapshots are still arriving."""
 
 import os
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from catalog_press.functions.days import day_date
 from catalog_press.functions.text import or_null_text
 from catalog_press.operators.documents import column_rows, database_rows, table_rows
-from catalog_press.operators.skew import lookup_join
-from catalog_press.sources.folders import Folder
-from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind
+from catalog_press.operators.skew import Lookup
+from catalog_press.sinks.day_table import DayTable
+from catalog_press.sinks.upsert_table import UpsertTable
+from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots
-from catalog_press.sources.workspace import releasing_intermediates
+from catalog_press.sources.workspace import releasing_intermediates, store
 from catalog_press.streaming.job import StreamJob
-from catalog_press.streaming.journal import Journal
 
 _ANY_ROW = {field.name: field.dataType for kind in KINDS for field in kind.schema}
+_JOURNAL_SCHEMA = schema_of(resource_type=TEXT, table_id=TEXT, **_ANY_ROW)
 
 
 class ColumnDocumentStream(StreamJob):
@@ -37,58 +39,79 @@ class ColumnDocumentStream(StreamJob):
 class CatalogStream(StreamJob):
     """Keep a resource table up to date, whether a table's columns arrive before it or days after.
 
-    Each day is divided into segments, a second level of partitions. The documents of databases and
-    columns never change, so a batch adds them as a segment of its own. Table documents are spread over
-    ``table_segments`` by id, and a batch rebuilds, from a journal of all rows received, just the segments
-    that it has a table or column for. Every write replaces whole segments and can therefore be replayed.
-    The number of segments must stay the same for the life of a location.
+    ``table`` is a view with the seven published columns. Beneath it, in ``segments``, each day is divided by a
+    second level of partitions. The documents of databases and columns never change, so a batch adds them as a
+    segment of its own. Table and column rows also go into a journal, in buckets by day and table, and each bucket
+    has a segment of table documents. A batch renders only the tables that it has a row for, and rewrites only
+    their segments. Every write replaces whole segments and can therefore be replayed.
+
+    Retention applies to ``segments``. Rows of days that have expired there are ignored.
     """
 
-    def __init__(self, spark: SparkSession, location: str | os.PathLike, table: str, table_segments: int = 4):
+    def __init__(self, spark: SparkSession, location: str | os.PathLike, table: str):
         super().__init__(spark, location)
         self.table = table
-        self._table_segments = table_segments
-        self._journal = Journal(spark, f"{location}/journal", partition_by=["resource_type"])
-        if not spark.catalog.tableExists(table):
-            root = Folder(spark, f"{location}/resources")
-            root.make()
+        self.segments = DayTable(spark, re.sub(r"(`?)$", r"_segments\1", table, count=1), f"{location}/resources")
+        self._journal = UpsertTable(spark, f"{location}/journal", _JOURNAL_SCHEMA, ["table_id"], by_day=True)
+        if not spark.catalog.tableExists(self.segments.name):
+            self.segments.root.make()
             spark.sql(
                 f"CREATE TABLE IDENTIFIER(:table) ({RESOURCE_SCHEMA.toDDL()}, segment STRING) USING parquet "
                 "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (p_day, segment) LOCATION :location",
-                {"table": table, "location": root.path},
+                {"table": self.segments.name, "location": self.segments.root.path},
             )
-            spark.catalog.recoverPartitions(table)
+            spark.catalog.recoverPartitions(self.segments.name)
+            kept_from = self.segments.kept_from()
+            self.segments.unregister_days(day for day in self.segments.written_days() if day < kept_from)
+        published = ", ".join(RESOURCE_SCHEMA.names)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {published} FROM {self.segments.name}")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).select(*RESOURCE_SCHEMA.names)
+        return self.spark.table(self.table)
 
     @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self._journal.record(batch, batch_id)
-        arrived = journal.where(F.col("batch_id") == batch_id)
-        appended = database_rows(_of_kind(arrived, DATABASE)).unionByName(column_rows(_of_kind(arrived, COLUMN)))
+        batch, is_replay = self._unexpired(batch), self._journal.progress == batch_id
+        touched = self._journal.upsert(batch.where("table_id IS NOT NULL"), progress=batch_id)
+        # A stop may have struck in the middle of replacing a segment, so a replay doesn't build on any.
+        anew = touched.divided | (touched.buckets if is_replay else set())
+        changed = Lookup(batch.select("p_day", "table_id").distinct(), ["p_day", "table_id"])
+
+        journal = changed.join(self._journal.read_uncombined(touched.buckets - anew), "left_semi")
+        journal = self._journal.with_bucket(self._unexpired(journal.unionByName(self._journal.read_uncombined(anew))))
+        rendered = table_rows(_of_kind(journal, TABLE), _of_kind(journal, COLUMN), keep=["bucket"])
+        standing = changed.join(self._segments_of(touched.buckets - anew), "left_anti", on=["p_day", "gdid"])
+        tables = store(standing.unionByName(rendered.withColumnRenamed("bucket", "segment"))).rows
+
+        appended = database_rows(_of_kind(batch, DATABASE)).unionByName(column_rows(_of_kind(batch, COLUMN)))
+        rows = tables.unionByName(appended.withColumn("segment", F.lit(f"batch-{batch_id}")))
+        rows.select(*RESOURCE_SCHEMA.names, "segment").write.insertInto(self.segments.name, overwrite=True)
+        if touched.divided:
+            self._empty_vacated(touched.divided, tables)
+
+    def _empty_vacated(self, buckets: set[str], tables: DataFrame) -> None:
+        """Dividing a bucket can move all its tables out, and an overwrite leaves alone what it has no row for."""
+        held, filled = (rows.select("p_day", "segment") for rows in (self._segments_of(buckets), tables))
+        for day, segment in held.distinct().subtract(filled).collect():
+            folder = f"{self.segments.folder_of(day)}/segment={segment}"
+            tables.drop("p_day", "segment").limit(0).write.mode("overwrite").parquet(folder)
+        self.spark.catalog.refreshTable(self.segments.name)
+
+    def _segments_of(self, buckets: set[str]) -> DataFrame:
+        return self.spark.table(self.segments.name).where(F.col("segment").isin(*buckets))
+
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("p_day") >= self.segments.kept_from())
 
-        day_segment = ["p_day", "segment"]
-        outdated = lookup_join(journal, arrived.select(*day_segment).distinct(), day_segment, "left_semi")
-        rebuilt = table_rows(_of_kind(outdated, TABLE), _of_kind(outdated, COLUMN), keep=["segment"])
+    def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
+        return deliveries.pooled(_as_journal_rows).where(F.isnotnull(day_date())).writeStream.foreachBatch(self.apply)
 
-        segments = appended.withColumn("segment", F.lit(f"batch-{batch_id}")).unionByName(rebuilt)
-        segments.write.insertInto(self.table, overwrite=True)
 
-    def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
-        rows = deliveries.pooled(self._as_journal_rows).where(F.isnotnull(day_date()))
-        return rows.writeStream.foreachBatch(self.apply)
-
-    def _as_journal_rows(self, kind: Kind, rows: DataFrame) -> DataFrame:
-        absent = {name: F.lit(None).cast(_ANY_ROW[name]) for name in _ANY_ROW if name not in kind.schema.names}
-        return rows.select(*kind.schema.names).withColumns(absent | {"segment": self._table_segment(kind)})
-
-    def _table_segment(self, kind: Kind) -> Column:
-        """The segment of the table document that a row contributes to."""
-        if kind is DATABASE:
-            return F.lit(None).cast(TEXT)
-        table_id = or_null_text("gdid" if kind is TABLE else "table_gdid")
-        return F.concat(F.lit("tables-"), F.pmod(F.xxhash64(table_id), self._table_segments))
+def _as_journal_rows(kind: Kind, rows: DataFrame) -> DataFrame:
+    """Give rows the fields of all kinds, and the ``table_id`` of the table document that they contribute to."""
+    absent = {name: F.lit(None).cast(_ANY_ROW[name]) for name in _ANY_ROW if name not in kind.schema.names}
+    table_id = F.lit(None).cast(TEXT) if kind is DATABASE else or_null_text("gdid" if kind is TABLE else "table_gdid")
+    return rows.select(*kind.schema.names).withColumns(absent | {"table_id": table_id})
 
 
 def _of_kind(journal: DataFrame, kind: Kind) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from catalog_press.operators.skew import Lookup, lookup_join
-from catalog_press.sinks.versioned_table import UpsertTable, VersionedTable
-from catalog_press.sources.schemas import TEXT, schema_of
+from catalog_press.sinks.upsert_table import UpsertTable
+from catalog_press.sources.schemas import BIGINT, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots
-from catalog_press.sources.workspace import releasing_intermediates
+from catalog_press.sources.workspace import releasing_intermediates, store
 from catalog_press.streaming.job import StreamJob
 
 _SIGHTING_SCHEMA = schema_of(gdid=TEXT, column_type=TEXT, days=ArrayType(TEXT))
-_ALERT_SCHEMA = schema_of(gdid=TEXT, p_day=TEXT, previous_day=TEXT, old_type=TEXT, new_type=TEXT)
+_ALERT = schema_of(p_day=TEXT, previous_day=TEXT, old_type=TEXT, new_type=TEXT)
+_ALERTS_SCHEMA = schema_of(gdid=TEXT, batch_id=BIGINT, alerts=ArrayType(_ALERT))
 
 
 class TypeChangeStream(StreamJob):
@@ -23,31 +24,32 @@ class TypeChangeStream(StreamJob):
 
     The job remembers on which days each column was seen with each type. A late row can add, move or
     withdraw an alert, so a batch derives all alerts afresh for those of its columns that have ever had
-    more than one type. A column with several types on one day has the least of them.
+    more than one type. A column with several types on one day has the least of them. Sightings and
+    alerts both lie in buckets by id, and a batch reads and writes only the buckets of its own columns.
     """
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         super().__init__(spark, location)
-        self._sightings = UpsertTable(spark, f"{location}/sightings", _SIGHTING_SCHEMA, _unite_days)
-        self._alerts = VersionedTable(spark, f"{location}/alerts", _ALERT_SCHEMA)
+        self._sightings = UpsertTable(spark, f"{location}/sightings", _SIGHTING_SCHEMA, ["gdid"], _unite_days)
+        self._alerts = UpsertTable(spark, f"{location}/alerts", _ALERTS_SCHEMA, ["gdid"], _latest_alerts)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().select("gdid", F.inline("alerts"))
 
     @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sightings.progress != batch_id:
-            self._sightings.upsert(batch.selectExpr("gdid", "column_type", "array(p_day) AS days"), progress=batch_id)
+        arrived = store(batch.groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))).rows
+        touched = self._sightings.upsert(arrived, progress=batch_id)
 
         # Columns are picked by a hash of their id. A collision only has some alerts derived needlessly.
         id_hash = F.xxhash64("gdid").alias("id_hash")
-        sightings = self._sightings.read_uncombined().select("*", id_hash)
-        touched = lookup_join(sightings, batch.select(id_hash).distinct(), ["id_hash"], "left_semi")
+        sightings = self._sightings.read_uncombined(touched.buckets).select("*", id_hash)
+        of_batch = lookup_join(sightings, arrived.select(id_hash).distinct(), ["id_hash"], "left_semi")
         varies = F.expr("min(xxhash64(column_type)) != max(xxhash64(column_type)) AS varies")
-        retyped = Lookup(touched.groupBy("id_hash").agg(varies).where("varies"), ["id_hash"])
+        retyped = Lookup(of_batch.groupBy("id_hash").agg(varies).where("varies"), ["id_hash"])
         if retyped.count:
-            standing = retyped.join(self._alerts.read().select("*", id_hash), "left_anti").drop("id_hash")
-            self._alerts.replace(standing.unionByName(_derive_alerts(retyped.join(sightings, "left_semi"))))
+            alerts = _derive_alerts(retyped.join(sightings, "left_semi")).withColumn("batch_id", F.lit(batch_id))
+            self._alerts.upsert(store(alerts).rows, progress=batch_id)
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
         return deliveries.columns.select("gdid", "column_type", "p_day").dropna().writeStream.foreachBatch(self.apply)
@@ -61,8 +63,14 @@ def _unite_days(sightings: DataFrame) -> DataFrame:
     return _per_day(sightings).groupBy("gdid", "column_type").agg(F.collect_set("p_day").alias("days"))
 
 
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("gdid").agg(F.expr("max(batch_id) AS batch_id"), F.expr("max_by(alerts, batch_id) AS alerts"))
+
+
 def _derive_alerts(sightings: DataFrame) -> DataFrame:
+    """Each column with all its ``alerts``, at most one per day. An empty list withdraws the earlier ones."""
     daily = _per_day(sightings).groupBy("gdid", "p_day").agg(F.min("column_type").alias("new_type"))
     by_day = Window.partitionBy("gdid").orderBy("p_day")
     before = {"previous_day": F.lag("p_day").over(by_day), "old_type": F.lag("new_type").over(by_day)}
-    return daily.withColumns(before).where("old_type != new_type")
+    alert = F.when(F.expr("old_type != new_type"), F.struct(*_ALERT.names))
+    return daily.withColumns(before).groupBy("gdid").agg(F.collect_list(alert).alias("alerts"))

@@ -66,6 +66,26 @@ def test_the_feed_shows_published_content_only_and_is_replaced_day_by_day(spark,
     assert file_stamps(feed.folder_of(D2)) == untouched
 
 
+def test_the_feed_of_a_withdrawn_day_is_emptied(spark, new_table):
+    tables = [{"gdid": "t", "p_day": day, "owner_name": owner} for day, owner in zip(DAYS, "aba")]
+    feed = new_table(CHANGE_FEED_SCHEMA)
+    assert publish_changes(catalog(spark, tables=tables), feed).count() == 2
+    assert all(map(feed.is_complete, (D1, D2, D3)))
+    publish_changes(catalog(spark, tables=tables[::2]), feed, D2, D3)
+    assert feed.read().isEmpty()
+
+
+def test_late_rows_are_taken_in_when_their_day_is_merged_again(spark, tmp_path):
+    databases, tables, columns = on_days(D1, D2)
+    current = VersionedTable(spark, tmp_path, CURRENT_CATALOG_SCHEMA)
+    merge_new_days(current, catalog(spark, databases, tables))
+    complete = catalog(spark, databases, tables, columns)
+    assert merge_new_days(current, complete).count() == 3
+    merged = merge_new_days(current, complete, first_day=D2)
+    assert tuples(merged.groupBy("first_day", "last_day").count()) == [(D1, D2, 3), (D2, D2, 3)]
+    assert "bigint" in merged.where("gdid = 't1'").first().json_detail
+
+
 def test_a_period_ends_with_a_change_or_an_absent_day(spark):
     owners = {D1: None, D2: None, D3: "ann", D5: "ann"}
     tables = [{"gdid": "t", "p_day": day, "owner_name": owner} for day, owner in owners.items()] + [{"p_day": D4}]

@@ -109,8 +109,10 @@ def test_sources_and_target_can_be_catalog_tables_with_awkward_names(spark, snap
     for kind, name, file_format in zip(KINDS, names, ["json", "orc", "parquet"]):
         snapshots[kind].write.format(file_format).partitionBy("p_day").saveAsTable(name)
 
-    target = DayTable(spark, "meta.`select`", tmp_path / "it's here")
-    published = publish_day(Snapshots.from_tables(spark, *names), target, DAY)
+    for _ in range(2):
+        target = DayTable(spark, "meta.`select`", tmp_path / "it's 100% here")
+        published = publish_day(Snapshots.from_tables(spark, *names), target, DAY)
+    assert target.registered_folders() == [target.folder_of(DAY)]
     assert tuples(published) == tuples(catalog_rows(snapshots.on(DAY)))
 
 
@@ -179,6 +181,44 @@ def test_retention_is_finished_by_a_rerun_and_spares_later_days(snapshots, new_t
     assert expire_days(table, 1, stop, DAY_BEFORE).where("outcome = 'dropped'").isEmpty()
 
 
+def test_repair_does_not_bring_expired_days_back(snapshots, new_table):
+    table = new_table()
+    publish_days(snapshots, table)
+    expire_days(table, 2, print, DAY)
+    expire_days(table, 9, print, DAY)
+    register_complete_days(table)
+    assert (table.written_days(), table.registered_days()) == (DAYS, DAYS[2:])
+
+
+def test_a_folder_that_is_still_registered_is_never_discarded(snapshots, new_table):
+    table, discarded = new_table(), []
+    publish_days(snapshots, table)
+    table.point_day(DAY, table.folder_of(DAYS[0]))
+    expire_days(table, 2, discarded.append, DAY)
+    assert discarded == [table.folder_of(DAYS[1])]
+
+
+@pytest.mark.parametrize(
+    ("columns", "levels", "folder", "problem"),
+    [
+        ("segment STRING,", "p_day, segment", "", "not by p_day alone"),
+        ("", "category, p_day", "", "p_day first"),
+        ("extra INT,", "p_day", "", "other columns"),
+        ("", "p_day", "_elsewhere", "lies in"),
+    ],
+)
+def test_a_foreign_layout_is_refused_before_any_write(spark, snapshots, new_table, columns, levels, folder, problem):
+    table = new_table()
+    spark.sql(
+        f"CREATE TABLE {table.name} ({columns} {table.schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({levels}) LOCATION '{table.root.path}{folder}'"
+    )
+    for publish in (publish_day, publish_completed_day):
+        with pytest.raises(ValueError, match=problem):
+            publish(snapshots, table, DAY)
+    assert table.root.names() == []
+
+
 def test_retention_keeps_at_least_a_day(new_table):
     with pytest.raises(ValueError, match="At least one day"):
         expire_days(new_table(), 0, print, DAY)

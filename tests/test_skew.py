@@ -40,6 +40,12 @@ def test_a_hot_key_is_joined_by_several_tasks(rows, values):
     assert max(count for _, _, count in per_task) <= 300
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_split_too(rows, values):
+    together = rows.coalesce(1)
+    per_task = HotKeys.find(together, ["key"]).join(together, values).groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 350
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("limit", "is_shuffled"), [(10**6, False), (10**4, True), (0, True)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, rows, values, how, limit, is_shuffled):

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_press.sinks.versioned_table import UpsertTable, VersionedTable
+from catalog_press.sinks.upsert_table import UpsertTable
+from catalog_press.sinks.versioned_table import VersionedTable
 from catalog_press.sources.folders import Folder
 from catalog_press.sources.schemas import BIGINT, schema_of
 from catalog_press.sources.workspace import releasing_intermediates, store, work_folder
@@ -19,6 +20,10 @@ def ones(spark, count):
     return spark.range(count).withColumn("total", F.lit(1))
 
 
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+
 def test_intermediate_rows_lie_in_the_checkpoint_folder_until_released(spark):
     stored = store(spark.range(5), total=F.sum("id"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -65,12 +70,25 @@ def test_a_run_removes_only_superseded_parts_that_it_wrote_itself(spark, tmp_pat
 
 
 def test_upserts_are_combined_when_read_and_when_there_are_too_many_parts(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, SCHEMA, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")), 2)
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["id"], add_up, max_parts=2)
     assert table.read().isEmpty()
     stored_rows = []
-    for count in (1, 2, 3, 1):
-        table.upsert(ones(spark, count))
+    for step, count in enumerate((1, 2, 3, 1)):
+        table.upsert(ones(spark, count), step)
         stored_rows.append(table.read_uncombined().count())
 
     assert tuples(table.read()) == [(0, 4), (1, 2), (2, 1)]
     assert stored_rows == [1, 3, 3, 4]
+
+
+def test_buckets_divide_as_a_table_grows_and_a_lone_key_folds_only_its_own(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["id"], add_up, max_parts=1)
+    assert len(table.upsert(ones(spark, 1000), 0).buckets) == 1
+    divided = table.upsert(ones(spark, 10_000), 1)
+    assert len(divided.buckets) == 4 and divided.divided == divided.buckets
+
+    files = set(table.read().inputFiles())
+    lone = table.upsert(ones(spark, 1), 2)
+    assert len(lone.buckets) == len(files - set(table.read().inputFiles())) == 1 and not lone.divided
+    assert table.upsert(ones(spark, 1), 2) == lone
+    assert tuples(table.read().groupBy("total").count()) == [(1, 9000), (2, 999), (3, 1)]

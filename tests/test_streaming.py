@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalog_press.plans.publishing.maintenance import expire_days
 from catalog_press.plans.publishing.plain_sql import CATALOG_OF_ALL_DAYS_SQL
-from catalog_press.sources.schemas import KINDS
-from catalog_press.streaming import plain_sql
+from catalog_press.sinks.upsert_table import UpsertTable
+from catalog_press.sources.schemas import KINDS, RESOURCE_SCHEMA
+from catalog_press.sources.snapshots import count_days
+from catalog_press.streaming import plain_sql, resources
 from catalog_press.streaming.current_tables import CurrentTableStream
 from catalog_press.streaming.delivery_counts import DeliveryCountStream
 from catalog_press.streaming.job import watch_landing
@@ -45,6 +48,11 @@ class Site:
     def job(self):
         return self.job_class(self.spark, self.folder / "job", **self.options)
 
+    def forget_table(self):
+        segments = self.job().segments
+        self.spark.sql(f"DROP VIEW {self.options['table']}")
+        self.spark.sql(f"DROP TABLE {segments.name}")
+
     def run(self, job=None):
         return (job or self.job()).catch_up(watch_landing(self.spark, self.folder / "landing", files_per_batch=1))
 
@@ -95,10 +103,63 @@ def test_a_table_that_the_catalog_has_forgotten_is_found_again(spark, tmp_path):
     site = Site(spark, tmp_path, CatalogStream)
     site.deliver(DATABASES, TABLES, COLUMNS)
     published = tuples(site.run())
-    spark.sql(f"DROP TABLE {site.options['table']}")
+    site.forget_table()
     assert tuples(site.job().read()) == published
 
 
+def test_readers_see_seven_columns_and_expired_days_stay_away(spark, tmp_path):
+    site, discarded = Site(spark, tmp_path, CatalogStream), []
+    site.deliver(DATABASES, TABLES, COLUMNS)
+    site.run()
+    assert spark.table(site.options["table"]).schema == RESOURCE_SCHEMA
+
+    segments = site.job().segments
+    report = expire_days(segments, 1, discarded.append, DAY)
+    assert tuples(report) == [("2024-01-01", "dropped", 1, 0), (DAY, "kept", 6, 6)]
+    assert discarded == [segments.folder_of("2024-01-01")]
+    site.forget_table()
+    site.deliver(DATABASES)
+    assert count_days(site.run()) == {DAY: 7}
+
+
+def many_columns(count: int, **fields) -> list[dict]:
+    owners = ({"table_gdid": f"t{number % 500}", "db_name": f"d{number % 100}"} for number in range(count))
+    return [owner | {"gdid": f"c{number}", "column_type": "int"} | fields for number, owner in enumerate(owners)]
+
+
+def test_table_documents_move_with_their_buckets_when_a_day_grows(spark, tmp_path):
+    tables, columns = [{"gdid": "t2"}], many_columns(5000)
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(tables=tables)
+    site.run()
+    site.deliver(columns=columns)
+    assert_matches_sql(site.run(), EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", [], tables, columns))
+    assert not spark.table(site.job().segments.name).where("gdid = 't2'").first().segment.endswith("-0")
+
+
+@pytest.mark.parametrize("job_class", [CatalogStream, DeliveryCountStream, TypeChangeStream])
+def test_one_late_row_reads_and_writes_only_its_bucket(spark, tmp_path, monkeypatch, job_class):
+    tables, columns = [{"gdid": f"t{number}"} for number in range(500)], many_columns(20_000)
+    site = Site(spark, tmp_path, job_class)
+    site.deliver(tables=tables, columns=columns)
+    site.run()
+    before, rows_read, rendered = file_stamps(f"{tmp_path}/job"), [], []
+
+    def counting(function, counts):
+        return lambda *args, **named: counts.append(function(*args, **named).count()) or function(*args, **named)
+
+    site.deliver(columns=many_columns(1, column_type="bigint", p_day=DAY))
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "read_uncombined", counting(UpsertTable.read_uncombined, rows_read))
+        patch.setattr(resources, "table_rows", counting(resources.table_rows, rendered))
+        site.job().start(watch_landing(spark, tmp_path / "landing")).awaitTermination()
+
+    written = [name for name, _ in file_stamps(f"{tmp_path}/job").items() - before.items() if name.endswith(".parquet")]
+    assert 0 < sum(rows_read) < len(columns) / 4
+    assert sum(pq.read_metadata(tmp_path / "job" / name).num_rows for name in written) < len(tables) / 4
+    assert rendered == ([1] if job_class is CatalogStream else [])
+
+
 @pytest.mark.parametrize("job_class", [CurrentTableStream, TypeChangeStream])
 def test_a_running_job_outlasts_the_folding_of_its_parts(spark, tmp_path, job_class):
     rows, batches = messy_rows(seed=5), 18
