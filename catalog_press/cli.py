@@ -14,9 +14,12 @@ from catalog_press.plans.history.change_feed import CHANGE_FEED_SCHEMA, publish_
 from catalog_press.plans.history.current import current_catalog_upsert
 from catalog_press.plans.history.periods import table_history
 from catalog_press.plans.learning.categories import predict_table_category, score_tables
+from catalog_press.plans.publishing.adoption import REJECTED_SCHEMA, adopt
 from catalog_press.plans.publishing.backfill import publish_days
-from catalog_press.plans.publishing.carry_forward import publish_completed_day
+from catalog_press.plans.publishing.carry_forward import CARRIED_RESOURCE_SCHEMA, publish_completed_day
+from catalog_press.plans.publishing.compaction import TARGET_FILE_BYTES, compact_days
 from catalog_press.plans.publishing.daily import publish_day
+from catalog_press.plans.publishing.erasure import erase_owners
 from catalog_press.plans.publishing.maintenance import expire_days, register_complete_days
 from catalog_press.plans.publishing.quarantine import QUARANTINE_SCHEMA, publish_screened_day
 from catalog_press.plans.publishing.readback import parse_documents, unnest_column_lists
@@ -24,6 +27,8 @@ from catalog_press.plans.publishing.reconcile import reconcile_day
 from catalog_press.plans.reports import REPORTS
 from catalog_press.settings import QUICK_PLANNING
 from catalog_press.sinks.day_table import DayTable
+from catalog_press.sinks.versioned_table import VersionedTable
+from catalog_press.sources.schemas import RESOURCE_SCHEMA
 from catalog_press.sources.snapshots import Snapshots, filter_day
 from catalog_press.streaming.current_tables import CurrentTableStream
 from catalog_press.streaming.delivery_counts import DeliveryCountStream
@@ -31,6 +36,7 @@ from catalog_press.streaming.job import watch_landing
 from catalog_press.streaming.resources import CatalogStream, ColumnDocumentStream
 from catalog_press.streaming.type_changes import TypeChangeStream
 
+_SCHEMAS = {"resources": RESOURCE_SCHEMA, "carried": CARRIED_RESOURCE_SCHEMA, "feed": CHANGE_FEED_SCHEMA}
 _READERS = {"documents": parse_documents, "column_lists": unnest_column_lists}
 _STORED_JOBS = {job.__name__: job for job in (current_catalog_upsert, table_history, approx_distinct_columns)}
 _STREAMS = {
@@ -60,7 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish one day of the resource table, replacing only that day."""
-    snapshots, target = _snapshots(spark, args), DayTable(spark, args.table, args.location)
+    is_plain = spark.catalog.tableExists(args.table) and "source_day" not in spark.table(args.table).columns
+    schema = CARRIED_RESOURCE_SCHEMA if args.carry_forward and not is_plain else RESOURCE_SCHEMA
+    snapshots, target = _snapshots(spark, args), DayTable(spark, args.table, args.location, schema)
     if args.quarantine:
         return publish_screened_day(snapshots, target, DayTable(spark, *args.quarantine, QUARANTINE_SCHEMA), args.day)
     return (publish_completed_day if args.carry_forward else publish_day)(snapshots, target, args.day)
@@ -74,12 +82,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Register complete day folders that the table doesn't list."""
-    return register_complete_days(DayTable(spark, args.table, args.location))
+    return register_complete_days(DayTable(spark, args.table, args.location, _SCHEMAS[args.holds]))
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Unregister days beyond the retention period and print their folders, which can then be deleted."""
-    return expire_days(DayTable(spark, args.table, args.location), args.keep_days, discard=print, day=args.day)
+    table = DayTable(spark, args.table, args.location, _SCHEMAS[args.holds])
+    return expire_days(table, args.keep_days, discard=print, day=args.day)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of published days, and report each day's files and bytes before and after."""
+    table = DayTable(spark, args.table, args.location, _SCHEMAS[args.holds])
+    return compact_days(table, args.file_bytes, args.first_day, args.last_day)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove owner accounts from every published day."""
+    return erase_owners(DayTable(spark, args.table, args.location, _SCHEMAS[args.holds]), args.accounts)
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Republish the sound rows of another writer's resource table, and quarantine the rest."""
+    quarantine = VersionedTable(spark, args.quarantine, REJECTED_SCHEMA)
+    return adopt(spark.table(args.other_table), DayTable(spark, args.table, args.location), quarantine)
 
 
 def _read_back(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,8 +136,10 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring a table that spans all days up to date."""
-    return _STORED_JOBS[args.name](spark, _snapshots(spark, args), args.location)
+    """Bring a table that spans all days up to date with the new days, or take a range of days in again."""
+    job = _STORED_JOBS[args.name]
+    days = (args.first_day, args.last_day) if "first_day" in inspect.signature(job).parameters else ()
+    return job(spark, _snapshots(spark, args), args.location, *days)
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,12 +175,13 @@ def _snapshots(spark: SparkSession, args: Namespace) -> Snapshots:
 
 
 def _parser() -> ArgumentParser:
-    source, target, published, day, days, model, output = (ArgumentParser(add_help=False) for _ in range(7))
+    source, target, holds, published, day, days, model, output = (ArgumentParser(add_help=False) for _ in range(8))
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", metavar="FOLDER", help="folder with meta_db.parquet and its two siblings")
     either.add_argument("--source-tables", nargs=3, metavar=("DATABASES", "TABLES", "COLUMNS"), help="catalog tables")
     target.add_argument("--table", required=True, help="name of the target table; created if it doesn't exist")
     target.add_argument("--location", required=True, help="folder that holds the target table's day folders")
+    holds.add_argument("--holds", choices=_SCHEMAS, default="resources", help="which kind of rows the table has")
     published.add_argument("--table", required=True, help="name of the resource table")
     day.add_argument("--day", type=check_day, help="yyyy-MM-dd (default: today in the session's time zone)")
     days.add_argument("--first-day", type=check_day, default=EARLIEST_DAY)
@@ -171,10 +200,16 @@ def _parser() -> ArgumentParser:
 
     publish = add("publish", _publish, source, target, day).add_mutually_exclusive_group()
     publish.add_argument("--quarantine", nargs=2, metavar=("TABLE", "LOCATION"), help="set unusable rows aside there")
-    publish.add_argument("--carry-forward", action="store_true", help="stand in for databases that delivered nothing")
+    publish.add_argument("--carry-forward", action="store_true", help="stand in for silent databases; see source_day")
     add("backfill", _backfill, source, target, days).add_argument("--redo", action="store_true", help="skip no day")
-    add("repair", _repair, target, output)
-    add("expire", _expire, target, day).add_argument("--keep-days", type=int, required=True)
+    add("repair", _repair, target, holds, output)
+    add("expire", _expire, target, holds, day).add_argument("--keep-days", type=int, required=True)
+    compact = add("compact", _compact, target, holds, days, output)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size that a file should have")
+    add("erase", _erase, target, holds).add_argument("accounts", nargs="+", metavar="ACCOUNT")
+    adoption = add("adopt", _adopt, target)
+    adoption.add_argument("other_table", metavar="TABLE", help="the other writer's table, which stays unchanged")
+    adoption.add_argument("--quarantine", required=True, metavar="FOLDER", help="where rejected rows are kept")
 
     add("read-back", _read_back, published, day, output).add_argument("what", choices=_READERS)
     add("reconcile", _reconcile, source, published, day, output)
@@ -188,6 +223,8 @@ def _parser() -> ArgumentParser:
     update = add("update", _update, source, output)
     update.add_argument("name", choices=_STORED_JOBS)
     update.add_argument("--location", required=True, help="folder in which the table is kept")
+    update.add_argument("--first-day", type=check_day, help="first of the days to take in again")
+    update.add_argument("--last-day", type=check_day, help="last of the days to take in again")
 
     add("train", _train, source, day, model, output)
     add("score", _score, source, day, model, output)

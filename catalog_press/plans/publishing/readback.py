@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press import settings
+from catalog_press.functions.strict_json import ANY_LENGTH
 from catalog_press.functions.text import NULL_TEXT
-from catalog_press.operators.nesting import LISTS
+from catalog_press.operators.nesting import ENTRY_FIELDS, LISTS
 
-# The parser's default limit on a string is 20 million characters, which a wide table's list exceeds.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", **ANY_LENGTH}
 
 _DOCUMENT_SCHEMA = """data STRUCT<
@@ -16,7 +15,6 @@ _DOCUMENT_SCHEMA = """data STRUCT<
     online_status: STRING, description: STRING, owner_name: STRING,
     space_used: STRING, table_count: STRING, column_count: STRING>"""
 _LISTS_SCHEMA = "data STRUCT<columns: STRING, partitions: STRING>"
-ENTRY_FIELDS = ("col_index", "name", "data_type", "description")
 _ENTRIES_SCHEMA = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in ENTRY_FIELDS)}>>"
 _TYPICAL_ENTRY_BYTES = 100
 

@@ -1,75 +1,156 @@
-"""Say exactly how two sets of resource rows differ: two days, or one day as two writers published it."""
+"""Say exactly how two sets of resource rows differ: two days, or one day as two writers published it.
+
+Both sides are broken into *facts*: one for a row itself, for each of its columns, for each key of its document
+and for each tag and list entry. The facts of snapshots come straight from their fields, with no JSON and no sorted
+lists. A first pass sums a hash of the facts per resource, and only resources whose sums differ are gone into.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_press.functions.days import shift_day
-from catalog_press.operators.documents import catalog_rows
-from catalog_press.operators.nesting import LISTS
+from catalog_press.functions.fingerprints import row_hash
+from catalog_press.functions.json_text import Field, Shape
+from catalog_press.functions.strict_json import is_string, marked, unmarked
+from catalog_press.operators.attributes import normalize_text, table_attributes, table_space_used
+from catalog_press.operators.documents import DOCUMENTS, published_fields
+from catalog_press.operators.foreign_documents import open_documents
+from catalog_press.operators.nesting import LISTS, column_descriptors
 from catalog_press.operators.skew import Lookup
-from catalog_press.plans.publishing.readback import ANY_LENGTH, ENTRY_FIELDS, unnest_column_lists
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sources.frames import union_all
-from catalog_press.sources.snapshots import Snapshots, Source, filter_day, open_snapshots
+from catalog_press.sources.schemas import KINDS, TABLE, Kind
+from catalog_press.sources.snapshots import Snapshots, Source, filter_day, open_snapshots, read_published
 from catalog_press.sources.workspace import store
 
-_RESOURCE = ["resource_type", "gdid"]
 _ROW_FIELDS = ("gdid_md5", "resource_name", "category")
+_ENTRY_DETAILS = ("col_index", "data_type", "description")
+_FACT = ("field", "value", *_ENTRY_DETAILS)
+_COLLECTIONS = ("tags", *LISTS)
 
+# Narrows rows that have a ``resource``, before they are broken into facts.
+_Choice = Callable[[DataFrame], DataFrame]
+# The facts of the chosen resources, each with the number of ``times`` that it holds.
+_Side = Callable[[_Choice], DataFrame]
 
-def compare_resources(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per resource, each ``field`` and ``value`` that one side has more often, with ``old_count`` and ``new_count``.
 
-    A field is a column of the row, a key of its document, or ``columns`` or ``partitions`` with one list
-    entry as the value. The order of keys and of entries doesn't count, nor does ``p_day``, so an empty
-    result means that a consumer who parses the documents can't tell the sides apart. A document that
-    doesn't parse is reported whole, as the field ``json_detail``.
+def reconcile_day(snapshots: Snapshots, published: DataFrame, day: str) -> DataFrame:
+    """The facts that a published day, whoever wrote it, has more or less often than its snapshots give them.
+
+    The order of keys and entries doesn't count, so an empty result means that a consumer who parses the documents
+    can't tell the sides apart. A list entry's value is its name. A document or key that lacks the published form
+    is reported as ``unreadable``, and a resource that one side lacks only as ``row``.
     """
-    sides = {"old_count": old, "new_count": new}
-    hashed = union_all(
-        rows.select(*_RESOURCE, F.xxhash64(_cells()).alias("content"), F.lit(sign).alias("sign"))
-        for rows, sign in ((old, -1), (new, 1))
-    )
-    unmatched = hashed.groupBy(*_RESOURCE, "content").agg(F.sum("sign").alias("surplus")).where("surplus != 0")
-    differing = Lookup(unmatched.select(*_RESOURCE).distinct(), _RESOURCE)
+    sides = _snapshot_facts(snapshots.on(day)), partial(_published_facts, filter_day(published, day))
+    differences = _differences(*sides, details_of_lone_resources=False)
+    return differences.withColumnsRenamed({"old_count": "expected_count", "new_count": "published_count"})
 
-    def values(rows: DataFrame) -> DataFrame:
-        cells = differing.join(rows, "left_semi").select(*_RESOURCE, F.inline(_cells()).alias("field", "value"))
-        return cells.unionByName(_list_entries(rows))
 
+def reconcile_published_day(spark: SparkSession, folder: str, day: str = shift_day(REPORT_DAY, -1)) -> DataFrame:
+    """Hold a day of the folder's ``published_resource`` against its snapshots."""
+    return reconcile_day(open_snapshots(spark, folder), read_published(spark, folder), day)
+
+
+def document_differences(spark: SparkSession, source: Source, day: str = REPORT_DAY) -> DataFrame:
+    """The fields and list entries in which a day's resources differ from those of the date before."""
+    snapshots = open_snapshots(spark, source)
+    sides = (_snapshot_facts(snapshots.on(each)) for each in (shift_day(day, -1), day))
+    entry = F.struct("col_index", F.col("value").alias("name"), "data_type", "description")
+    as_published = F.when(F.isnotnull("col_index"), F.to_json(entry))
+    as_published = as_published.when(F.col("field") == "data.tags", F.to_json(F.array("value")))
     return (
-        union_all(values(rows).withColumn("side", F.lit(side)) for side, rows in sides.items())
-        .groupBy(*_RESOURCE, "field", "value")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
-        .where("old_count != new_count")
+        _differences(*sides, details_of_lone_resources=True)
+        .where("field != 'row'")
+        .withColumns({"field": F.substring_index("field", ".", -1), "value": F.coalesce(as_published, "value")})
+        .drop(*_ENTRY_DETAILS)
     )
 
 
-def reconcile_day(snapshots: Snapshots, published: DataFrame, day: str) -> DataFrame:
-    """How a published day, whoever wrote it, differs from what its snapshots give now."""
-    return compare_resources(filter_day(published, day), store(catalog_rows(snapshots.on(day))).rows)
+def _differences(old: _Side, new: _Side, details_of_lone_resources: bool) -> DataFrame:
+    def facts(choose: _Choice) -> DataFrame:
+        before = old(choose).selectExpr("resource", *_FACT, "times AS old_count", "0L AS new_count")
+        return before.union(new(choose).selectExpr("resource", *_FACT, "0L", "times"))
 
+    hashed = facts(lambda rows: rows).withColumn("hash", row_hash(*_FACT))
+    halves = (f"sum((old_count - new_count) * shiftright({half}, 32)) != 0" for half in ("hash", "shiftleft(hash, 32)"))
+    balances = hashed.groupBy("resource").agg(
+        F.expr(" OR ".join(halves)).alias("differs"),
+        *(F.expr(f"sum(if(field = 'row', {side}, 0)) AS {side}") for side in ("old_count", "new_count")),
+    )
+    differing = store(balances.where("differs").drop("differs")).rows
 
-def document_differences(spark: SparkSession, source: Source, day: str = REPORT_DAY) -> DataFrame:
-    """The fields and list entries in which a day's resources differ from those of the date before."""
-    snapshots = open_snapshots(spark, source)
-    return compare_resources(*(store(catalog_rows(snapshots.on(each))).rows for each in (shift_day(day, -1), day)))
+    in_detail = F.lit(details_of_lone_resources) | F.expr("old_count > 0 AND new_count > 0")
+    chosen = Lookup(differing.where(in_detail).select("resource"), ["resource"])
+    counts = facts(lambda rows: chosen.join(rows, "left_semi")).groupBy("resource", *_FACT)
+    counts = counts.agg(F.sum("old_count").alias("old_count"), F.sum("new_count").alias("new_count"))
+    lone = differing.where(~in_detail).withColumn("field", F.lit("row"))
+    unequal = counts.where("old_count != new_count").unionByName(lone, allowMissingColumns=True)
+    return unequal.select("resource.*", *_FACT, "old_count", "new_count")
 
 
-def _cells() -> Column:
-    """A row's pairs of field and value, in a fixed order and without the two lists."""
-    data = F.from_json("json_detail", "data MAP<STRING, STRING>", ANY_LENGTH)["data"]
-    keys = F.map_filter(data, lambda key, _: ~key.isin(*LISTS))
-    document = F.coalesce(keys, F.expr("map('json_detail', json_detail)"))
-    own = F.map_from_arrays(F.lit(list(_ROW_FIELDS)), F.array(*_ROW_FIELDS))
-    return F.sort_array(F.concat(F.map_entries(own), F.map_entries(document)))
+def _snapshot_facts(snapshots: Snapshots) -> _Side:
+    texts = {kind: _with_resource(_published_text(kind, snapshots[kind]), kind) for kind in KINDS}
+    table_rows = Lookup(texts[TABLE].groupBy("resource").agg(F.count("*").alias("times")), ["resource"])
+    descriptors = _with_resource(column_descriptors(snapshots.columns).withColumnRenamed("table_gdid", "gdid"), TABLE)
+    column, partition = (_entry_fact(name, F.col("descriptor")) for name in LISTS)
+    entries = F.when(F.col("is_partition"), F.array(column, partition)).otherwise(F.array(column))
 
+    def facts(choose: _Choice) -> DataFrame:
+        own = union_all(choose(texts[kind]).select("resource", F.inline(_own_facts(kind))) for kind in KINDS)
+        listed = table_rows.join(choose(descriptors)).select("resource", F.inline(entries), "times")
+        return own.withColumn("times", F.lit(1)).union(listed)
 
-def _list_entries(rows: DataFrame) -> DataFrame:
-    parses = F.isnotnull(F.from_json("json_detail", "data STRUCT<gdid: STRING>")["data"])
-    return unnest_column_lists(rows.where("resource_type = 'table'").where(parses)).select(
-        F.lit("table").alias("resource_type"),
-        F.col("table_gdid").alias("gdid"),
-        F.col("list_name").alias("field"),
-        F.to_json(F.struct(*ENTRY_FIELDS)).alias("value"),
-    )
+    return facts
+
+
+def _published_text(kind: Kind, rows: DataFrame) -> DataFrame:
+    return table_space_used(table_attributes(rows)) if kind is TABLE else normalize_text(rows, published_fields(kind))
+
+
+def _with_resource(rows: DataFrame, kind: Kind) -> DataFrame:
+    return rows.withColumn("resource", F.struct(F.lit(kind.resource_type).alias("resource_type"), "gdid"))
+
+
+def _own_facts(kind: Kind) -> Column:
+    def value(shape: Shape) -> Column:
+        leaf = shape[0] if isinstance(shape, list) else shape
+        return F.col(leaf.name) if isinstance(leaf, Field) else F.lit(leaf)
+
+    keys = (_fact(f"data.{key}", value(shape)) for key, shape in DOCUMENTS[kind]["data"].items() if key not in LISTS)
+    return F.array(*_row_facts(kind.name_field), *keys)
+
+
+def _published_facts(resources: DataFrame, choose: _Choice) -> DataFrame:
+    def of_key(member: Column) -> Column:
+        field = F.concat(F.lit("data."), unmarked(member["key"]))
+        readable = _fact(field, unmarked(member["value"]))
+        return F.when(is_string(member["value"]), readable).otherwise(_fact("unreadable", field))
+
+    def of_collection(name: str) -> Column:
+        each = F.transform(name, lambda item: _fact("data.tags", item) if name == "tags" else _entry_fact(name, item))
+        unreadable = F.array(_fact("unreadable", F.lit(f"data.{name}")))
+        return F.when(F.map_contains_key("data", marked(name)), F.coalesce(each, unreadable)).otherwise(F.array())
+
+    plain = F.filter(F.map_entries("data"), lambda member: ~member["key"].isin(*map(marked, _COLLECTIONS)))
+    document = F.concat(F.transform(plain, of_key), *map(of_collection, _COLLECTIONS))
+    document = F.coalesce(document, F.array(_fact("unreadable", F.lit("json_detail"))))
+    opened = open_documents(choose(resources.withColumn("resource", F.struct("resource_type", "gdid"))))
+    facts = F.inline(F.concat(F.array(*_row_facts("resource_name")), document))
+    return opened.select("resource", facts, F.lit(1).alias("times"))
+
+
+def _row_facts(name_field: str) -> list[Column]:
+    sources = (name_field if field == "resource_name" else field for field in _ROW_FIELDS)
+    return [_fact("row"), *(_fact(field, F.col(source)) for field, source in zip(_ROW_FIELDS, sources))]
+
+
+def _entry_fact(list_name: str, entry: Column) -> Column:
+    return _fact(f"data.{list_name}", entry["name"], *(entry[name] for name in _ENTRY_DETAILS))
+
+
+def _fact(field: str | Column, *values: Column) -> Column:
+    given = [F.lit(field), *values, *[F.lit(None).cast("string")] * len(_FACT)]
+    return F.struct(*(value.alias(name) for name, value in zip(_FACT, given)))

@@ -1,7 +1,7 @@
 """The jobs that only read snapshots and return a result, by name."""
 
 from catalog_press.plans.capacity import growth, layouts, sizes, stewardship
-from catalog_press.plans.discovery import dictionary, documentation, facets, sensitive
+from catalog_press.plans.discovery import dictionary, documentation, facets, nested_fields, sensitive
 from catalog_press.plans.history import drift, periods, renames
 from catalog_press.plans.learning import synonyms, topics
 from catalog_press.plans.publishing import daily, reconcile, steps
@@ -38,6 +38,7 @@ REPORTS = {
         documentation.documentation_coverage,
         documentation.suggest_column_comments,
         sensitive.sensitive_columns,
+        nested_fields.nested_type_fields,
         sizes.storage_rollup,
         sizes.largest_tables,
         sizes.approx_size_quantiles,

@@ -41,6 +41,11 @@ class Folder:
         path = self._to_path(self._path, name)
         return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
 
+    def data_file_sizes(self) -> list[int]:
+        """The lengths of the files directly in the folder, without markers and hidden ones."""
+        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+        return [each.getLen() for each in entries if each.isFile() and each.getPath().getName()[0] not in "._"]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:

@@ -38,20 +38,40 @@ def test_the_life_of_a_resource_table(spark, source, table, target, tmp_path, ca
     main(["expire", *target, "--day", DAY, "--keep-days", "7"])
     assert capsys.readouterr().out == f"file:{tmp_path}/target/p_day={EARLIER}\n"
     assert count_days(spark.table(table)) == {DAY: 6}
+    spark.sql(f"DROP TABLE {table}")
     main(["repair", *target])
     assert "registered" in capsys.readouterr().out
+    assert count_days(spark.table(table)) == {DAY: 6}
 
     main(["reconcile", *source, "--table", table, "--day", DAY, "--output", str(tmp_path / "differences")])
     assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
-    main(["read-back", "column_lists", "--table", table, "--day", EARLIER, "--output", str(tmp_path / "lists")])
+    main(["read-back", "column_lists", "--table", table, "--day", DAY, "--output", str(tmp_path / "lists")])
     assert spark.read.parquet(str(tmp_path / "lists")).count() == 3
 
 
+def test_a_table_is_compacted_erased_from_and_adopted(spark, source, table, target, tmp_path, capsys):
+    main(["publish", *source, *target, "--day", DAY])
+    main(["compact", *target])
+    assert "files_before" in capsys.readouterr().out and len(spark.table(table).inputFiles()) == 1
+    main(["erase", "ann", "bo", *target])
+    assert spark.table(table).where("""json_detail NOT LIKE '%"owner_name":"NULL"%'""").isEmpty()
+    folders = ["--location", str(tmp_path / "adopted"), "--quarantine", str(tmp_path / "rejected")]
+    main(["adopt", table, "--table", f"{table}_adopted", *folders])
+    assert tuples(spark.table(f"{table}_adopted")) == tuples(spark.table(table))
+
+
 def test_publishing_with_a_quarantine(spark, source, table, target, tmp_path):
     main(["publish", *source, *target, "--day", DAY, "--quarantine", f"{table}_rejects", str(tmp_path / "rejects")])
     assert (spark.table(table).count(), spark.table(f"{table}_rejects").count()) == (5, 1)
 
 
+def test_carried_rows_show_the_day_that_they_are_from(spark, table, target, tmp_path):
+    source = write_catalog(tmp_path / "source", on_days(DAY)[0], *on_days(EARLIER)[1:])
+    main(["publish", "--source", str(source), *target, "--day", DAY, "--carry-forward"])
+    days = dict(spark.table(table).select("gdid", "source_day").collect())
+    assert days == {"d1": DAY, "t1": EARLIER, "c1": EARLIER, "c2": EARLIER}
+
+
 def test_an_index_replaces_the_earlier_one_of_its_day(spark, source, table, target):
     for day in (EARLIER, DAY, DAY):
         main(["index", *source, *target, "--day", day])
@@ -81,6 +101,8 @@ def test_a_feed_for_one_day(spark, table, target, tmp_path):
     databases, tables, columns = on_days(EARLIER, DAY)
     source = write_catalog(tmp_path / "source", databases[:1], tables, columns)
     main(["feed", "--source", str(source), *target, "--first-day", DAY])
+    spark.sql(f"DROP TABLE {table}")
+    main(["repair", *target, "--holds", "feed"])
     assert tuples(spark.table(table).select("p_day", "gdid", "change_type")) == [(DAY, "d1", "removed")]
 
 

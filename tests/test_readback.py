@@ -83,16 +83,37 @@ def test_reconciling_ignores_form_and_finds_every_change_of_content(spark, eithe
     rows["c1"]["category"] = "shifted"
     rows["t1"]["json_detail"] = rows["t1"]["json_detail"].replace("bigint", "int")
     rows["t2"]["json_detail"] = "lost"
+    rows["c3"]["gdid"] = None
     found = differences()
-    assert ("t2", "json_detail", "lost", 1, 0) in found
+    assert ("t2", "unreadable", "json_detail", None, None, None, 0, 1) in found
     assert [row for row in found if row[0] != "t2"] == [
-        ("c1", "category", "core", 0, 1),
-        ("c1", "category", "shifted", 1, 0),
-        ("t1", "columns", '{"col_index":"2","name":"id","data_type":"bigint","description":"key"}', 0, 1),
-        ("t1", "columns", '{"col_index":"2","name":"id","data_type":"int","description":"key"}', 1, 0),
+        ("c1", "category", "core", None, None, None, 1, 0),
+        ("c1", "category", "shifted", None, None, None, 0, 1),
+        ("c3", "row", None, None, None, None, 1, 0),
+        ("t1", "data.columns", "id", "2", "bigint", "key", 1, 0),
+        ("t1", "data.columns", "id", "2", "int", "key", 0, 1),
+        (None, "row", None, None, None, None, 0, 1),
     ]
 
 
+def test_reconciling_reports_damaged_keys_and_lists_instead_of_failing(spark):
+    entry = {"col_index": "1", "name": "a", "data_type": "int", "description": ""}
+    lists = [[None], [[]], entry, [entry | {"name": 1}], [entry | {"more": ""}], [{"name": "a"}], None]
+    # These values are deliberately corrupted for the test.
+    damaged = [("columns", text) for text in ("", "[", "[] []", "[]}", '[{"col_index":"1', *map(json.dumps, lists), [])]
+    damaged += [("tags", "core"), ("tags", [1]), ("tags", '["core"]'), ("level", None), ("level", 1), ("new", {})]
+    snapshots = catalog(spark, tables=[{"gdid": str(number)} for number in range(len(damaged))])
+    rows = [row.asDict() for row in catalog_rows(snapshots).collect()]
+    for row in rows:
+        data = json.loads(row["json_detail"])["data"] | dict([damaged[int(row["gdid"])]])
+        row["json_detail"] = json.dumps({"data": data})
+
+    found = reconcile_day(snapshots, spark.createDataFrame(pa.Table.from_pylist(rows)), DAY)
+    assert tuples(found.where("published_count > 0").select("gdid", "field", "value")) == sorted(
+        (str(number), "unreadable", f"data.{key}") for number, (key, _) in enumerate(damaged)
+    )
+
+
 def resource(spark, document):
     return small_table(spark, [("t1", "table", document)], gdid=TEXT, resource_type=TEXT, json_detail=TEXT)
 
