@@ -1,37 +1,16 @@
-"""What the operators need from their surroundings: their code on the executors, vocabularies and scratch space."""
+"""What the operators need from their surroundings: vocabularies and scratch space."""
 
-import io
 import os
-import zipfile
 from collections.abc import Callable
 from contextvars import copy_context
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_press.sources.workspace import Stored, releasing_intermediates, store, work_folder
+from catalog_press.sources.workspace import Stored, releasing_intermediates, store
 
-_PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    # A package that is no folder was itself submitted as an archive, which the executors have too.
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            modules.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = work_folder(spark, "code"), f"{_PACKAGE.name}_modules.zip"
-    folder.write_bytes(name, archive.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
-    _supplied_applications.add(context.applicationId)
-
 
 def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     """A tokenizer's file in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
