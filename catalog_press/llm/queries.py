@@ -102,13 +102,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    return pack_best_fit(training_pieces(read_table(spark, folder, "documents")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece, with a checksum instead of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents with their ``token_ids``, and a checksum of these."""
     pieces = token_pieces(docs, vocabulary_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
