@@ -6,6 +6,7 @@ return the columns that they were given. The operators' docstrings say what beco
 repeated rows and empty tables.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from catalog_press.llm.carried import unwrap, wrap
 from catalog_press.llm.decontamination import find_contamination
 from catalog_press.llm.near_duplicates import drop_near_duplicates
-from catalog_press.llm.queries import TOXIC_FROM, packing_plan, toxicity_model
+from catalog_press.llm.packing import assemble_sequences, pack_best_fit
+from catalog_press.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, toxicity_model, training_pieces
 from catalog_press.llm.runtime import store_result
 from catalog_press.llm.substrings import remove_repeated_passages
 from catalog_press.llm.tables import read_table
@@ -49,8 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each of their pieces a place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Cut the documents into pieces of token ids, and give each a place in a sequence of 4,096 tokens."""
+    return pack_best_fit(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -76,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _id_and_text(docs: DataFrame) -> DataFrame:
     """What an operator needs, with the whole row beside it, where no output of the operator can replace a column."""
     return wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into a Parquet table of training sequences.")
+    parser.add_argument("folder", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.folder)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
