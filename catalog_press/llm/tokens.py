@@ -8,18 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from catalog_press.llm.arrays import binary_runs, distinct_words, offsets_of, ranges, slices_by_size
 from catalog_press.llm.carried import valid_text
+from catalog_press.llm.word_memory import WordMemory
 from catalog_press.sources.shipping import ship_library
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _BYTES_AT_ONCE = 4 * 1024 * 1024
-_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 200
 
 
@@ -81,33 +80,17 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = WordMemory(self._encode_words, pa.uint32())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, occurrences, owners = distinct_words(texts.cast(pa.string()))
-        encoded = self._recall(words).take(occurrences)
+        encoded = self._memory.recall(words).take(occurrences)
         lengths = np.bincount(owners, encoded.value_lengths().to_numpy(), len(texts))
         return encoded.flatten().to_numpy(), lengths.astype(np.int64)
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, which move to the front of the memory."""
-        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        sources = np.full(len(words), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = sources < 0
-        sources[new] = len(self._ids) + np.arange(new.sum())
-        ids = pa.concat_arrays([self._ids, self._encode_words(words.filter(new).to_pylist())]).take(sources)
-
-        others = np.flatnonzero(places < 0)[: max(_REMEMBERED_WORDS - len(words), 0)]
-        others = others[np.cumsum(pc.binary_length(self._words).to_numpy()[others]) <= 2 * _BYTES_AT_ONCE]
-        self._words = pa.concat_arrays([words, self._words.take(others)])
-        self._ids = pa.concat_arrays([ids, self._ids.take(others)])
-        return ids
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [], [np.empty(0, np.int64)]
-        for some in batched(words, _WORDS_PER_CALL):
+        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             word_ends = np.cumsum([len(word) + 1 for word in some])
             owners = np.searchsorted(word_ends, [start for start, _ in encoding.offsets], side="right")
