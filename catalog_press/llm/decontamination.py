@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catalog_press.llm.carried import unwrap
 from catalog_press.llm.passages import attach_matches, fetch_passages, keyed_words, shingles_of, words_of
-from catalog_press.llm.simhash import WINDOW_SIZES, index_keys, probe_keys, window_fingerprints
+from catalog_press.llm.simhash import LANDMARKS, WINDOW_SIZES, index_keys, probe_keys, window_fingerprints
 from catalog_press.operators.skew import lookup_join
 from catalog_press.sources.workspace import store
 
@@ -41,6 +41,8 @@ def find_contamination(
     windows = probe_keys(window_fingerprints(keyed_words(docs), sizes))
     pairs = lookup_join(windows, _index(distinct_items, sizes, radius), ["key"])
     near = pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
+    # Windows full of the same stop words are near too. A copy with up to two edits keeps one of its landmarks.
+    near = near.where(" OR ".join(f"{name} = item_{name}" for name in LANDMARKS))
     candidates = near.selectExpr("text_key", "item", "position - item_position AS start", "length")
 
     passages = fetch_passages(docs, candidates, slack=F.ceil(F.col("length") * (1 - threshold)).cast("int"))
@@ -56,9 +58,8 @@ def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
     """The keys of windows that overlap by three quarters and reach both ends of their item."""
     windows = window_fingerprints(items, sizes).where("window_size = item_size")
     covering = windows.where("position % (window_size DIV 4 + 1) = 0 OR position + window_size = length")
-    return index_keys(covering, radius).selectExpr(
-        "key", "item", "length", "position AS item_position", "fingerprint AS item_fingerprint"
-    )
+    of_window = (f"{name} AS item_{name}" for name in ("position", "fingerprint", *LANDMARKS))
+    return index_keys(covering, radius).selectExpr("key", "item", "length", *of_window)
 
 
 def _with_similarity(passages: DataFrame, items: DataFrame, width: int) -> DataFrame:

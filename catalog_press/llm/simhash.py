@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from catalog_press.llm.passages import places_below
 
 WINDOW_SIZES = (1, 3, 7, 15, 31)
+# Where in a window each pair of words ends.
+LANDMARKS = {"opening": "least(window_size - 1, 1)", "middle": "shiftright(window_size, 1)", "close": "window_size - 1"}
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace ``words`` by the ``position``, ``window_size`` and ``fingerprint`` of each window of the given sizes."""
+    """Replace ``words`` by the ``position``, ``window_size`` and ``fingerprint`` of each window of the given sizes.
+
+    Each of the ``LANDMARKS`` is a hash of two adjacent words of the window.
+    """
     kept = [name for name in rows.columns if name != "words"]
     hashed = rows.select(*kept, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     windows = hashed.selectExpr("*", f"explode({places_below(f'size(hashes) - {min(sizes) - 1}')}) AS position")
@@ -33,7 +38,11 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         windows = windows.selectExpr("*", *layer)
     sized = windows.withColumn("window_size", F.explode(F.lit(list(sizes))))
     return sized.where("position + window_size <= size(hashes)").selectExpr(
-        *kept, "position", "window_size", f"CASE window_size {majorities} ELSE 0 END AS fingerprint"
+        *kept,
+        "position",
+        "window_size",
+        f"CASE window_size {majorities} ELSE 0 END AS fingerprint",
+        *(f"{_word_pair(end)} AS {name}" for name, end in LANDMARKS.items()),
     )
 
 
@@ -60,6 +69,10 @@ def index_keys(fingerprints: DataFrame, radius: int) -> DataFrame:
     return varied.withColumn("key", F.expr("key ^ flip")).drop("flip")
 
 
+def _word_pair(end: str) -> str:
+    return f"hashes[position + {end}] ^ shiftleft(hashes[position + greatest({end} - 1, 0)], 1)"
+
+
 class _Adders:
     """Named SQL expressions, of which later ones use earlier ones."""
 

@@ -22,7 +22,8 @@ def test_a_fingerprint_is_the_majority_vote_of_its_words(spark):
     def vote(window: list[int]) -> int:
         return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in window) > len(window))
 
-    found = {(start, size): value % 2**64 for start, size, value in window_fingerprints(rows, WINDOW_SIZES).collect()}
+    windows = window_fingerprints(rows, WINDOW_SIZES).collect()
+    found = {(window.position, window.window_size): window.fingerprint % 2**64 for window in windows}
     assert found == {(at, size): vote(hashes[at : at + size]) for size in WINDOW_SIZES for at in range(41 - size)}
 
 
