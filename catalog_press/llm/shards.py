@@ -14,97 +14,119 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from catalog_press.llm.arrays import binary_runs, offsets_of, run_starts
+from catalog_press.llm.arrays import run_starts
 from catalog_press.sources.shipping import ship_library
 
-# Text per shard. A task needs some twenty times as much memory; larger shards make for fewer, fuller packets.
+# Text per shard. A task needs some thirty times as much memory; larger shards make for fewer, fuller packets.
 SHARD_BYTES = "spark.catalogPress.shardBytes"
-PACKETS = "shard long, bucket long, entries binary"
+# With more shards than this, packets between any two would be nearly empty, so they go by way of relays.
+DIRECT_SHARDS = "spark.catalogPress.directShards"
+PACKETS = "receiver long, sender long, entries binary"
 
-_DEFAULT_SHARD_BYTES = 4 * 1024 * 1024
+_DEFAULTS = {SHARD_BYTES: 4 * 1024 * 1024, DIRECT_SHARDS: 16_384}
 _BYTES_PER_ROW = 64
 _KEY_BITS = np.uint64(32)
 
 
+def entry_layout(**fields: str) -> np.dtype:
+    """The type of entries with these fields, beside the ``shard`` and ``bucket`` that they travel between."""
+    return np.dtype([("shard", "<u4"), ("bucket", "<u4"), *fields.items()])
+
+
+@dataclass(frozen=True)
+class Routing:
+    """How hashes get to their buckets. With a ``span`` above 1, so many senders and receivers share a relay."""
+
+    buckets: int
+    span: int = 1
+
+    def slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Shorten hashes to a bucket in the upper half and a key in the lower."""
+        return (hashes >> _KEY_BITS) % np.uint64(self.buckets) << _KEY_BITS | hashes.astype(np.uint32)
+
+    def send(self, shard_rows: pa.Table, slots: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> pa.Table:
+        """A shard's packets. Each slot gives an entry with its ``key`` and the other fields."""
+        entries = np.empty(len(slots), layout)
+        address = {"shard": shard_rows["shard"][0].as_py(), "bucket": slots >> _KEY_BITS, "key": slots}
+        for name, values in (address | fields).items():
+            entries[name] = values
+        return _pack(entries, "bucket", "shard", self.span)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Rows with ``doc_id`` and ``text``, each with the number of its ``shard``."""
 
     rows: DataFrame
-    count: int
+    routing: Routing
 
     @classmethod
     def of(cls, docs: DataFrame) -> Shards:
         spark = docs.sparkSession
         ship_library(spark)
+        shard_bytes, direct_shards = (int(spark.conf.get(name, str(value))) for name, value in _DEFAULTS.items())
         size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
-        count = math.ceil(size / int(spark.conf.get(SHARD_BYTES, str(_DEFAULT_SHARD_BYTES))))
-        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count)
+        count = math.ceil(size / shard_bytes)
+        routing = Routing(count, span=1 if count <= direct_shards else math.ceil(math.sqrt(count)))
+        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count))), routing)
 
-    def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run a function on the rows of each shard."""
-        return self._grouped().applyInArrow(lambda rows: work(rows), schema)
+    def map(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Run a function from the rows of a shard to its packets."""
+        return self._grouped().applyInArrow(lambda rows: work(rows), PACKETS)
 
-    def map_with(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
+    def map_with(
+        self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Run a function on the rows of each shard and the packets addressed to it."""
-        both = self._grouped().cogroup(answers.groupBy("shard"))
+        both = self._grouped().cogroup(answers.groupBy("receiver"))
         return both.applyInArrow(lambda rows, packets: work(rows, packets), schema)
 
-    def _grouped(self) -> GroupedData:
-        # Every pass groups the same columns, so within one query Spark shuffles the texts only once.
-        return self.rows.toDF(*self.rows.columns).groupBy("shard")
-
-
-def answer(packets: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Run a function from packets to packets on each bucket."""
-    return packets.groupBy("bucket").applyInArrow(lambda received: work(received), PACKETS)
-
-
-def slots_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Shorten hashes to a bucket in the upper half and a key in the lower. Only the key needs to be sent."""
-    return (hashes >> _KEY_BITS) % np.uint64(buckets) << _KEY_BITS | keys_of(hashes)
+    def answer(
+        self, packets: DataFrame, work: Callable[[np.ndarray], np.ndarray], asked: np.dtype, answered: np.dtype
+    ) -> DataFrame:
+        """Run a function on each bucket's entries, and send the ``answered`` fields of what it returns back."""
+        span = self.routing.span
 
+        def reply(received: pa.Table) -> pa.Table:
+            return _pack(work(unpack(received, asked))[list(answered.names)].astype(answered), "shard", "bucket", span)
 
-def keys_of(slots: np.ndarray) -> np.ndarray:
-    return slots.astype(np.uint32)
+        replies = self._relayed(packets, asked, "bucket", "shard").groupBy("receiver").applyInArrow(reply, PACKETS)
+        return self._relayed(replies, answered, "shard", "bucket")
 
+    def _relayed(self, packets: DataFrame, layout: np.dtype, receiver: str, sender: str) -> DataFrame:
+        if self.routing.span == 1:
+            return packets
+        relays = packets.groupBy("receiver", "sender")
+        return relays.applyInArrow(lambda received: _pack(unpack(received, layout), receiver, sender, 1), PACKETS)
 
-def send(shard_rows: pa.Table, slots: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> pa.Table:
-    """A shard's packets. Each of the sorted slots gives an entry: its ``key`` and the other fields of the layout."""
-    entries = np.empty(len(slots), layout)
-    for name, values in {"key": keys_of(slots), **fields}.items():
-        entries[name] = values
-    buckets = (slots >> _KEY_BITS).astype(np.int64)
-    starts = np.flatnonzero(run_starts(buckets))
-    shards = np.full(len(starts), shard_rows["shard"][0].as_py())
-    return _packets(shards, buckets[starts], entries, np.append(starts, len(slots)))
+    def _grouped(self) -> GroupedData:
+        # Every pass groups the same columns, so within one query Spark shuffles the texts only once.
+        return self.rows.toDF(*self.rows.columns).groupBy("shard")
 
 
-class Received:
+def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
     """The entries of some packets as one array."""
+    planes = [np.frombuffer(each, np.uint8).reshape(layout.itemsize, -1) for each in packets["entries"].to_pylist()]
+    return np.frombuffer(b"".join(each.T.tobytes() for each in planes), layout)
 
-    def __init__(self, packets: pa.Table, layout: np.dtype):
-        contents = packets["entries"].to_pylist()
-        self._packets = packets
-        self._sizes = np.array([len(content) // layout.itemsize for content in contents], np.int64)
-        self.entries = np.frombuffer(b"".join(contents), layout)
-
-    def slots(self) -> np.ndarray:
-        buckets = self._packets["bucket"].to_numpy().astype(np.uint64)
-        return np.repeat(buckets, self._sizes) << _KEY_BITS | self.entries["key"]
 
-    def reply(self, chosen: np.ndarray, entries: np.ndarray) -> pa.Table:
-        """Packets that return one of ``entries`` to the sender of each received entry that the mask selects."""
-        sizes = np.diff(offsets_of(chosen)[offsets_of(self._sizes)])
-        shards, buckets = (self._packets[name].to_numpy()[sizes > 0] for name in ("shard", "bucket"))
-        return _packets(shards, buckets, entries[chosen], offsets_of(sizes[sizes > 0]))
+def slots_in(entries: np.ndarray) -> np.ndarray:
+    return entries["bucket"].astype(np.uint64) << _KEY_BITS | entries["key"]
 
 
-def _packets(shards: np.ndarray, buckets: np.ndarray, entries: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return pa.table({"shard": shards, "bucket": buckets, "entries": binary_runs(entries, offsets)})
+def _pack(entries: np.ndarray, receiver: str, sender: str, span: int) -> pa.Table:
+    """A packet lists the first byte of every entry, then the second, and so on, so that all but hashes compresses."""
+    receivers, senders = (entries[name].astype(np.int64) // span for name in (receiver, sender))
+    order = np.argsort(receivers, kind="stable")
+    starts = np.flatnonzero(run_starts(receivers[order]))
+    codes = entries.view(np.uint8).reshape(-1, entries.itemsize).take(order, axis=0)
+    contents = pa.array([codes[start:end].T.tobytes() for start, end in pairwise([*starts, len(order)])], pa.binary())
+    return pa.table({"receiver": receivers[order[starts]], "sender": senders[order[starts]], "entries": contents})

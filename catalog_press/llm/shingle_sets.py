@@ -13,11 +13,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from catalog_press.llm.arrays import find_sorted, offsets_of, run_starts, window_hashes, word_hashes
-from catalog_press.llm.shards import PACKETS, Received, Shards, answer, send, slots_of
+from catalog_press.llm.shards import Routing, Shards, entry_layout, slots_in, unpack
 
 # A shard counts a shingle up to 255 documents. Any order gives the same links as long as all sets follow it.
-_SIGHTING = np.dtype([("key", "<u4"), ("documents", "u1")])
-_FREQUENCY = np.dtype([("key", "<u4"), ("documents", "<u8")])
+_SIGHTING = entry_layout(key="<u4", documents="u1")
+_FREQUENCY = entry_layout(key="<u4", documents="<u8")
 _SATURATED = np.iinfo(_SIGHTING["documents"]).max
 
 _PROFILE = pa.schema(
@@ -49,8 +49,9 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, least: Fraction) -> Da
     """
     doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
     shards = Shards.of(docs.select(doc_id, F.xxhash64("text").alias("text_hash"), text))
-    settings = {"width": shingle_words, "buckets": shards.count}
-    frequencies = answer(shards.map(partial(_send_sightings, **settings), PACKETS), _count_documents)
+    settings = {"width": shingle_words, "routing": shards.routing}
+    sightings = shards.map(partial(_send_sightings, **settings))
+    frequencies = shards.answer(sightings, _count_documents, _SIGHTING, _FREQUENCY)
     return shards.map_with(frequencies, partial(_profiles, least=least, **settings), from_arrow_schema(_PROFILE))
 
 
@@ -68,28 +69,28 @@ def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     return sets
 
 
-def _send_sightings(rows: pa.Table, width: int, buckets: int) -> pa.Table:
+def _send_sightings(rows: pa.Table, width: int, routing: Routing) -> pa.Table:
     shingles = np.concatenate(shingle_sets(rows["text"].to_pylist(), width))
-    slots, counts = np.unique(slots_of(shingles, buckets), return_counts=True)
-    return send(rows, slots, _SIGHTING, documents=np.minimum(counts, _SATURATED))
+    slots, counts = np.unique(routing.slots_of(shingles), return_counts=True)
+    return routing.send(rows, slots, _SIGHTING, documents=np.minimum(counts, _SATURATED))
 
 
-def _count_documents(packets: pa.Table) -> pa.Table:
-    """Answer with the frequency of each shingle that was seen more than once."""
-    received = Received(packets, _SIGHTING)
-    _, shingles = np.unique(received.entries["key"], return_inverse=True)
-    answers = received.entries.astype(_FREQUENCY)
-    answers["documents"] = np.bincount(shingles, received.entries["documents"])[shingles]
-    return received.reply(answers["documents"] > 1, answers)
+def _count_documents(sightings: np.ndarray) -> np.ndarray:
+    """The sightings of shingles that were seen more than once, each with the shingle's total."""
+    _, shingles = np.unique(sightings["key"], return_inverse=True)
+    totals = np.bincount(shingles, sightings["documents"])[shingles]
+    answers = sightings[totals > 1].astype(_FREQUENCY)
+    answers["documents"] = totals[totals > 1]
+    return answers
 
 
-def _profiles(rows: pa.Table, packets: pa.Table, least: Fraction, width: int, buckets: int) -> pa.Table:
+def _profiles(rows: pa.Table, packets: pa.Table, least: Fraction, width: int, routing: Routing) -> pa.Table:
     sets = shingle_sets(rows["text"].to_pylist(), width)
-    received = Received(packets, _FREQUENCY)
-    slots = received.slots()
+    answers = unpack(packets, _FREQUENCY)
+    slots = slots_in(answers)
     order = np.argsort(slots)
-    places = find_sorted(slots[order], slots_of(np.concatenate(sets), buckets))
-    frequencies = np.append(received.entries["documents"][order].astype(np.int64), 1)[places]
+    places = find_sorted(slots[order], routing.slots_of(np.concatenate(sets)))
+    frequencies = np.append(answers["documents"][order].astype(np.int64), 1)[places]
 
     profiles, described = rows.select(["doc_id", "text_hash"]).to_pylist(), set()
     offsets = offsets_of([len(shingles) for shingles in sets])

@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 
 from catalog_press.llm.arrays import find_sorted, offsets_of, ranges, run_starts, window_hashes, word_hashes
 from catalog_press.llm.carried import unwrap, wrap
-from catalog_press.llm.shards import PACKETS, Received, Shards, answer, send, slots_of
+from catalog_press.llm.shards import PACKETS, Routing, Shards, entry_layout, slots_in, unpack
 
-_ANCHOR = np.dtype([("key", "<u4"), ("is_block", "?")])
-_EXTENSION = np.dtype([("key", "<u4"), ("check", "<u8"), ("doc_id", "<i8"), ("start", "<u4")])
+_ANCHOR = entry_layout(key="<u4", is_block="?")
+_HIT = entry_layout(key="<u4")
+_EXTENSION = entry_layout(key="<u4", check="<u8", doc_id="<i8", start="<u4")
+_REPEAT = entry_layout(start="<u4")
 _CUT_FIELDS = "text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -45,24 +47,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     rows = wrap(docs, doc_id=F.coalesce("doc_id", F.lit(_LAST_ID)), text=F.col("text").cast("binary"))
     rows = rows.withColumn("carried", F.col("carried").withField("text", F.lit(False)))
     shards = Shards.of(rows)
-    settings = {"window": window, "buckets": shards.count}
+    settings = {"window": window, "routing": shards.routing}
 
-    hits = answer(shards.map(partial(_send_anchors, **settings), PACKETS), _probe_index)
-    verdicts = answer(shards.map_with(hits, partial(_extend_hits, **settings), PACKETS), _find_earliest)
+    hits = shards.answer(shards.map(partial(_send_anchors, **settings)), _probe_index, _ANCHOR, _HIT)
+    extensions = shards.map_with(hits, partial(_extend_hits, **settings), PACKETS)
+    repeats = shards.answer(extensions, _all_but_earliest, _EXTENSION, _REPEAT)
     schema = StructType([rows.schema["carried"], *StructType.fromDDL(_CUT_FIELDS)])
-    cut = shards.map_with(verdicts, partial(_cut_repeats, **settings), schema)
+    cut = shards.map_with(repeats, partial(_cut_repeats, **settings), schema)
     return unwrap(cut.withColumn("text", F.col("text").cast("string")), "text", "n_words", "n_removed", "removed_spans")
 
 
 class _ShardWords:
     """The words of a shard's documents, end to end in corpus order. A position counts from the shard's first word."""
 
-    def __init__(self, rows: pa.Table, window: int, buckets: int):
+    def __init__(self, rows: pa.Table, window: int, routing: Routing):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.texts = self.rows["text"].to_pylist()
         self.words, self.lengths = word_hashes(self.texts)
         self.offsets = offsets_of(self.lengths)
-        self.window, self.block, self.buckets = window, (window + 1) // 2, buckets
+        self.window, self.block, self.routing = window, (window + 1) // 2, routing
 
     def starts(self, width: int) -> np.ndarray:
         """Where a run of that many words begins inside a document that has a whole window."""
@@ -74,38 +77,37 @@ class _ShardWords:
     def probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and slot of every rolling probe, and the distinct slots of the reference blocks."""
         starts = self.starts(self.block)
-        slots = slots_of(window_hashes(self.words, self.block)[starts], self.buckets)
+        slots = self.routing.slots_of(window_hashes(self.words, self.block)[starts])
         aligned = (starts - self.offsets[self.documents_at(starts)]) % self.block == 0
         return starts, slots, _distinct(slots[aligned])
 
     def equal_windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sort windows by fingerprint: their starts, slots and checks, and a mask of the first of each kind."""
-        slots = slots_of(window_hashes(self.words, self.window, seed=1)[starts], self.buckets)
+        slots = self.routing.slots_of(window_hashes(self.words, self.window, seed=1)[starts])
         checks = window_hashes(self.words, self.window, seed=2)[starts]
         order = np.lexsort((checks, slots))
         slots, checks = slots[order], checks[order]
         return starts[order], slots, checks, run_starts(slots, checks)
 
 
-def _send_anchors(rows: pa.Table, window: int, buckets: int) -> pa.Table:
-    _, slots, blocks = _ShardWords(rows, window, buckets).probes()
+def _send_anchors(rows: pa.Table, window: int, routing: Routing) -> pa.Table:
+    _, slots, blocks = _ShardWords(rows, window, routing).probes()
     slots = _distinct(slots)
-    return send(rows, slots, _ANCHOR, is_block=find_sorted(blocks, slots) >= 0)
+    return routing.send(rows, slots, _ANCHOR, is_block=find_sorted(blocks, slots) >= 0)
 
 
-def _probe_index(packets: pa.Table) -> pa.Table:
-    """Answer the anchors that are a reference block somewhere and occur in more than one shard."""
-    received = Received(packets, _ANCHOR)
-    keys = np.ascontiguousarray(received.entries["key"])
-    hit_blocks = _repeated(keys, among=_distinct(keys[received.entries["is_block"]]))
-    return received.reply(find_sorted(hit_blocks, keys) >= 0, received.entries)
+def _probe_index(anchors: np.ndarray) -> np.ndarray:
+    """The anchors that are a reference block somewhere and occur in more than one shard."""
+    keys = np.ascontiguousarray(anchors["key"])
+    hit_blocks = _repeated(keys, among=_distinct(keys[anchors["is_block"]]))
+    return anchors[find_sorted(hit_blocks, keys) >= 0]
 
 
-def _extend_hits(rows: pa.Table, packets: pa.Table, window: int, buckets: int) -> pa.Table:
+def _extend_hits(rows: pa.Table, packets: pa.Table, window: int, routing: Routing) -> pa.Table:
     """Send the shard's first occurrence of every window that holds a hit."""
-    shard = _ShardWords(rows, window, buckets)
+    shard = _ShardWords(rows, window, routing)
     starts, slots, blocks = shard.probes()
-    hit_slots = np.sort(np.concatenate([Received(packets, _ANCHOR).slots(), _repeated(slots, among=blocks)]))
+    hit_slots = np.sort(np.concatenate([slots_in(unpack(packets, _HIT)), _repeated(slots, among=blocks)]))
     hits = starts[find_sorted(hit_slots, slots) >= 0]
 
     holds_hit = _covered(np.maximum(hits - (window - shard.block), 0), hits + 1, len(shard.words))
@@ -114,22 +116,17 @@ def _extend_hits(rows: pa.Table, packets: pa.Table, window: int, buckets: int) -
     doc_ids = shard.rows["doc_id"].to_numpy()[shard.documents_at(starts)]
     # A second occurrence goes along to draw an answer; it stands for all further ones of the shard.
     sent = first | np.roll(first, 1)
-    return send(rows, slots[sent], _EXTENSION, check=checks[sent], doc_id=doc_ids[sent], start=starts[sent])
+    return routing.send(rows, slots[sent], _EXTENSION, check=checks[sent], doc_id=doc_ids[sent], start=starts[sent])
 
 
-def _find_earliest(packets: pa.Table) -> pa.Table:
-    """Answer the extensions that are not the earliest of their kind."""
-    received = Received(packets, _EXTENSION)
-    entries = received.entries
-    order = np.lexsort([entries[name] for name in reversed(_EXTENSION.names)])
-    is_repeat = np.empty(len(entries), bool)
-    is_repeat[order] = ~run_starts(entries["key"][order], entries["check"][order])
-    return received.reply(is_repeat, entries["start"])
+def _all_but_earliest(extensions: np.ndarray) -> np.ndarray:
+    ordered = extensions.take(np.lexsort([extensions[name] for name in ("start", "doc_id", "check", "key")]))
+    return ordered[~run_starts(ordered["key"], ordered["check"])]
 
 
-def _cut_repeats(rows: pa.Table, packets: pa.Table, window: int, buckets: int) -> pa.Table:
-    shard = _ShardWords(rows, window, buckets)
-    repeats = _with_later_occurrences(shard, Received(packets, _EXTENSION["start"]).entries)
+def _cut_repeats(rows: pa.Table, packets: pa.Table, window: int, routing: Routing) -> pa.Table:
+    shard = _ShardWords(rows, window, routing)
+    repeats = _with_later_occurrences(shard, unpack(packets, _REPEAT)["start"])
     removed = _covered(repeats, repeats + window, len(shard.words))
     n_removed = np.diff(offsets_of(removed)[shard.offsets])
 

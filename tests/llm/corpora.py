@@ -10,11 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from catalog_press.llm.near_duplicates import BLOCK_SHINGLES
-from catalog_press.llm.shards import SHARD_BYTES
+from catalog_press.llm.shards import DIRECT_SHARDS, SHARD_BYTES
 from tests.support import AS_IF_HUGE
 
-# With these settings a tiny corpus is split into many shards and blocks, and its joins are salted.
-AS_IF_HUGE_CORPUS = AS_IF_HUGE | {SHARD_BYTES: "3000", BLOCK_SHINGLES: "1000"}
+# With these settings a tiny corpus is split into many shards and blocks, with relays and salted joins.
+AS_IF_HUGE_CORPUS = AS_IF_HUGE | {SHARD_BYTES: "3000", DIRECT_SHARDS: "16", BLOCK_SHINGLES: "1000"}
 
 SYLLABLES = ("ka", "lo", "mi", "ser", "tun", "vo")
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ünï cödé \U0001f600 文字\x1f", "\x00 \x0b\x0c-"]
