@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalog_press.functions.days import EARLIEST_DAY, LATEST_DAY, check_day, resolve_day
 from catalog_press.plans.capacity.census import approx_distinct_columns
-from catalog_press.plans.discovery.search import SEARCH_INDEX_SCHEMA, keyword_search, search_index
+from catalog_press.plans.discovery.search import SEARCH_INDEX_SCHEMA, best_indexed_matches, keyword_search, search_index
 from catalog_press.plans.history.change_feed import CHANGE_FEED_SCHEMA, publish_changes
 from catalog_press.plans.history.current import current_catalog_upsert
 from catalog_press.plans.history.periods import table_history
@@ -135,6 +135,12 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return keyword_search(spark, _snapshots(spark, args), args.day, args.searches, args.top)
 
 
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer searches from an index that has been written, without reading the snapshots."""
+    index = DayTable(spark, args.table, args.location, SEARCH_INDEX_SCHEMA).read_folder(args.day)
+    return best_indexed_matches(index, args.searches, args.top)
+
+
 def _update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a table that spans all days up to date with the new days, or take a range of days in again."""
     job = _STORED_JOBS[args.name]
@@ -216,9 +222,9 @@ def _parser() -> ArgumentParser:
 
     add("feed", _feed, source, target, days)
     add("index", _index, source, target, day)
-    search = add("search", _search, source, day, output)
-    search.add_argument("searches", nargs="+", metavar="TEXT")
-    search.add_argument("--top", type=int, default=20)
+    for search in (add("search", _search, source, day, output), add("look-up", _look_up, target, day, output)):
+        search.add_argument("searches", nargs="+", metavar="TEXT")
+        search.add_argument("--top", type=int, default=20)
 
     update = add("update", _update, source, output)
     update.add_argument("name", choices=_STORED_JOBS)

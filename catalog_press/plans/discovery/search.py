@@ -4,19 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from catalog_press.functions.text import terms
 from catalog_press.operators.skew import lookup_join
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.frames import small_table
-from catalog_press.sources.schemas import BIGINT, TEXT, schema_of
+from catalog_press.sources.schemas import BIGINT, INT, TEXT, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots, stamp_day
 from catalog_press.sources.workspace import releasing_intermediates, store
 
-SEARCH_INDEX_SCHEMA = schema_of(
-    term=TEXT, resource_type=TEXT, gdid=TEXT, name_hits=BIGINT, comment_hits=BIGINT, resource_count=BIGINT, p_day=TEXT
-)
+_POSTING = dict(term=TEXT, resource_type=TEXT, gdid=TEXT, name_hits=BIGINT, comment_hits=BIGINT, resource_count=BIGINT)
+# What ranking needs besides: the resource's number of terms, and two figures of the whole day.
+_STATISTICS = dict(length=INT, all_resources=BIGINT, mean_length=DoubleType())
+SEARCH_INDEX_SCHEMA = schema_of(**_POSTING, **_STATISTICS, p_day=TEXT)
 
 DEFAULT_SEARCHES = ("parcel route", "refund amount", "Member PHONE", "发票金额")
 
@@ -36,9 +38,10 @@ def resource_terms(snapshots: Snapshots) -> DataFrame:
     return tokenized.select(*_RESOURCE, "name_terms", F.concat("name_terms", "comment_terms").alias("terms"))
 
 
-def inverted_index(snapshots: Snapshots) -> DataFrame:
+def inverted_index(snapshots: Snapshots, keep: Sequence[str] = ()) -> DataFrame:
     """Per term and resource, its occurrences in the name and comment, and how many resources have the term."""
-    resources = store(resource_terms(snapshots).withColumn("terms", F.sort_array("terms"))).rows
+    measures = {"terms": F.sort_array("terms"), "length": F.size("terms")}
+    resources = _with_statistics(resource_terms(snapshots).withColumns(measures))
     spread = resources.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
 
     # Equal terms stand together, so they are counted within the row and the postings need no aggregation.
@@ -48,7 +51,7 @@ def inverted_index(snapshots: Snapshots) -> DataFrame:
         .select("*", F.posexplode(F.expr("slice(edges, 2, size(edges))")).alias("run_no", "run_end"))
         .withColumn("term", F.expr("terms[run_end - 1]"))
         .withColumn("name_hits", _occurrences("name_terms").cast("bigint"))
-        .selectExpr("term", *_RESOURCE, "name_hits", "run_end - edges[run_no] - name_hits AS comment_hits")
+        .selectExpr("term", *_RESOURCE, "name_hits", "run_end - edges[run_no] - name_hits AS comment_hits", *keep)
     )
     return lookup_join(postings, spread.withColumnRenamed("count", "resource_count"), ["term"])
 
@@ -56,31 +59,22 @@ def inverted_index(snapshots: Snapshots) -> DataFrame:
 def best_matches(snapshots: Snapshots, searches: Sequence[str], top: int) -> DataFrame:
     """The ``top`` resources for each search by BM25 over name and comment. Ties go by type and id."""
     resources = resource_terms(snapshots)
-    texts = small_table(resources.sparkSession, [(text,) for text in set(searches)], search_text=TEXT)
-    asked = texts.withColumn("term", F.explode(F.array_distinct(terms("search_text"))))
-    asked_terms = sorted({row.term for row in asked.collect()})
+    asked, asked_terms = _search_terms(resources.sparkSession, searches)
 
     hits = F.sort_array(F.filter("terms", lambda term: term.isin(asked_terms)))
     measured = resources.select(*_RESOURCE, F.size("terms").alias("length"), hits.alias("hits"))
     # A resource without a hit only counts towards the statistics, so its id need not be written.
-    corpus = store(measured.withColumn("gdid", F.expr("if(size(hits) > 0, gdid, NULL)")), mean_length=F.avg("length"))
-    postings = corpus.rows.withColumn("term", F.explode(F.array_distinct("hits")))
-
-    idf = F.log1p((corpus.count - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    rarities = postings.groupBy("term").agg(idf.alias("idf"))
-    frequency = _occurrences("hits")
-    relative_length = F.col("length") / F.lit(corpus.measures["mean_length"])
-    weight = F.col("idf") * (_K1 + 1) * frequency / (frequency + _K1 * (1 - _B + _B * relative_length))
-    # The broadcast has one row per term of the searches, whatever the size of the catalog.
-    scores = (
-        postings.join(F.broadcast(rarities.join(asked, "term")), "term")
-        .groupBy("search_text", *_RESOURCE)
-        .agg(F.sum(weight).alias("score"))
-    )
-    # Rounding keeps equal scores equal. Spark trims each search to ``top`` rows before the shuffle too.
-    ranking = Window.partitionBy("search_text").orderBy(F.round("score", 9).desc(), *_RESOURCE)
-    ranked = scores.select("search_text", F.row_number().over(ranking).alias("hit_no"), *_RESOURCE, "score")
-    return ranked.where(F.col("hit_no") <= top)
+    corpus = _with_statistics(measured.withColumn("gdid", F.expr("if(size(hits) > 0, gdid, NULL)")))
+    postings = corpus.withColumn("term", F.explode(F.array_distinct("hits")))
+    spread = postings.groupBy("term").agg(F.count("*").alias("resource_count"))
+    return _ranked(postings.withColumn("frequency", _occurrences("hits")), asked.join(spread, "term"), top)
+
+
+def best_indexed_matches(index: DataFrame, searches: Sequence[str], top: int) -> DataFrame:
+    """The same from one day of a stored index, reading only the postings of the terms searched for."""
+    asked, asked_terms = _search_terms(index.sparkSession, searches)
+    postings = index.where(F.col("term").isin(asked_terms))
+    return _ranked(postings.withColumn("frequency", F.expr("name_hits + comment_hits")), asked, top)
 
 
 @releasing_intermediates()
@@ -89,8 +83,8 @@ def search_index(
 ) -> DataFrame:
     """Write the day's inverted index, replacing an earlier one of that day."""
     target = target or DayTable.trial(spark, "search_index", SEARCH_INDEX_SCHEMA)
-    target.publish(stamp_day(inverted_index(open_snapshots(spark, source).on(day)), day), day)
-    return target.read([day]).drop("p_day")
+    target.publish(stamp_day(inverted_index(open_snapshots(spark, source).on(day), keep=list(_STATISTICS)), day), day)
+    return target.read([day]).select(*_POSTING)
 
 
 def keyword_search(
@@ -106,3 +100,29 @@ def keyword_search(
 
 def _occurrences(array: str) -> Column:
     return F.expr(f"size({array}) - size(array_remove({array}, term))")
+
+
+def _with_statistics(resources: DataFrame) -> DataFrame:
+    """Write rows that have a ``length``, and add how many there are and their mean length."""
+    stored = store(resources, mean_length=F.zeroifnull(F.avg("length")))
+    figures = {"all_resources": stored.count, **stored.measures}
+    return stored.rows.withColumns({name: F.lit(value).cast(_STATISTICS[name]) for name, value in figures.items()})
+
+
+def _search_terms(spark: SparkSession, searches: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    texts = small_table(spark, [(text,) for text in set(searches)], search_text=TEXT)
+    asked = texts.withColumn("term", F.explode(F.array_distinct(terms("search_text"))))
+    return asked, sorted({row.term for row in asked.collect()})
+
+
+def _ranked(postings: DataFrame, asked: DataFrame, top: int) -> DataFrame:
+    idf = F.log1p((F.col("all_resources") - F.col("resource_count") + 0.5) / (F.col("resource_count") + 0.5))
+    frequency, relative_length = F.col("frequency"), F.col("length") / F.col("mean_length")
+    weight = idf * (_K1 + 1) * frequency / (frequency + _K1 * (1 - _B + _B * relative_length))
+    # The broadcast has one row per term of the searches, whatever the size of the catalog.
+    matches = postings.join(F.broadcast(asked), "term")
+    scores = matches.groupBy("search_text", *_RESOURCE).agg(F.sum(weight).alias("score"))
+    # Rounding keeps equal scores equal. Spark trims each search to ``top`` rows before the shuffle too.
+    ranking = Window.partitionBy("search_text").orderBy(F.round("score", 9).desc(), *_RESOURCE)
+    ranked = scores.select("search_text", F.row_number().over(ranking).alias("hit_no"), *_RESOURCE, "score")
+    return ranked.where(F.col("hit_no") <= top)

@@ -78,6 +78,18 @@ def test_an_index_replaces_the_earlier_one_of_its_day(spark, source, table, targ
     assert count_days(spark.table(table)) == {EARLIER: 10, DAY: 10}
 
 
+def test_the_stored_index_answers_as_the_snapshots_do(spark, target, tmp_path):
+    source, searches = ["--source", str(sample_folder("sf0.01"))], ["parcel route", "发票金额", "--day", DAY]
+    main(["index", *source, *target, "--day", DAY])
+    main(["search", *searches, *source, "--output", str(tmp_path / "searched")])
+    main(["look-up", *searches, *target, "--output", str(tmp_path / "looked_up")])
+    searched, looked_up = (
+        tuples(spark.read.parquet(str(tmp_path / name)).selectExpr("* EXCEPT (score)", "round(score, 9)"))
+        for name in ("searched", "looked_up")
+    )
+    assert searched == looked_up and len(searched) == 40
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
