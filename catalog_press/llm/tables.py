@@ -11,7 +11,7 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, whose first column is its id.
+    """Read ``<name>.parquet``.
 
     A single file of moderate size is often one row group and so one task. Since the operators spend far more on
     a text than it costs to move it, such a file is spread over the cores. Larger tables are left where they are.
@@ -19,4 +19,4 @@ def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> Dat
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
     size = Folder(spark, folder).file_size(f"{name}.parquet") or 0
     shares = min(size // _SMALLEST_SHARE, spark.sparkContext.defaultParallelism)
-    return rows.repartition(shares, rows[0]) if shares > 1 and size <= _ROW_GROUP_BYTES else rows
+    return rows.repartition(shares) if shares > 1 and size <= _ROW_GROUP_BYTES else rows
