@@ -8,35 +8,38 @@ import pyarrow.compute as pc
 
 from catalog_press.llm.arrays import offsets_of, ranges
 
-LINKS = "src binary, dst binary, src_copies long, dst_copies long"
+LINKS = "src binary, dst binary, partners long"
 
 
-def join_blocks(rows: pa.Table, least: Fraction, every_link: bool) -> pa.Table:
-    """The links between the ``node`` values of sets from two blocks, or within one.
+def join_blocks(rows: pa.Table, least: Fraction, count_links: bool) -> pa.Table:
+    """Just enough links to connect the ``node`` values of the similar sets from two blocks, or within one.
 
-    Unless ``every_link`` is asked for, sets that the links found so far connect are not compared.
+    Sets that are connected already are not compared, unless links are to be counted. Then each set that has
+    partners also gets a link to itself, with their number of documents as ``partners``.
     """
     sets = _Sets(rows, least)
     in_first = pc.equal(rows["block"], rows["first_block"]).to_numpy()
     within_one = rows["first_block"][0] == rows["second_block"][0]
     probing, indexed = sorted([np.flatnonzero(in_first), np.flatnonzero(in_first == within_one)], key=len)
     index = _PrefixIndex(sets, indexed)
-    components = _numbered(rows["node"])
+    components, copies = _numbered(rows["node"]), rows["copies"].to_numpy()
 
-    links = []
+    links, partners = [], np.zeros(len(rows), np.int64)
     for members in sets.grouped(probing):
         candidates = index.members_of_groups_near(members[0])
         for member in members:
             others = candidates[candidates > member] if within_one else candidates
-            for partner in sets.similar(member, others[components[others] != components[member]]):
-                if components[partner] != components[member]:
-                    links.append((member, partner))
-                    if not every_link:
-                        components[components == components[partner]] = components[member]
-
-    ends = rows.select(["node", "copies"])
-    src, dst = (ends.take(end) for end in np.array(links, np.int64).reshape(-1, 2).T)
-    return pa.table({"src": src["node"], "dst": dst["node"], "src_copies": src["copies"], "dst_copies": dst["copies"]})
+            similar = sets.similar(member, others if count_links else others[components[others] != components[member]])
+            if count_links:
+                partners[similar] += copies[member]
+                partners[member] += copies[similar].sum()
+            while len(similar := similar[components[similar] != components[member]]):
+                links.append((member, similar[0], 0))
+                components[components == components[similar[0]]] = components[member]
+
+    links += [(member, member, partners[member]) for member in np.flatnonzero(partners)]
+    src, dst, counts = np.array(links, np.int64).reshape(-1, 3).T
+    return pa.table({"src": rows["node"].take(src), "dst": rows["node"].take(dst), "partners": counts})
 
 
 class _Sets:

@@ -12,9 +12,10 @@ only to be verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins",
    prefix, length and position, leaving out what step 2 has connected. Each pair of blocks that remains is one
    task, which filters its pairs of groups and verifies their members.
 
-No pair of documents ever becomes a row unless it is a link.
+A pair of documents becomes a row only if it is a link that connects something new.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -27,6 +28,7 @@ from catalog_press.llm.runtime import store_result
 from catalog_press.llm.shingle_sets import shingle_profiles
 from catalog_press.operators.graph import connected_components
 from catalog_press.operators.skew import HotKeys, Lookup, lookup_join
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.workspace import store
 
 # Shingles per block, which bounds the memory and time of a task that joins two blocks.
@@ -34,7 +36,9 @@ BLOCK_SHINGLES = "spark.catalogPress.blockShingles"
 
 _DEFAULT_BLOCK_SHINGLES = 500_000
 _SHINGLES_PER_ROW = 200
+_LEAST_PROGRESS = 0.1
 _GROUP_FIELDS = ("size", "unshared", "prefix")
+_CROWD = ("pivot", "is_linked")
 
 
 def near_duplicate_components(
@@ -60,13 +64,14 @@ def near_duplicate_components(
     def compute() -> DataFrame:
         profiles = store(shingle_profiles(docs, shingle_words, least)).rows
         sets = store(_distinct_sets(profiles)).rows
-        placed = store(_around_pivots(sets, least)).rows
+        placed = _place(sets, least)
+        to_pivots = placed.where("is_linked AND set_id != pivot").select("set_id", "pivot", F.lit(0))
+        if count_links:
+            placed = placed.withColumn("is_linked", F.lit(False))
+        links = store(_verify_blocks(placed, least, count_links).union(to_pivots)).rows
         if count_links:
-            links = store(_verify_blocks(placed.withColumn("is_linked", F.lit(False)), least, every_link=True)).rows
             return _name_components(_with_link_counts(profiles, links), links, "n_links")
-        to_pivots = placed.where("is_linked AND set_id != pivot").selectExpr("set_id AS src", "pivot AS dst")
-        links = to_pivots.union(_verify_blocks(placed, least, every_link=False).select("src", "dst"))
-        return _name_components(profiles, store(links).rows)
+        return _name_components(profiles, links)
 
     return store_result(docs.sparkSession, compute).rows
 
@@ -104,6 +109,21 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return sets.agg(F.count("*").alias("copies"), *_any_of(*fields)).where("reach > copies").drop("reach")
 
 
+def _place(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Give sets pivots. Where more than a block of them fail theirs, they look for another among themselves."""
+    settled, waiting = [], math.inf
+    while True:
+        placed = store(_around_pivots(sets, least)).rows
+        crowds = Lookup(_crowds(placed).where("NOT is_linked").drop("parts"), _CROWD)
+        if not crowds.count:
+            return union_all([*settled, placed])
+        failed = store(crowds.join(placed, "left_semi").drop(*_CROWD))
+        if failed.count > (1 - _LEAST_PROGRESS) * waiting:
+            return union_all([*settled, placed])
+        settled.append(crowds.join(placed, "left_anti"))
+        sets, waiting = failed.rows, failed.count
+
+
 def _around_pivots(sets: DataFrame, least: Fraction) -> DataFrame:
     """Add each set's ``pivot`` and whether it ``is_linked`` to it. Typical sets have the smallest ids."""
     groups = sets.groupBy("group_id").agg(F.min("set_id").alias("leader"), *_any_of("prefix"))
@@ -122,18 +142,22 @@ def _around_pivots(sets: DataFrame, least: Fraction) -> DataFrame:
     return pairs.select(*sets.columns, "pivot", (is_linked | F.expr("set_id = pivot")).alias("is_linked"))
 
 
+def _crowds(placed: DataFrame) -> DataFrame:
+    """The pivots whose linked or unlinked sets need several blocks, with the number of these ``parts``."""
+    limit = int(placed.sparkSession.conf.get(BLOCK_SHINGLES, str(_DEFAULT_BLOCK_SHINGLES)))
+    parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_ROW) / limit)
+    return placed.groupBy(*_CROWD).agg(parts.alias("parts")).where("parts > 1")
+
+
 def _in_blocks(placed: DataFrame) -> DataFrame:
     """Add a ``block``, and a ``label`` that sets have in common only if they are known to be connected."""
-    limit = int(placed.sparkSession.conf.get(BLOCK_SHINGLES, str(_DEFAULT_BLOCK_SHINGLES)))
-    keys = ["pivot", "is_linked"]
-    parts = placed.groupBy(*keys).agg(F.ceil(F.sum(F.col("size") + _SHINGLES_PER_ROW) / limit).alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
-    blocks = {"block": F.xxhash64(*keys, part), "label": F.when(F.col("is_linked"), F.col("pivot"))}
-    return lookup_join(placed, parts.where("parts > 1"), keys, "left").withColumns(blocks)
+    blocks = {"block": F.xxhash64(*_CROWD, part), "label": F.when(F.col("is_linked"), F.col("pivot"))}
+    return lookup_join(placed, _crowds(placed), _CROWD, "left").withColumns(blocks)
 
 
-def _verify_blocks(placed: DataFrame, least: Fraction, every_link: bool) -> DataFrame:
-    """The links between sets that do not have the same label: all of them, or enough to connect the same sets."""
+def _verify_blocks(placed: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
+    """Links that connect all similar sets with different labels."""
     sets = _in_blocks(placed)
     groups = sets.groupBy("group_id", "block", "label").agg(F.count("*").alias("members"), *_any_of(*_GROUP_FIELDS))
     postings = store(groups).rows.select("*", F.posexplode("prefix").alias("position", "shingle"))
@@ -160,16 +184,14 @@ def _verify_blocks(placed: DataFrame, least: Fraction, every_link: bool) -> Data
         F.coalesce("label", "set_id").alias("node"),
         *("block", "group_id", *_GROUP_FIELDS, "shingles", "copies"),
     )
-    verify = partial(join_blocks, least=least, every_link=every_link)
+    verify = partial(join_blocks, least=least, count_links=count_links)
     return members.groupBy("first_block", "second_block").applyInArrow(lambda rows: verify(rows), LINKS)
 
 
 def _with_link_counts(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    ends = [("src", "dst_copies"), ("dst", "src_copies")]
-    partners = profiles.where("set_id IS NOT NULL").select("set_id", F.lit(1).alias("documents"))
-    for end, copies in ends:
-        partners = partners.union(links.select(end, copies))
-    counts = partners.groupBy("set_id").agg((F.sum("documents") - 1).alias("n_links"))
+    copies = profiles.where("set_id IS NOT NULL").select("set_id", F.lit(1).alias("partners"))
+    partners = copies.union(links.select("src", "partners"))
+    counts = partners.groupBy("set_id").agg((F.sum("partners") - 1).alias("n_links"))
     return lookup_join(profiles, counts, ["set_id"], "left").fillna({"n_links": 0})
 
 

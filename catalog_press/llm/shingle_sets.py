@@ -38,7 +38,7 @@ _PROFILE = pa.schema(
 def shingle_profiles(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """One row per document, with the ``size`` of its set and what a prefix join at similarity ``least`` needs.
 
-    - ``set_id`` is the same for equal sets, and smaller the more common a set's shingles are. It is null if the
+    - ``set_id`` is the same for equal sets, and smaller the more typical a set is of its like. It is null if the
       document has its whole prefix to itself and so cannot have a partner.
     - ``unshared`` counts the shingles that no other document has. They come first and are left out of
       ``shingles`` and ``prefix``.
@@ -100,17 +100,21 @@ def _profiles(rows: pa.Table, packets: pa.Table, least: Fraction, width: int, ro
         prefix_end = min(size - math.ceil(least * size) + 1, size)
         if unshared >= prefix_end:
             continue
-        set_id = profile["set_id"] = _rarity(counts) + xxh3_128_digest(shingles)
+        rare_first = np.argsort(counts, kind="stable")
+        reach = counts[rare_first[prefix_end - 1]]
+        set_id = profile["set_id"] = _oddness(counts, reach) + xxh3_128_digest(shingles)
         if set_id not in described:
             described.add(set_id)
-            rare_first = np.argsort(counts, kind="stable")
             shared = shingles[rare_first[unshared:]].view(np.int64)
-            prefix, reach = shared[: prefix_end - unshared], counts[rare_first[prefix_end - 1]]
+            prefix = shared[: prefix_end - unshared]
             profile |= {"group_id": xxh3_128_digest(prefix, size), "prefix": prefix, "shingles": shared}
             profile |= {"unshared": unshared, "reach": float(reach) if reach < _SATURATED else math.inf}
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
-def _rarity(counts: np.ndarray) -> bytes:
-    """Bytes that sort the original of a family of near copies before its variants, which have rarer shingles."""
-    return np.array(np.mean(1 / counts), ">f4").tobytes()
+def _oddness(counts: np.ndarray, reach: int) -> bytes:
+    """Bytes that sort the original of a family of near copies before its edited, shortened and extended forms.
+
+    They fall with the set's cosine to the family's counts. Much commoner shingles are stock phrases, and left out.
+    """
+    return np.array(math.sqrt(len(counts)) / counts[counts <= 2 * reach].sum(), ">f4").tobytes()

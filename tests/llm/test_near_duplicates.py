@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pytest
 
+from catalog_press.llm import near_duplicates
 from catalog_press.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_columns_named, words
-from tests.support import components_of, tuples
+from tests.support import components_of, session_settings, tuples
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -68,6 +69,26 @@ def test_a_tie_with_the_threshold_links_even_among_many_copies_and_very_long_tex
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 3, 5, *[0] * 300]
 
 
+def test_pivots_connect_large_families_despite_excerpts_and_offshoots(spark, monkeypatch):
+    rng = random.Random(2)
+    original = words(rng, 300)
+    offshoot = original[:265] + words(rng, 35)
+    texts = [edited(rng, original, 1) for _ in range(300)] + [edited(rng, offshoot, 1) for _ in range(200)]
+    texts += [original[start : start + 100] for start in range(0, 200, 20)]
+
+    unlinked, verify = [], near_duplicates._verify_blocks
+
+    def counting(placed, *args, **named):
+        unlinked.append(placed.where("NOT is_linked").count())
+        return verify(placed, *args, **named)
+
+    monkeypatch.setattr(near_duplicates, "_verify_blocks", counting)
+    with session_settings(spark, {near_duplicates.BLOCK_SHINGLES: "10000"}):
+        found = near_duplicate_components(documents(spark, enumerate(map(" ".join, texts))), 4, 0.85)
+    assert tuples(found.select("component_size").distinct()) == [(1,), (200,), (300,)]
+    assert unlinked[0] <= 10
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rng = random.Random(1)
     one, other, third = (prose(rng, 60) for _ in range(3))
