@@ -29,7 +29,7 @@ from catalog_press.sources.shipping import ship_library
 SHARD_BYTES = "spark.catalogPress.shardBytes"
 # With more shards than this, packets between any two would be nearly empty, so they go by way of relays.
 DIRECT_SHARDS = "spark.catalogPress.directShards"
-PACKETS = "receiver long, sender long, entries binary"
+PACKETS = "receiver int, sender int, entries binary"
 
 _DEFAULTS = {SHARD_BYTES: 4 * 1024 * 1024, DIRECT_SHARDS: 16_384}
 _BYTES_PER_ROW = 64
@@ -76,7 +76,7 @@ class Shards:
         size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
         count = math.ceil(size / shard_bytes)
         routing = Routing(count, span=1 if count <= direct_shards else math.ceil(math.sqrt(count)))
-        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count))), routing)
+        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), routing)
 
     def map(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Run a function from the rows of a shard to its packets."""
@@ -86,7 +86,7 @@ class Shards:
         self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run a function on the rows of each shard and the packets addressed to it."""
-        both = self._grouped().cogroup(answers.groupBy("receiver"))
+        both = self._grouped().cogroup(self._dealt(answers, "receiver"))
         return both.applyInArrow(lambda rows, packets: work(rows, packets), schema)
 
     def answer(
@@ -98,8 +98,8 @@ class Shards:
         def reply(received: pa.Table) -> pa.Table:
             return _pack(work(unpack(received, asked))[list(answered.names)].astype(answered), "shard", "bucket", span)
 
-        replies = self._relayed(packets, asked, "bucket", "shard").groupBy("receiver").applyInArrow(reply, PACKETS)
-        return self._relayed(replies, answered, "shard", "bucket")
+        buckets = self._dealt(self._relayed(packets, asked, "bucket", "shard"), "receiver")
+        return self._relayed(buckets.applyInArrow(reply, PACKETS), answered, "shard", "bucket")
 
     def _relayed(self, packets: DataFrame, layout: np.dtype, receiver: str, sender: str) -> DataFrame:
         if self.routing.span == 1:
@@ -109,7 +109,12 @@ class Shards:
 
     def _grouped(self) -> GroupedData:
         # Every pass groups the same columns, so within one query Spark shuffles the texts only once.
-        return self.rows.toDF(*self.rows.columns).groupBy("shard")
+        return self._dealt(self.rows, "shard")
+
+    def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """Deal shards or buckets out in turn. They are few and equal, so hashing them would leave tasks uneven."""
+        tasks = min(self.routing.buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
@@ -124,7 +129,7 @@ def slots_in(entries: np.ndarray) -> np.ndarray:
 
 def _pack(entries: np.ndarray, receiver: str, sender: str, span: int) -> pa.Table:
     """A packet lists the first byte of every entry, then the second, and so on, so that all but hashes compresses."""
-    receivers, senders = (entries[name].astype(np.int64) // span for name in (receiver, sender))
+    receivers, senders = (entries[name].astype(np.int32) // span for name in (receiver, sender))
     order = np.argsort(receivers, kind="stable")
     starts = np.flatnonzero(run_starts(receivers[order]))
     codes = entries.view(np.uint8).reshape(-1, entries.itemsize).take(order, axis=0)
