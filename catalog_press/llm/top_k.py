@@ -123,21 +123,25 @@ def _search(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
             if np.all(queries.lengths * (1 + _MARGIN) * vectors.lengths[bucket.start] < thresholds):
                 break
             wanted = candidates(queries, thresholds, vectors, bucket) & (queries.ids[:, None] != vectors.ids[bucket])
-            rows, columns = np.nonzero(wanted)
-            best.offer(rows, vectors.ids[bucket][columns], _products(queries, vectors, bucket, rows, columns))
+            rows, columns, scores = _verify(queries, thresholds, vectors, bucket, wanted)
+            best.offer(rows, vectors.ids[bucket][columns], scores)
         found.append(np.stack([queries.ids[best.rows], best.ids, best.scores]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 
-def _products(queries: Block, vectors: Block, bucket: slice, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Exact inner products. Doubles hold every partial sum exactly as long as the lengths multiply to under 2^52."""
+def _verify(queries: Block, thresholds: np.ndarray, vectors: Block, bucket: slice, wanted: np.ndarray) -> tuple:
+    """Row, column and exact product of the wanted pairs, at least of those that reach their threshold."""
+    # Doubles hold every partial sum exactly as long as the lengths multiply to under 2^52.
     kind = float if queries.lengths[0] * vectors.lengths[bucket.start] < 2**52 else object
     left, right = queries.whole.astype(kind), vectors.whole[bucket].astype(kind)
-    if len(rows) < _DENSE_COST * len(left) * len(right):
+    if np.count_nonzero(wanted) < _DENSE_COST * wanted.size:
+        rows, columns = np.nonzero(wanted)
         products = (left[rows] * right[columns]).sum(axis=1)
     else:
-        products = (left @ right.T)[rows, columns]
-    return np.clip(products, -_LONG.max, _LONG.max).astype(np.int64)
+        products = left @ right.T
+        rows, columns = np.nonzero(wanted & (products.astype(float, copy=False) >= thresholds[:, None]))
+        products = products[rows, columns]
+    return rows, columns, np.clip(products, -_LONG.max, _LONG.max).astype(np.int64)
 
 
 class _Best:
