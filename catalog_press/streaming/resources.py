@@ -79,9 +79,11 @@ class CatalogStream(StreamJob):
 
         journal = changed.join(self._journal.read_uncombined(touched.buckets - anew), "left_semi")
         journal = self._journal.with_bucket(self._unexpired(journal.unionByName(self._journal.read_uncombined(anew))))
+        journal = store(journal).rows
         rendered = table_rows(_of_kind(journal, TABLE), _of_kind(journal, COLUMN), keep=["bucket"])
         standing = changed.join(self._segments_of(touched.buckets - anew), "left_anti", on=["p_day", "gdid"])
-        tables = store(standing.unionByName(rendered.withColumnRenamed("bucket", "segment"))).rows
+        tables = standing.unionByName(rendered.withColumnRenamed("bucket", "segment"))
+        tables = store(tables.hint("rebalance", "segment")).rows
 
         appended = database_rows(_of_kind(batch, DATABASE)).unionByName(column_rows(_of_kind(batch, COLUMN)))
         rows = tables.unionByName(appended.withColumn("segment", F.lit(f"batch-{batch_id}")))
