@@ -6,8 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
+_SHORT_WORD = 16
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
@@ -27,6 +31,11 @@ def run_starts(*ordered: np.ndarray) -> np.ndarray:
     return starts
 
 
+def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    changes = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return changes[::2], changes[1::2]
+
+
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(known):
@@ -58,16 +67,37 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()[filled]
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes other than ASCII white space starts and ends."""
+    codes = np.frombuffer(text, np.uint8)
+    return true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+
+
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of some texts, split at ASCII white space, and each text's number of words."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, (text or b"").split()), np.uint64) for text in texts]
-    return np.concatenate([np.empty(0, np.uint64), *hashed]), np.array([len(words) for words in hashed], np.int64)
+    joined = b" ".join([*(text or b"" for text in texts), b" " * _SHORT_WORD])
+    starts, ends = word_bounds(joined)
+    lengths = ends - starts
+
+    # Nearly all words fit into two 64-bit numbers, which can be read and mixed for all of them at once.
+    number_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes = _mixed(np.arange(1, _SHORT_WORD + 2, dtype=np.uint64)).take(lengths, mode="clip")
+    for offset in range(0, _SHORT_WORD, 8):
+        hashes = _mixed(hashes ^ number_at[starts + offset] & _LOW_BYTES.take(lengths - offset, mode="clip"))
+    long = np.flatnonzero(lengths > _SHORT_WORD)
+    long_words = (joined[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64)
+    return hashes, np.diff(np.searchsorted(starts, offsets_of([len(text or b"") + 1 for text in texts])))
 
 
 def window_hashes(words: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """For each position, a hash of the ``width`` word hashes from there on, or of as many as are left."""
-    hashes = np.zeros(len(words), np.uint64)
-    for place in range(min(width, len(words))):
-        factor = np.uint64(xxh3_64_intdigest(place.to_bytes(4), seed) | 1)
-        hashes[: len(words) - place] += words[place:] * factor
-    return hashes
+    factors = np.array([xxh3_64_intdigest(place.to_bytes(4), seed) | 1 for place in range(width)], np.uint64)
+    return sliding_window_view(np.append(words, np.zeros(width, np.uint64)), width)[:-1] @ factors
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The output function of SplitMix64, with its published shifts and factors."""
+    numbers = (numbers ^ numbers >> 30) * 0xBF58476D1CE4E5B9
+    numbers = (numbers ^ numbers >> 27) * 0x94D049BB133111EB
+    return numbers ^ numbers >> 31

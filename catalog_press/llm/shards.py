@@ -120,7 +120,7 @@ class Shards:
 def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
     """The entries of some packets as one array."""
     planes = [np.frombuffer(each, np.uint8).reshape(layout.itemsize, -1) for each in packets["entries"].to_pylist()]
-    return np.frombuffer(b"".join(each.T.tobytes() for each in planes), layout)
+    return np.frombuffer(b"".join(each.T.copy() for each in planes), layout)
 
 
 def slots_in(entries: np.ndarray) -> np.ndarray:
@@ -133,5 +133,6 @@ def _pack(entries: np.ndarray, receiver: str, sender: str, span: int) -> pa.Tabl
     order = np.argsort(receivers, kind="stable")
     starts = np.flatnonzero(run_starts(receivers[order]))
     codes = entries.view(np.uint8).reshape(-1, entries.itemsize).take(order, axis=0)
-    contents = pa.array([codes[start:end].T.tobytes() for start, end in pairwise([*starts, len(order)])], pa.binary())
-    return pa.table({"receiver": receivers[order[starts]], "sender": senders[order[starts]], "entries": contents})
+    contents = [codes[start:end].T.copy().tobytes() for start, end in pairwise([*starts, len(order)])]
+    addresses = {"receiver": receivers[order[starts]], "sender": senders[order[starts]]}
+    return pa.table(addresses | {"entries": pa.array(contents, pa.binary())})

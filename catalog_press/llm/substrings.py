@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalog_press.llm.arrays import find_sorted, offsets_of, ranges, run_starts, window_hashes, word_hashes
+from catalog_press.llm.arrays import (
+    find_sorted,
+    offsets_of,
+    ranges,
+    run_starts,
+    true_runs,
+    window_hashes,
+    word_bounds,
+    word_hashes,
+)
 from catalog_press.llm.carried import unwrap, wrap
 from catalog_press.llm.shards import PACKETS, Routing, Shards, entry_layout, slots_in, unpack
 
@@ -132,7 +141,7 @@ def _cut_repeats(rows: pa.Table, packets: pa.Table, window: int, routing: Routin
 
     texts, spans = list(shard.texts), [[] for _ in shard.texts]
     for document in np.flatnonzero(n_removed):
-        starts, ends = _true_runs(removed[shard.offsets[document] : shard.offsets[document + 1]])
+        starts, ends = true_runs(removed[shard.offsets[document] : shard.offsets[document + 1]])
         texts[document] = _without_words(texts[document], starts, ends)
         spans[document] = list(zip(starts.tolist(), ends.tolist()))
     return pa.table(
@@ -156,8 +165,7 @@ def _with_later_occurrences(shard: _ShardWords, repeats: np.ndarray) -> np.ndarr
 
 def _without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     """Cut out spans of words, each with the white space that follows it."""
-    codes = np.frombuffer(text, np.uint8)
-    word_starts, _ = _true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+    word_starts, _ = word_bounds(text)
     borders = np.append(word_starts, len(text))
     kept = b"".join(text[start:end] for start, end in zip([0, *borders[ends]], [*borders[starts], len(text)]))
     return kept.rstrip() if ends[-1] == len(word_starts) else kept
@@ -177,8 +185,3 @@ def _repeated(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """A mask of the positions that lie in any of some half-open ranges."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
-
-
-def _true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    changes = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return changes[::2], changes[1::2]
