@@ -3,7 +3,7 @@
 All languages share one fixed vocabulary of pieces, and each has its own probabilities for them. A text's
 likelihood under a language is the sum over all ways to cut it into pieces, so no language is held to the way in
 which a tokenizer made for another would cut it. Pieces don't cross white space, so the sum is a product over
-words, and each distinct word of a batch is worked out once.
+words, and a word that was met lately need not be worked out again.
 """
 
 from collections.abc import Iterator
@@ -16,9 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_press.llm.arrays import distinct_words, slices_by_size
+from catalog_press.llm.arrays import distinct_words, run_starts, slices_by_size
 from catalog_press.llm.carried import unwrap, valid_text, wrap
 from catalog_press.llm.lattice import Lattice, Vocabulary
+from catalog_press.llm.word_memory import WordMemory
 from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, INT, TEXT
 from catalog_press.sources.shipping import ship_library
@@ -30,7 +31,7 @@ MAX_LANGUAGES = 4096
 
 _BYTES_AT_ONCE = 4 * 1024 * 1024
 _LATTICE_BYTES = 100_000
-_LANGUAGES_AT_ONCE = 16
+_LANGUAGES_AT_FULL_SIZE = 8
 # The share of each language's probability that follows all languages together, for loans and quotations.
 _SHARED_MASS = 0.01
 
@@ -51,44 +52,58 @@ class LanguageModel:
         letter gets ``und`` and 0, as do all texts if no language was learned. Ties go by alphabet. No shuffle.
         """
         ship_library(docs.sparkSession)
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        # A Python worker keeps a broadcast value from task to task, and with it the scorer's memory of words.
+        scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(self))
 
         def identify(texts: pa.Array) -> pa.Array:
-            parts = [model.value.best_languages(texts[rows]) for rows in slices_by_size(texts, _BYTES_AT_ONCE)]
-            return pa.concat_arrays(parts)
+            return scorer.value.identify(texts)
 
         rows = wrap(docs, best=F.arrow_udf(identify, "lang_pred string, lang_score double")(valid_text()))
         return unwrap(rows.select("carried", "best.*"), "lang_pred", "lang_score")
 
-    def best_languages(self, texts: pa.Array) -> pa.StructArray:
-        words, occurrences, owners = _lettered_words(texts)
-        evidence = np.tile(self.log_priors, (len(texts), 1))
-        for first in range(0, len(self.languages) if len(words) else 0, _LANGUAGES_AT_ONCE):
-            columns = np.ascontiguousarray(self.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE])
-            lattices = (Lattice(self.vocabulary, words[rows]) for rows in slices_by_size(words, _LATTICE_BYTES))
-            by_word = np.concatenate([lattice.log_likelihoods(columns) for lattice in lattices])
-            for language, likelihoods in enumerate(by_word.T, first):
-                evidence[:, language] += np.bincount(owners, likelihoods[occurrences], len(texts))
 
+class _Scorer:
+    """Applies a model to batches. With many languages it takes less text at once, so that memory stays bounded."""
+
+    def __init__(self, model: LanguageModel):
+        self._model = model
+        self._load = max(len(model.languages) // _LANGUAGES_AT_FULL_SIZE, 1)
+        self._memory = WordMemory(self._log_likelihoods, pa.float64())
+
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        parts = slices_by_size(texts, _BYTES_AT_ONCE // self._load)
+        return pa.concat_arrays([self._best_languages(texts[rows]) for rows in parts])
+
+    def _best_languages(self, texts: pa.Array) -> pa.StructArray:
+        languages = np.array(self._model.languages, object)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            known = np.flatnonzero(np.bincount(owners, minlength=len(texts)))
-            names[known] = np.array(self.languages, object)[evidence[known].argmax(axis=1)]
-            scores[known] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)[known]
+        if len(languages):
+            words, occurrences, owners = _lettered_words(texts)
+            by_word = self._memory.recall(words).flatten().to_numpy().reshape(-1, len(languages))
+            firsts = np.flatnonzero(run_starts(owners))
+            evidence = np.add.reduceat(by_word.take(occurrences, axis=0), firsts) + self._model.log_priors
+            names[owners[firsts]] = languages[evidence.argmax(axis=1)]
+            scores[owners[firsts]] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "lang_score"])
 
+    def _log_likelihoods(self, words: pa.Array) -> pa.ListArray:
+        parts = slices_by_size(words, _LATTICE_BYTES // self._load)
+        lattices = (Lattice(self._model.vocabulary, words[rows]) for rows in parts)
+        by_word = np.concatenate([lattice.log_likelihoods(self._model.log_probabilities) for lattice in lattices])
+        return pa.FixedSizeListArray.from_arrays(by_word.ravel(), by_word.shape[1]).cast(pa.list_(pa.float64()))
+
 
 def fit_language_model(
     docs: DataFrame, vocabulary: Vocabulary, documents_per_language: int = 20_000, iterations: int = 3
 ) -> LanguageModel:
     """Learn piece probabilities by expectation maximisation from the rows that have both ``text`` and ``lang``.
 
-    A language with more rows than ``documents_per_language`` is thinned to about that many by a hash of the text.
+    A language with more rows than ``documents_per_language`` is thinned to about that many, by a hash of id and text.
     Repeated rows count as often as they occur. Without such rows, the model knows no language.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", valid_text().alias("text"))
+    labelled = docs.dropna(subset=["lang", "text"]).select("doc_id", "lang", valid_text().alias("text"))
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values, so it names no languages")
@@ -98,7 +113,7 @@ def fit_language_model(
 
     numbered = ((name, number, size) for number, (name, size) in enumerate(sizes.items()))
     languages = small_table(spark, numbered, lang=TEXT, language=INT, size=BIGINT)
-    is_drawn = F.pmod(F.xxhash64("text"), F.col("size")) < documents_per_language
+    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("size")) < documents_per_language
     sample = labelled.join(F.broadcast(languages), "lang").where(is_drawn).select("language", "text")
     counts = sample.mapInArrow(_count_words, "language int, word string, count long")
     shared_vocabulary = spark.sparkContext.broadcast(vocabulary)

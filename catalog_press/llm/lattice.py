@@ -110,6 +110,6 @@ def _forward(
     turns = depths * (lengths.max(initial=0) + 1) + lengths
     order = np.argsort(turns.astype(np.min_scalar_type(turns.max(initial=0))), kind="stable")
     for edges in np.split(order, np.flatnonzero(run_starts(turns[order])))[1:]:
-        paths = sums[sources[edges]] + log_probabilities[pieces[edges]]
-        sums[ends[edges]] = paths if lengths[edges[0]] == 1 else np.logaddexp(sums[ends[edges]], paths)
+        paths = sums.take(sources[edges], axis=0) + log_probabilities.take(pieces[edges], axis=0)
+        sums[ends[edges]] = paths if lengths[edges[0]] == 1 else np.logaddexp(sums.take(ends[edges], axis=0), paths)
     return sums, sources

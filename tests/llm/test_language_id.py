@@ -14,7 +14,7 @@ from catalog_press.llm.runtime import vocabulary_file
 from tests.llm.corpora import documents, table, with_columns_named, words
 from tests.support import physical_plan, tuples
 
-LABELLED = "text string, lang string"
+LABELLED = "text string, lang string, doc_id long"
 # Made-up languages; the last two use characters that the vocabulary lacks.
 SYLLABLES = {
     "north": ["sch", "ung", "keit", "ber", "en"],
