@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from catalog_press.llm.carried import unwrap
 from catalog_press.llm.passages import attach_matches, fetch_passages, keyed_words, shingles_of, words_of
 from catalog_press.llm.simhash import LANDMARKS, WINDOW_SIZES, index_keys, probe_keys, window_fingerprints
-from catalog_press.operators.skew import lookup_join
+from catalog_press.operators.skew import Lookup, lookup_join
 from catalog_press.sources.workspace import store
 
 
@@ -25,6 +25,8 @@ def find_contamination(
     of about its length has, each weighing one over the number of different items with it, so that a stock phrase
     such as a question's opening counts for little. Case, punctuation and layout are ignored. A verbatim copy is
     always found, and an edited one if any of its windows stays within ``radius`` bits. ``start`` counts words.
+    The index takes about 10 kB per item, and a seventeenth of that at a radius of 3. Keep it within the session's
+    limit on broadcasts, or all windows have to be shuffled.
 
     Null and empty texts are clean, and long ones are searched whole. Items without a whole shingle match nothing.
     A verdict depends on the text alone, so ids may be null or repeat on either side. Of equally similar passages
@@ -38,9 +40,12 @@ def find_contamination(
     sizes = sorted(stored.measures["sizes"]) or WINDOW_SIZES[-1:]
     distinct_items = stored.rows.drop("item_id").dropDuplicates(["item"])
 
-    windows = probe_keys(window_fingerprints(keyed_words(docs), sizes))
-    pairs = lookup_join(windows, _index(distinct_items, sizes, radius), ["key"])
-    near = pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
+    # The index holds nothing but keys and fingerprints, so that it can be broadcast for as many items as possible.
+    item_windows = Lookup(_item_windows(distinct_items, sizes), ["window_size", "item_fingerprint"])
+    indexed = item_windows.rows.selectExpr("window_size", "item_fingerprint AS fingerprint").distinct()
+    index = index_keys(indexed, radius).selectExpr("key", "fingerprint AS item_fingerprint")
+    pairs = lookup_join(probe_keys(window_fingerprints(keyed_words(docs), sizes)), index, ["key"])
+    near = item_windows.join(pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius))
     # Windows full of the same stop words are near too. A copy with up to two edits keeps one of its landmarks.
     near = near.where(" OR ".join(f"{name} = item_{name}" for name in LANDMARKS))
     candidates = near.selectExpr("text_key", "item", "position - item_position AS start", "length")
@@ -54,12 +59,12 @@ def find_contamination(
     return unwrap(found.withColumns(verdicts), *verdicts)
 
 
-def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    """The keys of windows that overlap by three quarters and reach both ends of their item."""
+def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
+    """Windows that overlap by three quarters and reach both ends of their item."""
     windows = window_fingerprints(items, sizes).where("window_size = item_size")
     covering = windows.where("position % (window_size DIV 4 + 1) = 0 OR position + window_size = length")
     of_window = (f"{name} AS item_{name}" for name in ("position", "fingerprint", *LANDMARKS))
-    return index_keys(covering, radius).selectExpr("key", "item", "length", *of_window)
+    return covering.selectExpr("window_size", "item", "length", *of_window)
 
 
 def _with_similarity(passages: DataFrame, items: DataFrame, width: int) -> DataFrame:
