@@ -25,8 +25,8 @@ def without_owners(resources: DataFrame, accounts: Sequence[str]) -> DataFrame:
 def erase_owners(table: DayTable, accounts: Sequence[str], days_at_once: int = 3) -> DataFrame:
     """Rewrite the registered days in which the accounts own anything, and return the whole table.
 
-    A stop loses no row, and a rerun finishes the erasure. Folders of expired days are not part of the table;
-    discard them to be rid of what they hold.
+    A stop loses no row, and a rerun finishes the erasure. Folders of expired days, and staging folders that
+    stopped runs left, are not part of the table; discard them to be rid of what they hold.
     """
     finish_stopped_rewrites(table)
 
