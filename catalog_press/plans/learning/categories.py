@@ -30,9 +30,9 @@ MIN_LABELLED = 10
 # Unlabelled tables form a last fold, so that the model without it is the one trained on all labels.
 _UNLABELLED = FOLDS
 # How much a category's own word frequencies count against those of the catalog.
-_OWN_SHARE = 1.0
+_OWN_SHARE = 0.3
 # Added to each category's number of words, so that one of a few tables isn't sure of every word it has.
-_DOUBT = 500
+_DOUBT = 2000
 # No text has this word. Every table is given it, which makes the commonest label a candidate for all.
 _ANY_TABLE = ""
 
