@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from catalog_press.llm.carried import unwrap, wrap
+from catalog_press.llm.worker_memory import return_freed_memory
 from catalog_press.sources.shipping import ship_library
 from catalog_press.sources.workspace import store
 
@@ -63,14 +63,14 @@ def pack_best_fit(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``.
 
     Pieces are dealt by hash into groups, each of which has the mix of lengths of the whole and is packed on its
-    own; that costs about one sequence per group. A task streams its sorted pieces past the open sequences, so
-    they may carry their ids or any other columns. Offsets are gapless from 0.
+    own; that costs about one sequence per group. Only lengths go to the packing tasks, and the places are
+    joined back, so pieces may carry their token ids or any other columns. Offsets are gapless from 0.
 
     Equal lengths go by ``doc_id`` and ``piece``, nulls first, and repeated rows get a place each. A piece whose
     length is null or out of range gets a null place. An empty table gives an empty result.
     """
     ship_library(pieces.sparkSession)
-    stored = store(pieces)
+    stored = store(wrap(pieces, row=F.monotonically_increasing_id()))
     groups = max(math.ceil(stored.count / pieces_per_group), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +84,14 @@ def pack_best_fit(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_
                     number, offset = sequences.place(length)
                     places[row] = number * groups + group, offset
             ids, offsets = (pa.array(values, mask=values < 0) for values in places.T)
-            yield pa.record_batch({"carried": batch["carried"], "sequence_id": ids, "offset": offsets})
-
-    rows = wrap(stored.rows, group=F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)), length=F.col("length"))
-    decreasing = rows.repartitionById(groups, F.col("group").cast("int")).sortWithinPartitions(
-        "group", F.desc("length"), "carried.doc_id", "carried.piece"
-    )
-    schema = StructType([rows.schema["carried"], *StructType.fromDDL("sequence_id long, offset long")])
-    return unwrap(decreasing.mapInArrow(pack, schema), "sequence_id", "offset")
+            yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
+        return_freed_memory()
+
+    rows = stored.rows.select("row", "carried.doc_id", "carried.piece", "carried.length")
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    in_order = rows.repartitionById(groups, "group").sortWithinPartitions("group", F.desc("length"), "doc_id", "piece")
+    places = in_order.mapInArrow(pack, "row long, sequence_id long, offset long")
+    return unwrap(stored.rows.join(places.hint("shuffle_hash"), "row"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

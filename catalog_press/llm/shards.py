@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalog_press.llm.arrays import run_starts
+from catalog_press.llm.worker_memory import tidy
 from catalog_press.sources.shipping import ship_library
 
 # Text per shard. A task needs some thirty times as much memory; larger shards make for fewer, fuller packets.
@@ -80,14 +81,14 @@ class Shards:
 
     def map(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Run a function from the rows of a shard to its packets."""
-        return self._grouped().applyInArrow(lambda rows: work(rows), PACKETS)
+        return self._grouped().applyInArrow(lambda rows: tidy(work)(rows), PACKETS)
 
     def map_with(
         self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run a function on the rows of each shard and the packets addressed to it."""
         both = self._grouped().cogroup(self._dealt(answers, "receiver"))
-        return both.applyInArrow(lambda rows, packets: work(rows, packets), schema)
+        return both.applyInArrow(lambda rows, packets: tidy(work)(rows, packets), schema)
 
     def answer(
         self, packets: DataFrame, work: Callable[[np.ndarray], np.ndarray], asked: np.dtype, answered: np.dtype

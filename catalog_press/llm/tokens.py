@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -35,10 +36,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, capacity: i
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     ship_library(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(_Definition(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = definition.value.encoder
         for batch in batches:
             for rows in slices_by_size(batch["text"], _BYTES_AT_ONCE):
                 ids, lengths = encoder.encode(batch["text"][rows])
@@ -75,12 +76,11 @@ class _TextEncoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded], np.int64)
 
 
-class _WordEncoder(_TextEncoder):
+class _WordEncoder:
     """For tokenizers that drop white space: encodes only the words that it has not met lately, about one in ten."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
-        self._memory = WordMemory(self._encode_words, pa.uint32())
+        self._memory = WordMemory(partial(_encode_words, tokenizer), pa.uint32())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, occurrences, owners = distinct_words(texts.cast(pa.string()))
@@ -88,24 +88,31 @@ class _WordEncoder(_TextEncoder):
         lengths = np.bincount(owners, encoded.value_lengths().to_numpy(), len(texts))
         return encoded.flatten().to_numpy(), lengths.astype(np.int64)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], [np.empty(0, np.int64)]
-        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in some])
-            owners = np.searchsorted(word_ends, [start for start, _ in encoding.offsets], side="right")
-            ids += encoding.ids
-            counts.append(np.bincount(owners, minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)).astype(np.int32), pa.array(ids, pa.uint32()))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _TextEncoder:
-    """One encoder per Python worker, so that its memory of words serves the next task too."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, by_word = _TextEncoder(tokenizer), _WordEncoder(tokenizer)
-    probe = pa.array([" One,  two\tthree's\r\n4 \x0b\x0c five. "])
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    return by_word if marks_word_ends and np.array_equal(whole.encode(probe)[0], by_word.encode(probe)[0]) else whole
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    ids, counts = [], []
+    for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in some])
+        owners = np.searchsorted(word_ends, [start for start, _ in encoding.offsets], side="right")
+        ids.append(np.array(encoding.ids, np.uint32))
+        counts.append(np.bincount(owners, minlength=len(some)))
+    return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
+
+
+@dataclass
+class _Definition:
+    """A tokenizer's file. A worker keeps a broadcast value, and so its encoder, for as long as its tasks use it."""
+
+    text: str
+
+    @cached_property
+    def encoder(self) -> _TextEncoder | _WordEncoder:
+        tokenizer = Tokenizer.from_str(self.text)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        whole, by_word = _TextEncoder(tokenizer), _WordEncoder(tokenizer)
+        if not getattr(tokenizer.model, "end_of_word_suffix", None):
+            return whole
+        probe = pa.array([" One,  two\tthree's\r\n4 \x0b\x0c five. "])
+        return by_word if np.array_equal(whole.encode(probe)[0], by_word.encode(probe)[0]) else whole

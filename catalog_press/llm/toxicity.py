@@ -24,6 +24,7 @@ from catalog_press.llm.arrays import slices_by_size
 from catalog_press.llm.carried import unwrap, valid_text, wrap
 from catalog_press.llm.shingle_sets import shingle_sets
 from catalog_press.llm.toxicity_features import FEATURES, Lexicon, Words, describe
+from catalog_press.llm.worker_memory import tidy
 from catalog_press.operators.parallel import side_by_side
 from catalog_press.sources.frames import union_all
 from catalog_press.sources.shipping import ship_library
@@ -112,6 +113,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").selectExpr("text", "toxic", f"family % {_FOLDS} AS fold")
 
 
+@tidy
 def _least_shingles(texts: pa.Array) -> pa.Array:
     """One MinHash of each text, which near copies are likely to share."""
     parts = (texts[rows].to_pylist() for rows in slices_by_size(texts, _BYTES_AT_ONCE))
@@ -149,6 +151,7 @@ def _features(spark: SparkSession, lexicon: Lexicon, version: Column) -> Column:
     ship_library(spark)
     shared = spark.sparkContext.broadcast(lexicon)
 
+    @tidy
     def features(texts: pa.Array, versions: pa.Array) -> pa.Array:
         matrix, versions = np.empty((len(texts), len(FEATURES))), versions.to_numpy()
         for rows in slices_by_size(texts, _BYTES_AT_ONCE):
