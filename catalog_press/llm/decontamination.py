@@ -6,18 +6,33 @@
 4. Each pair says where the item would lie in the document. That passage is compared with the item exactly.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_press.llm.carried import unwrap
 from catalog_press.llm.passages import attach_matches, fetch_passages, keyed_words, shingles_of, words_of
-from catalog_press.llm.simhash import LANDMARKS, WINDOW_SIZES, index_keys, probe_keys, window_fingerprints
+from catalog_press.llm.simhash import (
+    LANDMARKS,
+    WINDOW_SIZES,
+    index_keys,
+    keys_per_fingerprint,
+    probe_keys,
+    window_fingerprints,
+)
 from catalog_press.operators.skew import Lookup, lookup_join
+from catalog_press.sources.frames import union_all
 from catalog_press.sources.workspace import store
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, radius: int = 7, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    radius: int = 7,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    keys_per_pass: int = 1_800_000,
 ) -> DataFrame:
     """Add ``contaminated`` and ``benchmark_matches``: ``item_id``, ``similarity`` and ``start`` of each item found.
 
@@ -25,8 +40,10 @@ def find_contamination(
     of about its length has, each weighing one over the number of different items with it, so that a stock phrase
     such as a question's opening counts for little. Case, punctuation and layout are ignored. A verbatim copy is
     always found, and an edited one if any of its windows stays within ``radius`` bits. ``start`` counts words.
-    The index takes about 10 kB per item, and a seventeenth of that at a radius of 3. Keep it within the session's
-    limit on broadcasts, or all windows have to be shuffled.
+
+    The index has about 300 keys per item, and a seventeenth of that at a radius of 3. One of more than
+    ``keys_per_pass`` is cut into parts that can each be broadcast, and the corpus is read once for each part. That
+    gives the same result, and costs far less than shuffling several rows for every word of the corpus.
 
     Null and empty texts are clean, and long ones are searched whole. Items without a whole shingle match nothing.
     A verdict depends on the text alone, so ids may be null or repeat on either side. Of equally similar passages
@@ -43,12 +60,10 @@ def find_contamination(
     # The index holds nothing but keys and fingerprints, so that it can be broadcast for as many items as possible.
     item_windows = Lookup(_item_windows(distinct_items, sizes), ["window_size", "item_fingerprint"])
     indexed = item_windows.rows.selectExpr("window_size", "item_fingerprint AS fingerprint").distinct()
-    index = index_keys(indexed, radius).selectExpr("key", "fingerprint AS item_fingerprint")
-    pairs = lookup_join(probe_keys(window_fingerprints(keyed_words(docs), sizes)), index, ["key"])
-    near = item_windows.join(pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius))
-    # Windows full of the same stop words are near too. A copy with up to two edits keeps one of its landmarks.
-    near = near.where(" OR ".join(f"{name} = item_{name}" for name in LANDMARKS))
-    candidates = near.selectExpr("text_key", "item", "position - item_position AS start", "length")
+    passes = max(math.ceil(item_windows.count * keys_per_fingerprint(radius) / keys_per_pass), 1)
+    parts = (indexed.where(F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == number) for number in range(passes))
+    probes = probe_keys(window_fingerprints(keyed_words(docs), sizes))
+    candidates = union_all(store(_candidates(probes, part, item_windows, radius)).rows for part in parts)
 
     passages = fetch_passages(docs, candidates, slack=F.ceil(F.col("length") * (1 - threshold)).cast("int"))
     similar = _with_similarity(passages, distinct_items, shingle_words).where(F.col("similarity") >= threshold)
@@ -67,6 +82,16 @@ def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     return covering.selectExpr("window_size", "item", "length", *of_window)
 
 
+def _candidates(probes: DataFrame, indexed: DataFrame, item_windows: Lookup, radius: int) -> DataFrame:
+    """Where an item would ``start`` in a text, for each window within the radius of an indexed fingerprint."""
+    index = index_keys(indexed, radius).selectExpr("key", "fingerprint AS item_fingerprint")
+    pairs = lookup_join(probes, index, ["key"])
+    near = item_windows.join(pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius))
+    # Windows full of the same stop words are near too. A copy with up to two edits keeps one of its landmarks.
+    near = near.where(" OR ".join(f"{name} = item_{name}" for name in LANDMARKS))
+    return near.selectExpr("text_key", "item", "position - item_position AS start", "length")
+
+
 def _with_similarity(passages: DataFrame, items: DataFrame, width: int) -> DataFrame:
     shingles = items.select("item", F.explode(F.array_distinct(shingles_of("words", width))).alias("shingle"))
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))

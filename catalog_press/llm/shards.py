@@ -2,11 +2,13 @@
 
 A row per word would be many times the size of the texts. Instead, documents are dealt into *shards* of a
 bounded size, and hashes into as many *buckets*. A shard sends each bucket one *packet*: a row that holds its
-distinct hashes for that bucket as a binary array. Buckets answer only about the hashes that matter. A shard's
-content depends on nothing but the ids, so it can match the answers to its words again without any position
-having been sent, and a task that is run again produces the same packets.
+distinct hashes for that bucket as a binary array. Buckets answer only about the hashes that matter. A shard has
+the same rows in every pass, so it can match the answers to its words again without any position having been
+sent, and a task that is run again produces the same packets.
 
 A shard sends each hash once, so even a passage that a third of all documents have cannot overload its bucket.
+Rows go to the shard of their id, unless so many have one id, or none, that they would overload it. Those are
+spread over all shards.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql.types import StructType
 
 from catalog_press.llm.arrays import run_starts
 from catalog_press.llm.worker_memory import tidy
+from catalog_press.operators.skew import Lookup
 from catalog_press.sources.shipping import ship_library
+from catalog_press.sources.workspace import store
 
 # Text per shard. A task needs some thirty times as much memory; larger shards make for fewer, fuller packets.
 SHARD_BYTES = "spark.catalogPress.shardBytes"
@@ -64,7 +68,7 @@ class Routing:
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows with ``doc_id`` and ``text``, each with the number of its ``shard``."""
+    """Rows with ``doc_id`` and ``text``, each with the number of its ``shard`` and whether its id ``is_spread``."""
 
     rows: DataFrame
     routing: Routing
@@ -74,10 +78,17 @@ class Shards:
         spark = docs.sparkSession
         ship_library(spark)
         shard_bytes, direct_shards = (int(spark.conf.get(name, str(value))) for name, value in _DEFAULTS.items())
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
-        count = math.ceil(size / shard_bytes)
+        rows = docs.withColumns({"lot": F.xxhash64("doc_id"), "is_spread": F.lit(False)})
+        row_bytes = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW
+        is_crowded = F.sum(row_bytes) - F.max(row_bytes) > shard_bytes / 2
+        lots = rows.groupBy("lot").agg(F.sum(row_bytes).alias("size"), is_crowded.alias("is_crowded"))
+        size, any_crowded = lots.agg(F.sum("size"), F.max("is_crowded")).first()
+        if any_crowded:
+            rows = _spread(rows, Lookup(lots.where("is_crowded").select("lot"), ["lot"]))
+
+        count = math.ceil((size or 1) / shard_bytes)
         routing = Routing(count, span=1 if count <= direct_shards else math.ceil(math.sqrt(count)))
-        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), routing)
+        return cls(rows.withColumn("shard", F.pmod("lot", F.lit(count)).cast("int")).drop("lot"), routing)
 
     def map(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Run a function from the rows of a shard to its packets."""
@@ -128,6 +139,13 @@ def slots_in(entries: np.ndarray) -> np.ndarray:
     return entries["bucket"].astype(np.uint64) << _KEY_BITS | entries["key"]
 
 
+def _spread(rows: DataFrame, crowded: Lookup) -> DataFrame:
+    """Give each row of a crowded ``lot`` one of its own. These are written down, so that no pass or retry differs."""
+    own_lot = {"lot": F.xxhash64(F.monotonically_increasing_id()), "is_spread": F.lit(True)}
+    spread = store(crowded.join(rows, "left_semi").withColumns(own_lot))
+    return crowded.join(rows, "left_anti").unionByName(spread.rows)
+
+
 def _pack(entries: np.ndarray, receiver: str, sender: str, span: int) -> pa.Table:
     """A packet lists the first byte of every entry, then the second, and so on, so that all but hashes compresses."""
     receivers, senders = (entries[name].astype(np.int32) // span for name in (receiver, sender))

@@ -60,13 +60,21 @@ def index_keys(fingerprints: DataFrame, radius: int) -> DataFrame:
     Such a fingerprint differs in at most ``radius // 4`` bits of some block (Norouzi, Punjani and Fleet, "Fast
     search in Hamming space with multi-index hashing", 2012), so each block is listed with all these variations.
     """
-    flips = [
+    varied = probe_keys(fingerprints).withColumn("flip", F.explode(F.lit(_flips(radius))))
+    return varied.withColumn("key", F.expr("key ^ flip")).drop("flip")
+
+
+def keys_per_fingerprint(radius: int) -> int:
+    """How many rows ``index_keys`` makes of each."""
+    return _BLOCKS * len(_flips(radius))
+
+
+def _flips(radius: int) -> list[int]:
+    return [
         sum(1 << bit for bit in bits)
         for count in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
-    varied = probe_keys(fingerprints).withColumn("flip", F.explode(F.lit(flips)))
-    return varied.withColumn("key", F.expr("key ^ flip")).drop("flip")
 
 
 def _word_pair(end: str) -> str:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from catalog_press.llm.arrays import (
     find_sorted,
@@ -33,7 +34,7 @@ from catalog_press.llm.shards import PACKETS, Routing, Shards, entry_layout, slo
 
 _ANCHOR = entry_layout(key="<u4", is_block="?")
 _HIT = entry_layout(key="<u4")
-_EXTENSION = entry_layout(key="<u4", check="<u8", doc_id="<i8", start="<u4")
+_EXTENSION = entry_layout(key="<u4", check="<u8", doc_id="<i8", rank="<u8", start="<u4")
 _REPEAT = entry_layout(start="<u4")
 _CUT_FIELDS = "text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _LAST_ID = np.iinfo(np.int64).max
@@ -48,8 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``removed_spans``, the half-open ranges of word positions that were cut.
 
     Null, empty and shorter texts stay as they are, and long ones are searched whole. Rows that share an id are
-    taken in the order of their texts, so a repeated row is a later copy of itself; a null id comes last. Such
-    rows go to one task and should be rare. An empty table gives an empty result.
+    taken in the order of their texts' XXH3 hashes, however many they are, so a repeated row is a later copy of
+    itself; a null id comes last. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -70,8 +71,13 @@ class _ShardWords:
     """The words of a shard's documents, end to end in corpus order. A position counts from the shard's first word."""
 
     def __init__(self, rows: pa.Table, window: int, routing: Routing):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.texts = self.rows["text"].to_pylist()
+        texts = rows["text"].to_pylist()
+        ranks = np.array([xxh3_64_intdigest(text or b"") for text in texts], np.uint64)
+        order = np.lexsort((ranks, rows["doc_id"].to_numpy()))
+        self.rows = rows.drop_columns("text").take(order)
+        self.texts = [texts[row] for row in order.tolist()]
+        # Positions order the rows of an id that has one shard. Its ranks are left at 0, which costs nothing to send.
+        self.ranks = ranks[order] * self.rows["is_spread"].to_numpy()
         self.words, self.lengths = word_hashes(self.texts)
         self.offsets = offsets_of(self.lengths)
         self.window, self.block, self.routing = window, (window + 1) // 2, routing
@@ -122,14 +128,16 @@ def _extend_hits(rows: pa.Table, packets: pa.Table, window: int, routing: Routin
     holds_hit = _covered(np.maximum(hits - (window - shard.block), 0), hits + 1, len(shard.words))
     windows = shard.starts(window)
     starts, slots, checks, first = shard.equal_windows(windows[holds_hit[windows]])
-    doc_ids = shard.rows["doc_id"].to_numpy()[shard.documents_at(starts)]
     # A second occurrence goes along to draw an answer; it stands for all further ones of the shard.
     sent = first | np.roll(first, 1)
-    return routing.send(rows, slots[sent], _EXTENSION, check=checks[sent], doc_id=doc_ids[sent], start=starts[sent])
+    documents = shard.documents_at(starts[sent])
+    owners = {"doc_id": shard.rows["doc_id"].to_numpy()[documents], "rank": shard.ranks[documents]}
+    return routing.send(rows, slots[sent], _EXTENSION, check=checks[sent], start=starts[sent], **owners)
 
 
 def _all_but_earliest(extensions: np.ndarray) -> np.ndarray:
-    ordered = extensions.take(np.lexsort([extensions[name] for name in ("start", "doc_id", "check", "key")]))
+    precedence = ("key", "check", "doc_id", "rank", "shard", "start")
+    ordered = extensions.take(np.lexsort([extensions[name] for name in reversed(precedence)]))
     return ordered[~run_starts(ordered["key"], ordered["check"])]
 
 

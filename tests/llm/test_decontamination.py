@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_press.llm.decontamination import find_contamination
-from catalog_press.llm.simhash import WINDOW_SIZES, index_keys, probe_keys, window_fingerprints
+from catalog_press.llm.simhash import WINDOW_SIZES, index_keys, keys_per_fingerprint, probe_keys, window_fingerprints
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_columns_named, words
 from tests.support import physical_plan, tuples
 
@@ -73,6 +73,14 @@ def test_reformatted_and_lightly_edited_items_are_found_but_not_halves_or_anagra
     assert judged[0].benchmark_matches[0].start == 9
 
 
+def test_an_index_that_is_searched_in_parts_loses_no_item(spark):
+    rng = random.Random(6)
+    items = [(item_id, prose(rng, 7)) for item_id in range(30)]
+    docs = documents(spark, [(item_id, f"{prose(rng, 9)} {item} {items[0][1]}") for item_id, item in items[1:]])
+    judged = find_contamination(docs, table(spark, ITEMS, items), keys_per_pass=10 * keys_per_fingerprint(radius=7))
+    assert found_items(judged) == {item_id: [0, item_id] for item_id, _ in items[1:]}
+
+
 def test_a_phrase_that_many_items_share_is_no_evidence(spark):
     rng = random.Random(3)
     opening = prose(rng, 28)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from catalog_press.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_columns_named, words
@@ -11,9 +12,14 @@ def split(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def corpus_order(row: tuple) -> tuple:
+    doc_id, text = row
+    return doc_id is None, doc_id, xxh3_64_intdigest((text or "").encode())
+
+
 def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
     seen, result = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=corpus_order):
         own, removed = split(text), set()
         for start in range(len(own) - window + 1):
             run = tuple(own[start : start + window])
@@ -80,6 +86,17 @@ def test_repeated_rows_and_null_ids_are_later_copies(spark, either_route):
     assert_as_by_brute_force(spark, rows, 20)
 
 
+def test_ids_that_a_third_of_the_rows_have_give_the_same_result_on_either_route(spark, either_route):
+    rng = random.Random(3)
+    passages, copied = [prose(rng, 25) for _ in range(12)], prose(rng, 40)
+
+    def text() -> str:
+        return f"{prose(rng, rng.randrange(15))} {rng.choice(passages)} {prose(rng, rng.randrange(15))}"
+
+    rows = [(doc_id, text()) for doc_id in [None] * 30 + [7] * 30 + [1, 8, 9]] + [(7, copied)] * 30 + [(7, None)]
+    assert_as_by_brute_force(spark, rows, 20)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     rng = random.Random(2)
     passage = prose(rng, 25)
