@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     hits = shards.answer(shards.map(partial(_send_anchors, **settings)), _probe_index, _ANCHOR, _HIT)
     extensions = shards.map_with(hits, partial(_extend_hits, **settings), PACKETS)
     repeats = shards.answer(extensions, _all_but_earliest, _EXTENSION, _REPEAT)
-    schema = StructType([rows.schema["carried"], *StructType.fromDDL(_CUT_FIELDS)])
+    schema = StructType([shards.rows.schema["carried"], *StructType.fromDDL(_CUT_FIELDS)])
     cut = shards.map_with(repeats, partial(_cut_repeats, **settings), schema)
     return unwrap(cut.withColumn("text", F.col("text").cast("string")), "text", "n_words", "n_removed", "removed_spans")
 

@@ -97,6 +97,12 @@ def test_ids_that_a_third_of_the_rows_have_give_the_same_result_on_either_route(
     assert_as_by_brute_force(spark, rows, 20)
 
 
+def test_a_table_without_any_id(spark, either_route):
+    rng = random.Random(4)
+    passage = prose(rng, 25)
+    assert_as_by_brute_force(spark, [(None, f"{prose(rng, 10)} {passage}") for _ in range(30)], 20)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     rng = random.Random(2)
     passage = prose(rng, 25)
