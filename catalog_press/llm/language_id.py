@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from catalog_press.llm.arrays import distinct_words, run_starts, slices_by_size
 from catalog_press.llm.carried import unwrap, valid_text, wrap
 from catalog_press.llm.lattice import Lattice, Vocabulary
+from catalog_press.llm.runtime import prepare_text_workers
 from catalog_press.llm.word_memory import WordMemory
 from catalog_press.sources.frames import small_table
 from catalog_press.sources.schemas import BIGINT, INT, TEXT
-from catalog_press.sources.shipping import ship_library
 from catalog_press.sources.workspace import releasing_intermediates, store
 
 UNDETERMINED = "und"
@@ -51,7 +51,7 @@ class LanguageModel:
         Only the text counts, without its case and its words that have no letter. A null text or one without a
         letter gets ``und`` and 0, as do all texts if no language was learned. Ties go by alphabet. No shuffle.
         """
-        ship_library(docs.sparkSession)
+        prepare_text_workers(docs.sparkSession)
         # A Python worker keeps a broadcast value from task to task, and with it the scorer's memory of words.
         scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(self))
 
@@ -102,7 +102,7 @@ def fit_language_model(
     Repeated rows count as often as they occur. Without such rows, the model knows no language.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_text_workers(spark)
     labelled = docs.dropna(subset=["lang", "text"]).select("doc_id", "lang", valid_text().alias("text"))
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

@@ -1,4 +1,4 @@
-"""What the operators need from their surroundings: vocabularies and scratch space."""
+"""What the operators need from their surroundings: vocabularies, Python workers and scratch space."""
 
 import os
 from collections.abc import Callable
@@ -7,9 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalog_press.sources.shipping import ship_library
 from catalog_press.sources.workspace import Stored, releasing_intermediates, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -17,6 +19,17 @@ def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def prepare_text_workers(spark: SparkSession) -> None:
+    """Send the Python workers the library and, unless the session has chosen a size, small batches from now on.
+
+    The operators work on a few megabytes of text at a time. Spark's default batch is sixteen times as large, and
+    every running task holds several copies of one outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
     """Run a computation of many steps and keep only its result on disk.
 

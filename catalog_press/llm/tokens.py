@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from catalog_press.llm.arrays import binary_runs, distinct_words, offsets_of, ranges, slices_by_size
 from catalog_press.llm.carried import valid_text
+from catalog_press.llm.runtime import prepare_text_workers
 from catalog_press.llm.word_memory import WordMemory
 from catalog_press.llm.worker_memory import return_freed_memory
-from catalog_press.sources.shipping import ship_library
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _BYTES_AT_ONCE = 4 * 1024 * 1024
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, capacity: i
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    ship_library(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(_Definition(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

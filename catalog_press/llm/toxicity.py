@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from catalog_press.llm.arrays import slices_by_size
 from catalog_press.llm.carried import unwrap, valid_text, wrap
+from catalog_press.llm.runtime import prepare_text_workers
 from catalog_press.llm.shingle_sets import shingle_sets
 from catalog_press.llm.toxicity_features import FEATURES, Lexicon, Words, describe
 from catalog_press.llm.worker_memory import tidy
 from catalog_press.operators.parallel import side_by_side
 from catalog_press.sources.frames import union_all
-from catalog_press.sources.shipping import ship_library
 from catalog_press.sources.workspace import releasing_intermediates, store
 
 _FOLDS = 6
@@ -75,7 +75,7 @@ def fit_toxicity(
     examples of either class, or none at all, the model gives every text the share of toxic ones, or 0.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_text_workers(spark)
     with releasing_intermediates():
         cells = F.size(F.collect_set(F.struct(F.col("fold") % _ENSEMBLES, "toxic")))
         examples = store(_examples(docs, labels, max_training_rows), base_rate=F.avg("toxic"), cells=cells)
@@ -148,7 +148,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(spark: SparkSession, lexicon: Lexicon, version: Column) -> Column:
-    ship_library(spark)
+    prepare_text_workers(spark)
     shared = spark.sparkContext.broadcast(lexicon)
 
     @tidy
