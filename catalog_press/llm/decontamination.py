@@ -1,30 +1,28 @@
 """Find the documents that contain an item of a benchmark, with no Python on the executors.
 
-1. Each item takes the largest window size that fits it, and is covered with windows of that size.
+1. Each item is covered with windows of the largest size that fits it. Its anchors are windows too: shingles that
+   weigh so much together that no passage reaches the threshold without one of them.
 2. Every window of those sizes in every document gets a SimHash fingerprint.
 3. A multi-index join on blocks of bits finds all pairs of windows within a Hamming radius.
-4. Each pair says where the item would lie in the document. That passage is compared with the item exactly.
+4. Each pair says where the item would lie in the document. Unless the document lacks all the item's anchors, every
+   passage around that place is compared with the item exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_press.llm.carried import unwrap
 from catalog_press.llm.passages import attach_matches, fetch_passages, keyed_words, shingles_of, words_of
-from catalog_press.llm.simhash import (
-    LANDMARKS,
-    WINDOW_SIZES,
-    index_keys,
-    keys_per_fingerprint,
-    probe_keys,
-    window_fingerprints,
-)
+from catalog_press.llm.simhash import WINDOW_SIZES, index_keys, keys_per_fingerprint, probe_keys, window_fingerprints
 from catalog_press.operators.skew import Lookup, lookup_join
 from catalog_press.sources.frames import union_all
 from catalog_press.sources.workspace import store
 
+# Sums of weights depend on their order in the last digits. In doubt an item gets one anchor more.
+_ROUNDING = 1e-9
+
 
 def find_contamination(
     docs: DataFrame,
@@ -38,10 +36,11 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. The similarity is the share of an item's shingles that a passage
     of about its length has, each weighing one over the number of different items with it, so that a stock phrase
-    such as a question's opening counts for little. Case, punctuation and layout are ignored. A verbatim copy is
-    always found, and an edited one if any of its windows stays within ``radius`` bits. ``start`` counts words.
+    such as a question's opening counts for little. Case, punctuation and layout are ignored. A passage may exceed
+    the item by ``1 - threshold`` of its length at either end. Every one that reaches the threshold is found, however
+    it was shortened or edited and whatever the ``radius``, since it holds an anchor unchanged. ``start`` counts words.
 
-    The index has about 300 keys per item, and a seventeenth of that at a radius of 3. One of more than
+    The index has about 20 keys per word of an item, and a seventeenth of that at a radius of 3. One of more than
     ``keys_per_pass`` is cut into parts that can each be broadcast, and the corpus is read once for each part. That
     gives the same result, and costs far less than shuffling several rows for every word of the corpus.
 
@@ -54,19 +53,24 @@ def find_contamination(
     items = benchmark.select("item_id", words_of("text").alias("words")).where(length >= shingle_words).distinct()
     items = items.withColumns({"item": F.md5(F.array_join("words", " ")), "length": length, "item_size": window_size})
     stored = store(items, sizes=F.collect_set("item_size"))
-    sizes = sorted(stored.measures["sizes"]) or WINDOW_SIZES[-1:]
+    sizes = sorted({*stored.measures["sizes"], shingle_words})
     distinct_items = stored.rows.drop("item_id").dropDuplicates(["item"])
+    shingles = store(_weighted_shingles(distinct_items, shingle_words)).rows
+    windows = _item_windows(distinct_items, sizes).unionByName(_anchor_windows(shingles, shingle_words, threshold))
 
     # The index holds nothing but keys and fingerprints, so that it can be broadcast for as many items as possible.
-    item_windows = Lookup(_item_windows(distinct_items, sizes), ["window_size", "item_fingerprint"])
+    item_windows = Lookup(windows, ["window_size", "item_fingerprint"])
     indexed = item_windows.rows.selectExpr("window_size", "item_fingerprint AS fingerprint").distinct()
     passes = max(math.ceil(item_windows.count * keys_per_fingerprint(radius) / keys_per_pass), 1)
     parts = (indexed.where(F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == number) for number in range(passes))
     probes = probe_keys(window_fingerprints(keyed_words(docs), sizes))
     candidates = union_all(store(_candidates(probes, part, item_windows, radius)).rows for part in parts)
 
-    passages = fetch_passages(docs, candidates, slack=F.ceil(F.col("length") * (1 - threshold)).cast("int"))
-    similar = _with_similarity(passages, distinct_items, shingle_words).where(F.col("similarity") >= threshold)
+    anchored = candidates.where("anchored").select("text_key", "item").distinct()
+    possible = lookup_join(candidates.drop("anchored"), anchored, ["text_key", "item"], "left_semi")
+    span = F.col("length") + 2 * F.ceil(F.col("length") * (1 - threshold)).cast("int")
+    surroundings = fetch_passages(docs, possible, slack=span).withColumn("span", span)
+    similar = _with_similarity(surroundings, shingles, shingle_words).where(F.col("similarity") >= threshold)
     named = lookup_join(similar, stored.rows.select("item", "item_id"), ["item"])
     best = F.max_by(F.struct("item_id", "similarity", "start"), F.struct("similarity", -F.col("start")))
     found = attach_matches(docs, named.groupBy("text_key", "item_id").agg(best.alias("match")))
@@ -74,32 +78,52 @@ def find_contamination(
     return unwrap(found.withColumns(verdicts), *verdicts)
 
 
+def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
+    """The different shingles of each item, with their first ``item_position`` and their ``weight``."""
+    placed = items.select("item", "length", F.posexplode(shingles_of("words", width)).alias("place", "shingle"))
+    shingles = placed.groupBy("item", "length", "shingle").agg(F.min("place").alias("item_position"))
+    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    return lookup_join(shingles, weights, ["shingle"])
+
+
 def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     """Windows that overlap by three quarters and reach both ends of their item."""
     windows = window_fingerprints(items, sizes).where("window_size = item_size")
     covering = windows.where("position % (window_size DIV 4 + 1) = 0 OR position + window_size = length")
-    of_window = (f"{name} AS item_{name}" for name in ("position", "fingerprint", *LANDMARKS))
+    of_window = ("position AS item_position", "fingerprint AS item_fingerprint", "false AS is_anchor")
     return covering.selectExpr("window_size", "item", "length", *of_window)
 
 
+def _anchor_windows(shingles: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each item's heaviest shingles, so many that all its others together stay below the threshold."""
+    of_item = Window.partitionBy("item")
+    # Among equal weights the longest are taken, as they have the fewest stop words.
+    lightest_first = of_item.orderBy("weight", F.length("shingle"), "shingle")
+    share = F.sum("weight").over(lightest_first) / F.sum("weight").over(of_item)
+    anchors = shingles.withColumn("share", share).where(F.col("share") >= threshold - _ROUNDING)
+    split = anchors.select("item", "length", "item_position", F.split("shingle", " ").alias("words"))
+    of_window = ("item_position", "fingerprint AS item_fingerprint", "true AS is_anchor")
+    return window_fingerprints(split, [width]).selectExpr("window_size", "item", "length", *of_window)
+
+
 def _candidates(probes: DataFrame, indexed: DataFrame, item_windows: Lookup, radius: int) -> DataFrame:
     """Where an item would ``start`` in a text, for each window within the radius of an indexed fingerprint."""
     index = index_keys(indexed, radius).selectExpr("key", "fingerprint AS item_fingerprint")
     pairs = lookup_join(probes, index, ["key"])
     near = item_windows.join(pairs.where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius))
-    # Windows full of the same stop words are near too. A copy with up to two edits keeps one of its landmarks.
-    near = near.where(" OR ".join(f"{name} = item_{name}" for name in LANDMARKS))
-    return near.selectExpr("text_key", "item", "position - item_position AS start", "length")
-
-
-def _with_similarity(passages: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    shingles = items.select("item", F.explode(F.array_distinct(shingles_of("words", width))).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    weighted = lookup_join(shingles, weights, ["shingle"]).groupBy("item")
-    weighted = weighted.agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted"))
-
-    pairs = lookup_join(passages.withColumn("passage", shingles_of("passage", width)), weighted, ["item"])
-    shared = "aggregate(weighted, 0D, (sum, each) -> sum + if(array_contains(passage, each.shingle), each.weight, 0))"
-    whole = "aggregate(weighted, 0D, (sum, each) -> sum + each.weight)"
-    start = "first + array_position(transform(passage, own -> array_contains(weighted.shingle, own)), true) - 1"
-    return pairs.selectExpr("text_key", "item", f"{start} AS start", f"{shared} / {whole} AS similarity")
+    anchored = "is_anchor AND fingerprint = item_fingerprint AS anchored"
+    return near.selectExpr("text_key", "item", "position - item_position AS start", "length", anchored)
+
+
+def _with_similarity(surroundings: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """The ``similarity`` of each passage of ``span`` words that has a shingle of the item at its ``start``."""
+    weighted = shingles.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("each"))
+    weighted = weighted.selectExpr("item", "each.shingle AS shingles", "each.weight AS weights")
+    pairs = lookup_join(surroundings.withColumn("passage", shingles_of("passage", width)), weighted, ["item"])
+
+    numbered = pairs.withColumn("numbers", F.expr("transform(passage, own -> int(array_position(shingles, own)))"))
+    starts = numbered.select("*", F.posexplode("numbers").alias("place", "number")).where("number > 0")
+    held = f"sort_array(array_distinct(array_remove(slice(numbers, place + 1, span - {width - 1}), 0)))"
+    shared = f"aggregate({held}, 0D, (sum, each) -> sum + weights[each - 1])"
+    whole = "aggregate(weights, 0D, (sum, each) -> sum + each)"
+    return starts.selectExpr("text_key", "item", "bigint(first + place) AS start", f"{shared} / {whole} AS similarity")

@@ -16,24 +16,19 @@ from pyspark.sql import functions as F
 from catalog_press.llm.passages import places_below
 
 WINDOW_SIZES = (1, 3, 7, 15, 31)
-# Where in a window each pair of words ends.
-LANDMARKS = {"opening": "least(window_size - 1, 1)", "middle": "shiftright(window_size, 1)", "close": "window_size - 1"}
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace ``words`` by the ``position``, ``window_size`` and ``fingerprint`` of each window of the given sizes.
-
-    Each of the ``LANDMARKS`` is a hash of two adjacent words of the window.
-    """
+    """Replace ``words`` by the ``position``, ``window_size`` and ``fingerprint`` of each window of the given sizes."""
     kept = [name for name in rows.columns if name != "words"]
     hashed = rows.select(*kept, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     windows = hashed.selectExpr("*", f"explode({places_below(f'size(hashes) - {min(sizes) - 1}')}) AS position")
 
     adders = _Adders()
-    majorities = " ".join(f"WHEN {size} THEN {adders.count(0, size)[-1]}" for size in sizes)
+    majorities = " ".join(f"WHEN {size} THEN {adders.majority(size)}" for size in sizes)
     for layer in adders.layers():
         windows = windows.selectExpr("*", *layer)
     sized = windows.withColumn("window_size", F.explode(F.lit(list(sizes))))
@@ -42,7 +37,6 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         "position",
         "window_size",
         f"CASE window_size {majorities} ELSE 0 END AS fingerprint",
-        *(f"{_word_pair(end)} AS {name}" for name, end in LANDMARKS.items()),
     )
 
 
@@ -77,10 +71,6 @@ def _flips(radius: int) -> list[int]:
     ]
 
 
-def _word_pair(end: str) -> str:
-    return f"hashes[position + {end}] ^ shiftleft(hashes[position + greatest({end} - 1, 0)], 1)"
-
-
 class _Adders:
     """Named SQL expressions, of which later ones use earlier ones."""
 
@@ -88,14 +78,23 @@ class _Adders:
         self._depths: dict[str, int] = {}
         self._layers: dict[int, list[str]] = defaultdict(list)
 
-    def count(self, first: int, size: int) -> list[str]:
-        """The binary digits, lowest first, of how many of ``size`` word hashes have each bit set."""
+    def majority(self, size: int) -> str:
+        """The bits that more than half of the first ``size`` word hashes have set."""
+        return self.count(0, 2 ** size.bit_length() - 1, size)[-1]
+
+    def count(self, first: int, size: int, end: int) -> list[str]:
+        """The binary digits, lowest first, of how many of ``size`` word hashes have each bit set.
+
+        Places from ``end`` on only fill up the tree. They vote no and yes in turn, which leaves the majority as it is.
+        """
+        if size == 1 and first >= end:
+            return [self._name("vote_yes", "-1L") if (first - end) % 2 else self._name("vote_no", "0L")]
         if size == 1:
             return [self._name(f"vote_{first}", f"coalesce(get(hashes, position + {first}), 0L)")]
         half = size // 2
-        [carry], digits = self.count(first + half, 1), []
-        for one, other in zip(self.count(first, half), self.count(first + half + 1, half)):
-            label, inputs = f"{first}_{size}_{len(digits)}", (one, other, carry)
+        [carry], digits = self.count(first + half, 1, end), []
+        for one, other in zip(self.count(first, half, end), self.count(first + half + 1, half, end)):
+            label, inputs = f"{first}_{size}_{min(first + size, end)}_{len(digits)}", (one, other, carry)
             digits.append(self._name(f"digit_{label}", f"{one} ^ {other} ^ {carry}", *inputs))
             carry = self._name(f"carry_{label}", f"({one} & {other}) | (({one} ^ {other}) & {carry})", *inputs)
         return [*digits, carry]

@@ -1,11 +1,13 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalog_press.llm.decontamination import find_contamination
 from catalog_press.llm.simhash import WINDOW_SIZES, index_keys, keys_per_fingerprint, probe_keys, window_fingerprints
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_columns_named, words
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_columns_named, words
 from tests.support import physical_plan, tuples
 
 ITEMS = "item_id long, text string"
@@ -15,16 +17,46 @@ def found_items(judged) -> dict:
     return {row.doc_id: [match.item_id for match in row.benchmark_matches] for row in judged.collect()}
 
 
-def test_a_fingerprint_is_the_majority_vote_of_its_words(spark):
+def shingle_set(text: list[str], width: int) -> set[tuple]:
+    return {tuple(text[at : at + width]) for at in range(len(text) - width + 1)}
+
+
+def brute_force(texts: list[list[str]], items: list[list[str]], shingle_words=5, threshold=0.8) -> dict:
+    """The best similarity of each text and item, from all the text's passages, if it reaches the threshold."""
+    of_items = [shingle_set(item, shingle_words) for item in items]
+    holders = Counter(shingle for own in of_items for shingle in own)
+
+    def weight(shingles: set[tuple]) -> float:
+        return sum(1 / holders[shingle] for shingle in shingles)
+
+    best = {}
+    for doc_id, text in enumerate(texts):
+        of_text = shingle_set(text, shingle_words)
+        for item_id, (item, own) in enumerate(zip(items, of_items)):
+            if own & of_text:
+                span = len(item) + 2 * math.ceil(len(item) * (1 - threshold))
+                passages = (shingle_set(text[at : at + span], shingle_words) for at in range(len(text)))
+                best[doc_id, item_id] = max(weight(own & passage) for passage in passages) / weight(own)
+    return {pair: similarity for pair, similarity in best.items() if similarity >= threshold}
+
+
+def found_similarities(spark, texts: list[list[str]], items: list[list[str]], **options) -> dict:
+    docs, benchmark = (enumerate(map(" ".join, rows)) for rows in (texts, items))
+    judged = find_contamination(documents(spark, docs), table(spark, ITEMS, benchmark), **options).collect()
+    return {(row.doc_id, match.item_id): match.similarity for row in judged for match in row.benchmark_matches}
+
+
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES, (2, 4, 5, 6, 7, 8, 13, 15)])
+def test_a_fingerprint_is_the_majority_vote_of_its_words(spark, sizes):
     rows = table(spark, "words array<string>", [(words(random.Random(0), 40, "ab"),), ([],)])
     hashes = [row[0] for row in rows.select(F.explode("words").alias("word")).select(F.xxhash64("word")).collect()]
 
     def vote(window: list[int]) -> int:
         return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in window) > len(window))
 
-    windows = window_fingerprints(rows, WINDOW_SIZES).collect()
+    windows = window_fingerprints(rows, sizes).collect()
     found = {(window.position, window.window_size): window.fingerprint % 2**64 for window in windows}
-    assert found == {(at, size): vote(hashes[at : at + size]) for size in WINDOW_SIZES for at in range(41 - size)}
+    assert found == {(at, size): vote(hashes[at : at + size]) for size in sizes for at in range(41 - size)}
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 8])
@@ -73,6 +105,32 @@ def test_reformatted_and_lightly_edited_items_are_found_but_not_halves_or_anagra
     assert judged[0].benchmark_matches[0].start == 9
 
 
+@pytest.mark.parametrize("options", [{}, {"shingle_words": 4, "threshold": 0.6}])
+def test_trimmed_and_edited_items_are_found_as_by_brute_force(spark, options):
+    # The items and their damaged copies are made up for the test.
+    rng = random.Random(7)
+    items = [words(rng, size) for size in (7, 9, 15, 16, 31, 32, 33, 34, 59) for _ in range(3)]
+    copies = []
+    for item in items:
+        middle = len(item) // 2
+        copies += [item[front : len(item) - back] for front in range(4) for back in range(4)]
+        copies += [edited(rng, item, edits) for edits in (1, 2, 3) for _ in range(5)]
+        copies += [item[:middle] + words(rng, added) + item[middle:] for added in (1, 7, 14, 16, 30)]
+    texts = [words(rng, rng.choice((0, 3, 90))) + copy + words(rng, rng.choice((0, 3, 90))) for copy in copies]
+    expected = brute_force(texts, items, **options)
+    assert len(texts) / 3 < len(expected) < len(texts)
+    assert found_similarities(spark, texts, items, **options) == pytest.approx(expected)
+
+
+def test_an_item_is_found_without_the_opening_that_it_shares_with_many(spark):
+    rng = random.Random(8)
+    opening = words(rng, 14)
+    items = [[*opening, f"ending{number}"] for number in range(60)]
+    texts = [words(rng, 9) + item[-5:] + words(rng, 9) for item in items]
+    expected = {(number, number): 1 / (1 + 10 / 60) for number in range(60)}
+    assert found_similarities(spark, texts, items) == pytest.approx(expected)
+
+
 def test_an_index_that_is_searched_in_parts_loses_no_item(spark):
     rng = random.Random(6)
     items = [(item_id, prose(rng, 7)) for item_id in range(30)]
