@@ -91,6 +91,21 @@ class Lookup:
             for condition, count, size in zip(conditions, stored.measures["counts"], stored.measures["sizes"])
         ]
 
+    def split(self, demand: str) -> tuple[Lookup, Lookup]:
+        """As many rows of the greatest ``demand``, a positive field, as can be broadcast, and all the others."""
+        level = F.floor(F.log2(demand))
+        levels = self.rows.groupBy(level).agg(F.count("*"), F.sum(_row_bytes(self.rows))).collect()
+        limit, count, size, is_wanted = settings.broadcast_bytes(self.rows.sparkSession), 0, 0, F.lit(False)
+        for lowest, level_count, level_size in sorted(levels, reverse=True):
+            if size + level_size > limit:
+                break
+            count, size, is_wanted = count + level_count, size + level_size, level >= lowest
+
+        def part(condition: Column, count: int, size: int) -> Lookup:
+            return Lookup(Stored(self.rows.where(condition), count, {"size": size}, self._stored.folder), self.keys)
+
+        return part(is_wanted, count, size), part(~is_wanted, self.count - count, self._stored.measures["size"] - size)
+
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows``, on the left, to the lookup; ``on`` names their key fields if those differ.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_press.functions.text import non_empty
-from catalog_press.operators.skew import lookup_join
+from catalog_press.operators.skew import Lookup, lookup_join
 from catalog_press.plans.learning.vocabulary import table_words
 from catalog_press.settings import REPORT_DAY
 from catalog_press.sources.folders import Folder
@@ -35,6 +35,9 @@ _OWN_SHARE = 0.3
 _DOUBT = 2000
 # No text has this word. Every table is given it, which makes the commonest label a candidate for all.
 _ANY_TABLE = ""
+# So many scores of a table and a category fit into one task's memory.
+_SCORES_PER_TASK = 500_000
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -132,10 +135,29 @@ def _fit(uses: DataFrame) -> DataFrame:
 
 
 def _predict(models: DataFrame, uses: DataFrame) -> DataFrame:
-    """The likeliest category, and its probability among those that share a word with the table."""
-    evidence = lookup_join(uses, models, ["fold", "word"]).groupBy("gdid", "label", "category")
-    scores = evidence.agg(F.expr("round(sum(weight * gain) + max(log_prior), 9) AS score"))
+    """The likeliest category, and its probability among those that share a word with the table.
+
+    A frequent word has a row for nearly every category. These rows are broadcast and join a table's words only
+    once those have met in one task, so the product of tables, words and categories is never shuffled.
+    """
+    demand = uses.groupBy("fold", "word").agg(F.count("*").alias("demand"))
+    frequent, rare = Lookup(models.join(demand.hint("merge"), ["fold", "word"]), ["fold", "word"]).split("demand")
+    sums = F.expr("sum(weight * gain) AS rare_gain"), F.expr("max(log_prior) AS rare_prior")
+    rare_evidence = rare.join(uses).groupBy("gdid", "label", "category").agg(*sums)
+    frequent_uses = uses.join(F.broadcast(frequent.rows.select("fold", "word").distinct()), frequent.keys, "left_semi")
+    gathered = frequent_uses.unionByName(
+        rare_evidence.withColumnRenamed("category", "rare_category"), allowMissingColumns=True
+    ).repartition(_scoring_tasks(models, uses), "gdid")
+
+    category = F.coalesce("category", "rare_category").alias("category")
+    score = "round(sum(coalesce(weight * gain, rare_gain)) + max(coalesce(log_prior, rare_prior)), 9) AS score"
+    scores = frequent.join(gathered, "left").groupBy("gdid", "label", category).agg(F.expr(score))
     odds = scores.withColumn("odds", F.expr("exp(score - max(score) OVER (PARTITION BY gdid))"))
     return odds.groupBy("gdid", "label").agg(
         F.expr("min_by(category, struct(-score, category)) AS predicted"), F.expr("1 / sum(odds) AS confidence")
     )
+
+
+def _scoring_tasks(models: DataFrame, uses: DataFrame) -> int:
+    scores = uses.where(F.col("word") == _ANY_TABLE).count() * models.select("category").distinct().count()
+    return max(min(scores // _SCORES_PER_TASK + 1, _MAX_TASKS), uses.sparkSession.sparkContext.defaultParallelism)

@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -63,6 +63,24 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Totals of the stages that ran within, in any thread. They are filled in at the end."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+                written_bytes=stage.outputBytes(),
+                driver_bytes=stage.resultSize(),
+            )
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     with duckdb.connect() as db:
         for table in folder.glob("*.parquet"):

@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from catalog_press import Snapshots
+from catalog_press import Snapshots, settings
 from catalog_press.plans.learning.categories import learn_categories, predict_table_category, score_tables
 from catalog_press.plans.learning.synonyms import column_synonyms, learn_synonyms
 from catalog_press.plans.learning.topics import discover_topics, table_topics
-from tests.support import DAY, catalog, sample_folder, tuples
+from tests.support import DAY, catalog, measured, sample_folder, session_settings, tuples
 
 SUBJECTS = {
     "billing": ["invoice", "refund", "ledger", "payment", "tariff", "发票"],
@@ -76,6 +76,29 @@ def test_every_one_of_many_labels_is_learned(spark):
     assert learn_categories(tables, catalog(spark).columns).evaluation.held_out_accuracy == 1
 
 
+def test_frequent_words_are_scored_without_shuffling_a_row_per_table_and_category(spark, tmp_path):
+    table_count, category_count, columns = 3000, 100, catalog(spark).columns
+    tables = spark.range(table_count).selectExpr(
+        "string(id) AS gdid", f"string(id % {category_count}) AS category", "'daily_log' table_name", "'' table_comment"
+    )
+    learn_categories(tables, columns).model.write.parquet(f"{tmp_path}/model")
+    with measured(spark) as totals:
+        assert len(score_tables(str(tmp_path), tables, columns).dropna().collect()) == table_count
+    assert 0 < totals["shuffled_rows"] < table_count * category_count / 5
+
+
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, tmp_path):
+    snapshots = planted_catalog(spark)
+    learn_categories(snapshots.tables, snapshots.columns).model.write.parquet(f"{tmp_path}/model")
+
+    def scores(limit: int) -> list[tuple]:
+        with session_settings(spark, {settings.BROADCAST_BYTES: str(limit)}):
+            return tuples(score_tables(str(tmp_path), snapshots.tables, snapshots.columns))
+
+    expected = [(*row[:-1], pytest.approx(row[-1], abs=1e-8)) for row in scores(10**6)]
+    assert scores(1000) == expected and scores(0) == expected
+
+
 def test_every_table_that_shares_one_of_many_words_has_a_topic(spark):
     tables = spark.range(50_000).selectExpr("string(id) gdid", f"{as_word('id DIV 2')} table_name", "'' table_comment")
     assert discover_topics(tables, catalog(spark).columns, topic_count=3).dropna().count() == 50_000
