@@ -7,6 +7,7 @@ REPORT_DAY = "2024-01-02"
 
 HOT_KEY_ROWS = "spark.catalogPress.hotKeyRows"
 BROADCAST_BYTES = "spark.catalogPress.broadcastBytes"
+COMPRESSION = "spark.catalogPress.compression"
 
 # For a session that runs only these jobs: skip PySpark's call-site tracking and the class loader per
 # session, both of which slow down every plan, and keep the compiled code of loops and micro-batches.
@@ -25,3 +26,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured, uncompressed size of a lookup table that is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def compression(spark: SparkSession) -> str:
+    """The Parquet codec of the tables that the catalog jobs keep. Documents take half of Snappy's space in zstd."""
+    return spark.conf.get(COMPRESSION, "zstd")

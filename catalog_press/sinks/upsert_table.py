@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from catalog_press import settings
 from catalog_press.sinks.versioned_table import VersionLog
 from catalog_press.sources.folders import NewFolder
 from catalog_press.sources.frames import small_table
@@ -47,10 +48,12 @@ class UpsertTable:
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         by_day: bool = False,
         max_parts: int = 16,
+        key_hash: Callable[..., Column] = F.xxhash64,
     ):
         self.spark, self.schema = spark, schema
         self._log = VersionLog(spark, location)
         self._keys, self._combine, self._by_day, self._max_parts = keys, combine, by_day, max_parts
+        self._key_hash = key_hash
 
     @property
     def progress(self) -> object:
@@ -91,7 +94,8 @@ class UpsertTable:
         written = self.read_uncombined(folded).union(rows)
         written = self._with_bucket(self._combine(written) if folded else written, grown)
         part = NewFolder(self._log.root, "part")
-        written.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(part.path)
+        writer = written.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket")
+        writer.parquet(part.path, compression=settings.compression(self.spark))
 
         touched = [name.removeprefix("bucket=") for name in part.names() if name.startswith("bucket=")]
         kept = {bucket: parts for bucket, parts in stored.items() if bucket not in folded}
@@ -109,7 +113,7 @@ class UpsertTable:
     def _with_bucket(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
         counts = ((section, _bucket_count(size)) for section, size in sizes.items())
         sections = F.broadcast(small_table(self.spark, counts, _section=TEXT, _buckets=INT))
-        number = F.pmod(F.xxhash64(*self._keys), F.coalesce("_buckets", F.lit(1)))
+        number = F.pmod(self._key_hash(*self._keys), F.coalesce("_buckets", F.lit(1)))
         counted = rows.withColumn("_section", self._section()).join(sections, "_section", "left")
         return counted.select(*rows.columns, F.concat_ws("-", "_section", number).alias("bucket"))
 

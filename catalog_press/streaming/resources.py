@@ -3,16 +3,18 @@
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from catalog_press import settings
 from catalog_press.functions.days import day_date
 from catalog_press.functions.text import or_null_text
 from catalog_press.operators.documents import column_rows, database_rows, table_rows
 from catalog_press.operators.skew import Lookup
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sinks.upsert_table import UpsertTable
+from catalog_press.sources.folders import Folder
 from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, RESOURCE_SCHEMA, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots
 from catalog_press.sources.workspace import releasing_intermediates, store
@@ -20,6 +22,13 @@ from catalog_press.streaming.job import StreamJob
 
 _ANY_ROW = {field.name: field.dataType for kind in KINDS for field in kind.schema}
 _JOURNAL_SCHEMA = schema_of(resource_type=TEXT, table_id=TEXT, **_ANY_ROW)
+_JOURNAL_LAYOUT = "entries", ["table_id", "p_day"], F.hash
+_EARLIER_JOURNAL_LAYOUT = "journal", ["table_id"], F.xxhash64
+# Fields of a column that its entry in a table's document doesn't show. ``table_id`` says whose entry it is.
+_UNLISTED_FIELDS = ("gdid", "gdid_md5", "table_gdid", "category", "db_name", "table_name")
+_OPEN_FILES_PER_TASK = 16
+_FILES_PER_SEGMENT = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class ColumnDocumentStream(StreamJob):
@@ -52,7 +61,10 @@ class CatalogStream(StreamJob):
         super().__init__(spark, location)
         self.table = table
         self.segments = DayTable(spark, re.sub(r"(`?)$", r"_segments\1", table, count=1), f"{location}/resources")
-        self._journal = UpsertTable(spark, f"{location}/journal", _JOURNAL_SCHEMA, ["table_id"], by_day=True)
+        # Buckets follow the hash by which Spark joins tables to their lists, unless the location began with another.
+        self._follows_join = not Folder(spark, location).has("journal")
+        name, keys, key_hash = _JOURNAL_LAYOUT if self._follows_join else _EARLIER_JOURNAL_LAYOUT
+        self._journal = UpsertTable(spark, f"{location}/{name}", _JOURNAL_SCHEMA, keys, by_day=True, key_hash=key_hash)
         if not spark.catalog.tableExists(self.segments.name):
             self.segments.root.make()
             spark.sql(
@@ -72,31 +84,58 @@ class CatalogStream(StreamJob):
     @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch, is_replay = self._unexpired(batch), self._journal.progress == batch_id
-        touched = self._journal.upsert(batch.where("table_id IS NOT NULL"), progress=batch_id)
+        entries = _as_entries(batch)
+        touched = self._journal.upsert(entries, progress=batch_id)
         # A stop may have struck in the middle of replacing a segment, so a replay doesn't build on any.
         anew = touched.divided | (touched.buckets if is_replay else set())
-        changed = Lookup(batch.select("p_day", "table_id").distinct(), ["p_day", "table_id"])
-
-        journal = changed.join(self._journal.read_uncombined(touched.buckets - anew), "left_semi")
-        journal = self._journal.with_bucket(self._unexpired(journal.unionByName(self._journal.read_uncombined(anew))))
-        journal = store(journal).rows
-        rendered = table_rows(_of_kind(journal, TABLE), _of_kind(journal, COLUMN), keep=["bucket"])
-        standing = changed.join(self._segments_of(touched.buckets - anew), "left_anti", on=["p_day", "gdid"])
-        tables = standing.unionByName(rendered.withColumnRenamed("bucket", "segment"))
-        tables = store(tables.hint("rebalance", "segment")).rows
-
-        appended = database_rows(_of_kind(batch, DATABASE)).unionByName(column_rows(_of_kind(batch, COLUMN)))
-        rows = tables.unionByName(appended.withColumn("segment", F.lit(f"batch-{batch_id}")))
-        rows.select(*RESOURCE_SCHEMA.names, "segment").write.insertInto(self.segments.name, overwrite=True)
+        journal = self._journal.read_uncombined(anew)
+
+        rows = database_rows(_of_kind(batch, DATABASE)).unionByName(column_rows(_of_kind(batch, COLUMN)))
+        rows = rows.withColumn("segment", F.lit(f"batch-{batch_id}"))
+        if amended := touched.buckets - anew:
+            # Hashes are enough: a table that shares one with a changed table is merely rendered again.
+            amending = self._journal.with_bucket(entries).where(F.col("bucket").isin(*amended))
+            changed = Lookup(amending.select(_table_hash("table_id")).distinct(), ["table_hash"])
+            known = self._journal.read_uncombined(amended).select("*", _table_hash("table_id"))
+            journal = journal.unionByName(store(changed.join(known, "left_semi").drop("table_hash")).rows)
+            rows = rows.unionByName(self._standing(amended, changed))
+
+        journal = self._journal.with_bucket(self._unexpired(journal)).withColumnRenamed("bucket", "segment")
+        tables, columns = _of_kind(journal, TABLE), _of_kind(journal, COLUMN)
+        rendered = table_rows(tables, columns.withColumn("table_gdid", F.col("table_id")), keep=["segment"])
+        self._replace_segments(rows, rendered, touched.buckets)
         if touched.divided:
             self._empty_vacated(touched.divided, tables)
 
+    def _standing(self, buckets: set[str], changed: Lookup) -> DataFrame:
+        """The buckets' unchanged documents. Only those of segments with many files are shuffled, to merge these."""
+        documents = self._segments_of(buckets)
+        files = documents.groupBy("segment").agg(F.count_distinct("_metadata.file_path").alias("files"))
+        crowded = [segment for segment, _ in files.where(F.col("files") >= _FILES_PER_SEGMENT).collect()]
+        standing = changed.join(documents.select("*", _table_hash("gdid")), "left_anti").drop("table_hash")
+        is_crowded = F.col("segment").isin(*crowded)
+        return standing.where(~is_crowded).union(standing.where(is_crowded).hint("rebalance", "segment"))
+
+    def _replace_segments(self, rows: DataFrame, rendered: DataFrame, buckets: set[str]) -> None:
+        """Write a batch's rows and the buckets' new documents, if possible without shuffling or sorting them."""
+        # With a partition per bucket number, the join that renders a segment leaves it in one task already.
+        numbers = 2 ** max((int(bucket.partition("-")[2]) for bucket in buckets), default=0).bit_length()
+        is_gathered = self._follows_join and numbers >= 2 * self.spark.sparkContext.defaultParallelism
+        # The session of a batch is the stream's own copy, so these settings reach no other job.
+        own = rows.sparkSession.conf
+        own.set(_SHUFFLE_PARTITIONS, numbers if is_gathered else self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        own.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+        own.set("spark.sql.parquet.compression.codec", settings.compression(self.spark))
+        rows = rows.unionByName(rendered if is_gathered else rendered.hint("rebalance", "segment"))
+        rows.select(*RESOURCE_SCHEMA.names, "segment").write.insertInto(self.segments.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.segments.name)
+
     def _empty_vacated(self, buckets: set[str], tables: DataFrame) -> None:
         """Dividing a bucket can move all its tables out, and an overwrite leaves alone what it has no row for."""
         held, filled = (rows.select("p_day", "segment") for rows in (self._segments_of(buckets), tables))
-        for day, segment in held.distinct().subtract(filled).collect():
-            folder = f"{self.segments.folder_of(day)}/segment={segment}"
-            tables.drop("p_day", "segment").limit(0).write.mode("overwrite").parquet(folder)
+        nothing = self.spark.createDataFrame([], RESOURCE_SCHEMA).drop("p_day").limit(0)
+        for day, segment in held.distinct().subtract(filled.distinct()).collect():
+            nothing.write.mode("overwrite").parquet(f"{self.segments.folder_of(day)}/segment={segment}")
         self.spark.catalog.refreshTable(self.segments.name)
 
     def _segments_of(self, buckets: set[str]) -> DataFrame:
@@ -116,5 +155,16 @@ def _as_journal_rows(kind: Kind, rows: DataFrame) -> DataFrame:
     return rows.select(*kind.schema.names).withColumns(absent | {"table_id": table_id})
 
 
+def _as_entries(batch: DataFrame) -> DataFrame:
+    """The rows that table documents are made from, without the fields that those don't need."""
+    is_table = F.col("resource_type") == TABLE.resource_type
+    unlisted = {name: F.when(is_table, F.col(name)) for name in _UNLISTED_FIELDS}
+    return batch.where("table_id IS NOT NULL").withColumns(unlisted)
+
+
+def _table_hash(gdid: str) -> Column:
+    return F.xxhash64("p_day", gdid).alias("table_hash")
+
+
 def _of_kind(journal: DataFrame, kind: Kind) -> DataFrame:
     return journal.where(F.col("resource_type") == kind.resource_type)

@@ -1,5 +1,6 @@
 """Whatever the order of arrival, the batch boundaries and the stops, each stream must end with its SQL's rows."""
 
+import random
 import uuid
 from collections.abc import Iterable
 
@@ -20,7 +21,7 @@ from catalog_press.streaming.resources import CatalogStream, ColumnDocumentStrea
 from catalog_press.streaming.type_changes import TypeChangeStream
 from tests.messy_catalog import messy_rows
 from tests.small_catalog import COLUMNS, DATABASES, TABLES
-from tests.support import DAY, arrow_rows, assert_matches_sql, file_stamps, tuples, write_catalog
+from tests.support import DAY, arrow_rows, assert_matches_sql, file_stamps, measured, tuples, write_catalog
 
 EXPECTED = {
     CatalogStream: CATALOG_OF_ALL_DAYS_SQL,
@@ -137,6 +138,32 @@ def test_table_documents_move_with_their_buckets_when_a_day_grows(spark, tmp_pat
     assert not spark.table(site.job().segments.name).where("gdid = 't2'").first().segment.endswith("-0")
 
 
+def test_fields_that_only_a_columns_own_row_shows_are_written_once_and_never_shuffled(spark, tmp_path):
+    # The hashes are made up, and so long that they outweigh all else.
+    rng, tables = random.Random(0), [{"gdid": f"t{number}"} for number in range(500)]
+    columns = [row | {"gdid_md5": rng.randbytes(2000).hex()} for row in many_columns(1000)]
+    hash_bytes = sum(len(row["gdid_md5"]) for row in columns)
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(tables=tables, columns=columns)
+    with measured(spark) as totals:
+        result = site.run()
+    assert 0 < totals["shuffled_bytes"] < hash_bytes / 4 and 0 < totals["written_bytes"] < hash_bytes
+    assert_matches_sql(result, EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", [], tables, columns))
+
+
+def test_a_location_keeps_the_buckets_that_it_began_with(spark, tmp_path, monkeypatch):
+    tables, columns = [{"gdid": f"t{number}"} for number in range(500)], many_columns(2000)
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(tables=tables, columns=columns[20:])
+    with monkeypatch.context() as patch:
+        patch.setattr(resources, "_JOURNAL_LAYOUT", resources._EARLIER_JOURNAL_LAYOUT)
+        site.run()
+    site.deliver(columns=columns[:20])
+    before = spark.conf.getAll
+    assert_matches_sql(site.run(), EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", [], tables, columns))
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("job_class", [CatalogStream, DeliveryCountStream, TypeChangeStream])
 def test_one_late_row_reads_and_writes_only_its_bucket(spark, tmp_path, monkeypatch, job_class):
     tables, columns = [{"gdid": f"t{number}"} for number in range(500)], many_columns(20_000)
