@@ -20,6 +20,9 @@ from catalog_press.sources.workspace import Stored, store
 MAX_HOT_KEYS = 10_000
 _SIGHTINGS_PER_HOT_KEY = 200
 _BYTES_PER_VALUE = 16
+# With four keys to its 64 bits, a slot of a key filter passes one stranger in 200; with 32 it passes most.
+_KEYS_PER_SLOT, _MOST_KEYS_PER_SLOT = 4, 32
+_MARKS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -106,12 +109,27 @@ class Lookup:
 
         return part(is_wanted, count, size), part(~is_wanted, self.count - count, self._stored.measures["size"] - size)
 
+    def narrow(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """All rows of the lookup's keys and all rows of a few other keys, without shuffling any.
+
+        The keys are broadcast as a Bloom filter. That never outgrows the broadcast limit, but passes more instead.
+        """
+        room = settings.broadcast_bytes(rows.sparkSession) // (2 * _BYTES_PER_VALUE)
+        if self.count >= room * _MOST_KEYS_PER_SLOT:
+            return rows
+        slots = min(self.count // _KEYS_PER_SLOT + 1, room)
+        slot = F.expr(f"shiftrightunsigned(_key_hash, {6 * _MARKS_PER_KEY}) % {slots}")
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_MARKS_PER_KEY))
+        hashes = self.rows.select(_key_hash(self.keys))
+        filled = hashes.groupBy(slot.alias("_slot")).agg(F.expr(f"bit_or({marks}) AS _marks"))
+        probed = rows.select("*", _key_hash(on or self.keys)).join(F.broadcast(filled), slot == F.col("_slot"))
+        return probed.where(f"(({marks}) & ~_marks) = 0").drop("_key_hash", "_slot", "_marks")
+
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows``, on the left, to the lookup; ``on`` names their key fields if those differ.
 
         A small lookup is broadcast, so that ``rows`` don't move. Otherwise both sides are shuffled and
-        hot keys are salted. If at least the hashes of the keys can be broadcast, rows that the join
-        would drop are dropped before the shuffle.
+        hot keys are salted. Most rows that the join would drop are then dropped before the shuffle.
         """
         keys = list(on or self.keys)
         lookup = self.rows.withColumnsRenamed(dict(zip(self.keys, keys)))
@@ -120,9 +138,8 @@ class Lookup:
             return rows.join(F.broadcast(lookup), keys, how)
 
         hot_keys = HotKeys.find(rows, keys)
-        if how in ("inner", "left_semi") and self.count * _BYTES_PER_VALUE <= limit:
-            hashes = F.broadcast(lookup.select(_key_hash(keys)))
-            rows = rows.select("*", _key_hash(keys)).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+        if how in ("inner", "left_semi"):
+            rows = self.narrow(rows, keys)
         return hot_keys.join(rows, lookup.hint("merge"), how)
 
 

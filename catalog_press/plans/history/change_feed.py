@@ -18,7 +18,7 @@ from catalog_press.operators.nesting import LISTS, attach_columns, column_descri
 from catalog_press.operators.skew import Lookup
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.frames import union_all
-from catalog_press.sources.schemas import COLUMN, DATABASE, TABLE, TEXT, Kind, schema_of
+from catalog_press.sources.schemas import COLUMN, DATABASE, KINDS, TABLE, TEXT, Kind, schema_of
 from catalog_press.sources.snapshots import Snapshots, Source, open_snapshots
 from catalog_press.sources.workspace import releasing_intermediates, store
 
@@ -35,31 +35,31 @@ def resource_changes(snapshots: Snapshots, calendar: Calendar) -> DataFrame:
     texts = snapshots.map(_published_text)
     resource = ["resource_type", "gdid"]
     change_type = F.when(~F.bool_or("before"), "added").when(~F.bool_or("after"), "removed").otherwise("changed")
-    changes = Lookup(
+    changes = (
         calendar.differences(_fingerprints(texts, snapshots.columns), resource)
         .groupBy(*resource, calendar.day("day_no").alias("p_day"))
-        .agg(change_type.alias("change_type")),
-        [*resource, "p_day"],
+        .agg(change_type.alias("change_type"))
     )
+    is_removed = F.col("change_type") == "removed"
+    of_kinds = (~is_removed & (F.col("resource_type") == kind.resource_type) for kind in KINDS)
+    removals, *lookups = Lookup.several(changes, ["gdid", "p_day"], is_removed, *of_kinds)
+    changed = dict(zip(KINDS, lookups))
 
-    def with_change(rows: DataFrame, kind: Kind, how: str = "inner", gdid: str = "gdid") -> DataFrame:
-        typed = rows.withColumn("resource_type", F.lit(kind.resource_type))
-        return changes.join(typed, how, on=["resource_type", gdid, "p_day"]).drop("resource_type")
+    def with_change(kind: Kind) -> DataFrame:
+        return changed[kind].join(texts[kind]).drop("resource_type")
 
-    # One more pass over the columns fetches both those that changed and those of the tables that did.
-    columns = with_change(normalize_text(snapshots.columns, ["gdid", "table_gdid"]), TABLE, "left", "table_gdid")
-    columns = with_change(columns.withColumnRenamed("change_type", "table_change"), COLUMN, "left")
-    columns = store(columns.where("coalesce(change_type, table_change) IS NOT NULL")).rows
+    # No exact join is needed here: lists of unchanged tables that slip through find no table row to attach to.
+    listed = changed[TABLE].narrow(normalize_text(snapshots.columns, ["table_gdid"]), on=["table_gdid", "p_day"])
 
     # A table's rows all have the same lists, so the greatest is chosen before these are attached.
-    tables = with_change(texts[TABLE], TABLE)
+    tables = with_change(TABLE)
     greatest = F.max_by(F.struct(*tables.columns), render_json(DOCUMENTS[TABLE]))
     tables = store(tables.groupBy("gdid", "p_day").agg(greatest.alias("row")).select("row.*")).rows
     parts = [
-        database_rows(with_change(texts[DATABASE], DATABASE), keep=["change_type"]),
-        table_rows(tables, columns.where("table_change IS NOT NULL"), keep=["change_type"]),
-        column_rows(columns.where("change_type IS NOT NULL"), keep=["change_type"]),
-        changes.rows.where("change_type = 'removed'").withColumn("json_detail", F.lit(None)),
+        database_rows(with_change(DATABASE), keep=["change_type"]),
+        table_rows(tables, listed, keep=["change_type"]),
+        column_rows(with_change(COLUMN), keep=["change_type"]),
+        removals.rows.withColumn("json_detail", F.lit(None)),
     ]
     databases, tables, columns, removed = (part.select(*CHANGE_FEED_SCHEMA.names) for part in parts)
     repeated = databases.union(columns).groupBy("p_day", *resource, "change_type")

@@ -1,9 +1,11 @@
 """The jobs that compare days, and the tables that they keep."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_press import Snapshots, catalog_rows
+from catalog_press import Snapshots, catalog_rows, settings
 from catalog_press.plans.history import current as current_job
 from catalog_press.plans.history.change_feed import CHANGE_FEED_SCHEMA, publish_changes
 from catalog_press.plans.history.current import CURRENT_CATALOG_SCHEMA, merge_day, merge_new_days
@@ -13,7 +15,7 @@ from catalog_press.plans.history.plain_sql import CURRENT_CATALOG_SQL
 from catalog_press.plans.history.renames import table_renames
 from catalog_press.sinks.versioned_table import VersionedTable
 from tests.small_catalog import on_days
-from tests.support import assert_matches_sql, catalog, file_stamps, tuples
+from tests.support import assert_matches_sql, catalog, file_stamps, measured, session_settings, tuples
 
 D1, D2, D3, D4, D5 = DAYS = [f"2024-03-0{number}" for number in range(1, 6)]
 
@@ -66,6 +68,22 @@ def test_the_feed_shows_published_content_only_and_is_replaced_day_by_day(spark,
     assert file_stamps(feed.folder_of(D2)) == untouched
 
 
+def test_unchanged_columns_are_not_shuffled_when_the_changes_are_too_many_to_broadcast(spark, new_table):
+    # The comments are made up, and so long that they outweigh all else.
+    comments = [random.Random(number).randbytes(1000).hex() for number in range(1000)]
+    tables, columns = [], []
+    for day in (D1, D2):
+        for number, comment in enumerate(comments):
+            tables.append({"gdid": f"t{number}", "owner_name": day if number < 50 else None, "p_day": day})
+            columns.append({"gdid": f"c{number}", "table_gdid": f"t{number}", "column_comment": comment, "p_day": day})
+
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}), measured(spark) as totals:
+        feed = publish_changes(catalog(spark, [], tables, columns), new_table(CHANGE_FEED_SCHEMA))
+    documents = dict(feed.select("gdid", "json_detail").collect())
+    assert len(documents) == 50 and all(comments[number] in documents[f"t{number}"] for number in range(50))
+    assert 0 < totals["shuffled_bytes"] < sum(map(len, comments)) / 2
+
+
 def test_the_feed_of_a_withdrawn_day_is_emptied(spark, new_table):
     tables = [{"gdid": "t", "p_day": day, "owner_name": owner} for day, owner in zip(DAYS, "aba")]
     feed = new_table(CHANGE_FEED_SCHEMA)

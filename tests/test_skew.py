@@ -55,6 +55,14 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, rows, values, how, lim
     assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
 
 
+@pytest.mark.parametrize(("limit", "most_rows"), [(10**6, 1200), (4000, 2000), (0, 20_000)])
+def test_narrowing_keeps_every_match_however_little_can_be_broadcast(spark, limit, most_rows):
+    wanted = Lookup(spark.range(0, 20_000, 20).toDF("key"), ["key"])
+    with session_settings(spark, {settings.BROADCAST_BYTES: str(limit)}):
+        kept = [number for (number,) in wanted.narrow(spark.range(20_000), on=["id"]).collect()]
+    assert set(kept) >= set(range(0, 20_000, 20)) and len(set(kept)) == len(kept) <= most_rows
+
+
 @pytest.mark.parametrize("max_hot_keys", [skew.MAX_HOT_KEYS, 1])
 def test_groups_are_collected_whole_and_in_order(rows, monkeypatch, max_hot_keys):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
