@@ -114,16 +114,15 @@ class Lookup:
 
         The keys are broadcast as a Bloom filter. That never outgrows the broadcast limit, but passes more instead.
         """
-        room = settings.broadcast_bytes(rows.sparkSession) // (2 * _BYTES_PER_VALUE)
-        if self.count >= room * _MOST_KEYS_PER_SLOT:
-            return rows
-        slots = min(self.count // _KEYS_PER_SLOT + 1, room)
-        slot = F.expr(f"shiftrightunsigned(_key_hash, {6 * _MARKS_PER_KEY}) % {slots}")
-        marks = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_MARKS_PER_KEY))
-        hashes = self.rows.select(_key_hash(self.keys))
-        filled = hashes.groupBy(slot.alias("_slot")).agg(F.expr(f"bit_or({marks}) AS _marks"))
-        probed = rows.select("*", _key_hash(on or self.keys)).join(F.broadcast(filled), slot == F.col("_slot"))
-        return probed.where(f"(({marks}) & ~_marks) = 0").drop("_key_hash", "_slot", "_marks")
+        return self._sift(rows, on or self.keys)[0]
+
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """A left join that shuffles only the rows that may have a match. It may read ``rows`` twice."""
+        if self._stored.measures["size"] <= settings.broadcast_bytes(rows.sparkSession):
+            return self.join(rows, "left")
+        possible, unmatched = self._sift(rows, self.keys)
+        joined = HotKeys.find(rows, self.keys).join(possible, self.rows.hint("merge"), "left")
+        return joined.unionByName(unmatched, allowMissingColumns=True)
 
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows``, on the left, to the lookup; ``on`` names their key fields if those differ.
@@ -142,6 +141,20 @@ class Lookup:
             rows = self.narrow(rows, keys)
         return hot_keys.join(rows, lookup.hint("merge"), how)
 
+    def _sift(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass a Bloom filter of the lookup's keys, and the others."""
+        room = settings.broadcast_bytes(rows.sparkSession) // (2 * _BYTES_PER_VALUE)
+        if self.count >= room * _MOST_KEYS_PER_SLOT:
+            return rows, rows.limit(0)
+        slots = min(self.count // _KEYS_PER_SLOT + 1, room)
+        slot = F.expr(f"shiftrightunsigned(_key_hash, {6 * _MARKS_PER_KEY}) % {slots}")
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_MARKS_PER_KEY))
+        hashes = self.rows.select(_key_hash(self.keys))
+        filled = hashes.groupBy(slot.alias("_slot")).agg(F.expr(f"bit_or({marks}) AS _marks"))
+        probed = rows.select("*", _key_hash(keys)).join(F.broadcast(filled), slot == F.col("_slot"), "left")
+        passes, helpers = F.expr(f"(({marks}) & ~coalesce(_marks, 0L)) = 0"), ("_key_hash", "_slot", "_marks")
+        return probed.where(passes).drop(*helpers), probed.where(~passes).drop(*helpers)
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed rows to a ``Lookup`` that is needed only once."""

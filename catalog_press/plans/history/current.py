@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from catalog_press import settings
 from catalog_press.functions.text import NULL_TEXT
 from catalog_press.operators.documents import catalog_rows
 from catalog_press.operators.skew import Lookup
@@ -38,22 +39,27 @@ def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
 
     Winners are chosen by ids and days alone, and documents are compared only where those tie. Usually few of
     the present rows outlast a new day and few of the vanished ones return, so stored documents are sorted out
-    against two short lists and need not be shuffled.
+    against two short lists and need not be shuffled. A third list holds the arrivals that lose, tie or are younger
+    than the table. All others are taken as they are, so neither they nor their ids have to be sent anywhere.
     """
     merged_days = sorted({day, *(current.progress or [])})
-    stored, arrivals = current.read(), store(filter_day(resources, day).where(F.col("gdid") != NULL_TEXT)).rows
-    taken, outlasting, returning = Lookup.several(
+    identified = filter_day(resources, day).where(F.col("gdid") != NULL_TEXT)
+    stored, arrivals = current.read(), store(identified, compression=settings.compression(current.spark)).rows
+    usual = {"earliest": merged_days[0], "latest": day}
+    is_usual = (F.col("earliest") == usual["earliest"]) & (F.col("latest") == day) & ~F.col("is_tied")
+    unusual, outlasting, returning = Lookup.several(
         _outcomes(stored, arrivals),
         _RESOURCE,
-        F.expr("arrived > 0") & (F.col("latest") == day),
+        F.expr("arrived > 0") & ~is_usual,
         F.expr("was_present AND stored_day = latest"),
         F.expr("NOT was_present AND arrived > 0"),
     )
-    vanished = returning.join(stored.where("NOT is_present"), "left").where("coalesce(last_day = latest, true)")
+    taken = unusual.annotate(arrivals).fillna(usual).where(F.col("latest") == day)
+    vanished = returning.annotate(stored.where("NOT is_present")).where("coalesce(last_day = latest, true)")
     unchanged = {"earliest": F.coalesce("earliest", "first_day"), "latest": F.col("last_day")}
     winners = union_all(
         rows.selectExpr(*_RESOURCE, *_CONTENT, "earliest AS first_day", "latest AS last_day", "is_tied")
-        for rows in (taken.join(arrivals), outlasting.join(stored.where("is_present")), vanished.withColumns(unchanged))
+        for rows in (taken, outlasting.join(stored.where("is_present")), vanished.withColumns(unchanged))
     )
     tied = winners.where("is_tied").groupBy(*_RESOURCE, "first_day", "last_day")
     decided = tied.agg(F.max(F.struct(*_CONTENT)).alias("row")).select(*_RESOURCE, "row.*", "first_day", "last_day")

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from catalog_press import settings
 from catalog_press.sources.folders import Folder, NewFolder
 
 
@@ -71,5 +72,6 @@ class VersionedTable:
     def replace(self, rows: DataFrame, progress: object = None) -> None:
         """Make the rows the table's whole content. They may be derived from its current content."""
         part = NewFolder(self._log.root, "part")
-        rows.select(*self.schema.names).to(self.schema).write.mode("append").parquet(part.path)
+        writer = rows.select(*self.schema.names).to(self.schema).write.mode("append")
+        writer.parquet(part.path, compression=settings.compression(self.spark))
         self._log.commit(part, parts=[part.name], progress=progress)

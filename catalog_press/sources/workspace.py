@@ -42,7 +42,7 @@ class Stored:
         self.folder.release()
 
 
-def store(rows: DataFrame, **measures: Column) -> Stored:
+def store(rows: DataFrame, compression: str | None = None, **measures: Column) -> Stored:
     """Compute the rows once and read them back. ``measures`` are aggregates that cost no second pass."""
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
@@ -52,7 +52,8 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     observed = rows.observe(observation, F.expr("count(*) AS count"), *named)
-    observed.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
+    writer = observed.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.parquet(folder.path, compression=compression)
     measured = dict(observation.get)
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("count"), measured, folder)
 

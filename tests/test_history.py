@@ -15,7 +15,7 @@ from catalog_press.plans.history.plain_sql import CURRENT_CATALOG_SQL
 from catalog_press.plans.history.renames import table_renames
 from catalog_press.sinks.versioned_table import VersionedTable
 from tests.small_catalog import on_days
-from tests.support import assert_matches_sql, catalog, file_stamps, measured, session_settings, tuples
+from tests.support import assert_matches_sql, catalog, file_stamps, measured, session_settings, tuples, write_catalog
 
 D1, D2, D3, D4, D5 = DAYS = [f"2024-03-0{number}" for number in range(1, 6)]
 
@@ -50,6 +50,29 @@ def test_a_stopped_merge_leaves_the_table_readable_and_is_resumed(spark, tmp_pat
     assert tuples(resumed.select("first_day", "last_day", "is_present")) == [(D1, D2, True)] * 6
 
 
+def test_a_merge_does_not_send_the_days_ids_through_the_driver(spark, tmp_path):
+    count, current = 400_000, VersionedTable(spark, tmp_path, CURRENT_CATALOG_SCHEMA)
+    content = dict.fromkeys(("gdid_md5", "resource_name", "resource_type", "category", "json_detail"), F.lit("x"))
+    resources = spark.range(0, count, numPartitions=2).selectExpr("string(id) AS gdid", f"'{D1}' AS p_day")
+    limits = {settings.BROADCAST_BYTES: str(10**7), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits), measured(spark) as totals:
+        merge_day(current, resources.withColumns(content), D1)
+    assert tuples(current.read().groupBy("first_day", "last_day", "is_present").count()) == [(D1, D1, True, count)]
+    assert 0 < totals["driver_bytes"] < 2 * count
+
+
+def test_lists_that_are_too_long_to_broadcast_give_the_same_table(spark, tmp_path):
+    rng, days = random.Random(0), (D2, D3, D1)
+    drawn = ((day, rng.randrange(200), rng.choice("abc")) for day in days for _ in range(200))
+    tables = [{"gdid": f"t{number}", "owner_name": owner, "p_day": day} for day, number, owner in drawn]
+    folder = write_catalog(tmp_path / "source", tables=tables)
+    current = VersionedTable(spark, tmp_path / "current", CURRENT_CATALOG_SCHEMA)
+    with session_settings(spark, {settings.BROADCAST_BYTES: "640"}):
+        for day in days:
+            merge_day(current, catalog_rows(Snapshots.from_folder(spark, folder).on(day)), day)
+    assert_matches_sql(current.read(), CURRENT_CATALOG_SQL, folder)
+
+
 def test_the_feed_shows_published_content_only_and_is_replaced_day_by_day(spark, new_table):
     databases, tables, columns = on_days(D1, D2, D3)
     retyped = [row | {"column_type": "text"} if (row["gdid"], row["p_day"]) == ("c1", D2) else row for row in columns]
