@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from catalog_press import settings
 from catalog_press.sinks.day_table import DayTable
 from catalog_press.sources.folders import Folder, NewFolder
 
@@ -26,7 +27,7 @@ def rewrite_day(table: DayTable, day: str, change: Callable[[DataFrame], DataFra
         raise ValueError(f"{day} of {table.name} is registered outside its own folder")
     rows, staged = table.read([day]), NewFolder(table.root / _STAGING, day)
     try:
-        change(rows).write.mode("append").parquet(staged.path)
+        change(rows).write.mode("append").parquet(staged.path, compression=settings.compression(table.spark))
         if _read(table, staged).count() != rows.count():
             raise RuntimeError(f"Rewriting {day} of {table.name} would change its number of rows")
     except Exception:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from catalog_press import settings
 from catalog_press.functions.days import EARLIEST_DAY, check_day, is_day
 from catalog_press.sources.folders import Folder
 from catalog_press.sources.schemas import RESOURCE_SCHEMA
@@ -83,7 +84,7 @@ class DayTable:
         filled = Observation()
         observed = rows.select(*self.schema.names).observe(filled, F.collect_set("p_day").alias("days"))
         writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("p_day").parquet(self.root.path)
+        writer.partitionBy("p_day").parquet(self.root.path, compression=settings.compression(self.spark))
         for day in days:
             if day in filled.get["days"]:
                 Folder(self.spark, self.folder_of(day)).write_text(_COMPLETE, "")
@@ -96,7 +97,8 @@ class DayTable:
         folder = self.folder_of(day)
         self.check_writable()
         writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, compression=settings.compression(self.spark))
 
     def register_days(self, days: Iterable[str]) -> list[str]:
         """Add the days that the table doesn't list yet, and return them. The others keep their location."""

@@ -2,12 +2,12 @@
 
 import pytest
 
-from catalog_press import DayTable, catalog_rows
+from catalog_press import DayTable, Snapshots, catalog_rows, settings
 from catalog_press.plans.publishing.compaction import compact_days
 from catalog_press.plans.publishing.erasure import erase_owners
 from catalog_press.sinks.day_rewrites import rewrite_day
 from tests.small_catalog import on_days
-from tests.support import catalog, file_stamps, session_settings, tuples
+from tests.support import DAY, catalog, file_stamps, measured, session_settings, tuples
 from tests.test_publishing import stop_while_writing
 
 D1, D2, D3 = DAYS = ["2024-03-01", "2024-03-02", "2024-03-03"]
@@ -50,6 +50,21 @@ def test_erasing_equals_publishing_without_the_owner_and_spares_other_days(spark
     assert file_stamps(table.root.path) == after
 
 
+def test_publishing_and_erasing_write_far_less_than_with_snappy(spark, new_table, catalogs):
+    rows = catalog_rows(Snapshots.from_folder(spark, catalogs["sample"]).on(DAY))
+
+    def erased(chosen: dict[str, str]) -> tuple[list[tuple], int]:
+        table = new_table()
+        with session_settings(spark, chosen), measured(spark) as totals:
+            table.publish(rows, DAY)
+            erase_owners(table, ["svc_import"])
+        return tuples(table.read()), totals["written_bytes"]
+
+    (result, written), (expected, with_snappy) = erased({}), erased({settings.COMPRESSION: "snappy"})
+    assert result == expected != tuples(rows)
+    assert 0 < written < 0.65 * with_snappy
+
+
 @pytest.mark.parametrize("catalog_is_lost", [False, True])
 def test_a_stop_while_a_day_is_replaced_loses_no_row(spark, new_table, monkeypatch, catalog_is_lost):
     snapshots = catalog(spark, *on_days(D1))
