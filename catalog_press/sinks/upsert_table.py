@@ -77,6 +77,12 @@ class UpsertTable:
         folders = (f"{self._log.root.path}/{part}/bucket={bucket}" for bucket in chosen for part in stored[bucket])
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_newest(self, buckets: Collection[str]) -> DataFrame:
+        """What the last upsert into each bucket wrote there: its new rows, or all rows if it folded the bucket."""
+        stored = self._log.current()["buckets"]
+        folders = (f"{self._log.root.path}/{stored[bucket][-1]}/bucket={bucket}" for bucket in buckets)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add the ``bucket`` that each row belongs to, as ``<section>-<number>``."""
         return self._with_bucket(rows, self._log.current().get("sizes", {}))

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,8 @@ class CatalogStream(StreamJob):
     ``table`` is a view with the seven published columns. Beneath it, in ``segments``, each day is divided by a
     second level of partitions. The documents of databases and columns never change, so a batch adds them as a
     segment of its own. Table and column rows also go into a journal, in buckets by day and table, and each bucket
-    has a segment of table documents. A batch renders only the tables that it has a row for, and rewrites only
-    their segments. Every write replaces whole segments and can therefore be replayed.
+    has a segment of table documents. A batch renders only the tables that it has a row for or whose bucket it
+    folds, and rewrites only their segments. Every write replaces whole segments and can therefore be replayed.
 
     Retention applies to ``segments``. Rows of days that have expired there are ignored.
     """
@@ -84,34 +85,33 @@ class CatalogStream(StreamJob):
     @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch, is_replay = self._unexpired(batch), self._journal.progress == batch_id
-        entries = _as_entries(batch)
-        touched = self._journal.upsert(entries, progress=batch_id)
+        touched = self._journal.upsert(_as_entries(batch), progress=batch_id)
         # A stop may have struck in the middle of replacing a segment, so a replay doesn't build on any.
         anew = touched.divided | (touched.buckets if is_replay else set())
         journal = self._journal.read_uncombined(anew)
 
-        rows = database_rows(_of_kind(batch, DATABASE)).unionByName(column_rows(_of_kind(batch, COLUMN)))
-        rows = rows.withColumn("segment", F.lit(f"batch-{batch_id}"))
+        rows = _database_and_column_rows(batch).withColumn("segment", F.lit(f"batch-{batch_id}"))
         if amended := touched.buckets - anew:
             # Hashes are enough: a table that shares one with a changed table is merely rendered again.
-            amending = self._journal.with_bucket(entries).where(F.col("bucket").isin(*amended))
+            amending = self._journal.read_newest(amended)
             changed = Lookup(amending.select(_table_hash("table_id")).distinct(), ["table_hash"])
             known = self._journal.read_uncombined(amended).select("*", _table_hash("table_id"))
             journal = journal.unionByName(store(changed.join(known, "left_semi").drop("table_hash")).rows)
             rows = rows.unionByName(self._standing(amended, changed))
 
         journal = self._journal.with_bucket(self._unexpired(journal)).withColumnRenamed("bucket", "segment")
-        tables, columns = _of_kind(journal, TABLE), _of_kind(journal, COLUMN)
-        rendered = table_rows(tables, columns.withColumn("table_gdid", F.col("table_id")), keep=["segment"])
-        self._replace_segments(rows, rendered, touched.buckets)
+        # Table rows lie among many more columns and are needed several times, so they are picked out once.
+        tables = store(_of_kind(journal, TABLE), filled=F.collect_set(_day_and_segment()))
+        columns = _of_kind(journal, COLUMN).withColumn("table_gdid", F.col("table_id"))
+        self._replace_segments(rows, table_rows(tables.rows, columns, keep=["segment"]), touched.buckets)
         if touched.divided:
-            self._empty_vacated(touched.divided, tables)
+            self._empty_vacated(touched.divided, tables.measures["filled"])
 
     def _standing(self, buckets: set[str], changed: Lookup) -> DataFrame:
         """The buckets' unchanged documents. Only those of segments with many files are shuffled, to merge these."""
         documents = self._segments_of(buckets)
-        files = documents.groupBy("segment").agg(F.count_distinct("_metadata.file_path").alias("files"))
-        crowded = [segment for segment, _ in files.where(F.col("files") >= _FILES_PER_SEGMENT).collect()]
+        files = Counter(path.split("/")[-2].removeprefix("segment=") for path in documents.inputFiles())
+        crowded = [segment for segment, count in files.items() if count >= _FILES_PER_SEGMENT]
         standing = changed.join(documents.select("*", _table_hash("gdid")), "left_anti").drop("table_hash")
         is_crowded = F.col("segment").isin(*crowded)
         return standing.where(~is_crowded).union(standing.where(is_crowded).hint("rebalance", "segment"))
@@ -130,11 +130,11 @@ class CatalogStream(StreamJob):
         rows.select(*RESOURCE_SCHEMA.names, "segment").write.insertInto(self.segments.name, overwrite=True)
         self.spark.catalog.refreshTable(self.segments.name)
 
-    def _empty_vacated(self, buckets: set[str], tables: DataFrame) -> None:
+    def _empty_vacated(self, buckets: set[str], filled: list[str]) -> None:
         """Dividing a bucket can move all its tables out, and an overwrite leaves alone what it has no row for."""
-        held, filled = (rows.select("p_day", "segment") for rows in (self._segments_of(buckets), tables))
+        vacated = self._segments_of(buckets).where(~_day_and_segment().isin(*filled))
         nothing = self.spark.createDataFrame([], RESOURCE_SCHEMA).drop("p_day").limit(0)
-        for day, segment in held.distinct().subtract(filled.distinct()).collect():
+        for day, segment in vacated.select("p_day", "segment").distinct().collect():
             nothing.write.mode("overwrite").parquet(f"{self.segments.folder_of(day)}/segment={segment}")
         self.spark.catalog.refreshTable(self.segments.name)
 
@@ -145,7 +145,32 @@ class CatalogStream(StreamJob):
         return rows.where(F.col("p_day") >= self.segments.kept_from())
 
     def _writer(self, deliveries: Snapshots) -> DataStreamWriter:
-        return deliveries.pooled(_as_journal_rows).where(F.isnotnull(day_date())).writeStream.foreachBatch(self.apply)
+        return deliveries.pooled(_as_batch_rows).where(F.isnotnull(day_date())).writeStream.foreachBatch(self.apply)
+
+
+def _as_batch_rows(kind: Kind, rows: DataFrame) -> DataFrame:
+    """Journal rows, of which those of databases bring their finished ``db_document``.
+
+    Filters don't reach the sources of a batch, so picking out its few databases later would read all of it again.
+    """
+    rows = _as_journal_rows(kind, rows)
+    if kind is not DATABASE:
+        return rows.withColumn("db_document", F.lit(None).cast(TEXT))
+    rendered = database_rows(rows.withColumn("delivered", F.struct("*")), keep=["delivered"])
+    return rendered.selectExpr("delivered.*", "json_detail AS db_document")
+
+
+def _database_and_column_rows(batch: DataFrame) -> DataFrame:
+    """The resource rows of a batch's databases and columns, in one pass over it."""
+    rows = column_rows(batch.where(F.col("resource_type") != TABLE.resource_type), keep=["db_name", "db_document"])
+    of_database = {
+        "resource_name": F.col("db_name"),
+        "resource_type": F.lit(DATABASE.resource_type),
+        "json_detail": F.col("db_document"),
+    }
+    is_database = F.isnotnull("db_document")
+    chosen = {name: F.when(is_database, value).otherwise(F.col(name)) for name, value in of_database.items()}
+    return rows.withColumns(chosen).select(*RESOURCE_SCHEMA.names)
 
 
 def _as_journal_rows(kind: Kind, rows: DataFrame) -> DataFrame:
@@ -166,5 +191,9 @@ def _table_hash(gdid: str) -> Column:
     return F.xxhash64("p_day", gdid).alias("table_hash")
 
 
+def _day_and_segment() -> Column:
+    return F.concat_ws("/", "p_day", "segment")
+
+
 def _of_kind(journal: DataFrame, kind: Kind) -> DataFrame:
     return journal.where(F.col("resource_type") == kind.resource_type)

@@ -74,6 +74,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(
+                read_rows=stage.inputRecords(),
                 shuffled_rows=stage.shuffleWriteRecords(),
                 shuffled_bytes=stage.shuffleWriteBytes(),
                 written_bytes=stage.outputBytes(),

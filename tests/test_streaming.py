@@ -151,6 +151,46 @@ def test_fields_that_only_a_columns_own_row_shows_are_written_once_and_never_shu
     assert_matches_sql(result, EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", [], tables, columns))
 
 
+def test_neither_a_batch_nor_the_journal_is_read_again_for_a_few_of_its_rows(spark, tmp_path):
+    tables, columns = [{"gdid": f"t{number}"} for number in range(50)], many_columns(10_000)
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(DATABASES, tables, columns[:5000])
+    with measured(spark) as first:
+        site.run()
+    site.deliver(columns=columns[5000:])
+    with measured(spark) as second:
+        result = site.run()
+
+    # Three passes over the batch and three over the journal; amending takes one more over each.
+    assert 5000 < first["read_rows"] < 6.5 * 5000
+    assert 5000 < second["read_rows"] < 4.5 * 5000 + 4 * 10_000
+    assert_matches_sql(result, EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", DATABASES, tables, columns))
+
+
+def test_null_empty_and_repeated_rows_outlast_the_folding_of_the_journal(spark, tmp_path):
+    # The ids are made up, and all three kinds share them.
+    odd = [{"gdid": gdid} for gdid in (None, None, "NULL", "", "x", "x", '"\t')] + [{"gdid": "x", "p_day": "never"}]
+    columns = [row | {"table_gdid": row["gdid"]} for row in odd]
+    site = Site(spark, tmp_path, CatalogStream)
+    job = site.job()
+    job._journal._max_parts = 2
+    for delivery in [(odd, [], []), (odd, odd, columns[:3]), ([], [], columns[3:5]), (), ([], [], columns[5:])]:
+        site.deliver(*delivery)
+        result = site.run(job)
+    assert_matches_sql(result, EXPECTED[CatalogStream], write_catalog(tmp_path / "whole", odd * 2, odd, columns))
+
+
+def test_the_files_of_a_crowded_segment_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(resources, "_FILES_PER_SEGMENT", 2)
+    site = Site(spark, tmp_path, CatalogStream)
+    site.deliver(tables=[{"gdid": f"t{number}"} for number in range(3)])
+    site.run()
+    for column in many_columns(2):
+        site.deliver(columns=[column])
+        tables = site.run().where("resource_type = 'table'")
+    assert tables.count() == 3 and tables.selectExpr("input_file_name()").distinct().count() == 2
+
+
 def test_a_location_keeps_the_buckets_that_it_began_with(spark, tmp_path, monkeypatch):
     tables, columns = [{"gdid": f"t{number}"} for number in range(500)], many_columns(2000)
     site = Site(spark, tmp_path, CatalogStream)
