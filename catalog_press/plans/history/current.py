@@ -39,7 +39,7 @@ def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
 
     Winners are chosen by ids and days alone, and documents are compared only where those tie. Usually few of
     the present rows outlast a new day and few of the vanished ones return, so stored documents are sorted out
-    against two short lists and need not be shuffled. A third list holds the arrivals that lose, tie or are younger
+    against one short list and need not be shuffled. A second list holds the arrivals that lose, tie or are younger
     than the table. All others are taken as they are, so neither they nor their ids have to be sent anywhere.
     """
     merged_days = sorted({day, *(current.progress or [])})
@@ -47,21 +47,18 @@ def merge_day(current: VersionedTable, resources: DataFrame, day: str) -> None:
     stored, arrivals = current.read(), store(identified, compression=settings.compression(current.spark)).rows
     usual = {"earliest": merged_days[0], "latest": day}
     is_usual = (F.col("earliest") == usual["earliest"]) & (F.col("latest") == day) & ~F.col("is_tied")
-    unusual, outlasting, returning = Lookup.several(
-        _outcomes(stored, arrivals),
-        _RESOURCE,
-        F.expr("arrived > 0") & ~is_usual,
-        F.expr("was_present AND stored_day = latest"),
-        F.expr("NOT was_present AND arrived > 0"),
-    )
-    taken = unusual.annotate(arrivals).fillna(usual).where(F.col("latest") == day)
-    vanished = returning.annotate(stored.where("NOT is_present")).where("coalesce(last_day = latest, true)")
+    is_unusual = F.expr("arrived > 0") & ~is_usual
+    is_revised = F.expr("(was_present AND stored_day = latest) OR (NOT was_present AND arrived > 0)")
+    is_contested = F.expr("is_tied AND stored_day = latest")
+    listed = _outcomes(stored, arrivals).where(is_unusual | is_revised)
+    unusual, revised, contested = Lookup.several(listed, _RESOURCE, is_unusual, is_revised, is_contested)
+
+    taken = _as_winners(unusual.annotate(arrivals).fillna(usual).where(F.col("latest") == day))
+    kept = revised.annotate(stored).where("coalesce(last_day = latest, NOT is_present)")
     unchanged = {"earliest": F.coalesce("earliest", "first_day"), "latest": F.col("last_day")}
-    winners = union_all(
-        rows.selectExpr(*_RESOURCE, *_CONTENT, "earliest AS first_day", "latest AS last_day", "is_tied")
-        for rows in (taken, outlasting.join(stored.where("is_present")), vanished.withColumns(unchanged))
-    )
-    tied = winners.where("is_tied").groupBy(*_RESOURCE, "first_day", "last_day")
+    winners = union_all([taken, _as_winners(kept.withColumns(unchanged))])
+    # Stored rows tie only when a day is merged again or late. Otherwise they need no second look.
+    tied = (winners if contested.count else taken).where("is_tied").groupBy(*_RESOURCE, "first_day", "last_day")
     decided = tied.agg(F.max(F.struct(*_CONTENT)).alias("row")).select(*_RESOURCE, "row.*", "first_day", "last_day")
     merged = winners.where("is_tied IS NOT TRUE").drop("is_tied").unionByName(decided)
     current.replace(merged.withColumn("is_present", F.col("last_day") == merged_days[-1]), progress=merged_days)
@@ -92,6 +89,10 @@ def current_catalog_upsert(
     return merge_new_days(current, open_snapshots(spark, source), first_day, last_day)
 
 
+def _as_winners(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*_RESOURCE, *_CONTENT, "earliest AS first_day", "latest AS last_day", "is_tied")
+
+
 def _outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per resource, its ``earliest`` and ``latest`` day, and whether several rows have the latest."""
     known = stored.selectExpr(*_RESOURCE, "first_day", "last_day", "last_day AS stored_day", "is_present")

@@ -61,6 +61,31 @@ def test_a_merge_does_not_send_the_days_ids_through_the_driver(spark, tmp_path):
     assert 0 < totals["driver_bytes"] < 2 * count
 
 
+def test_a_merge_reads_no_outcomes_back_for_resources_that_merely_stay(spark, tmp_path):
+    count, current = 5000, VersionedTable(spark, tmp_path, CURRENT_CATALOG_SCHEMA)
+    content = dict.fromkeys(("gdid_md5", "resource_name", "resource_type", "category", "json_detail"), F.lit("x"))
+    resources = spark.range(count).selectExpr("string(id) AS gdid").withColumns(content)
+    merge_day(current, resources.withColumn("p_day", F.lit(D1)), D1)
+    with measured(spark) as totals:
+        merge_day(current, resources.replace("0", "1", "gdid").withColumn("p_day", F.lit(D2)), D2)
+
+    assert tuples(current.read().groupBy("first_day", "last_day").count()) == [(D1, D1, 1), (D1, D2, count - 1)]
+    # One pass over the input, three over the arrivals and two over the table.
+    assert count < totals["read_rows"] < 6.5 * count
+
+
+def test_null_empty_and_repeated_ids_tie_with_stored_rows_when_their_day_is_merged_again(spark, tmp_path):
+    rows = [{"gdid": gdid, "p_day": D1} for gdid in (None, "NULL", "", "", "gone", "stays")]
+    first = [row | {"owner_name": "b"} for row in rows]
+    second = [{"gdid": "stays", "p_day": D2}] * 2
+    late = [row | {"owner_name": owner} for row, owner in zip(rows, ("c", "c", "a", None, "c", "c"))]
+    current = VersionedTable(spark, tmp_path / "current", CURRENT_CATALOG_SCHEMA)
+    for day, tables in [(D1, first), (D2, second), (D1, late), (D2, [])]:
+        merge_day(current, catalog_rows(catalog(spark, tables=tables)), day)
+    whole = write_catalog(tmp_path / "whole", tables=first + second + late)
+    assert_matches_sql(current.read(), CURRENT_CATALOG_SQL, whole)
+
+
 def test_lists_that_are_too_long_to_broadcast_give_the_same_table(spark, tmp_path):
     rng, days = random.Random(0), (D2, D3, D1)
     drawn = ((day, rng.randrange(200), rng.choice("abc")) for day in days for _ in range(200))
