erase_owner_history: count days in the owner search and parse less

Symptom: An erasure read every published row five times and ran the owner pattern over each whole document twice.
Evidence: Each day was counted again after the search had read all of it, and the search alone took 23 CPU seconds although most documents have no owner.
Fix: The search also gives each day's row count, which rewrite_day accepts, and the owner test skips documents without an owner and stops at the first match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2838 -> 2361 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 13.93 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 12859 -> 9350 s, shuffle 10.96 -> 10.96 GB, spill 0.00 -> 0.00 GB, read 84.61 -> 84.60 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 325 -> 325 MB; with hot keys, at 1 GB of input CPU 2743 -> 2485 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 14.10 -> 14.09 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 132 -> 132 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catalog_press.functions.strict_json import JSON_STRING
@@ -14,6 +14,7 @@ from catalog_press.sources.snapshots import count_days
 
 # Quotes within values are escaped, so this matches nothing but the key itself.
 _OWNER = rf'("(?<!\\")owner_name"\s*:\s*){JSON_STRING}'
+_NO_OWNER = f',"owner_name":"{NULL_TEXT}"'
 
 
 def without_owners(resources: DataFrame, accounts: Sequence[str]) -> DataFrame:
@@ -29,15 +30,30 @@ def erase_owners(table: DayTable, accounts: Sequence[str], days_at_once: int = 3
     stopped runs left, are not part of the table; discard them to be rid of what they hold.
     """
     finish_stopped_rewrites(table)
+    row_counts = _days_with_owners(table.read(), accounts)
 
     def erase(day: str) -> None:
-        rewrite_day(table, day, lambda rows: without_owners(rows, accounts))
+        rewrite_day(table, day, lambda rows: without_owners(rows, accounts), row_count=row_counts[day])
 
-    side_by_side(table.spark, erase, count_days(table.read().where(_is_owned_by(accounts))), days_at_once)
+    side_by_side(table.spark, erase, row_counts, days_at_once)
     return table.read()
 
 
+def _days_with_owners(resources: DataFrame, accounts: Sequence[str]) -> dict[str, int]:
+    """The days in which the accounts own anything, each with the number of all its rows, from one pass."""
+    owned = Observation()
+    marked = resources.select("p_day", F.when(_is_owned_by(accounts), F.col("p_day")).alias("owned_day"))
+    row_counts = count_days(marked.observe(owned, F.collect_set("owned_day").alias("days")))
+    owned_days = sorted(owned.get["days"]) if row_counts else []
+    return {day: row_counts[day] for day in owned_days}
+
+
 def _is_owned_by(accounts: Sequence[str]) -> Column:
-    written = F.regexp_extract_all("json_detail", F.lit(_OWNER), 2)
+    """Whether a document's first ``owner_name`` is an account. Most documents have no owner and are not parsed."""
+    start = F.instr("json_detail", "owner_name") - _NO_OWNER.index("owner_name")
+    may_have_owner = F.substring("json_detail", start, len(_NO_OWNER)) != _NO_OWNER
+    # Cutting out the first match spares the search through a table's long column lists.
+    written = F.regexp_extract_all(F.regexp_extract("json_detail", _OWNER, 0), F.lit(_OWNER), 2)
     owner = F.get_json_object(F.concat(F.lit('["'), F.get(written, 0), F.lit('"]')), "$[0]")
-    return ascii_lower(F.nullif(owner, F.lit(NULL_TEXT))).isin([ascii_lower(F.lit(name)) for name in accounts])
+    is_account = ascii_lower(F.nullif(owner, F.lit(NULL_TEXT))).isin([ascii_lower(F.lit(name)) for name in accounts])
+    return F.when(may_have_owner, is_account)

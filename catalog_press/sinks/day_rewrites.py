@@ -20,15 +20,24 @@ _STAGING = "_rewrites"
 _VERIFIED, _FINISHED = "_verified", "_finished"
 
 
-def rewrite_day(table: DayTable, day: str, change: Callable[[DataFrame], DataFrame], files: int | None = None) -> None:
-    """Replace a registered day by as many changed rows, in the given number of files if there is one."""
+def rewrite_day(
+    table: DayTable,
+    day: str,
+    change: Callable[[DataFrame], DataFrame],
+    files: int | None = None,
+    row_count: int | None = None,
+) -> None:
+    """Replace a registered day by as many changed rows, in the given number of files if there is one.
+
+    A caller that has just counted the day passes its ``row_count``, which saves counting it again.
+    """
     table.check_writable()
     if table.registered_folders(day) != [table.folder_of(day)]:
         raise ValueError(f"{day} of {table.name} is registered outside its own folder")
     rows, staged = table.read([day]), NewFolder(table.root / _STAGING, day)
     try:
         change(rows).write.mode("append").parquet(staged.path, compression=settings.compression(table.spark))
-        if _read(table, staged).count() != rows.count():
+        if _read(table, staged).count() != (rows.count() if row_count is None else row_count):
             raise RuntimeError(f"Rewriting {day} of {table.name} would change its number of rows")
     except Exception:
         staged.release()

@@ -50,6 +50,34 @@ def test_erasing_equals_publishing_without_the_owner_and_spares_other_days(spark
     assert file_stamps(table.root.path) == after
 
 
+def test_the_search_for_owners_also_counts_the_days(spark, new_table):
+    table = published(new_table, catalog(spark, *on_days(D1)), {D1: 1})
+    with measured(spark) as totals:
+        erase_owners(table, ["ann"])
+    # The six rows are searched, staged, verified and copied home.
+    assert totals["read_rows"] == 4 * 6
+
+
+def test_erasing_copes_with_an_empty_table_and_with_null_repeated_and_odd_documents(spark, new_table):
+    # The documents are made up, and most are damaged on purpose.
+    spared = [None, "", "{}", "owner_name ann", '{"a":1,"owner_name":"NULL","b":{"owner_name":"ann"}}']
+    owned = [
+        '"owner_name":"ann"',
+        '{"a": "订单", "owner_name" : "ann"}',
+        '{"name":"owner_name","owner_name":"ann"}',
+        '{"owner_name":"ann","b":{"a":1,"owner_name":"NULL"}}',
+    ] * 2
+    table = new_table()
+    assert erase_owners(table, ["ann"]).isEmpty()
+    for day, documents in {D1: spared + owned, D2: spared, D3: []}.items():
+        table.publish(spark.createDataFrame([(*[None] * 5, text, day) for text in documents], table.schema), day)
+    untouched = file_stamps(table.folder_of(D2))
+
+    expected = spared * 2 + [text.replace("ann", "NULL") for text in owned]
+    assert tuples(erase_owners(table, ["ann", ""]).select("json_detail")) == sorted(zip(expected), key=repr)
+    assert file_stamps(table.folder_of(D2)) == untouched
+
+
 def test_publishing_and_erasing_write_far_less_than_with_snappy(spark, new_table, catalogs):
     rows = catalog_rows(Snapshots.from_folder(spark, catalogs["sample"]).on(DAY))
 
